@@ -1,0 +1,41 @@
+"""Subtotals with exact distinct counts."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def subtotals(
+    rows: DataFrame,
+    dimensions: Sequence[str],
+    levels: Sequence[Sequence[str]],
+    entity: str,
+    count_name: str,
+    *measures: Column,
+) -> DataFrame:
+    """Aggregate over grouping sets and count the distinct ``entity`` values of each result row.
+
+    ``rows`` has one row per entity and dimension values, and few rows per entity. A distinct count
+    under grouping sets would shuffle every entity once per level. Here one row per entity and level
+    is marked where the entity's rows already lie, and only the sums of the marks are shuffled.
+    ``grouping_level`` has a bit set for each dimension that is rolled up, the first one highest.
+    """
+    marks = {}
+    for level in levels:
+        rolled_up = [name for name in dimensions if name not in level]
+        number = sum(1 << bit for bit, name in enumerate(reversed(dimensions)) if name in rolled_up)
+        within = Window.partitionBy(entity, *level).orderBy(*rolled_up)
+        marks[number] = F.row_number().over(within) == 1 if rolled_up else F.lit(True)
+    counts = " ".join(f"WHEN {number} THEN count_if(_first_{number})" for number in marks)
+    return (
+        rows.withColumns({f"_first_{number}": mark for number, mark in marks.items()})
+        .groupingSets([list(level) for level in levels], *dimensions)
+        .agg(
+            F.grouping_id().cast("int").alias("grouping_level"),
+            F.expr(f"CASE grouping_id() {counts} END").alias(count_name),
+            *measures,
+        )
+    )
