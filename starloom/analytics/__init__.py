@@ -1 +1 @@
-"""Customer, seller, product, payment and fulfilment analyses beyond the standing reports."""
+"""Questions beyond the standing reports: addresses over time, customer value, sellers, baskets, backlog."""

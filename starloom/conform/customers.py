@@ -55,10 +55,13 @@ def later_feed_rows(feed: DataFrame, after: datetime) -> DataFrame:
     return feed.where(F.col("feed_at") > F.lit(after)).distinct()
 
 
+def loaded_rows(customers: DataFrame, feed: DataFrame | None, loaded_at: datetime) -> DataFrame:
+    """The rows of a load of ``customers`` and of each later change file, told apart by ``feed_at``."""
+    first = customers.withColumn("feed_at", F.lit(loaded_at))
+    return first if feed is None else first.unionByName(later_feed_rows(feed, loaded_at))
+
+
 def address_history(customers: DataFrame, orders: DataFrame, feed: DataFrame | None, loaded_at: datetime) -> DataFrame:
     """The versions that a load of ``customers``, followed by each later change file, gives."""
-    loads = customers.withColumn("feed_at", F.lit(loaded_at))
-    if feed is not None:
-        loads = loads.unionByName(later_feed_rows(feed, loaded_at))
-    sightings = first_addresses(loads, orders, ["feed_at"]).withColumnRenamed("feed_at", "effective_from")
-    return versions(sightings, PERSON, ADDRESS, ["effective_from"])
+    sightings = first_addresses(loaded_rows(customers, feed, loaded_at), orders, ["feed_at"])
+    return versions(sightings.withColumnRenamed("feed_at", "effective_from"), PERSON, ADDRESS, ["effective_from"])

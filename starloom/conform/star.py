@@ -126,7 +126,8 @@ class StoredStar(Star):
 class ExtractStar(Star):
     """The star that loading an extract, and then the change files in ``feed``, would give.
 
-    It also offers the source columns that the fact drops, such as ``shipping_limit_date``.
+    It also offers what the fact drops: source columns such as ``shipping_limit_date``, and
+    ``purchase_state``, the state on the order's own customer row.
     """
 
     _LINE = {
@@ -175,8 +176,9 @@ class ExtractStar(Star):
         """Sound orders with their attributes, joined before the lines multiply them."""
         extract, address = self._extract, _asked(_ADDRESS, columns)
         orders = typed_orders(extract.orders, self._calendar).where(f"order_fault = {SOUND}")
-        if address or PERSON in columns:
-            orders = _attach(orders, extract.customers, "customer_id", {PERSON: PERSON})
+        if address or PERSON in columns or "purchase_state" in columns:
+            own_row = {PERSON: PERSON, "purchase_state": "customer_state"}
+            orders = _attach(orders, extract.customers, "customer_id", own_row)
         if address:
             orders = _attach(orders, first_addresses(extract.customers, extract.orders), PERSON, address)
         if "payment_type" in columns:

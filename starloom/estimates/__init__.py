@@ -1 +1 @@
-"""Answers from small mergeable summaries, for questions where exact counting costs too much."""
+"""Answers from small, mergeable summaries, where the exact ones would shuffle every key."""

@@ -1 +1 @@
-"""Predictions learned from the sales history."""
+"""Models of the business, learned from the warehouse's own history and judged on later data."""

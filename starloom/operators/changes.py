@@ -38,16 +38,13 @@ def versions(sightings: DataFrame, natural_key: str, tracked: Sequence[str], ord
     state = F.struct(*tracked)
     opening = sightings.withColumn("_opens", ~F.lag(state).over(timeline).eqNullSafe(state))
     closed_at = F.lead("effective_from").over(timeline)
-    return (
-        opening.where("_opens")
-        .drop("_opens")
-        .withColumns(
-            {
-                "version": F.row_number().over(timeline),
-                "effective_to": F.coalesce(closed_at, F.lit(END_OF_TIME)),
-                "is_current": yes_no(closed_at.isNull()),
-            }
-        )
+    return opening.where("_opens").select(
+        natural_key,
+        F.row_number().over(timeline).alias("version"),
+        *(name for name in sightings.columns if name not in (natural_key, "effective_from")),
+        "effective_from",
+        F.coalesce(closed_at, F.lit(END_OF_TIME)).alias("effective_to"),
+        yes_no(closed_at.isNull()).alias("is_current"),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # At eight bytes per key, the most that ``narrow_to`` sends to every executor is 16 MB of hashes.
@@ -15,8 +15,10 @@ def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", only_if: Column | None = None
+) -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key, ``only_if`` a condition holds.
 
     Null keys match nothing, and ``how`` is left, inner, left_semi or left_anti. Nothing is hinted:
     Spark broadcasts the table if it measures small, and otherwise splits the hot keys' partitions.
@@ -28,7 +30,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     matched = {key: f"_matched_{key}" for key in _names(on)}
     keyed = table.where(" AND ".join(f"{key} IS NOT NULL" for key in matched)).withColumnsRenamed(matched)
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in matched.items()))
-    return rows.join(keyed, condition, how).drop(*matched.values())
+    return rows.join(keyed, condition if only_if is None else condition & only_if, how).drop(*matched.values())
 
 
 def narrow_to(table: DataFrame, rows: DataFrame, on: str | Sequence[str], row_count: int | None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running totals and neighbours over groups of any size, up to the whole table.
+"""Ranks, running totals and neighbours over groups of any size, up to the whole table.
 
 A window function sorts a whole group in one task. Here the rows are cut into sorted slices of
 equal size, windows run inside each slice, and the few groups that span slices are stitched together
@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.columns import named
 from starloom.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -61,6 +62,30 @@ class OrderedRows:
         outside = F.broadcast(self._outside_each_slice(sums, neighbours))
         return scanned.join(outside, same_part, "left").selectExpr(*self._columns, *stitched)
 
+    def ranked(self) -> DataFrame:
+        """The rows with their ``rank`` by the first ``order`` column; equal values share a rank."""
+        value = self._order[0]
+        in_slice = Window.partitionBy(*self._keys, _SLICE).orderBy(value)
+        ranked = self._rows.withColumn("rank", F.rank().over(in_slice).cast("bigint"))
+        if not self._several_slices:
+            return ranked.drop(_SLICE)
+
+        # Only the group and the value that end a slice can go on in the next. Each slice hands on
+        # how many rows they have had so far, which is one row per slice.
+        place = F.struct(F.struct(F.lit(0), *self._keys).alias("group"), value)
+        ends = self._rows.groupBy(_SLICE).agg(F.max(place).alias("_end"))
+        in_group, tied = place["group"] == F.col("_end.group"), place == F.col("_end")
+        counts = self._rows.join(F.broadcast(ends), _SLICE).groupBy(_SLICE, "_end")
+        handed_on = counts.agg(F.count_if(in_group).alias("_rows"), F.count_if(tied).alias("_tied")).select(
+            F.lead(_SLICE).over(Window.orderBy(_SLICE)).alias("_next_slice"),
+            "_end",
+            F.sum("_rows").over(Window.partitionBy("_end.group").orderBy(_SLICE)).alias("_rows_before"),
+            F.sum("_tied").over(Window.partitionBy("_end").orderBy(_SLICE)).alias("_tied_before"),
+        )
+        shift = F.when(in_group, F.col("_rows_before")).otherwise(0) - F.when(tied, F.col("_tied_before")).otherwise(0)
+        joined = ranked.join(F.broadcast(handed_on), F.col(_SLICE) == F.col("_next_slice"), "left")
+        return joined.select(*self._columns, (F.col("rank") + shift).alias("rank"))
+
     def _spanning_rows(self) -> DataFrame:
         """The rows of the groups that end a slice; no other group can go on in the next one."""
         if not self._keys:
@@ -94,20 +119,18 @@ class OrderedRows:
         return parts.select(*self._keys, _SLICE, *outside).select(F.struct("*").alias("_outside"))
 
 
-def value_standings(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group and distinct ``value``: ``rows_below`` it, ``rows_above`` it and ``rows_in_all``.
+def quantile_scores(rows: DataFrame, levels: int, **merits: Column | str) -> DataFrame:
+    """Add a score from 1 to ``levels`` per numeric merit, by the exact share of rows with a lower value.
 
-    Ties are counted before anything is sorted, so any number of equal values costs one row.
+    The rows themselves are neither sorted nor joined. Ties are counted first, only the distinct values
+    are ordered, and the ``levels - 1`` values at which a score goes up come back as constants.
     """
-    tallies = rows.groupBy(*keys, value).agg(F.count("*").alias("tied"))
-    return (
-        OrderedRows(tallies, keys, [value])
-        .scan(sums=["tied"])
-        .selectExpr(
-            *keys,
-            value,
-            "running_tied - tied AS rows_below",
-            "total_tied - running_tied AS rows_above",
-            "total_tied AS rows_in_all",
-        )
+    values = rows.select(*named(**merits)).unpivot([], list(merits), "merit", "value")
+    tallies = values.groupBy("merit", "value").agg(F.count("*").alias("tied"))
+    ordered = OrderedRows(tallies, ["merit"], ["value"]).scan(sums=["tied"])
+    steps = (f"min(if((running_tied - tied) * {levels} >= total_tied * {n}, value, NULL))" for n in range(1, levels))
+    cuts = dict(ordered.groupBy("merit").agg(F.expr(f"array_compact(array({', '.join(steps)}))")).collect())
+    scored = rows.select("*", *named(**merits))
+    return scored.withColumns(
+        {name: sum(((F.col(name) >= cut).cast("int") for cut in cuts.get(name, ())), F.lit(1)) for name in merits}
     )

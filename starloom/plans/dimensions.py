@@ -50,6 +50,11 @@ def stored_members(store: TableStore, dimension: Dimension) -> DataFrame:
     return dimension.listed(store.read(dimension.table, or_empty=dimension.schema))
 
 
+def current_keys(store: TableStore, dimension: Dimension) -> DataFrame:
+    """The natural and surrogate key of each member that new sales may point to."""
+    return dimension.current(stored_members(store, dimension)).select(dimension.natural_key, dimension.surrogate_key)
+
+
 def extend_calendar(store: TableStore, calendar: Calendar) -> MemberCounts:
     """Append the calendar's missing days. Stored days are never rewritten."""
     days = calendar.days(store.spark)

@@ -33,7 +33,7 @@ from starloom.conform.payments import primary_payment_types
 from starloom.operators.columns import named
 from starloom.operators.joins import lookup, narrow_to
 from starloom.operators.parallel import concurrently
-from starloom.plans.dimensions import stored_members
+from starloom.plans.dimensions import current_keys
 from starloom.sources.extract import Extract
 from starloom.sources.scratch import materialize
 from starloom.sources.store import Change, TableStore
@@ -92,48 +92,51 @@ def prepare_months(store: TableStore, rows: DataFrame, replaced_months: Collecti
     return change.replacing_partitions(replaced_months)
 
 
+def prepare_sales(
+    store: TableStore, batch_id: int, lines: ScreenedLines, add_keys: Callable[[DataFrame], DataFrame]
+) -> Change:
+    """Write the inserts, and the months that have updates.
+
+    ``add_keys`` sees only the new lines, so stored lines are never looked up in a dimension again.
+    """
+    rows = add_keys(inserted_lines(lines.decisions, batch_id))
+    if lines.updated:
+        touched = store.read(FACT_TABLE).where(F.col(FACT_PARTITION).isin(lines.updated_months))
+        rows = with_updates(touched, lines.decisions, batch_id).unionByName(rows)
+    return prepare_months(store, rows, lines.updated_months)
+
+
 def merge_sales(
     store: TableStore,
     batch: Batch,
     lines: ScreenedLines,
     add_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
-    """Write the inserts and updates to the fact and the rejects to the error log, in one commit.
-
-    ``add_keys`` sees only the new lines, so stored lines are never looked up in a dimension again.
-    """
-    rows = add_keys(inserted_lines(lines.decisions, batch.batch_id))
-    if lines.updated:
-        touched = store.read(FACT_TABLE).where(F.col(FACT_PARTITION).isin(lines.updated_months))
-        rows = with_updates(touched, lines.decisions, batch.batch_id).unionByName(rows)
+    """Write the inserts and updates to the fact and the rejects to the error log, in one commit."""
     writes = []
     if lines.inserted or lines.updated or FACT_TABLE not in store.tables:
-        writes.append(partial(prepare_months, store, rows, lines.updated_months))
+        writes.append(partial(prepare_sales, store, batch.batch_id, lines, add_keys))
     if lines.rejected:
         writes.append(partial(AuditLog(store).prepare_errors, batch, FACT_STEP, lines.rejects))
     store.commit(*concurrently(store.spark, writes))
     logger.info("%s: %s", FACT_TABLE, lines)
 
 
-def _keys_of(store: TableStore, dimension: Dimension) -> DataFrame:
-    return dimension.current(stored_members(store, dimension)).select(dimension.natural_key, dimension.surrogate_key)
-
-
 def with_dimension_keys(store: TableStore, extract: Extract, lines: DataFrame) -> DataFrame:
     """Exchange the source's ids for surrogate keys; the customer's is that of their current version.
 
     A line whose member is not listed gets the unknown one. It keeps the product or seller id that it
     came with in an ``unlisted_`` column, null on all other lines, so that it can be repaired later.
     """
-    persons = lookup(extract.customers.select("customer_id", PERSON), _keys_of(store, CUSTOMER), PERSON)
+    persons = lookup(extract.customers.select("customer_id", PERSON), current_keys(store, CUSTOMER), PERSON)
     payments = primary_payment_types(extract.payments).withColumnRenamed("payment_type", PAYMENT_TYPE.natural_key)
-    payments = lookup(payments, _keys_of(store, PAYMENT_TYPE), PAYMENT_TYPE.natural_key)
+    payments = lookup(payments, current_keys(store, PAYMENT_TYPE), PAYMENT_TYPE.natural_key)
     lines = lookup(lines, persons.drop(PERSON), "customer_id").drop("customer_id")
     lines = lookup(lines, payments.drop(PAYMENT_TYPE.natural_key), "order_id")
     for dimension in _LATE_DIMENSIONS.values():
         member_id = dimension.natural_key
         unlisted = F.when(F.isnull(dimension.surrogate_key), F.col(member_id))
-        lines = lookup(lines, _keys_of(store, dimension), member_id)
+        lines = lookup(lines, current_keys(store, dimension), member_id)
         lines = lines.withColumn(f"unlisted_{member_id}", unlisted).drop(member_id)
     return lines.fillna(UNKNOWN_KEY, [dimension.surrogate_key for dimension in DIMENSIONS])
 
@@ -150,7 +153,7 @@ def rekey_late_members(store: TableStore) -> DataFrame:
         waiting = fact.dropna(subset=[unlisted]).select(
             *FACT_KEY, *named(dimension=F.lit(name), member_id=unlisted), "price", FACT_PARTITION
         )
-        found.append(lookup(waiting, _keys_of(store, dimension).toDF("member_id", "member_key"), "member_id", "inner"))
+        found.append(lookup(waiting, current_keys(store, dimension).toDF("member_id", "member_key"), "member_id", "inner"))
         new_keys[name] = F.max(F.when(F.col("dimension") == name, F.col("member_key")))
         mended[dimension.surrogate_key] = F.coalesce(name, dimension.surrogate_key)
         mended[unlisted] = F.when(F.isnull(name), F.col(unlisted))

@@ -19,7 +19,7 @@ from starloom import error_codes
 from starloom.audit.log import CUSTOMER_DELTA, FULL, SUCCESS_WITH_ERRORS, AuditLog, Batch, step
 from starloom.conform.calendar import DATE_TABLE, STANDARD_CALENDAR, Calendar
 from starloom.conform.customers import later_feed_rows
-from starloom.conform.dimensions import CUSTOMER
+from starloom.conform.dimensions import CUSTOMER, PRODUCT, SELLER, key_list
 from starloom.conform.fact import FACT_STEP, FACT_TABLE
 from starloom.conform.star import StoredStar
 from starloom.operators.columns import named
@@ -27,6 +27,7 @@ from starloom.operators.parallel import concurrently
 from starloom.plans.dimensions import (
     DIMENSION_STEPS,
     MemberCounts,
+    current_keys,
     customers_loaded_at,
     extend_calendar,
     merge_change_files,
@@ -78,6 +79,11 @@ class Warehouse:
         """The stored star as it is now, for reports."""
         return StoredStar(self.store)
 
+    def known_keys(self) -> DataFrame:
+        """The seller, product and person ids in the dimensions, without attributes, for checks of new extracts."""
+        kinds = {"seller": SELLER, "product": PRODUCT, "customer": CUSTOMER}
+        return key_list(**{kind: current_keys(self.store, d).select(d.natural_key) for kind, d in kinds.items()})
+
     def full_load(
         self, source: str = RAW_DIR, started_at: datetime | None = None, gate: Gate | None = None
     ) -> LoadResult:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.conform.customers import PERSON, later_feed_rows
+from starloom.conform.dimensions import key_list
 from starloom.conform.orders import updated_orders
 from starloom.conform.star import ExtractStar
 from starloom.plans.warehouse import Warehouse
@@ -14,7 +15,6 @@ from starloom.quality import drift, extracts, reconciliation
 from starloom.quality.checks import check_warehouse, require_passed
 from starloom.quality.fingerprint import changed_months
 from starloom.quality.gate import key_gate
-from starloom.reports.catalog import key_list
 from starloom.sources.extract import Extract
 from starloom.sources.layouts import ORDER_ITEMS, ORDERS, PAYMENTS
 from starloom.sources.locations import RAW_DIR, LandedSource

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.conform.customers import PERSON, later_feed_rows
+from starloom.conform.dimensions import key_list
 from starloom.conform.star import ExtractStar
 from starloom.plans.warehouse import Warehouse
 from starloom.reports import catalog, customers, dashboards, orders, revenue
@@ -94,7 +95,7 @@ def natural_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the ids known after loading the extract and its change files; returns the published list."""
     extract = Extract.from_parquet(spark, sf_dir)
     fed = later_feed_rows(read_table(spark, sf_dir, "customer_feed").select("feed_at", PERSON), FIRST_LOAD_AT)
-    keys = catalog.key_list(
+    keys = key_list(
         seller=extract.sellers.select("seller_id"),
         product=extract.products.select("product_id"),
         customer=extract.customers.select(PERSON).union(fed.select(PERSON)).distinct(),

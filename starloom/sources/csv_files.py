@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from starloom.operators.columns import named
 from starloom.operators.joins import lookup
 from starloom.operators.ordered import OrderedRows
+from starloom.sources.files import Folder
 from starloom.sources.layouts import Layout
 from starloom.sources.scratch import materialize, observed
 
 ROWS_PER_FILE = 2_000_000
+# ``monotonically_increasing_id`` counts each task's rows up from a multiple of this.
+_IDS_PER_TASK = 1 << 33
 
 
 def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -58,16 +61,17 @@ def write_quoted(rows: DataFrame, path: str) -> int:
     """Write text columns to a new folder, each file with a header, and return the number of rows.
 
     Every value is quoted and a null is a bare empty field, so empty text and null stay apart. Spark's
-    ``quoteAll`` would quote both, hence the values are quoted here and the writer's quoting is off.
+    CSV writer would quote both, hence the lines are put together here and written as text.
     """
-    quoted = rows.selectExpr(
-        *(f"""concat('"', replace({name}, '"', '""'), '"') AS `"{name}"`""" for name in rows.columns)
-    )
-    measured, observation = observed(quoted)
-    measured.write.csv(
-        path, header=True, quote="", lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
-    return observation.get["row_count"]
+    header = ",".join(f'"{name}"' for name in rows.columns) + "\n"
+    fields = (F.expr(f"""nvl(concat('"', replace({name}, '"', '""'), '"'), '')""") for name in rows.columns)
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    line = F.concat(F.when(opens_file, header).otherwise(""), F.concat_ws(",", *fields))
+    measured, observation = observed(rows.select(line))
+    measured.write.option("maxRecordsPerFile", 0).text(path, lineSep="\n")
+    if not (row_count := observation.get["row_count"]):
+        Folder(rows.sparkSession, path).create_text("part-header.txt", header)
+    return row_count
 
 
 def write_quoted_in_order(rows: DataFrame, path: str, order: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> int:

@@ -50,6 +50,10 @@ class Change:
         """The same change, with store notes that are set in the same commit."""
         return replace(self, notes={**self.notes, **notes})
 
+    def emptied(self) -> Change:
+        """A change that leaves the same table without rows."""
+        return replace(self, kept=(), written=())
+
     def replacing_partitions(self, values: Collection[object]) -> Change:
         """The same appended rows, now taking the place of the stored partitions with these values."""
         dropped = {f"{self.partition_by}={value}" for value in values}

@@ -1,0 +1,62 @@
+"""A stored table whose rows are replaced key by key, without rewriting it for every increment."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from starloom.sources.store import Change, TableStore
+
+FOLD_SHARE = 0.25
+FOLD_AFTER_UPSERTS = 100
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """Upserts are appended to a side table that overrides the main one when it is read.
+
+    Once the side table has grown to a share of the main one, or has many parts, the two are folded.
+    """
+
+    store: TableStore
+    name: str
+    key: str
+
+    @property
+    def _recent(self) -> str:
+        return f"{self.name}_recent"
+
+    def create_if_missing(self, rows: DataFrame) -> None:
+        """Store the rows that the table starts with, unless an earlier run did."""
+        if self.name not in self.store.tables:
+            self.store.commit(self._prepare_main(rows))
+
+    def read(self) -> DataFrame:
+        """The table with all committed upserts applied."""
+        return self._overridden_by(self.store.read(self._recent)) if self.store.folders(self._recent) else self._main()
+
+    def prepare_upsert(self, rows: DataFrame) -> list[Change]:
+        """Changes after which each key in ``rows`` has exactly these rows."""
+        store = self.store
+        stamped = rows.select(*self._main().columns, F.lit(store.commit_number).cast("bigint").alias("_commit"))
+        change = store.prepare(self._recent, stamped, append=True)
+        pending = store.note(f"rows:{self._recent}") + change.row_count
+        if pending <= FOLD_SHARE * store.note(f"rows:{self.name}") and len(change.kept) < FOLD_AFTER_UPSERTS:
+            return [change.noting({f"rows:{self._recent}": pending})]
+        recent = store.read(self._recent, or_empty=change.schema).unionByName(store.written_rows(change))
+        return [self._prepare_main(self._overridden_by(recent)), change.emptied()]
+
+    def _main(self) -> DataFrame:
+        return self.store.read(self.name)
+
+    def _prepare_main(self, rows: DataFrame) -> Change:
+        change = self.store.prepare(self.name, rows)
+        return change.noting({f"rows:{self.name}": change.row_count, f"rows:{self._recent}": 0})
+
+    def _overridden_by(self, recent: DataFrame) -> DataFrame:
+        main = self._main()
+        latest = recent.withColumn("_latest", F.max("_commit").over(Window.partitionBy(self.key)))
+        untouched = main.join(recent, self.key, "left_anti").select(*main.columns)
+        return untouched.union(latest.where("_commit = _latest").select(*main.columns))
