@@ -61,7 +61,9 @@ def _overlaps(contents: DataFrame, members: DataFrame, wanted: DataFrame, block_
     both = lookup(lookup(candidates, biggest, "class"), biggest.toDF("partner_class", "other"), "partner_class")
     # Of the two biggest baskets only the lesser can be shared; its own class is known to lie in it.
     probes = both.selectExpr(
-        *_CLASS_PAIR, "met", "least(biggest, other).basket", "if(biggest < other, partner_class, class) AS holder"
+        *candidates.columns,
+        "least(biggest, other).basket AS basket",
+        "if(biggest < other, partner_class, class) AS holder",
     )
     held = lookup(probes, holdings.selectExpr("basket", "class AS holder", "1 AS held"), ["basket", "holder"])
     return held.selectExpr(*_CLASS_PAIR, "met + nvl(held, 0) AS shared")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,8 +16,9 @@ Result = TypeVar("Result")
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run the actions at once, so that small tables fill the cores that large ones leave idle.
 
-    All of them end before the first failure, if any, is raised. They inherit the caller's job group.
+    All of them end before the first failure, if any, is raised. They inherit the caller's job group
+    and scratch scope.
     """
     with ThreadPoolExecutor(max_workers=16) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in pending]

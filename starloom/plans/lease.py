@@ -16,6 +16,14 @@ class LoadInProgress(RuntimeError):
     """Another load holds the warehouse."""
 
 
+def require_no_load(store: TableStore) -> None:
+    """Move to the store's latest commit, and raise ``LoadInProgress`` if a load holds it."""
+    store.refresh()
+    held = store.note("lease")
+    if held and datetime.fromisoformat(held["until"]) > datetime.now(UTC):
+        raise LoadInProgress(f"application {held['holder']} holds {store.root} until {held['until']}")
+
+
 @contextmanager
 def load_lease(store: TableStore, term: timedelta = LEASE_TERM) -> Iterator[None]:
     """Hold the store for the work inside.
@@ -23,11 +31,8 @@ def load_lease(store: TableStore, term: timedelta = LEASE_TERM) -> Iterator[None
     The lease of a killed load runs out by itself. A holder that was only presumed dead can do no
     harm: once anyone else has committed, each of its own commits fails.
     """
-    store.refresh()
-    now, held = datetime.now(UTC), store.note("lease")
-    if held and datetime.fromisoformat(held["until"]) > now:
-        raise LoadInProgress(f"application {held['holder']} holds {store.root} until {held['until']}")
-    lease = {"holder": store.spark.sparkContext.applicationId, "until": (now + term).isoformat()}
+    require_no_load(store)
+    lease = {"holder": store.spark.sparkContext.applicationId, "until": (datetime.now(UTC) + term).isoformat()}
     try:
         store.commit(notes={"lease": lease})
     except ConcurrentWrite as error:

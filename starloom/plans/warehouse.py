@@ -46,6 +46,10 @@ STATISTICS_TABLE = "table_statistics"
 Gate = Callable[[Extract], Verdict]
 
 
+class UnknownSource(ValueError):
+    """A load was asked to read from a place that is not one of the warehouse's sources."""
+
+
 @dataclass(frozen=True)
 class LoadResult:
     """What a load did. A load that fails raises instead, after its batch is marked FAILED."""
@@ -92,7 +96,7 @@ class Warehouse:
         If the ``gate`` does not pass the extract, ``LoadRefused`` is raised and nothing is touched.
         """
         if source not in self.sources:
-            raise ValueError(f"unknown source {source!r}; allowed are {sorted(self.sources)}")
+            raise UnknownSource(f"unknown source {source!r}; allowed are {sorted(self.sources)}")
         extract = None
         if gate is not None:
             extract = self.sources[source].open(self.store.spark)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Mapping
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,7 +61,7 @@ def _feed_mismatches(current: DataFrame, feed: DataFrame) -> DataFrame:
     return fed.groupBy(PERSON).agg(F.max(F.struct("feed_at", matches)).alias("latest")).where("NOT latest.matches")
 
 
-def _stored_figures(store: TableStore, feed: DataFrame) -> list[DataFrame]:
+def _stored_figures(store: TableStore) -> list[DataFrame]:
     rows = F.count("*")
     keys = store.read(FACT_TABLE).groupBy(*FACT_KEY).agg(*named(lines=rows, price=F.sum("price")))
     history = CUSTOMER.listed(store.read(CUSTOMER.table))
@@ -90,7 +92,6 @@ def _stored_figures(store: TableStore, feed: DataFrame) -> list[DataFrame]:
             for d in DIMENSIONS
         ),
         _figures(_orphaned_lines(store), orphan_references=rows),
-        _figures(_feed_mismatches(CUSTOMER.current(history), feed), feed_mismatches=rows),
     ]
 
 
@@ -105,22 +106,34 @@ def _source_figures(extract: Extract, feed: DataFrame, calendar: Calendar) -> li
     ]
 
 
+def _invariants(calendar: Calendar) -> dict[str, int]:
+    violations = ("duplicate_fact_keys", "orphan_references", "double_current", "history_gaps")
+    return {"calendar_days": calendar.day_count, "unknown_members": len(DIMENSIONS), **dict.fromkeys(violations, 0)}
+
+
+def _compared(store: TableStore, expected: Mapping[str, Decimal | int], actual: Counter) -> DataFrame:
+    results = [(name, Decimal(value), actual[name], actual[name] == value) for name, value in expected.items()]
+    return few_rows(store.spark, results, CHECK_SCHEMA)
+
+
+def check_invariants(store: TableStore, calendar: Calendar = STANDARD_CALENDAR) -> DataFrame:
+    """One row per rule that holds in any warehouse, whichever loads it has been through."""
+    return _compared(store, _invariants(calendar), _measure(_stored_figures(store)))
+
+
 def check_warehouse(
     store: TableStore, extract: Extract, feed: DataFrame, calendar: Calendar = STANDARD_CALENDAR
 ) -> DataFrame:
-    """One row per check of a warehouse that was loaded from ``extract`` and the change files in ``feed``.
-
-    Totals are expected to equal the sources', and violations to number 0.
-    """
-    measurements = [_source_figures(extract, feed, calendar), _stored_figures(store, feed)]
-    expected, actual = concurrently(store.spark, [partial(_measure, figures) for figures in measurements])
-    expected.update(calendar_days=calendar.day_count, unknown_members=len(DIMENSIONS))
-    results = [(name, expected[name], value, value == expected[name]) for name, value in actual.items()]
-    return few_rows(store.spark, results, CHECK_SCHEMA)
+    """The invariants, and the totals of a warehouse loaded from just ``extract`` and the change files in ``feed``."""
+    mismatches = _feed_mismatches(CUSTOMER.current(store.read(CUSTOMER.table)), feed)
+    stored = [*_stored_figures(store), _figures(mismatches, feed_mismatches=F.count("*"))]
+    measurements = [partial(_measure, figures) for figures in (_source_figures(extract, feed, calendar), stored)]
+    sources, actual = concurrently(store.spark, measurements)
+    return _compared(store, {**sources, **_invariants(calendar), "feed_mismatches": 0}, actual)
 
 
 def require_passed(checks: DataFrame) -> DataFrame:
-    """Return the results of ``check_warehouse``, or raise ``CheckFailed`` naming those that did not pass."""
+    """Return the results of the checks, or raise ``CheckFailed`` naming those that did not pass."""
     if failed := checks.where("NOT passed").collect():
         raise CheckFailed("; ".join(f"{row.check_name} is {row.actual}, not {row.expected}" for row in failed))
     return checks

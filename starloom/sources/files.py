@@ -27,6 +27,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(folder))
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._system.exists(self._entry(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._entry(name))
@@ -55,9 +59,17 @@ class Folder:
         )
         return f"{target.path}/{target_name}"
 
-    def new_temporary_folder(self, label: str) -> str:
-        """Make a uniquely named subfolder that goes away when the application ends."""
-        name = f"{label}-{uuid4().hex}"
-        self._system.mkdirs(self._entry(name))
-        self._system.deleteOnExit(self._entry(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder under ``parent`` that goes away when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
+        self._made = self._path_of(self.path)
+        self._system.mkdirs(self._made)
+        self._system.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._system.cancelDeleteOnExit(self._made)
+        self._system.delete(self._made, True)

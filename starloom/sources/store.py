@@ -60,6 +60,10 @@ class Change:
         return replace(self, kept=tuple(path for path in self.kept if path.rpartition("/")[2] not in dropped))
 
 
+def _commit_file(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 class TableStore:
     """The tables under one root folder, and small JSON notes such as the last key handed out."""
 
@@ -68,6 +72,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self._commits = Folder(spark, f"{self.root}/_commits")
         self._committing = Lock()
+        self._state = {"number": 0, "tables": {}, "notes": {}}
         self.refresh()
 
     @classmethod
@@ -76,10 +81,14 @@ class TableStore:
         return cls(spark, scratch_folder(spark, label))
 
     def refresh(self) -> None:
-        """Move to the latest commit."""
-        commits = [name for name in self._commits.names() if name.endswith(".json")]
-        empty = {"number": 0, "tables": {}, "notes": {}}
-        self._state = json.loads(self._commits.read_text(commits[-1])) if commits else empty
+        """Move to the latest commit. It is found in doubling strides, since a stream leaves too many to list."""
+        with self._committing:
+            latest, stride = self.commit_number, 1
+            while stride:
+                found = self._commits.holds(_commit_file(latest + stride))
+                latest, stride = (latest + stride, stride * 2) if found else (latest, stride // 2)
+            if latest > self.commit_number:
+                self._state = json.loads(self._commits.read_text(_commit_file(latest)))
 
     @property
     def commit_number(self) -> int:
@@ -141,7 +150,7 @@ class TableStore:
                     "folders": [*change.kept, *change.written],
                 }
             state = {"number": self.commit_number + 1, "tables": tables, "notes": all_notes}
-            if not self._commits.create_text(f"{state['number']:012d}.json", json.dumps(state)):
+            if not self._commits.create_text(_commit_file(state["number"]), json.dumps(state)):
                 raise ConcurrentWrite(f"commit {state['number']} of {self.root} was made by another process")
             self._state = state
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.operators.joins import narrow_to
+from starloom.plans.lease import require_no_load
+from starloom.sources.scratch import scratch_scope
 from starloom.sources.store import Change, TableStore
 
 logger = logging.getLogger(__name__)
@@ -52,9 +54,10 @@ class Subscription:
     def apply(self, rows: DataFrame, number: int) -> None:
         """Commit an increment's changes with its number. Spark repeats an increment that it did not see end."""
         note = f"increment:{self.name}"
-        self.store.refresh()
+        require_no_load(self.store)
         if number <= self.store.note(note, -1):
             return
         increment = Increment(rows, rows.count())
-        self.store.commit(*(self.prepare(increment) if increment.row_count else ()), notes={note: number})
+        with scratch_scope():
+            self.store.commit(*(self.prepare(increment) if increment.row_count else ()), notes={note: number})
         logger.info("%s: increment %d applied, %d row(s)", self.name, number, increment.row_count)

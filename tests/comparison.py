@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 import starloom
-from starloom.crosscheck import sql_for, statement
+from starloom.crosscheck import statement
 from starloom.sources.tables import SCHEMAS
 
 
@@ -59,8 +58,3 @@ def assert_same(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     found, wanted = _bag(actual), _bag(expected)
     surplus, missing = list(found - wanted), list(wanted - found)
     assert not (surplus or missing), f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
-
-
-def assert_matches_sql(spark: SparkSession, job: Callable[[SparkSession, str], DataFrame], folder: str) -> None:
-    """Assert that a job gives what its SQL statement gives."""
-    assert_same(job(spark, folder), run_sql(folder, sql_for(job)))
