@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -16,6 +17,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.logic import translate
 from starloom.operators.columns import named
 from starloom.operators.keys import fresh_key
 from starloom.operators.parallel import concurrently
@@ -118,14 +120,13 @@ class AuditLog:
     def batch_series(self, feed_name: str, source_dir: str | None, starts: Sequence[datetime]) -> Iterator[list[Batch]]:
         """Record one batch per start time for work that succeeds or fails as a whole."""
         batches, opening = self.prepare_batches(feed_name, source_dir, starts, RUNNING)
-        self._store.commit(opening.noting({"batches_open": True}))
+        self._store.commit(opening.noting({"batches_open": True, "open_errors": {}}))
         try:
             yield batches
         except Exception as error:
-            self._store.commit(self._prepare_failure(batches, error))
-            self._close(batches, failed=True)
+            self._close(batches, self._prepare_failure(batches, error))
             raise
-        self._close(batches, failed=False)
+        self._close(batches)
 
     def prepare_batches(
         self, feed_name: str, source_dir: str | None, starts: Sequence[datetime], status: str
@@ -143,7 +144,9 @@ class AuditLog:
     def prepare_errors(self, batch: Batch, step_name: str, errors: DataFrame) -> Change:
         """Write rows with ``source_key``, ``error_code`` and ``error_message``, for the caller to commit."""
         stamps = {"batch_id": F.lit(batch.batch_id), "logged_at": F.lit(batch.now()), "step_name": F.lit(step_name)}
-        return self._prepare_log_rows(errors.withColumns(stamps))
+        change = self._prepare_log_rows(errors.withColumns(stamps))
+        logged = Counter(self._store.note("open_errors")) + Counter({str(batch.batch_id): change.row_count})
+        return change.noting({"open_errors": logged})
 
     def fail_abandoned(self, at: datetime) -> None:
         """Mark batches that are still RUNNING as FAILED, each with an explanation in the error log.
@@ -197,19 +200,18 @@ class AuditLog:
         ]
         return self._prepare_log_rows(few_rows(self._store.spark, rows, SCHEMAS[ERROR_TABLE]))
 
-    def _close(self, batches: Sequence[Batch], failed: bool) -> None:
-        closing = F.col("batch_id").between(batches[0].batch_id, batches[-1].batch_id)
-        outcome = F.lit(FAILED) if failed else F.when(F.col("logged") > 0, SUCCESS_WITH_ERRORS).otherwise(SUCCESS)
-        final = {
-            "finished_at": F.col("started_at") + F.lit(batches[0].now() - batches[0].started_at),
-            "status": outcome,
-            "error_count": F.col("logged"),
-        }
-        rows = with_error_counts(self.batches(), self.errors().where(closing)).withColumns(
-            {name: F.when(closing, value).otherwise(F.col(name)) for name, value in final.items()}
-        )
-        change = self._store.prepare(BATCH_TABLE, rows.drop("logged"), outcome=F.max_by("status", "batch_id"))
-        self._store.commit(change, notes={"batches_open": False})
+    def _close(self, batches: Sequence[Batch], failure: Change | None = None) -> None:
+        """Record the outcome. Errors were counted as they were committed, so the log is not read."""
+        logged = self._store.note("open_errors")
+        errors = {b.batch_id: logged.get(str(b.batch_id), 0) + bool(failure) for b in batches}
         for batch in batches:
-            batch.status = change.metrics["outcome"]
+            batch.status = FAILED if failure else SUCCESS_WITH_ERRORS if errors[batch.batch_id] else SUCCESS
             logger.info("batch %d ended as %s", batch.batch_id, batch.status)
+        final = {
+            "finished_at": {batch.batch_id: batch.now() for batch in batches},
+            "status": {batch.batch_id: batch.status for batch in batches},
+            "error_count": errors,
+        }
+        rows = self.batches().withColumns({name: F.coalesce(translate("batch_id", final[name]), name) for name in final})
+        closing = self._store.prepare(BATCH_TABLE, rows.coalesce(1))
+        self._store.commit(*filter(None, [failure, closing]), notes={"batches_open": False})

@@ -7,21 +7,27 @@ makes learning a single aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import as_number
-from starloom.operators.columns import computed_once, named
+from starloom.operators.columns import named
 from starloom.sources.layouts import PRODUCTS
-from starloom.sources.scratch import Materialized, materialize
 
-# Every task gets the model, one row of about 150 bytes per category.
-MAX_CATEGORIES = 100_000
+# Every task gets the model, which takes about 100 bytes per category.
+MAX_CATEGORIES = 20_000
 HELD_OUT_ENDINGS = ("0", "1", "2")
-MIN_VARIANCE = 1e-3
+# Assumed before any product is seen, with the weight of one product.
+PRIOR_VARIANCE = 0.1
+PRODUCTS_PER_STEP = 500
 
 _CATEGORY = "product_category_name"
 _MEASURES = PRODUCTS.columns[2:]
+_GUESS = "struct<predicted_category: string, confidence: double>"
 
 
 class TooManyCategories(ValueError):
@@ -33,36 +39,40 @@ def held_out() -> Column:
     return F.right("product_id", F.lit(1)).isin(*HELD_OUT_ENDINGS)
 
 
-def _learn(labelled: DataFrame) -> Materialized:
-    """Each category's size and mean measures; the overall means and shared variances are the metrics."""
-    per_category, overall = {"size": F.count("*")}, {}
-    for name in _MEASURES:
-        per_category[name] = F.struct(*named(n=F.count(name), mean=F.avg(name), variance=F.var_samp(name)))
-        overall[f"mean_{name}"] = F.expr(f"nvl(try_divide(sum({name}.n * {name}.mean), sum({name}.n)), 0)")
-        pooled = f"try_divide(sum(({name}.n - 1) * {name}.variance), sum(greatest({name}.n - 1, 0)))"
-        overall[f"variance_{name}"] = F.expr(f"greatest(nvl({pooled}, 1), {MIN_VARIANCE})")
-    return materialize(labelled.groupBy(_CATEGORY).agg(*named(**per_category)), **overall)
+def _category_moments(labelled: DataFrame) -> pd.DataFrame:
+    moments = {"counts": F.count, "means": F.avg, "variances": F.var_pop}
+    per_measure = {name: F.array(*(F.nvl(moment(m), F.lit(0)) for m in _MEASURES)) for name, moment in moments.items()}
+    categories = labelled.groupBy(_CATEGORY).agg(*named(products=F.count("*"), **per_measure))
+    found = categories.orderBy(_CATEGORY).take(MAX_CATEGORIES + 1)
+    if len(found) > MAX_CATEGORIES:
+        raise TooManyCategories(f"more than {MAX_CATEGORIES} different categories")
+    return pd.DataFrame(found, columns=categories.columns)
+
+
+def _classifier(categories: pd.DataFrame) -> Callable[[Column], Column]:
+    """A function from a struct of measures to the likeliest category and its probability."""
+    if categories.empty:
+        return lambda _: F.struct(F.lit(None), F.lit(0)).cast(_GUESS)
+    names, priors = categories[_CATEGORY].to_numpy(object), np.log(categories["products"].to_numpy())
+    counts, means, variances = (np.stack(categories[name]) for name in ("counts", "means", "variances"))
+    precision = (np.maximum(counts - 1, 0).sum(0) + 1) / ((counts * variances).sum(0) + PRIOR_VARIANCE)
+    centres = np.where(counts > 0, means, (counts * means).sum(0) / np.maximum(counts.sum(0), 1))
+
+    def guess(measures: pd.DataFrame) -> pd.DataFrame:
+        guesses = []
+        for values in np.array_split(measures.to_numpy(float), len(measures) // PRODUCTS_PER_STEP + 1):
+            fits = priors + np.nan_to_num(values) * precision @ centres.T - ~np.isnan(values) * precision @ centres.T**2 / 2
+            confidence = 1 / np.exp(fits - fits.max(1, keepdims=True)).sum(1)
+            guesses.append(pd.DataFrame({"predicted_category": names[fits.argmax(1)], "confidence": confidence}))
+        return pd.concat(guesses, ignore_index=True)
+
+    return F.pandas_udf(guess, _GUESS)
 
 
 def suggested_categories(products: DataFrame, also_score: Column) -> DataFrame:
     """Suggest a category for each product that lacks one or matches ``also_score``, learning from the rest."""
-    measured = computed_once(products, measures=F.array(*(F.log1p(as_number(name)) for name in _MEASURES)))
-    measured = measured.select("product_id", _CATEGORY, *(F.get("measures", n).alias(m) for n, m in enumerate(_MEASURES)))
+    measured = products.withColumns({name: F.log1p(as_number(name)) for name in _MEASURES})
     scored = F.isnull(_CATEGORY) | also_score
-    learned = _learn(measured.where(~scored))
-    if learned.row_count > MAX_CATEGORIES:
-        raise TooManyCategories(f"{learned.row_count} different categories")
-
-    centres = {name: F.coalesce(f"{name}.mean", F.lit(learned.metrics[f"mean_{name}"])) for name in _MEASURES}
-    model = learned.rows.agg(F.collect_list(F.struct(*named(name=_CATEGORY, prior=F.ln("size"), **centres))))
-    distance = " + ".join(
-        f"nvl(pow({name} - c.{name}, 2), 0) / {2 * learned.metrics[f'variance_{name}']}D" for name in _MEASURES
-    )
-    rows = measured.where(scored).withColumn("model", model.scalar())
-    rows = computed_once(rows, fits=F.expr(f"transform(model, c -> struct(c.prior - ({distance}) AS fit, c.name))"))
-    return computed_once(rows, best=F.array_max("fits")).selectExpr(
-        "product_id",
-        f"{_CATEGORY} AS actual_category",
-        "best.name AS predicted_category",
-        "nvl(try_divide(1, aggregate(fits, 0D, (total, c) -> total + exp(c.fit - best.fit))), 0) AS confidence",
-    )
+    classify = _classifier(_category_moments(measured.where(~scored)))
+    guessed = measured.where(scored).withColumn("guess", classify(F.struct(*_MEASURES)))
+    return guessed.selectExpr("product_id", f"{_CATEGORY} AS actual_category", "guess.*")

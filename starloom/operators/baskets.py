@@ -127,7 +127,7 @@ class BasketLinks:
         """The number of ``partners`` of each linked ``item``."""
         sizes = self._members.groupBy(*named(partner_class="class")).count()
         reach = lookup(self._class_links, sizes, "partner_class").groupBy("class").agg(F.sum("count").alias("items"))
-        by_class = lookup(self._members, reach, "class").selectExpr("item", "items - 1 AS partners")
+        by_class = lookup(self._members, reach, "class").where("items > 1").selectExpr("item", "items - 1 AS partners")
         by_item = self._item_links().where("NOT by_class").selectExpr("item", "1L AS partners")
         return by_class.unionByName(by_item).groupBy("item").agg(F.sum("partners").alias("partners"))
 

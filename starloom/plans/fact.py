@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.audit.log import AuditLog, Batch
 from starloom.conform.calendar import STANDARD_CALENDAR, Calendar
 from starloom.conform.customers import PERSON
-from starloom.conform.dimensions import CUSTOMER, DIMENSIONS, PAYMENT_TYPE, PRODUCT, SELLER, UNKNOWN_KEY, Dimension
+from starloom.conform.dimensions import CUSTOMER, DIMENSIONS, PAYMENT_TYPE, PRODUCT, SELLER, UNKNOWN_KEY
 from starloom.conform.fact import (
     FACT_KEY,
     FACT_PARTITION,

@@ -105,9 +105,10 @@ class Warehouse:
         with self._batch(FULL, source, started_at) as batch:
             with step(STAGE_STEP, source, error_codes.UNREADABLE_FILE):
                 staged = stage_extract(self.store, batch, extract or self.sources[source].open(self.store.spark))
-            members = self._load_dimensions([*DIMENSION_STEPS, DATE_TABLE], batch, staged.extract)
-            with step(FACT_STEP):
-                lines = self._load_fact(batch, staged)
+            # Judging the lines needs no dimension, so it runs beside their merges.
+            merges = partial(self._load_dimensions, [*DIMENSION_STEPS, DATE_TABLE], batch, staged.extract)
+            lines, members = concurrently(self.store.spark, [partial(self._screen_lines, staged), merges])
+            self._load_fact(batch, staged.extract, lines)
             with step(STATISTICS_TABLE.upper()):
                 self._refresh_statistics(batch)
         return LoadResult([batch], members, lines)
@@ -168,10 +169,13 @@ class Warehouse:
         merges = [partial(self._load_dimension, table, batch, extract) for table in tables]
         return dict(zip(tables, concurrently(self.store.spark, merges)))
 
-    def _load_fact(self, batch: Batch, staged: Staged) -> ScreenedLines:
-        lines = screen_lines(self.store, staged.extract, self.calendar, staged.row_counts["order_items"])
-        merge_sales(self.store, batch, lines, partial(with_dimension_keys, self.store, staged.extract))
-        return lines
+    def _screen_lines(self, staged: Staged) -> ScreenedLines:
+        with step(FACT_STEP):
+            return screen_lines(self.store, staged.extract, self.calendar, staged.row_counts["order_items"])
+
+    def _load_fact(self, batch: Batch, extract: Extract, lines: ScreenedLines) -> None:
+        with step(FACT_STEP):
+            merge_sales(self.store, batch, lines, partial(with_dimension_keys, self.store, extract))
 
     def _refresh_statistics(self, batch: Batch) -> None:
         """Store each table's row count. Counting reads Parquet footers only, not the rows."""

@@ -48,7 +48,7 @@ def _orphaned_lines(store: TableStore) -> DataFrame:
     targets.update({d.surrogate_key: store.read(d.table).select(d.surrogate_key) for d in DIMENSIONS})
     lines = store.read(FACT_TABLE).select(*targets).withColumn("orphaned", F.lit(False))
     for key, members in targets.items():
-        lines = lookup(lines, members.toDF(key).withColumn("found", F.lit(True)), key)
+        lines = lookup(lines, members.toDF(key).distinct().withColumn("found", F.lit(True)), key)
         lines = lines.withColumn("orphaned", F.expr(f"orphaned OR {key} IS NOT NULL AND found IS NULL"))
         lines = lines.drop(key, "found")
     return lines.where("orphaned")

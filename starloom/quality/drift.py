@@ -117,7 +117,7 @@ def _column_tests(cells: DataFrame) -> DataFrame:
 def _volume_test(counts: DataFrame, test: str, factor: float) -> DataFrame:
     """Compare ``usual_rows / usual_base`` with the observed ratio on a log scale."""
     chance = "sqrt(1 / (usual_rows + 1) + 1 / (observed_rows + 1))"
-    return counts.selectExpr(
+    return counts.where("usual_rows > 0").selectExpr(
         "layout",
         "string(NULL) AS column_name",
         f"'{test}' AS test",

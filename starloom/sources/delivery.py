@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom import error_codes
-from starloom.functions.logic import any_of
+from starloom.functions.logic import any_of, translate
 from starloom.functions.text import as_number
-from starloom.operators.columns import computed_once, named
+from starloom.operators.columns import named
 from starloom.operators.joins import lookup
 from starloom.operators.picks import last_row
 from starloom.sources.extract import Extract
@@ -23,56 +23,56 @@ from starloom.sources.scratch import materialize
 
 FIELDS = [f"field_{number}" for number in range(1, 1 + max(len(layout.limits) for layout in LAYOUTS.values()))]
 
-# A comma, then a quoted field with inner quotes doubled or a bare field. The quantifiers are
-# possessive, so a line of any length is matched without backtracking or recursion.
-_NEXT_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_FIELD_COUNT = " ".join(f"WHEN '{name}' THEN {len(layout.limits)}" for name, layout in LAYOUTS.items())
-_OVER_LIMIT = " ".join(
-    f"WHEN '{name}' THEN " + " OR ".join(f"length({field}) > {n}" for field, n in zip(FIELDS, layout.limits.values()))
-    for name, layout in LAYOUTS.items()
-)
+# A comma, then a quoted field with inner quotes doubled, a bare field, or the lone quote that is put
+# behind each line. Matching stops at the first malformed field, so only a well-formed line gets as far
+# as that quote. The quantifiers are possessive: a line of any length is matched without recursion.
+_NEXT_FIELD = r'\G,("?)((?<=")[^"]*+(?:""[^"]*+)*+|[^",]*+|"\z)\1(?=,|\z)'
+_PARTS = f"""if(
+    contains(text, '"'),
+    regexp_extract_all(concat(',', text, ',"'), r'{_NEXT_FIELD}', 2),
+    split(concat(text, ',"'), ',')
+)"""
+_TEXT = r"""CASE
+    WHEN line_no = 1 OR line IN ('', '\r') THEN NULL
+    WHEN endswith(line, '\r') THEN string(left(binary(line), octet_length(line) - 1))
+    ELSE line
+END"""
 _FAULT = f"""CASE
     WHEN text IS NULL THEN NULL
-    WHEN field_count IS NULL OR array_join(parts, ',') <> text THEN 'bad_form'
-    WHEN size(parts) > field_count THEN 'too_many_fields'
-    WHEN CASE layout {_OVER_LIMIT} END THEN 'too_long'
+    WHEN limits IS NULL OR values IS NULL THEN 'bad_form'
+    WHEN size(values) > size(limits) THEN 'too_many_fields'
+    WHEN {" OR ".join(f"length({field}) > get(limits, {n})" for n, field in enumerate(FIELDS))} THEN 'too_long'
 END"""
 
 
-def _unquoted(index: int) -> Column:
-    part = f"get(parts, {index})"
-    inner = f"""replace(substr({part}, 2, length({part}) - 2), '""', '"')"""
-    return F.expr(
-        f"""CASE WHEN {part} IN ('', '""') THEN NULL WHEN startswith({part}, '"') THEN {inner} ELSE {part} END"""
-    )
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Split each line into ``FIELDS`` and judge its structure.
 
     ``is_data`` is false for headers and blank lines, ``is_short`` marks missing trailing fields and
     ``fault`` names the first thing that breaks the line. Only broken lines keep their ``line`` text.
     """
-    text = F.expr(
-        r"""CASE WHEN line_no = 1 OR line IN ('', '\r') THEN NULL
-                 WHEN endswith(line, '\r') THEN left(line, length(line) - 1) ELSE line END"""
-    )
-    parts = F.expr(
-        f"""if(contains(text, '"'), regexp_extract_all(concat(',', text), r'{_NEXT_FIELD}', 1), split(text, ','))"""
+    limits = translate("layout", {name: list(layout.limits.values()) for name, layout in LAYOUTS.items()})
+    fields = (
+        f"""if(get(values, {n}) <> '', replace(get(values, {n}), '""', '"'), NULL) AS {field}"""
+        for n, field in enumerate(FIELDS)
     )
-    rows = lines.withColumns({"text": text, "field_count": F.expr(f"CASE layout {_FIELD_COUNT} END")})
-    rows = computed_once(rows, parts=parts)
-    rows = computed_once(rows, **{field: _unquoted(index) for index, field in enumerate(FIELDS)})
-    return rows.withColumn("fault", F.expr(_FAULT)).selectExpr(
-        "line_id",
-        "file_id",
-        "layout",
-        "line_no",
-        "text IS NOT NULL AS is_data",
-        "text IS NOT NULL AND fault IS NULL AND size(parts) < field_count AS is_short",
-        "fault",
-        "if(fault IS NULL, NULL, line) AS line",
-        *FIELDS,
+    return (
+        lines.withColumns({"text": F.expr(_TEXT), "limits": limits})
+        .withColumn("parts", F.expr(_PARTS))
+        .withColumn("values", F.expr("""if(try_element_at(parts, -1) = '"', slice(parts, 1, size(parts) - 1), NULL)"""))
+        .selectExpr("*", *fields)
+        .withColumn("fault", F.expr(_FAULT))
+        .selectExpr(
+            "line_id",
+            "file_id",
+            "layout",
+            "line_no",
+            "text IS NOT NULL AS is_data",
+            "text IS NOT NULL AND fault IS NULL AND size(values) < size(limits) AS is_short",
+            "fault",
+            "if(fault IS NULL, NULL, line) AS line",
+            *FIELDS,
+        )
     )
 
 

@@ -1,4 +1,7 @@
-"""Streaming jobs. Each catches up with the tables of a source folder and returns what it stored."""
+"""Streaming jobs. Each catches up with the tables of a source folder and returns what it stored.
+
+Given the ``store`` of an earlier run, a job resumes where that run stopped.
+"""
 
 from __future__ import annotations
 
@@ -18,24 +21,27 @@ _DESTINATION_SCHEMA = (
 )
 
 
-def stream_customer_delta(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_customer_delta(spark: SparkSession, sf_dir: str, store: TableStore | None = None) -> DataFrame:
     """The address history of every person whom the feed mentions."""
-    store, feed = TableStore.temporary(spark, "stream"), stream_table(spark, sf_dir, "customer_feed")
+    store = store or TableStore.temporary(spark, "stream")
+    feed = stream_table(spark, sf_dir, "customer_feed")
     customers.follow_address_changes(feed, store, Extract.from_parquet(spark, sf_dir), FIRST_LOAD_AT).catch_up()
     return customers.customer_history(store).read().join(customers.fed_persons(store), PERSON, "left_semi")
 
 
-def stream_order_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_order_upsert(spark: SparkSession, sf_dir: str, store: TableStore | None = None) -> DataFrame:
     """The current state of every order."""
-    store, updates = TableStore.temporary(spark, "stream"), stream_table(spark, sf_dir, "order_updates")
+    store = store or TableStore.temporary(spark, "stream")
+    updates = stream_table(spark, sf_dir, "order_updates")
     orders.follow_order_updates(updates, store, read_table(spark, sf_dir, "raw_orders")).catch_up()
     values = ["order_id", "customer_id", "order_status", "order_delivered_customer_date"]
     return orders.order_state(store).read().select(*values, "last_update_id", "last_extracted_at", "update_count")
 
 
-def stream_fact_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_fact_load(spark: SparkSession, sf_dir: str, store: TableStore | None = None) -> DataFrame:
     """Every distinct order line with the table that it ended up in."""
-    store, items = TableStore.temporary(spark, "stream"), stream_table(spark, sf_dir, "raw_order_items")
+    store = store or TableStore.temporary(spark, "stream")
+    items = stream_table(spark, sf_dir, "raw_order_items")
     sales.follow_lines(items, store, Extract.from_parquet(spark, sf_dir)).catch_up()
     if FACT_TABLE not in store.tables:
         return no_rows(spark, _DESTINATION_SCHEMA)
@@ -52,23 +58,24 @@ def stream_fact_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quarantined.unionByName(loaded, allowMissingColumns=True)
 
 
-def stream_daily_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, sf_dir: str, store: TableStore | None = None) -> DataFrame:
     """Revenue by purchase day and seller state."""
-    store, items = TableStore.temporary(spark, "stream"), stream_table(spark, sf_dir, "raw_order_items")
+    store = store or TableStore.temporary(spark, "stream")
+    items = stream_table(spark, sf_dir, "raw_order_items")
     sales.follow_daily_revenue(items, store, Extract.from_parquet(spark, sf_dir)).catch_up()
     return sales.daily_revenue(store)
 
 
-def stream_error_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_error_bursts(spark: SparkSession, sf_dir: str, store: TableStore | None = None) -> DataFrame:
     """The error log condensed to bursts."""
-    store = TableStore.temporary(spark, "stream")
+    store = store or TableStore.temporary(spark, "stream")
     errors.follow_errors(stream_table(spark, sf_dir, "etl_error_log"), store).catch_up()
     return errors.error_bursts(store)
 
 
-def stream_late_handover(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_late_handover(spark: SparkSession, sf_dir: str, store: TableStore | None = None) -> DataFrame:
     """The lines that went to the carrier after their shipping limit."""
-    store = TableStore.temporary(spark, "stream")
+    store = store or TableStore.temporary(spark, "stream")
     streams = (stream_table(spark, sf_dir, table) for table in ("raw_orders", "raw_order_items"))
     handovers.follow_handovers(*streams, store).catch_up()
     return handovers.late_handovers(store)

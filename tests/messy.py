@@ -122,7 +122,7 @@ class _Maker:
         lines = [
             (file_id, layout, line_no, text)
             for file_id, (layout, texts) in enumerate(files)
-            for line_no, text in enumerate(['﻿"header', *texts], 1)
+            for line_no, text in enumerate(['\ufeff"header', *texts], 1)
         ]
         return self.random.sample([(line_id, *rest) for line_id, rest in enumerate(lines)], len(lines))
 
