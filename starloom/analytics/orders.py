@@ -10,7 +10,7 @@ from starloom.conform.fact import FACT_KEY
 from starloom.conform.lines import dated_orders, earns_revenue
 from starloom.conform.payments import UNKNOWN_CODE
 from starloom.conform.star import Star
-from starloom.functions.money import MONEY, money_sum
+from starloom.functions.money import MONEY
 from starloom.functions.text import as_amount
 from starloom.operators.columns import computed_once, named
 from starloom.operators.joins import lookup
@@ -67,8 +67,9 @@ def open_backlog(orders: DataFrame, customers: DataFrame, calendar: Calendar = S
 
 
 def _share_in_cents(weight: str) -> str:
-    """``paid * weight / total`` rounded half up by exact integer division."""
-    return f"(200 * paid * ({weight}) + total) div (2 * total)"
+    """``paid * weight / total``, halves up, by integer division; in slow decimals only where longs would overflow."""
+    quick, wide = (f"({two} * paid * ({weight}) + total) div (2 * total)" for two in ("2L", "2BD"))
+    return f"if(greatest(paid, total) < 2000000000, {quick}, {wide})"
 
 
 def allocated_payments(star: Star, payments: DataFrame) -> DataFrame:
@@ -81,28 +82,16 @@ def allocated_payments(star: Star, payments: DataFrame) -> DataFrame:
         computed_once(distinct.fillna(UNKNOWN_CODE, "payment_type"), amount=as_amount("payment_value"))
         .where("amount >= 0")
         .groupBy("order_id", "payment_type")
-        .agg(money_sum("amount").alias("paid"))
+        .agg(F.expr("sum(bigint(amount * 100)) AS paid"))
     )
-    # An order has at most 1,000 lines in the fact.
+    # An order has at most 1,000 lines in the fact. If they are all free, they share equally.
     so_far = Window.partitionBy("order_id").orderBy("order_item_id")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lines = (
         star.lines(*FACT_KEY, "price", "freight_value")
-        .withColumn("cost", F.expr("price + freight_value"))
-        .withColumns(
-            {
-                "cost_so_far": F.sum("cost").over(so_far),
-                "order_cost": F.sum("cost").over(whole),
-                "lines_so_far": F.count("*").over(so_far),
-                "order_lines": F.count("*").over(whole),
-            }
-        )
-        .selectExpr(
-            *FACT_KEY,
-            "if(order_cost = 0, 1, bigint(cost * 100)) AS weight",
-            "if(order_cost = 0, lines_so_far, bigint(cost_so_far * 100)) AS through",
-            "if(order_cost = 0, order_lines, bigint(order_cost * 100)) AS total",
-        )
+        .selectExpr(*FACT_KEY, "bigint((price + freight_value) * 100) AS cost")
+        .withColumn("weight", F.when(F.max("cost").over(whole) == 0, 1).otherwise(F.col("cost")))
+        .withColumns({"through": F.sum("weight").over(so_far), "total": F.sum("weight").over(whole)})
     )
     cents = f"{_share_in_cents('through')} - {_share_in_cents('through - weight')}"
     return lines.join(paid, "order_id").selectExpr(

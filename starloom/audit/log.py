@@ -212,6 +212,7 @@ class AuditLog:
             "status": {batch.batch_id: batch.status for batch in batches},
             "error_count": errors,
         }
-        rows = self.batches().withColumns({name: F.coalesce(translate("batch_id", final[name]), name) for name in final})
-        closing = self._store.prepare(BATCH_TABLE, rows.coalesce(1))
+        closed = {name: F.coalesce(translate("batch_id", values), name) for name, values in final.items()}
+        # The table has one row per load, so one file holds it.
+        closing = self._store.prepare(BATCH_TABLE, self.batches().withColumns(closed).coalesce(1))
         self._store.commit(*filter(None, [failure, closing]), notes={"batches_open": False})

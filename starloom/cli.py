@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from starloom.conform.calendar import STANDARD_CALENDAR, Calendar
+from starloom.estimates.statistics import column_statistics
 from starloom.exports.change_file import last_full_load_was_clean, moved_customers, write_change_file
 from starloom.exports.dashboard_files import export_cohort_retention, export_revenue_trend
 from starloom.plans.lease import LoadInProgress, load_lease, revoke_lease
@@ -131,6 +132,12 @@ def export(warehouse: Warehouse, options: Namespace) -> None:
     export_cohort_retention(star, options.path)
 
 
+def statistics(warehouse: Warehouse, options: Namespace) -> None:
+    """Print the null counts, extremes and estimated distinct counts of a table's columns."""
+    rows = warehouse.store.read(options.table)
+    column_statistics(rows).show(len(rows.columns), truncate=False)
+
+
 def compact(warehouse: Warehouse, options: Namespace) -> None:
     """Rewrite a table that many loads have left in small files."""
     with load_lease(warehouse.store):
@@ -165,7 +172,8 @@ def _parser() -> ArgumentParser:
     querying = command(sql)
     querying.add_argument("query")
     querying.add_argument("--rows", type=int, default=100, help="how many rows to print")
-    command(compact).add_argument("table")
+    for action in (statistics, compact):
+        command(action).add_argument("table")
     for action in (cut_changes, load_changes, publish, export):
         command(action).add_argument("path")
     for action in (rekey, check, unused, unlock):

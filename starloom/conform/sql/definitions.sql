@@ -39,7 +39,7 @@ newest_updates AS (
     SELECT * FROM order_updates
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY extracted_at DESC, update_id DESC) = 1
 ),
-extract_orders AS NOT MATERIALIZED (
+extract_orders AS (
     SELECT *,
            as_time(order_purchase_timestamp)::DATE AS order_date,
            as_time(order_delivered_customer_date)::DATE AS delivered_date,
@@ -52,7 +52,7 @@ extract_orders AS NOT MATERIALIZED (
         FROM current_records WHERE layout = 'orders'
     )
 ),
-extract_items AS NOT MATERIALIZED (
+extract_items AS (
     SELECT origin, order_id, product_id, seller_id, shipping_limit_date,
            item.order_item_id AS item_text, item.price AS price_text, item.freight_value AS freight_text,
            as_number(item.order_item_id) AS order_item_id,
@@ -65,7 +65,7 @@ extract_items AS NOT MATERIALIZED (
         FROM current_records WHERE layout = 'order_items'
     ) AS item
 ),
-judged_lines AS NOT MATERIALIZED (
+judged_lines AS (
     SELECT *,
            date_trunc('month', order_date)::DATE AS month_start,
            strftime(order_date, '%Y%m%d')::INTEGER AS order_date_key,
@@ -90,7 +90,7 @@ sound_lines AS (
     SELECT * FROM judged_lines WHERE origin = 'raw' AND error_code IS NULL
 ),
 -- The lines of a later extract, judged against the stored sound lines.
-merged_lines AS NOT MATERIALIZED (
+merged_lines AS (
     SELECT later.* EXCLUDE (error_code),
            kept.order_id IS NOT NULL AS was_stored,
            kept.order_status AS kept_status,
@@ -219,17 +219,11 @@ person_sales AS (
     WHERE customer_unique_id IS NOT NULL
 ),
 retention_by_cohort AS (
-    SELECT cohort_month, age::INTEGER AS months_since_first, cohort_size, coalesce(active, 0) AS active_customers,
+    SELECT cohort_month, age::INTEGER AS months_since_first, count(DISTINCT customer_unique_id) AS cohort_size,
+           count(DISTINCT customer_unique_id) FILTER (date_diff('month', cohort_month, month_start) = age) AS active_customers,
            ((20000 * active_customers + cohort_size) // (2 * cohort_size) * 0.01)::DECIMAL(5, 2) AS retention_pct
-    FROM (
-        SELECT cohort_month, count(DISTINCT customer_unique_id) AS cohort_size,
-               unnest(generate_series(least(35, date_diff('month', cohort_month, max(latest_month))))) AS age
-        FROM person_sales GROUP BY cohort_month
-    )
-    LEFT JOIN (
-        SELECT cohort_month, date_diff('month', cohort_month, month_start) AS age, count(DISTINCT customer_unique_id) AS active
-        FROM person_sales GROUP BY ALL
-    ) USING (cohort_month, age)
+    FROM (SELECT *, unnest(generate_series(least(35, date_diff('month', cohort_month, latest_month)))) AS age FROM person_sales)
+    GROUP BY cohort_month, age
 ),
 person_measures AS (
     SELECT customer_unique_id, (max(max(order_date)) OVER () - max(order_date))::INTEGER AS recency_days,

@@ -23,7 +23,7 @@ _KEY = "key_type, key_value"
 
 
 def _with_bits(keys: DataFrame, block_count: int) -> DataFrame:
-    """Add the key's ``block`` and two bits for each of its words. Shifts use the low six bits of their count."""
+    """Add the key's ``block`` and two bits for each of its words."""
     masks = (
         f"shiftleft(1L, int(draw >> {12 * word} & 63)) | shiftleft(1L, int(draw >> {12 * word + 6} & 63)) AS mask{word}"
         for word in _WORDS

@@ -41,7 +41,8 @@ def _merged() -> list[Column]:
 
 def summary_cube(summaries: DataFrame) -> DataFrame:
     """Revenue, orders and persons by month and category, with all subtotals, without reading a sale."""
-    return summaries.cube("month_start", "category").agg(F.grouping_id().cast("int").alias("grouping_level"), *_merged())
+    level = F.grouping_id().cast("int").alias("grouping_level")
+    return summaries.cube("month_start", "category").agg(level, *_merged())
 
 
 def summary_of_months(summaries: DataFrame, first: date, last: date) -> DataFrame:

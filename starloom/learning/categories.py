@@ -61,7 +61,8 @@ def _classifier(categories: pd.DataFrame) -> Callable[[Column], Column]:
     def guess(measures: pd.DataFrame) -> pd.DataFrame:
         guesses = []
         for values in np.array_split(measures.to_numpy(float), len(measures) // PRODUCTS_PER_STEP + 1):
-            fits = priors + np.nan_to_num(values) * precision @ centres.T - ~np.isnan(values) * precision @ centres.T**2 / 2
+            weights = np.where(np.isnan(values), 0, precision)
+            fits = priors + (weights * np.nan_to_num(values)) @ centres.T - weights @ centres.T**2 / 2
             confidence = 1 / np.exp(fits - fits.max(1, keepdims=True)).sum(1)
             guesses.append(pd.DataFrame({"predicted_category": names[fits.argmax(1)], "confidence": confidence}))
         return pd.concat(guesses, ignore_index=True)

@@ -23,12 +23,16 @@ CELLS_PER_DEVIATION = 20
 # k-means can settle on a poor solution, so the best of several starts is kept.
 STARTS = 4
 TOLERANCE = 0.01
+_ROUNDING_NOISE = 1e-9
 
 
 def _standardised(rows: DataFrame, measures: Sequence[str]) -> list[Column]:
     logs = [F.log1p(name) for name in measures]
     moments = rows.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
-    return [(value - mean) / spread if (spread or 0) > 1e-9 else F.lit(0.0) for value, (mean, spread) in zip(logs, moments)]
+    return [
+        (value - mean) / spread if (spread or 0) > _ROUNDING_NOISE else F.lit(0.0)
+        for value, (mean, spread) in zip(logs, moments)
+    ]
 
 
 def _centres(points: DataFrame, axes: Sequence[str], clusters: int) -> list[list[float]]:

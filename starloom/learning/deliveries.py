@@ -71,7 +71,9 @@ def late_delivery_chances(
     return scored.selectExpr("order_id", "is_late", "prediction AS late_probability")
 
 
-def delivery_days(extract: Extract, scored_from: date = SCORED_FROM, calendar: Calendar = STANDARD_CALENDAR) -> DataFrame:
+def delivery_days(
+    extract: Extract, scored_from: date = SCORED_FROM, calendar: Calendar = STANDARD_CALENDAR
+) -> DataFrame:
     """Learn from the orders before ``scored_from``; give the later ones their median days to delivery."""
     plausible = _deliveries(extract, calendar).where("actual_days >= 0")
     scored = predicted_values(_examples(plausible, F.col("log_days"), scored_from), _FEATURES)

@@ -16,7 +16,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.columns import named
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize
 
@@ -69,7 +68,7 @@ def _scored(examples: DataFrame, features: Features, estimator: Estimator, link:
         rows = lookup(rows, _group_effects(centred, group, features.prior_weight), group)
         rows = rows.withColumn(group, F.expr("nvl(_effects[_fold], 0)")).drop("_effects")
     rows = materialize(rows).rows
-    model = estimator.fit(rows.dropna(subset="label").select("label", *named(features=array_to_vector(F.array(inputs)))))
+    model = estimator.fit(rows.where("label IS NOT NULL").withColumn("features", array_to_vector(F.array(inputs))))
     score = sum((F.col(name) * float(weight) for name, weight in zip(inputs, model.coefficients)), model.intercept)
     return rows.where("label IS NULL").withColumn("score", score).withColumn("prediction", F.expr(link))
 

@@ -62,11 +62,12 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """For a table of two text columns, each ``node`` with one of the nodes connected to it as its ``component``."""
     edges, levels = edges.toDF("a", "b"), []
     for number in count():
-        # Rebalancing brings a node's edges together, and splits those of a hub over several tasks.
+        # Rebalancing brings a node's edges together and splits a hub's over several tasks. Sorting makes
+        # a task that is run again after a lost executor cut the same chunks and find the same roots.
         rooted = (
             edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
             .hint("rebalance", "a")
-            .sortWithinPartitions("a")
+            .sortWithinPartitions("a", "b")
             .selectExpr("*", f"xxhash64({number}, a) AS hash_a", f"xxhash64({number}, b) AS hash_b")
             .mapInArrow(_root_finder(edges_per_chunk), "node string, root string")
         )

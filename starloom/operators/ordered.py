@@ -30,7 +30,7 @@ class OrderedRows:
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         written = materialize(sliced, last_slice=F.max(_SLICE))
         self._rows = written.rows
-        self._several_slices = bool(written.metrics["last_slice"])
+        self._slice_count = (written.metrics["last_slice"] or 0) + 1
         self.row_count = written.row_count
 
     def scan(self, sums: Sequence[str] = (), neighbours: Sequence[str] = ()) -> DataFrame:
@@ -50,8 +50,8 @@ class OrderedRows:
         for name in neighbours:
             local[f"previous_{name}"] = F.lag(name).over(in_slice)
             local[f"next_{name}"] = F.lead(name).over(in_slice)
-        scanned = self._rows.withColumns(local)
-        if not self._several_slices:
+        scanned = self._one_slice_per_task().withColumns(local)
+        if self._slice_count == 1:
             return scanned.drop(_SLICE)
 
         same_part = F.expr(" AND ".join(f"{name} <=> _outside.{name}" for name in [*self._keys, _SLICE]))
@@ -66,8 +66,8 @@ class OrderedRows:
         """The rows with their ``rank`` by the first ``order`` column; equal values share a rank."""
         value = self._order[0]
         in_slice = Window.partitionBy(*self._keys, _SLICE).orderBy(value)
-        ranked = self._rows.withColumn("rank", F.rank().over(in_slice).cast("bigint"))
-        if not self._several_slices:
+        ranked = self._one_slice_per_task().withColumn("rank", F.rank().over(in_slice).cast("bigint"))
+        if self._slice_count == 1:
             return ranked.drop(_SLICE)
 
         # Only the group and the value that end a slice can go on in the next. Each slice hands on
@@ -86,6 +86,10 @@ class OrderedRows:
         joined = ranked.join(F.broadcast(handed_on), F.col(_SLICE) == F.col("_next_slice"), "left")
         return joined.select(*self._columns, (F.col("rank") + shift).alias("rank"))
 
+    def _one_slice_per_task(self) -> DataFrame:
+        """Hashing the slice numbers would give some tasks several slices and others none."""
+        return self._rows.repartitionById(self._slice_count, _SLICE)
+
     def _spanning_rows(self) -> DataFrame:
         """The rows of the groups that end a slice; no other group can go on in the next one."""
         if not self._keys:

@@ -25,7 +25,7 @@ from starloom.conform.dimensions import (
     unreadable_measures,
 )
 from starloom.operators.changes import closed_and_opened_versions, overwritten_members
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, narrow_to
 from starloom.operators.keys import fresh_key, require_unique
 from starloom.operators.parallel import concurrently
 from starloom.sources.extract import Extract
@@ -88,16 +88,29 @@ def _prepare_members(
     )
     counts = MemberCounts(change.metrics["inserted"], change.metrics["updated"])
     notes = {f"last_key:{table}": change.metrics["last_key"]}
-    if counts.updated:
-        written = store.written_rows(change)
-        untouched = store.read(table).join(written, dimension.surrogate_key, "left_anti")
-        change = store.prepare(table, untouched.unionByName(written))
     if change.row_count:
-        require_unique(dimension.current(store.written_rows(change)), [dimension.natural_key], table)
+        change = _verified(store, dimension, change, replaces_rows=counts.updated > 0)
     logger.info("%s: %d row(s) inserted, %d updated", table, counts.inserted, counts.updated)
     return change.noting(notes), counts
 
 
+def _verified(store: TableStore, dimension: Dimension, change: Change, replaces_rows: bool) -> Change:
+    """Check that the written members have one current row each, and drop the stored rows that they replace."""
+    written, natural_key = store.written_rows(change), dimension.natural_key
+    kept = store.read(dimension.table, or_empty=dimension.schema)
+    if replaces_rows:
+        kept = kept.join(written, dimension.surrogate_key, "left_anti")
+    rivals = narrow_to(kept, written, natural_key, change.row_count).unionByName(written)
+    _, change = concurrently(
+        store.spark,
+        [
+            lambda: require_unique(dimension.current(rivals), [natural_key], dimension.table),
+            lambda: store.prepare(dimension.table, kept.unionByName(written)) if replaces_rows else change,
+        ],
+    )
+    return change
+
+
 def _prepare_overwrite(
     store: TableStore, dimension: Dimension, members: DataFrame, batch_id: int
 ) -> tuple[Change, MemberCounts]:
@@ -145,11 +158,13 @@ def customers_loaded_at(store: TableStore) -> datetime:
     return datetime.fromisoformat(noted) if noted else CUSTOMER.unknown["effective_from"]
 
 
-def _version_customers(store: TableStore, batches: Sequence[Batch], sightings: DataFrame) -> MemberCounts:
+def _version_customers(
+    store: TableStore, batches: Sequence[Batch], members: DataFrame, sightings: DataFrame
+) -> MemberCounts:
     if batches[0].started_at < customers_loaded_at(store):
         raise ValueError(f"the customer history already reaches beyond {batches[0].started_at}")
-    current = CUSTOMER.current(stored_members(store, CUSTOMER))
-    changed = closed_and_opened_versions(current, sightings, PERSON, CUSTOMER.surrogate_key, ADDRESS)
+    persons = sightings.where(F.isnotnull(PERSON))
+    changed = closed_and_opened_versions(CUSTOMER.current(members), persons, PERSON, CUSTOMER.surrogate_key, ADDRESS)
     change, counts = _prepare_members(store, CUSTOMER, changed, [PERSON, "version"])
     store.commit(change.noting({"customers_loaded_at": batches[-1].started_at.isoformat()}))
     return counts
@@ -158,15 +173,23 @@ def _version_customers(store: TableStore, batches: Sequence[Batch], sightings: D
 def merge_customers(store: TableStore, batch: Batch, extract: Extract) -> MemberCounts:
     """Type 2 merge: where a person's address differs, close their version and open the next."""
     stamps = {"effective_from": F.lit(batch.started_at), "load_batch_id": F.lit(batch.batch_id)}
-    return _version_customers(store, [batch], first_addresses(extract.customers, extract.orders).withColumns(stamps))
+    sightings = first_addresses(extract.customers, extract.orders).withColumns(stamps)
+    return _version_customers(store, [batch], stored_members(store, CUSTOMER), sightings)
 
 
-def merge_change_files(store: TableStore, batches: Sequence[Batch], feed: DataFrame, orders: DataFrame) -> MemberCounts:
-    """Apply the change files whose ``feed_at`` is a batch's start, in order, in one pass over the dimension."""
+def merge_change_files(
+    store: TableStore, batches: Sequence[Batch], feed: DataFrame, feed_rows: int, orders: DataFrame
+) -> MemberCounts:
+    """Apply the change files whose ``feed_at`` is a batch's start, in order, in one pass over the dimension.
+
+    If ``feed_rows`` shows the files to be small, neither the orders nor the dimension are shuffled whole.
+    """
     starts = [(batch.started_at, batch.batch_id) for batch in batches]
     files = few_rows(store.spark, starts, "feed_at timestamp, load_batch_id bigint")
-    sightings = lookup(first_addresses(feed, orders, ["feed_at"]), files, "feed_at", "inner")
-    return _version_customers(store, batches, sightings.withColumnRenamed("feed_at", "effective_from"))
+    addresses = first_addresses(feed, narrow_to(orders, feed, "customer_id", feed_rows), ["feed_at"])
+    sightings = lookup(addresses, files, "feed_at", "inner").withColumnRenamed("feed_at", "effective_from")
+    members = narrow_to(stored_members(store, CUSTOMER), feed, PERSON, feed_rows)
+    return _version_customers(store, batches, members, sightings)
 
 
 DIMENSION_STEPS: dict[str, Callable[[TableStore, Batch, Extract], MemberCounts]] = {

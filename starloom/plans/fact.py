@@ -45,23 +45,27 @@ _LATE_DIMENSIONS = {"product": PRODUCT, "seller": SELLER}
 
 
 @dataclass(frozen=True)
-class ScreenedLines:
-    """What an extract means for the stored fact. ``decisions`` leaves out the lines that change nothing."""
+class LineCounts:
+    """How many distinct lines an extract held, and what became of those that were not stored already."""
 
-    decisions: DataFrame
     read: int
     inserted: int
     updated: int
     rejected: int
+
+
+@dataclass(frozen=True)
+class ScreenedLines:
+    """What an extract means for the stored fact. ``decisions`` leaves out the lines that change nothing."""
+
+    decisions: DataFrame
+    counts: LineCounts
     updated_months: list[date]
 
     @property
     def rejects(self) -> DataFrame:
         return rejected_lines(self.decisions)
 
-    def __str__(self) -> str:
-        return f"{self.read} line(s) read, {self.inserted} inserted, {self.updated} updated, {self.rejected} rejected"
-
 
 def screen_lines(
     store: TableStore, extract: Extract, calendar: Calendar = STANDARD_CALENDAR, item_count: int | None = None
@@ -82,8 +86,8 @@ def screen_lines(
         rejected=F.count_if(action == REJECT),
         updated_months=F.collect_set(F.when(action == UPDATE, F.col(FACT_PARTITION))),
     )
-    figures = dict(written.metrics)
-    return ScreenedLines(written.rows, read=figures.pop("row_count"), **figures)
+    counts = LineCounts(*(written.metrics[name] for name in ("row_count", "inserted", "updated", "rejected")))
+    return ScreenedLines(written.rows, counts, written.metrics["updated_months"])
 
 
 def prepare_months(store: TableStore, rows: DataFrame, replaced_months: Collection[date] = ()) -> Change:
@@ -100,7 +104,7 @@ def prepare_sales(
     ``add_keys`` sees only the new lines, so stored lines are never looked up in a dimension again.
     """
     rows = add_keys(inserted_lines(lines.decisions, batch_id))
-    if lines.updated:
+    if lines.updated_months:
         touched = store.read(FACT_TABLE).where(F.col(FACT_PARTITION).isin(lines.updated_months))
         rows = with_updates(touched, lines.decisions, batch_id).unionByName(rows)
     return prepare_months(store, rows, lines.updated_months)
@@ -114,12 +118,12 @@ def merge_sales(
 ) -> None:
     """Write the inserts and updates to the fact and the rejects to the error log, in one commit."""
     writes = []
-    if lines.inserted or lines.updated or FACT_TABLE not in store.tables:
+    if lines.counts.inserted or lines.counts.updated or FACT_TABLE not in store.tables:
         writes.append(partial(prepare_sales, store, batch.batch_id, lines, add_keys))
-    if lines.rejected:
+    if lines.counts.rejected:
         writes.append(partial(AuditLog(store).prepare_errors, batch, FACT_STEP, lines.rejects))
     store.commit(*concurrently(store.spark, writes))
-    logger.info("%s: %s", FACT_TABLE, lines)
+    logger.info("%s: %s", FACT_TABLE, lines.counts)
 
 
 def with_dimension_keys(store: TableStore, extract: Extract, lines: DataFrame) -> DataFrame:
@@ -153,7 +157,8 @@ def rekey_late_members(store: TableStore) -> DataFrame:
         waiting = fact.dropna(subset=[unlisted]).select(
             *FACT_KEY, *named(dimension=F.lit(name), member_id=unlisted), "price", FACT_PARTITION
         )
-        found.append(lookup(waiting, current_keys(store, dimension).toDF("member_id", "member_key"), "member_id", "inner"))
+        members = current_keys(store, dimension).toDF("member_id", "member_key")
+        found.append(lookup(waiting, members, "member_id", "inner"))
         new_keys[name] = F.max(F.when(F.col("dimension") == name, F.col("member_key")))
         mended[dimension.surrogate_key] = F.coalesce(name, dimension.surrogate_key)
         mended[unlisted] = F.when(F.isnull(name), F.col(unlisted))

@@ -88,8 +88,13 @@ def nightly_rerun_unchanged(spark: SparkSession, sf_dir: str) -> DataFrame:
         (batch,) = warehouse.full_load(RAW_DIR, started_at).batches
         fingerprints.append(table_fingerprints(warehouse.store, STAR_TABLES, batch.batch_id))
     before, after = fingerprints
-    return after.join(before.selectExpr("table_name", "digest AS digest_before"), "table_name").selectExpr(
-        "table_name", "row_count", "price_total", "rows_written", "digest = digest_before AS same_content"
+    return after.join(before.selectExpr("table_name", "struct(row_count, digest) AS before"), "table_name").selectExpr(
+        "table_name",
+        "row_count",
+        "price_total",
+        # The calendar has no batch ids, so there only growth can show a write.
+        "greatest(rows_written, row_count - before.row_count) AS rows_written",
+        "digest = before.digest AS same_content",
     )
 
 

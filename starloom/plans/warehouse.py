@@ -32,12 +32,20 @@ from starloom.plans.dimensions import (
     extend_calendar,
     merge_change_files,
 )
-from starloom.plans.fact import ScreenedLines, merge_sales, rekey_late_members, screen_lines, with_dimension_keys
+from starloom.plans.fact import (
+    LineCounts,
+    ScreenedLines,
+    merge_sales,
+    rekey_late_members,
+    screen_lines,
+    with_dimension_keys,
+)
 from starloom.plans.lease import load_lease
 from starloom.plans.staging import STAGE_STEP, Staged, stage_extract, staged_extract, staging_table
 from starloom.quality.gate import LoadRefused, Verdict
 from starloom.sources.extract import Extract
 from starloom.sources.locations import DELTA_DIR, LANDING_DIR, RAW_DIR, LandedSource, ParquetSource, Source
+from starloom.sources.scratch import scratch_scope
 from starloom.sources.store import TableStore
 
 STAR_TABLES = (FACT_TABLE, DATE_TABLE, *DIMENSION_STEPS)
@@ -56,7 +64,7 @@ class LoadResult:
 
     batches: list[Batch]
     members: Mapping[str, MemberCounts] = field(default_factory=dict)
-    lines: ScreenedLines | None = None
+    lines: LineCounts | None = None
 
     @property
     def code(self) -> int:
@@ -102,7 +110,7 @@ class Warehouse:
             extract = self.sources[source].open(self.store.spark)
             if not (verdict := gate(extract)).passed:
                 raise LoadRefused(verdict)
-        with self._batch(FULL, source, started_at) as batch:
+        with self._batch(FULL, source, started_at) as batch, scratch_scope():
             with step(STAGE_STEP, source, error_codes.UNREADABLE_FILE):
                 staged = stage_extract(self.store, batch, extract or self.sources[source].open(self.store.spark))
             # Judging the lines needs no dimension, so it runs beside their merges.
@@ -111,7 +119,7 @@ class Warehouse:
             self._load_fact(batch, staged.extract, lines)
             with step(STATISTICS_TABLE.upper()):
                 self._refresh_statistics(batch)
-        return LoadResult([batch], members, lines)
+        return LoadResult([batch], members, lines.counts)
 
     def load_dimensions(
         self, tables: Sequence[str], extract: Extract, source: str = RAW_DIR, started_at: datetime | None = None
@@ -139,7 +147,7 @@ class Warehouse:
             with self.audit.batch_series(CUSTOMER_DELTA, DELTA_DIR, starts) as batches, step(CUSTOMER.table.upper()):
                 self.store.commit(staged)
                 orders = staged_extract(self.store).orders if orders is None else orders
-                counts = merge_change_files(self.store, batches, self.store.read(staging), orders)
+                counts = merge_change_files(self.store, batches, self.store.read(staging), staged.row_count, orders)
         return LoadResult(batches, {CUSTOMER.table: counts})
 
     def rekey_late_members(self) -> DataFrame:

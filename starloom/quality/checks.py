@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.conform.calendar import DATE_TABLE, STANDARD_CALENDAR, Calendar
 from starloom.conform.customers import ADDRESS, PERSON, with_address
-from starloom.conform.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, SELLER, UNKNOWN_KEY
+from starloom.conform.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, SELLER, UNKNOWN_ID, UNKNOWN_KEY
 from starloom.conform.fact import DATE_ROLES, FACT_KEY, FACT_TABLE
 from starloom.conform.star import ExtractStar
 from starloom.functions.money import MONEY, money
@@ -101,8 +101,8 @@ def _source_figures(extract: Extract, feed: DataFrame, calendar: Calendar) -> li
     return [
         _figures(ExtractStar(extract, calendar=calendar).lines("price"), fact_rows=rows, price_total=F.sum("price")),
         _figures(persons, current_persons=F.count_distinct(PERSON)),
-        _figures(extract.products, products=rows),
-        _figures(extract.sellers, sellers=rows),
+        _figures(extract.products, products=F.count_if(F.col("product_id") != UNKNOWN_ID)),
+        _figures(extract.sellers, sellers=F.count_if(F.col("seller_id") != UNKNOWN_ID)),
     ]
 
 

@@ -16,7 +16,6 @@ from starloom.functions.money import growth_percent, money, money_per, money_sum
 from starloom.operators.columns import named
 from starloom.operators.picks import leaders_with_total, top_ranked
 from starloom.operators.series import fill_gaps
-from starloom.operators.subtotals import subtotals
 
 COMPARED_YEARS = (2017, 2018)
 MAIN_PAYMENT_TYPES = ("credit_card", "boleto", "voucher", "debit_card")
@@ -26,10 +25,6 @@ def _totals(order_revenue: DataFrame, *keys: str) -> DataFrame:
     return order_revenue.groupBy(*keys).agg(*named(order_count=F.count("*"), revenue=money_sum("revenue")))
 
 
-def _totals_by_level(order_revenue: DataFrame, keys: Sequence[str], levels: Sequence[Sequence[str]]) -> DataFrame:
-    return subtotals(order_revenue, keys, levels, "order_id", "order_count", money_sum("revenue").alias("revenue"))
-
-
 def monthly_trend(order_revenue: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per ``keys``, each month from the first to the last with sales, with growth and year to date."""
     months = _totals(order_revenue.withColumn("month", month_index("order_month")), *keys, "month")
@@ -64,25 +59,45 @@ def monthly_revenue(star: Star) -> DataFrame:
 
 
 def revenue_state_category(star: Star) -> DataFrame:
-    """Revenue by customer state and category, per state, and overall. A null state stays null."""
-    keys = ["customer_state", "category"]
-    return _totals_by_level(star.order_revenue(*keys), keys, [keys, ["customer_state"], []]).selectExpr(
-        "if(grouping_level = 3, 'ALL STATES', customer_state) AS customer_state",
-        "if(grouping_level > 0, 'ALL CATEGORIES', category) AS category",
-        "grouping_level",
-        "order_count",
-        "revenue",
+    """Revenue by customer state and category, per state, and overall. A null state stays null.
+
+    A distinct count under a rollup would shuffle every order once per level. Instead one line per order,
+    and one per category within it, is counted, and only the cells are rolled up.
+    """
+    previous = F.lag("category").over(Window.partitionBy("order_id").orderBy("category"))
+    counts = {
+        "in_category": F.expr("count_if(previous IS DISTINCT FROM category)"),
+        "in_state": F.count_if(F.isnull("previous")),
+    }
+    return (
+        star.sales("order_id", "customer_state", "category", "price")
+        .withColumn("previous", previous)
+        .groupBy("customer_state", "category")
+        .agg(*named(**counts, revenue=F.sum("price")))
+        .rollup("customer_state", "category")
+        .agg(*named(level=F.grouping_id(), **{name: F.sum(name) for name in counts}, revenue=money_sum("revenue")))
+        .selectExpr(
+            "if(level = 3, 'ALL STATES', customer_state) AS customer_state",
+            "if(level > 0, 'ALL CATEGORIES', category) AS category",
+            "int(level) AS grouping_level",
+            "if(level > 0, in_state, in_category) AS order_count",
+            "revenue",
+        )
     )
 
 
 def revenue_grouping_sets(star: Star) -> DataFrame:
     """Revenue by year, by payment type and in total. Codes with the same label fall together."""
-    sales = star.sales("order_id", "order_month", "payment_type", "price")
+    # An order has one month and one payment type, so the order counts of these cells add up.
+    cells = _totals(star.order_revenue("order_month", "payment_type"), "order_month", "payment_type")
     keys = {"year_num": F.year("order_month"), "payment_type": payment_label("payment_type")}
-    rows = sales.groupBy("order_id", *named(**keys)).agg(F.sum("price").alias("revenue"))
-    totals = _totals_by_level(rows, list(keys), [["year_num"], ["payment_type"], []])
-    breakdown = translate("grouping_level", {1: "YEAR", 2: "PAYMENT TYPE", 3: "TOTAL"})
-    return totals.select(breakdown.alias("breakdown"), *keys, "order_count", "revenue")
+    breakdown = translate(F.grouping_id(), {1: "YEAR", 2: "PAYMENT TYPE", 3: "TOTAL"})
+    return (
+        cells.withColumns(keys)
+        .groupingSets([["year_num"], ["payment_type"], []], *keys)
+        .agg(*named(breakdown=breakdown, order_count=F.sum("order_count"), revenue=money_sum("revenue")))
+        .select("breakdown", *keys, "order_count", "revenue")
+    )
 
 
 def payment_mix_monthly(star: Star) -> DataFrame:

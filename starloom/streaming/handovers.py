@@ -49,7 +49,8 @@ def follow_handovers(orders: DataFrame, items: DataFrame, store: TableStore) ->
         alerts = (
             unsettled.where("ordered")
             .join(increment.narrow(late_handovers(store), "order_id"), ORDER_ITEMS.key, "left_anti")
-            .selectExpr(*_LINE, "handed_over", "unix_seconds(handed_over) - unix_seconds(shipping_limit) AS seconds_late")
+            .select(*_LINE, "handed_over")
+            .withColumn("seconds_late", F.unix_seconds("handed_over") - F.unix_seconds("shipping_limit"))
         )
         return concurrently(
             store.spark,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from math import isclose
 from pathlib import Path
 
 import duckdb
@@ -47,14 +48,15 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
-def _bag(table: pa.Table) -> Counter:
-    return Counter(tuple(f"{v:.9e}" if isinstance(v, float) else v for v in row) for row in tuples(table))
-
-
 def assert_same(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
-    """Assert equal columns, types and rows; floats have to agree to ten digits."""
+    """Assert equal columns, types and rows; floats have to agree to twelve digits."""
     actual, expected = _plain(actual.toArrow() if isinstance(actual, DataFrame) else actual), _plain(expected)
     assert actual.schema == expected.schema, f"{actual.schema}\ninstead of\n{expected.schema}"
-    found, wanted = _bag(actual), _bag(expected)
+    floats = [field.name for field in expected.schema if pa.types.is_floating(field.type)]
+    found, wanted = (Counter(tuples(table.drop_columns(floats))) for table in (actual, expected))
     surplus, missing = list(found - wanted), list(wanted - found)
     assert not (surplus or missing), f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
+    for name in floats:
+        columns = [*expected.drop_columns(floats).column_names, name]
+        for row, stated in zip(tuples(actual.select(columns)), tuples(expected.select(columns))):
+            assert isclose(row[-1], stated[-1], rel_tol=1e-12), f"{name}: {row} instead of {stated}"

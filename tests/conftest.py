@@ -66,7 +66,9 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def everywhere(spark: SparkSession, spread: SparkSession, sample: str, messy: str, empty: str) -> Callable[[Check], None]:
+def everywhere(
+    spark: SparkSession, spread: SparkSession, sample: str, messy: str, empty: str
+) -> Callable[[Check], None]:
     """Run a check on realistic tables, on messy ones spread over several tasks, and on empty ones."""
 
     def run_one(check: Check, session: SparkSession, folder: str) -> None:

@@ -40,7 +40,11 @@ def order(
 
 
 def line(
-    order_id: str, number: int | str = 1, price: str | None = "10.00", product: str | None = "p1", seller: str | None = "s1"
+    order_id: str,
+    number: int | str = 1,
+    price: str | None = "10.00",
+    product: str | None = "p1",
+    seller: str | None = "s1",
 ) -> tuple:
     """A row of the order items table."""
     return order_id, str(number), product, seller, None, price, "1.00"

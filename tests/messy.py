@@ -12,7 +12,7 @@ from random import Random
 
 from starloom.sources.layouts import LAYOUTS
 
-ODD_NUMBERS = [None, "", "0", "01", "+1", "-1", " 1", "1\n", "1.0", "1e2", "٣", "999", "1000", "999999999", "1234567890"]
+ODD_NUMBERS = [None, "", "0", "01", "+1", "-1", " 1", "1\n", "1.0", "1e2", "٣", "999", "1000", "9" * 9, "9" * 10]
 ODD_AMOUNTS = [
     *(None, "", "abc", "1,50", ".5", "5.", "+5", " 5", "5\n", "1e2", "NaN", "-", "--1"),
     *("0", "-0.004", "-0.005", "-3", "1.005", "007.50", "99999999.99", "99999999.995", "100000000"),
@@ -29,7 +29,7 @@ ZIPS = ["01310", "1310", "013109", "99999", "", None]
 CITIES = ["rio", "Rio", "rio ", "são, paulo", 'the "old" town', "back\\slash", "", None]
 STATES = ["SP", "SP", "SP", "RJ", "sp", "", "ALL STATES", None]
 CATEGORIES = ["casa", "casa", "lar", "Casa", "jardim", "moda", "ﬁ", "😀", "", None]
-PAYMENT_TYPES = ["credit_card", "boleto", "voucher", "VOUCHER", "debit_card", "gift_card", "a__b-c", "unknown", "", None]
+PAYMENT_TYPES = ["credit_card", "boleto", "voucher", "VOUCHER", "debit_card", "gift__a-b", "unknown", "", None]
 FEED_TIMES = [datetime(2019, 6, 30), datetime(2019, 7, 1, 2), *(datetime(2019, 7, day, 2) for day in (5, 12, 19))]
 
 
@@ -115,7 +115,8 @@ class _Maker:
             (layout, [self.csv_line(row, list(LAYOUTS[layout].limits.values())) for row in make()] + ["", "\r", ","])
             for layout, make in [*makers.items(), *makers.items()]
         ]
-        faults = ['s1,a"b', 's1,"open', 's1,"a"b', 's1, "a"', "s1,,,,", f"s1,{'9' * 21}", f'"{"x" * 60}",,,,"', '"s1"\r\r']
+        faults = ['s1,a"b', 's1,"open', 's1,"a"b', 's1, "a"', "s1,,,,", f"s1,{'9' * 21}", '"s1"\r\r']
+        faults.append(f'"{"x" * 60}",,,,"')
         files += [("sellers", ["s39,1,refused,XX", fault]) for fault in faults]
         files += [("sellers", [f's38,1,"{"😀" * 99}"""']), ("sellers", []), ("reviews", ["r1,5"]), ("reviews", [""])]
         files += [("products", ["p56,casa,1,1,1,1,1,1,1", "p69,casa,1,1,1,heavy"])]

@@ -44,6 +44,7 @@ def test_a_night_from_files_to_reports(spark, starloom, tmp_path, capsys):
         ["rekey"],
         ["compact", "dim_customer"],
         ["check"],
+        ["statistics", "fact_sales"],
         ["publish", tmp_path / "published"],
         ["export", tmp_path / "dashboards"],
         ["unused"],

@@ -15,7 +15,7 @@ from starloom.sources.scratch import materialize
 SPOILERS = {
     "order_items price distribution": lambda rows: rows.withColumn("price", F.expr("replace(price, '.', '')")),
     "order_items price unreadable_rate": lambda rows: rows.withColumn("price", F.expr("replace(price, '.', ',')")),
-    "order_items seller_id null_rate": lambda rows: rows.withColumn("seller_id", F.expr("if(line_id % 5 = 0, NULL, seller_id)")),
+    "order_items price null_rate": lambda rows: rows.withColumn("price", F.expr("if(line_id % 5 = 0, NULL, price)")),
     "customers customer_state distribution": lambda rows: rows.withColumn("customer_state", F.lower("customer_state")),
     "payments rows_per_order": lambda rows: rows.where("line_id % 3 = 0"),
     "orders orders_per_day": lambda rows: rows.withColumn("copy", F.expr("explode(sequence(1, 8))")),

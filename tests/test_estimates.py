@@ -43,7 +43,8 @@ def test_column_statistics(everywhere):
 
 def test_distinct_orders_and_persons_at_every_level(everywhere):
     exact = """SELECT month_start, category, grouping(month_start, category)::INTEGER AS grouping_level,
-                      sum(price)::DECIMAL(18, 2) AS revenue, count(DISTINCT order_id), count(DISTINCT customer_unique_id)
+                      sum(price)::DECIMAL(18, 2) AS revenue,
+                      count(DISTINCT order_id), count(DISTINCT customer_unique_id)
                FROM sales GROUP BY CUBE (month_start, category) HAVING count(*) > 0"""
 
     def check(spark, folder):
@@ -55,7 +56,8 @@ def test_distinct_orders_and_persons_at_every_level(everywhere):
 
 def test_any_range_of_months_can_be_estimated_from_the_summaries(spark, large_sample):
     summaries = sales_summaries(ExtractStar.from_parquet(spark, large_sample))
-    exact = """SELECT sum(price)::DECIMAL(18, 2) AS revenue, count(DISTINCT order_id), count(DISTINCT customer_unique_id)
+    exact = """SELECT sum(price)::DECIMAL(18, 2) AS revenue,
+                      count(DISTINCT order_id), count(DISTINCT customer_unique_id)
                FROM sales WHERE order_date BETWEEN DATE '2017-05-01' AND DATE '2018-10-31'"""
     estimated = summary_of_months(summaries, date(2017, 5, 1), date(2018, 10, 1))
     [(estimates, counts)] = paired(estimated, query(large_sample, exact), 1)
@@ -107,8 +109,8 @@ def test_a_heavy_key_survives_a_flood_of_unique_ones(spark):
 
 def test_precheck_counts_each_incoming_id_and_never_refuses_a_known_one(everywhere):
     exact = """SELECT key_type, key_value, count(*) AS row_count, known FROM (
-        SELECT 'product' AS key_type, product_id AS key_value, product_id IN (SELECT product_id FROM raw_products) AS known
-        FROM raw_order_items
+        SELECT 'product' AS key_type, product_id AS key_value,
+            product_id IN (SELECT product_id FROM raw_products) AS known FROM raw_order_items
         UNION ALL SELECT 'seller', seller_id, seller_id IN (SELECT seller_id FROM raw_sellers) FROM raw_order_items
         UNION ALL SELECT 'customer', customer_unique_id,
             customer_unique_id IN (SELECT customer_unique_id FROM raw_customers) FROM customer_feed

@@ -72,11 +72,12 @@ def test_wide_export_replaces_the_months_it_covers(spark, star_of, tmp_path):
     ],
 )
 def test_change_file_needs_a_clean_load_of_the_real_extract(spark, tmp_path, loads, rows):
+    started = datetime(2019, 1, 1)
     folder = write_folder(
         tmp_path,
         raw_customers=[("c1", "p", "1"), ("c2", "p", "2")],
         raw_orders=[order("o1", "c1"), order("o2", "c2")],
-        etl_batch=[(n, feed, source, datetime(2019, 1, 1), None, status) for n, (feed, source, status) in enumerate(loads)],
+        etl_batch=[(n, feed, source, started, None, status) for n, (feed, source, status) in enumerate(loads)],
     )
     assert jobs.customer_delta_extract(spark, folder).count() == rows
 
@@ -94,15 +95,18 @@ def test_trial_extract_files_hold_everything_that_hangs_on_the_chosen_persons(sp
     ]
     for layout, column, parent, parent_column in chains:
         chosen = {row[parent_column] for row in written[parent]}
-        assert written[layout] == [row for row in tuples(query(messy, f"FROM raw_{layout}")) if row[column] in chosen] != []
+        wanted = [row for row in tuples(query(messy, f"FROM raw_{layout}")) if row[column] in chosen]
+        assert wanted and written[layout] == wanted
     assert written["categories"] == tuples(query(messy, "FROM raw_categories"))
 
 
 def test_trial_extract_takes_a_repeatable_twentieth_and_counts_its_rows(everywhere):
     counts = """SELECT customer_id, customer_unique_id,
         (SELECT count(*) FROM raw_orders WHERE customer_id = c.customer_id) AS order_rows,
-        (SELECT count(*) FROM raw_orders JOIN raw_order_items USING (order_id) WHERE customer_id = c.customer_id) line_rows,
-        (SELECT count(*) FROM raw_orders JOIN raw_payments USING (order_id) WHERE customer_id = c.customer_id) payment_rows
+        (SELECT count(*) FROM raw_orders JOIN raw_order_items USING (order_id)
+         WHERE customer_id = c.customer_id) AS line_rows,
+        (SELECT count(*) FROM raw_orders JOIN raw_payments USING (order_id)
+         WHERE customer_id = c.customer_id) AS payment_rows
         FROM raw_customers AS c"""
 
     def check(spark, folder):

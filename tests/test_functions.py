@@ -20,7 +20,8 @@ from tests.comparison import tuples
 # Malformed on purpose, made up for the test.
 NO_NUMBERS = ["", "01", "+1", "-1", " 1", "1\n", "1.0", "٣", "1000000000"]
 NO_AMOUNTS = ["", ".5", "5.", "+5", "5 ", "1e2", "1,5", "NaN", "99999999.995", "-100000000"]
-NO_TIMES = ["", "2017", "2017-02-29", "0000-01-01", "2017-1-1T0:0:0", "2017-1-1 24:0:0", "2017-1-1 0:0:60", "2017-1-1 0:0"]
+NO_DAYS = ["", "2017", "2017-02-29", "0000-01-01"]
+NO_TIMES = [*NO_DAYS, "2017-1-1T0:0:0", "2017-1-1 24:0:0", "2017-1-1 0:0:60", "2017-1-1 0:0"]
 
 
 @pytest.mark.parametrize(
@@ -30,7 +31,7 @@ NO_TIMES = ["", "2017", "2017-02-29", "0000-01-01", "2017-1-1T0:0:0", "2017-1-1
         (as_amount, {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "-0.004": 0, "007": 7}, NO_AMOUNTS),
         (as_day, {"2016-2-29": date(2016, 2, 29), "9999-12-31 23:59:59": date.max, "0001-1-1": date.min}, NO_TIMES),
         # The session's clocks skip the first of these times.
-        (as_instant, {"2017-10-15 0:30:5": datetime(2017, 10, 15, 0, 30, 5), "2017-1-2": datetime(2017, 1, 2)}, NO_TIMES),
+        (as_instant, {"2017-10-15 0:3:5": datetime(2017, 10, 15, 0, 3, 5), "2017-1-2": datetime(2017, 1, 2)}, NO_TIMES),
         (padded_zip, {"123": "00123", "1234567": "12345", "": "00000"}, []),
         (payment_label, {"boleto": "Boleto (bank slip)", "BOLETO": "Boleto", "gift_CARD x-y": "Gift Card X-y"}, []),
     ],

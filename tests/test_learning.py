@@ -18,7 +18,8 @@ from starloom.learning.recommendations import MARKET_WEIGHT
 from starloom.sources.extract import Extract
 from tests.comparison import assert_same, query, tuples
 
-DELIVERIES = """SELECT *, delivered_date > estimated_date AS is_late, (delivered_date - order_date)::INTEGER AS actual_days
+DELIVERIES = """
+    SELECT *, delivered_date > estimated_date AS is_late, (delivered_date - order_date)::INTEGER AS actual_days
     FROM extract_orders WHERE origin = 'raw' AND order_status = 'delivered'
     AND year(order_date) BETWEEN 2016 AND 2019 AND year(delivered_date) BETWEEN 2016 AND 2019"""
 PURCHASES = """SELECT DISTINCT customer_unique_id, product_id, category FROM person_sales

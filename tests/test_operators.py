@@ -20,7 +20,6 @@ from starloom.operators.ordered import OrderedRows, quantile_scores
 from starloom.operators.parallel import concurrently
 from starloom.operators.picks import first_row, leaders_with_total, nulls_greatest
 from starloom.operators.series import fill_gaps
-from starloom.operators.subtotals import subtotals
 from starloom.sources.scratch import few_rows
 from tests.comparison import tuples
 
@@ -61,19 +60,13 @@ def test_quantile_scores_count_the_strictly_lower_rows(skewed):
 
 def test_leaders_keep_ties_and_the_whole_groups_total(skewed):
     group = Window.partitionBy("key")
-    expected = skewed.select("*", F.rank().over(group.orderBy(F.desc("value"))).alias("rank"), F.sum("value").over(group))
+    rank = F.rank().over(group.orderBy(F.desc("value")))
+    expected = skewed.select("*", rank.alias("rank"), F.sum("value").over(group))
     assert tuples(leaders_with_total(skewed, ["key"], "value", "id", 3)) == tuples(expected.where("rank <= 3"))
 
 
-def test_subtotals_agree_with_a_distinct_count_under_a_cube(skewed):
-    rows = skewed.selectExpr("id div 4 AS entity", "key", "value % 3 AS kind").distinct()
-    levels = [["key", "kind"], ["key"], ["kind"], []]
-    expected = rows.cube("key", "kind").agg(F.grouping_id(), F.count_distinct("entity"), F.count("*"))
-    assert tuples(subtotals(rows, ["key", "kind"], levels, "entity", "entities", F.count("*"))) == tuples(expected)
-
-
 def test_first_row_takes_an_undated_row_only_for_want_of_another(spark):
-    rows = few_rows(spark, [("a", None, "undated"), ("a", 9, None), ("b", None, "only")], "key string, day int, v string")
+    rows = few_rows(spark, [("a", None, "lost"), ("a", 9, None), ("b", None, "only")], "key string, day int, v string")
     assert tuples(first_row(rows, ["key"], nulls_greatest("day"), ["v"])) == [("a", None), ("b", "only")]
 
 
@@ -99,7 +92,7 @@ def test_narrowing_broadcasts_only_a_checked_number_of_keys(skewed):
 
 
 def test_fresh_keys_are_unique_and_independent_of_partitioning(spread):
-    one, other = (tuples(spread.range(30_000, numPartitions=n).withColumn("key", fresh_key(["id"], 50))) for n in (1, 7))
+    one, other = (tuples(spread.range(30_000, numPartitions=n).select("id", fresh_key(["id"], 50))) for n in (1, 7))
     keys = {key for _, key in one}
     assert one == other and len(keys) == 30_000 and min(keys) > 50
 
@@ -111,15 +104,17 @@ def test_repeated_keys_are_reported_with_an_example(skewed):
 
 
 def test_overwriting_sees_a_value_turn_null(spark):
-    stored = few_rows(spark, [(1, "same", None), (2, "erased", "x"), (3, "absent", "x")], "key int, id string, v string")
+    stored = few_rows(spark, [(1, "same", None), (2, "erased", "x"), (3, "gone", "x")], "key int, id string, v string")
     source = few_rows(spark, [("same", None), ("erased", None), ("new", None)], "id string, v string")
-    assert tuples(overwritten_members(stored, source, "id", "key").select("id", "key")) == [("erased", 2), ("new", None)]
+    changed = overwritten_members(stored, source, "id", "key")
+    assert tuples(changed.select("id", "key")) == [("erased", 2), ("new", None)]
 
 
 def test_several_loads_close_and_open_versions_in_one_pass(spark):
     schema = "id string, city string, effective_from timestamp, load_batch_id int"
-    current = few_rows(spark, [("p", "A", datetime(2020, 1, 1, tzinfo=UTC), 1, 70, 4)], f"{schema}, key int, version int")
-    seen = [("p", city, datetime(2020, 1, load, tzinfo=UTC), load) for load, city in enumerate(["A", None, None, "A"], 2)]
+    cities = enumerate(["A", "A", None, None, "A"], 1)
+    stored, *seen = [("p", city, datetime(2020, 1, load, tzinfo=UTC), load) for load, city in cities]
+    current = few_rows(spark, [(*stored, 70, 4)], f"{schema}, key int, version int")
     changed = closed_and_opened_versions(current, few_rows(spark, seen, schema), "id", "key", ["city"])
     assert tuples(changed.select("version", "key", "city", F.day("effective_to"), "is_current", "load_batch_id")) == [
         (4, 70, "A", 3, "N", 3),

@@ -49,7 +49,8 @@ def test_lines_are_numbered_across_the_splits_of_each_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 700)
     session.conf.set("spark.sql.files.openCostInBytes", 1)
-    texts = {name: [f"{name}{n},{'x' * (n % 9)}" for n in range(size)] for name, size in (("a", 300), ("b", 5), ("c", 90))}
+    sizes = {"a": 300, "b": 5, "c": 90}
+    texts = {name: [f"{name}{n},{'x' * (n % 9)}" for n in range(size)] for name, size in sizes.items()}
     for name, lines in texts.items():
         (tmp_path / f"{name}.csv").write_text("\n".join(lines))
     numbered = [(line_no, text) for lines in texts.values() for line_no, text in enumerate(lines, 1)]
@@ -117,7 +118,8 @@ def test_a_writer_that_missed_a_commit_cannot_commit(spark, tmp_path):
 def test_only_the_named_partitions_are_replaced_and_compaction_keeps_the_rows(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.replace("t", spark.range(3).selectExpr("'old' AS age", "id AS part"), partition_by="part")
-    change = store.prepare("t", spark.range(2).selectExpr("'new' AS age", "id AS part"), append=True, partition_by="part")
+    new = spark.range(2).selectExpr("'new' AS age", "id AS part")
+    change = store.prepare("t", new, append=True, partition_by="part")
     store.commit(change.replacing_partitions([1]))
     expected = [("new", 0), ("new", 1), ("old", 0), ("old", 2)]
     assert tuples(store.read("t")) == expected and len(store.folders("t")) == 4

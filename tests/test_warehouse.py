@@ -31,7 +31,11 @@ from tests.comparison import assert_same, run_sql, tuples
 from tests.folders import line, order, write_folder
 
 SHOP = {
-    "raw_customers": [("c1", "p1", "123", "rio", "RJ"), ("c2", "p1", "456", "santos", "SP"), ("c3", "p2", "789", None, "MG")],
+    "raw_customers": [
+        ("c1", "p1", "123", "rio", "RJ"),
+        ("c2", "p1", "456", "santos", "SP"),
+        ("c3", "p2", "789", None, "MG"),
+    ],
     "raw_orders": [
         order("o1", "c1", "2018-01-05 10:00:00", delivered="2018-01-09 10:00:00"),
         order("o2", "c2", "2018-02-05 10:00:00", status="shipped"),
@@ -102,7 +106,8 @@ def test_first_load_stores_the_star_and_reports_on_it(first_night, warehouse):
         **{"dim_product": 2, "dim_seller": 2, "dim_payment_type": 3},
     }
     assert tuples(warehouse.store.read(NULLED_MEASURES_TABLE)) == [("p1", "product_weight_g", "heavy", 1)]
-    assert tuples(warehouse.known_keys()) == [("customer", "p1"), ("customer", "p2"), ("product", "p1"), ("seller", "s1")]
+    known = tuples(warehouse.known_keys())
+    assert known == [("customer", "p1"), ("customer", "p2"), ("product", "p1"), ("seller", "s1")]
 
 
 def test_a_rerun_touches_no_file_of_the_star_and_replaces_staging(warehouse):
@@ -155,7 +160,8 @@ def test_a_missing_file_fails_the_batch_and_the_next_run_recovers(warehouse, del
     with pytest.raises(StepFailed):
         warehouse.full_load(RAW_DIR, NEXT_NIGHT)
     [error] = warehouse.audit.errors().collect()
-    assert (error.step_name, error.source_key) == ("STAGE", "customers") and "raw_customers.parquet" in error.error_message
+    assert (error.step_name, error.source_key) == ("STAGE", "customers")
+    assert "raw_customers.parquet" in error.error_message
     assert (star_files(warehouse), warehouse.store.folders("stg_orders")) == before
     deliver()
     warehouse.full_load(RAW_DIR, NEXT_NIGHT)
@@ -197,7 +203,8 @@ def test_refused_loads_leave_no_trace(warehouse):
         warehouse.full_load("ELSEWHERE")
     with pytest.raises(LoadRefused, match="2 unknown id") as refusal:
         warehouse.full_load(RAW_DIR, NEXT_NIGHT, partial(key_gate, warehouse.known_keys()))
-    assert tuples(refusal.value.verdict.findings.select("key_type", "key_value")) == [("product", "late"), ("seller", None)]
+    unknown = refusal.value.verdict.findings.select("key_type", "key_value")
+    assert tuples(unknown) == [("product", "late"), ("seller", None)]
     assert TableStore(warehouse.store.spark, warehouse.store.root).commit_number == commit
 
 
@@ -223,7 +230,8 @@ def test_change_files_are_one_batch_each_and_apply_once(spark, warehouse):
     first_key = warehouse.store.read("dim_customer").where("customer_unique_id = 'p1'").first().customer_key
     assert warehouse.load_change_files(feed).members["dim_customer"] == MemberCounts(inserted=2, updated=1)
     history = warehouse.store.read("dim_customer").where("customer_unique_id = 'p1'")
-    assert tuples(history.select("version", "city", "is_current", "load_batch_id", F.col("customer_key") == first_key)) == [
+    has_first_key = F.col("customer_key") == first_key
+    assert tuples(history.select("version", "city", "is_current", "load_batch_id", has_first_key)) == [
         (1, "rio", "N", 2, True),
         (2, "santos", "N", 3, False),
         (3, "rio", "Y", 3, False),
@@ -248,7 +256,8 @@ def test_late_members_repair_only_their_keys_and_only_once(spark, warehouse, del
 def test_checks_catch_each_kind_of_damage(spark, warehouse, tmp_path):
     store, extract = warehouse.store, Extract.from_parquet(spark, str(tmp_path / "source"))
     lines, persons = store.read(FACT_TABLE), store.read("dim_customer")
-    store.replace(FACT_TABLE, lines.union(lines.where("order_id = 'o2'").withColumn("delivered_date_key", F.lit(20310101))))
+    misdated_copy = lines.where("order_id = 'o2'").withColumn("delivered_date_key", F.lit(20310101))
+    store.replace(FACT_TABLE, lines.union(misdated_copy))
     store.replace("dim_customer", persons.union(persons.where("state = 'MG'").withColumn("version", F.lit(2))))
     store.replace("dim_seller", store.read("dim_seller").where("seller_key > 0"))
     checks = check_warehouse(store, extract, change_files(spark, (1, "c2", "p1", "456", "santos", "SP")))
