@@ -78,7 +78,7 @@ def product_families(items: DataFrame) -> DataFrame:
 
 def frequent_category_sets(star: Star) -> DataFrame:
     """Every set of categories, of any size, that enough orders contain."""
-    orders = star.orders("category").groupBy("order_id").agg(F.collect_list("category").alias("items"))
+    orders = star.sales("order_id", "category").groupBy("order_id").agg(F.collect_set("category").alias("items"))
     baskets = materialize(orders.select("items"))
     needed = max(MIN_BASKETS, ceil(baskets.row_count * MIN_BASKETS_PER_THOUSAND / 1000))
     if needed > baskets.row_count:

@@ -3,7 +3,10 @@
 A purchase is modelled as the choice of a category, by the person's taste, and then of a product in
 it, by popularity. Taste is the person's own purchases blended with those of the whole market. The best
 products under that model all stand near the top of the bestseller list of one of the person's
-categories or of the market, so only those are scored, however large the range is.
+categories or of the market: no further down than the products offered plus those already bought.
+
+For nearly everyone that is within a fixed shortlist, and their offers are never shuffled.
+Resellers, who may own any number of bestsellers, get the same exact answer by joins on the full lists.
 """
 
 from __future__ import annotations
@@ -18,46 +21,94 @@ from starloom.conform.star import Star
 from starloom.operators.columns import named
 from starloom.operators.joins import lookup
 from starloom.operators.ordered import OrderedRows
+from starloom.operators.parallel import concurrently
 from starloom.operators.picks import top_ranked
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import Materialized, materialize
 
 HISTORY_ENDS = date(2019, 1, 1)
 PRODUCTS_OFFERED = 10
 # The market's taste counts as much as this many of a person's own purchases.
 MARKET_WEIGHT = 4
+# Whoever has bought more different products than this is treated as a reseller.
+ORDINARY_PURCHASES = 50
 PLACES_PER_PAGE = 1000
 
-# Every product stands on two lists: its category's and, as list 0, the market's.
-_LISTS = "explode(array(0L, xxhash64(category) | 1)) AS list"
+# Every product stands on two lists: its category's, which has an odd number, and the market's, list 0.
+_BOTH_LISTS = "explode(array(0L, category_list)) AS list"
 
 
-def _places_to_try(purchases: DataFrame, offered: int) -> DataFrame:
-    """Per person and list, as many top places as it takes to find ``offered`` products that they lack."""
-    tastes = purchases.selectExpr(PERSON, _LISTS).groupBy(PERSON, "list").agg(F.count("*").alias("bought"))
-    # A reseller has to go deep into a list; paging spreads that over the tasks.
-    pages = tastes.selectExpr("*", f"explode(sequence(1L, bought + {offered}, {PLACES_PER_PAGE})) AS first_place")
-    last_place = f"least(first_place + {PLACES_PER_PAGE - 1}, bought + {offered})"
-    return pages.repartition(PERSON, "first_place").selectExpr(
-        *tastes.columns, f"explode(sequence(first_place, {last_place})) AS position"
+def _bestsellers(history: Materialized) -> DataFrame:
+    """The lists. A product scores its ``base``, plus its ``gain`` for each of a person's purchases from the list."""
+    products = history.rows.groupBy("product_id", "category_list").agg(F.count("*").alias("buyers"))
+    listed = products.selectExpr("*", "-buyers AS deficit", _BOTH_LISTS)
+    return (
+        OrderedRows(listed, ["list"], ["deficit", "product_id"])
+        .scan(sums=["buyers"])
+        .selectExpr(
+            "list",
+            "position",
+            "product_id",
+            "category_list",
+            f"{MARKET_WEIGHT} * buyers / {history.row_count} AS base",
+            "if(list = 0, 0, buyers / total_buyers) AS gain",
+        )
     )
 
 
-def recommendations(star: Star, history_ends: date = HISTORY_ENDS, offered: int = PRODUCTS_OFFERED) -> DataFrame:
-    """For each person who bought before ``history_ends``, the best-scoring products they had not bought by then."""
-    sales = star.sales(PERSON, "product_id", "category", "order_date").where(F.col("order_date") < history_ends)
-    history = materialize(sales.drop("order_date").dropna().distinct())
-    purchases = history.rows
-    products = purchases.groupBy("product_id", "category").agg(*named(buyers=F.count("*"), deficit=-F.count("*")))
-    listed = products.selectExpr(_LISTS, "product_id", "buyers", "deficit")
-    bestsellers = OrderedRows(listed, ["list"], ["deficit", "product_id"]).scan(sums=["buyers"])
-    score = f"buyers * (if(list = 0, 0, bought / total_buyers) + {MARKET_WEIGHT} / {max(history.row_count, 1)})"
-    offers = lookup(_places_to_try(purchases, offered), bestsellers, ["list", "position"], "inner")
-    unbought = (
-        offers.selectExpr(PERSON, "product_id", f"{score} AS score", "false AS owned")
+def _scored(places: DataFrame, bestsellers: DataFrame) -> DataFrame:
+    offers = lookup(places, bestsellers, ["list", "position"], "inner")
+    return offers.withColumn("score", F.expr("base + gain * bought"))
+
+
+def _ordinary_offers(purchases: DataFrame, bestsellers: DataFrame, offered: int) -> DataFrame:
+    shortlists = materialize(bestsellers.where(F.col("position") <= ORDINARY_PURCHASES + offered)).rows
+    places = (
+        purchases.groupBy(PERSON)
+        .agg(*named(owned=F.collect_list("product_id"), lists=F.collect_list("category_list")))
+        .selectExpr("*", "explode(array_union(lists, array(0L))) AS list")
+        .selectExpr("*", "size(lists) - if(list = 0, 0, size(array_remove(lists, list))) AS bought")
+        .selectExpr("*", f"explode(sequence(1L, bought + {offered})) AS position")
+    )
+    # A product of the person's own categories comes from that category's list, so none is offered twice.
+    wanted = "NOT array_contains(owned, product_id) AND (list <> 0 OR NOT array_contains(lists, category_list))"
+    return _scored(places, shortlists).where(wanted)
+
+
+def _reseller_offers(purchases: DataFrame, bestsellers: DataFrame, offered: int) -> DataFrame:
+    tastes = purchases.selectExpr(PERSON, _BOTH_LISTS).groupBy(PERSON, "list").agg(F.count("*").alias("bought"))
+    last_place = f"least(first_place + {PLACES_PER_PAGE - 1}, bought + {offered})"
+    places = (
+        tastes.selectExpr("*", f"explode(sequence(1L, bought + {offered}, {PLACES_PER_PAGE})) AS first_place")
+        .repartition(PERSON, "first_place")
+        .selectExpr("*", f"explode(sequence(first_place, {last_place})) AS position")
+    )
+    return (
+        _scored(places, bestsellers)
+        .selectExpr(PERSON, "product_id", "score", "false AS owned")
         .union(purchases.selectExpr(PERSON, "product_id", "0D", "true"))
         .groupBy(PERSON, "product_id")
         .agg(*named(score=F.max("score"), owned=F.bool_or("owned")))
         .where("NOT owned")
     )
-    best = top_ranked(unbought, [PERSON], [F.desc("score"), "product_id"], offered, "position")
-    return best.select(PERSON, "position", "product_id", "score")
+
+
+def recommendations(star: Star, history_ends: date = HISTORY_ENDS, offered: int = PRODUCTS_OFFERED) -> DataFrame:
+    """For each person who bought before ``history_ends``, the best-scoring products they had not bought by then."""
+    sales = star.sales(PERSON, "product_id", "category", "order_date").where(F.col("order_date") < history_ends)
+    purchases = sales.dropna().selectExpr(PERSON, "product_id", "xxhash64(category) | 1 AS category_list")
+    history = materialize(purchases.distinct())
+    bestsellers, resellers = concurrently(
+        sales.sparkSession,
+        [
+            lambda: _bestsellers(history),
+            lambda: materialize(history.rows.groupBy(PERSON).count().where(f"count > {ORDINARY_PURCHASES}")).rows,
+        ],
+    )
+
+    def best(offers: DataFrame) -> DataFrame:
+        ranked = top_ranked(offers, [PERSON], [F.desc("score"), "product_id"], offered, "position")
+        return ranked.select(PERSON, "position", "product_id", "score")
+
+    ordinary = _ordinary_offers(lookup(history.rows, resellers, PERSON, "left_anti"), bestsellers, offered)
+    resold = _reseller_offers(lookup(history.rows, resellers, PERSON, "left_semi"), bestsellers, offered)
+    return best(ordinary).union(best(resold))

@@ -104,7 +104,7 @@ def stage_extract_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = TableStore.temporary(spark, "staging")
     with AuditLog(store).batch(FULL, LANDING_DIR) as batch:
         stage_extract(store, batch, delivery.as_extract(keep_repeats=True))
-    return delivery.all_records()
+    return delivery.all_records
 
 
 def dim_date_build(spark: SparkSession, sf_dir: str) -> DataFrame:

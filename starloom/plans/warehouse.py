@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,6 @@ from starloom.conform.customers import later_feed_rows
 from starloom.conform.dimensions import CUSTOMER, PRODUCT, SELLER, key_list
 from starloom.conform.fact import FACT_STEP, FACT_TABLE
 from starloom.conform.star import StoredStar
-from starloom.operators.columns import named
 from starloom.operators.parallel import concurrently
 from starloom.plans.dimensions import (
     DIMENSION_STEPS,
@@ -45,7 +44,7 @@ from starloom.plans.staging import STAGE_STEP, Staged, stage_extract, staged_ext
 from starloom.quality.gate import LoadRefused, Verdict
 from starloom.sources.extract import Extract
 from starloom.sources.locations import DELTA_DIR, LANDING_DIR, RAW_DIR, LandedSource, ParquetSource, Source
-from starloom.sources.scratch import scratch_scope
+from starloom.sources.scratch import few_rows, scratch_scope
 from starloom.sources.store import TableStore
 
 STAR_TABLES = (FACT_TABLE, DATE_TABLE, *DIMENSION_STEPS)
@@ -186,11 +185,6 @@ class Warehouse:
             merge_sales(self.store, batch, lines, partial(with_dimension_keys, self.store, extract))
 
     def _refresh_statistics(self, batch: Batch) -> None:
-        """Store each table's row count. Counting reads Parquet footers only, not the rows."""
-        counts = [
-            self.store.read(table).agg(
-                *named(table_name=F.lit(table), row_count=F.count("*"), batch_id=F.lit(batch.batch_id).cast("bigint"))
-            )
-            for table in STAR_TABLES
-        ]
-        self.store.replace(STATISTICS_TABLE, reduce(DataFrame.unionByName, counts))
+        sizes = [(table, self.store.row_count(table), batch.batch_id) for table in STAR_TABLES]
+        rows = few_rows(self.store.spark, sizes, "table_name string, row_count bigint, batch_id bigint")
+        self.store.commit(self.store.prepare(STATISTICS_TABLE, rows.coalesce(1)))

@@ -7,6 +7,7 @@ rejects short lines, which are legitimate here.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,6 +127,7 @@ class Delivery:
             )
         )
 
+    @cached_property
     def all_records(self) -> DataFrame:
         """The data lines of intact files, of every layout, with their fields by position."""
         records = self._parsed.where("is_data").select("line_id", "file_id", "layout", *FIELDS)
@@ -136,7 +138,7 @@ class Delivery:
     def records(self, layout: str) -> DataFrame:
         """One layout's records under its column names, repeats included."""
         columns = (f"{field} AS {name}" for field, name in zip(FIELDS, LAYOUTS[layout].columns))
-        return self.all_records().where(F.col("layout") == layout).selectExpr("line_id", "file_id", *columns)
+        return self.all_records.where(F.col("layout") == layout).selectExpr("line_id", "file_id", *columns)
 
     def current(self, layout: str) -> DataFrame:
         """The record delivered last for each key of a layout. Records with a null in the key have none."""

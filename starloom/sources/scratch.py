@@ -49,6 +49,19 @@ def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation
     return rows.observe(observation, *aggregates), observation
 
 
+def write_measured(
+    rows: DataFrame,
+    path: str,
+    metrics: Mapping[str, Column],
+    keep: Column | None = None,
+    partition_by: str | None = None,
+) -> dict[str, Any]:
+    """Write Parquet files to a new folder; returns ``row_count`` and the ``metrics``, measured on the way."""
+    measured, observation = observed(rows, **metrics)
+    (measured if keep is None else measured.where(keep)).write.parquet(path, partitionBy=partition_by)
+    return observation.get
+
+
 @dataclass(frozen=True)
 class Materialized:
     """Rows read back from files, with the figures that were measured while writing them."""
@@ -68,14 +81,14 @@ def materialize(rows: DataFrame, keep: Column | None = None, **metrics: Column)
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/data"
-    measured, observation = observed(rows, **metrics)
-    (measured if keep is None else measured.where(keep)).write.parquet(path)
-    return Materialized(spark.read.schema(rows.schema).parquet(path), observation.get)
+    figures = write_measured(rows, path, metrics, keep)
+    return Materialized(spark.read.schema(rows.schema).parquet(path), figures)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins against it vanish."""
-    return spark.createDataFrame([], schema).limit(0)
+    row_type = f"struct<{schema}>" if isinstance(schema, str) else schema.simpleString()
+    return spark.sql(f"SELECT nothing.* FROM (SELECT CAST(NULL AS {row_type}) AS nothing) LIMIT 0")
 
 
 def few_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.sources.files import Folder
-from starloom.sources.scratch import no_rows, observed, scratch_folder
+from starloom.sources.scratch import no_rows, scratch_folder, write_measured
 
 
 class ConcurrentWrite(RuntimeError):
@@ -28,12 +28,16 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class Change:
-    """The next state of one table: written, but not visible until it is committed."""
+    """The next state of one table: written, but not visible until it is committed.
+
+    It consists of the ``kept`` and the ``written`` folders. ``kept_rows`` is None where it is not known.
+    """
 
     table: str
     schema: StructType
     partition_by: str | None
     kept: tuple[str, ...]
+    kept_rows: int | None
     written: tuple[str, ...]
     metrics: Mapping[str, Any]
     notes: Mapping[str, Any] = field(default_factory=dict)
@@ -52,12 +56,13 @@ class Change:
 
     def emptied(self) -> Change:
         """A change that leaves the same table without rows."""
-        return replace(self, kept=(), written=())
+        return replace(self, kept=(), kept_rows=0, written=(), metrics={"row_count": 0})
 
     def replacing_partitions(self, values: Collection[object]) -> Change:
         """The same appended rows, now taking the place of the stored partitions with these values."""
         dropped = {f"{self.partition_by}={value}" for value in values}
-        return replace(self, kept=tuple(path for path in self.kept if path.rpartition("/")[2] not in dropped))
+        kept = tuple(path for path in self.kept if path.rpartition("/")[2] not in dropped)
+        return self if kept == self.kept else replace(self, kept=kept, kept_rows=None)
 
 
 def _commit_file(number: int) -> str:
@@ -106,6 +111,11 @@ class TableStore:
         """The folders that hold the table now, relative to ``<root>/<table>``."""
         return tuple(self._state["tables"].get(table, {}).get("folders", ()))
 
+    def row_count(self, table: str) -> int:
+        """The table's size. Commits carry it forward; it has to be counted only once partitions were replaced."""
+        recorded = self._recorded_rows(table)
+        return self.read(table).count() if recorded is None else recorded
+
     def read(self, table: str, or_empty: StructType | str | None = None) -> DataFrame:
         """The table as committed now. With a schema in ``or_empty``, a missing table has no rows."""
         if table in self._state["tables"]:
@@ -126,17 +136,14 @@ class TableStore:
         segment = f"segment=s{uuid4().hex}"
         path = f"{self.root}/{table}/{segment}"
         if partition_by is None:
-            measured, observation = observed(rows, **metrics)
-            measured.write.parquet(path)
-            written = (segment,)
+            figures = write_measured(rows, path, metrics)
+            written = (segment,) if figures["row_count"] else ()
         else:
             # Rebalancing gives each partition files of a good size and splits a hot one over tasks.
-            measured, observation = observed(rows.hint("rebalance", partition_by), **metrics)
-            measured.write.partitionBy(partition_by).parquet(path)
+            figures = write_measured(rows.hint("rebalance", partition_by), path, metrics, partition_by=partition_by)
             written = tuple(f"{segment}/{name}" for name in Folder(self.spark, path).names() if "=" in name)
-        kept = self.folders(table) if append else ()
-        metrics = observation.get
-        return Change(table, rows.schema, partition_by, kept, written if metrics["row_count"] else (), metrics)
+        kept, kept_rows = (self.folders(table), self._recorded_rows(table)) if append else ((), 0)
+        return Change(table, rows.schema, partition_by, kept, kept_rows, written, figures)
 
     def commit(self, *changes: Change, notes: Mapping[str, Any] | None = None) -> None:
         """Make the changes and notes visible together."""
@@ -148,6 +155,7 @@ class TableStore:
                     "schema": change.schema.jsonValue(),
                     "partition_by": change.partition_by,
                     "folders": [*change.kept, *change.written],
+                    "rows": None if change.kept_rows is None else change.kept_rows + change.row_count,
                 }
             state = {"number": self.commit_number + 1, "tables": tables, "notes": all_notes}
             if not self._commits.create_text(_commit_file(state["number"]), json.dumps(state)):
@@ -171,6 +179,9 @@ class TableStore:
         folder = Folder(self.spark, f"{self.root}/{table}")
         return [f"{folder.path}/{name}" for name in folder.names() if name not in used]
 
+    def _recorded_rows(self, table: str) -> int | None:
+        return self._state["tables"].get(table, {}).get("rows", 0)
+
     def _scan(self, table: str, schema: StructType, folders: Collection[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)

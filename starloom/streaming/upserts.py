@@ -31,7 +31,7 @@ class UpsertTable:
     def create_if_missing(self, rows: DataFrame) -> None:
         """Store the rows that the table starts with, unless an earlier run did."""
         if self.name not in self.store.tables:
-            self.store.commit(self._prepare_main(rows))
+            self.store.commit(self.store.prepare(self.name, rows))
 
     def read(self) -> DataFrame:
         """The table with all committed upserts applied."""
@@ -42,19 +42,15 @@ class UpsertTable:
         store = self.store
         stamped = rows.select(*self._main().columns, F.lit(store.commit_number).cast("bigint").alias("_commit"))
         change = store.prepare(self._recent, stamped, append=True)
-        pending = store.note(f"rows:{self._recent}") + change.row_count
-        if pending <= FOLD_SHARE * store.note(f"rows:{self.name}") and len(change.kept) < FOLD_AFTER_UPSERTS:
-            return [change.noting({f"rows:{self._recent}": pending})]
+        pending = store.row_count(self._recent) + change.row_count
+        if pending <= FOLD_SHARE * store.row_count(self.name) and len(change.kept) < FOLD_AFTER_UPSERTS:
+            return [change]
         recent = store.read(self._recent, or_empty=change.schema).unionByName(store.written_rows(change))
-        return [self._prepare_main(self._overridden_by(recent)), change.emptied()]
+        return [store.prepare(self.name, self._overridden_by(recent)), change.emptied()]
 
     def _main(self) -> DataFrame:
         return self.store.read(self.name)
 
-    def _prepare_main(self, rows: DataFrame) -> Change:
-        change = self.store.prepare(self.name, rows)
-        return change.noting({f"rows:{self.name}": change.row_count, f"rows:{self._recent}": 0})
-
     def _overridden_by(self, recent: DataFrame) -> DataFrame:
         main = self._main()
         latest = recent.withColumn("_latest", F.max("_commit").over(Window.partitionBy(self.key)))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.conform.star import ExtractStar
-from starloom.learning import categories, jobs
+from starloom.learning import categories, jobs, recommendations
 from starloom.learning.deliveries import delivery_days
 from starloom.learning.forecast import category_forecast, market_forecast
 from starloom.learning.recommendations import MARKET_WEIGHT
@@ -140,7 +140,10 @@ def test_clusters_are_tight_and_settled(spark, sample):
     assert (distances.argmin(1) == persons.cluster).mean() >= 0.97
 
 
-def test_recommendations_score_as_well_as_trying_every_product(everywhere):
+def test_recommendations_score_as_well_as_trying_every_product(everywhere, monkeypatch):
+    # This many purchases make enough resellers for both ways of serving a buyer to be tried often.
+    monkeypatch.setattr(recommendations, "ORDINARY_PURCHASES", 4)
+
     def check(spark, folder):
         history = query(folder, PURCHASES.format("<")).to_pandas()
         products = history.groupby(["product_id", "category"]).size().rename("buyers").reset_index("category")
