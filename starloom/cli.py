@@ -31,6 +31,7 @@ from starloom.sources.csv_files import read_quoted
 from starloom.sources.layouts import CUSTOMERS
 from starloom.sources.locations import RAW_DIR, CsvSource, LandedSource, ParquetSource
 from starloom.sources.store import TableStore
+from starloom.streaming.change_files import follow_change_files
 
 logger = logging.getLogger(__name__)
 
@@ -97,6 +98,11 @@ def load_changes(warehouse: Warehouse, options: Namespace) -> int:
     return warehouse.load_change_files(rows.withColumn("feed_at", F.lit(datetime.now(UTC)))).code
 
 
+def follow_changes(warehouse: Warehouse, options: Namespace) -> None:
+    """Apply the change files that have appeared in a folder since the last call."""
+    follow_change_files(warehouse, options.path).awaitTermination()
+
+
 def rekey(warehouse: Warehouse, _: Namespace) -> None:
     """Point lines with an unknown product or seller at members that have arrived since."""
     warehouse.rekey_late_members()
@@ -174,7 +180,7 @@ def _parser() -> ArgumentParser:
     querying.add_argument("--rows", type=int, default=100, help="how many rows to print")
     for action in (statistics, compact):
         command(action).add_argument("table")
-    for action in (cut_changes, load_changes, publish, export):
+    for action in (cut_changes, load_changes, follow_changes, publish, export):
         command(action).add_argument("path")
     for action in (rekey, check, unused, unlock):
         command(action)

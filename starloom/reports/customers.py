@@ -26,6 +26,7 @@ def cohort_retention(star: Star, followed_months: int = FOLLOWED_MONTHS) -> Data
         .groupBy(PERSON)
         .agg(F.collect_set(month_index("order_month")).alias("months"))
     )
+    # From here on there is one row per pair of months.
     active = (
         persons.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
         .groupBy("cohort", "month")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.conform.customers import PERSON, later_feed_rows
 from starloom.conform.dimensions import key_list
 from starloom.conform.star import ExtractStar
+from starloom.operators.joins import lookup
 from starloom.plans.warehouse import Warehouse
 from starloom.reports import catalog, customers, dashboards, orders, revenue
 from starloom.sources.extract import Extract
@@ -71,9 +72,10 @@ def weekday_orders_pivot(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def customer_moves(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The address changes that the change files bring."""
-    star = ExtractStar(Extract.from_parquet(spark, sf_dir), read_table(spark, sf_dir, "customer_feed"))
-    return customers.customer_moves(star)
+    """The address changes that the change files bring. Only the persons in those files can have moved."""
+    extract, feed = Extract.from_parquet(spark, sf_dir), read_table(spark, sf_dir, "customer_feed")
+    mentioned = lookup(extract.customers, feed.select(PERSON).distinct(), PERSON, "left_semi")
+    return customers.customer_moves(ExtractStar(extract.with_tables(customers=mentioned), feed))
 
 
 def role_playing_dates(spark: SparkSession, sf_dir: str) -> DataFrame:

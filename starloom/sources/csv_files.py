@@ -7,8 +7,9 @@ from functools import reduce
 from math import ceil
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starloom.operators.columns import named
 from starloom.operators.joins import lookup
@@ -82,11 +83,20 @@ def write_quoted_in_order(rows: DataFrame, path: str, order: Sequence[str], rows
     return write_quoted(by_file.sortWithinPartitions("position").select(*rows.columns), path)
 
 
-def read_quoted(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read files of ``write_quoted``'s form, values unchanged. A row with surplus fields fails the job."""
-    reader = spark.read.schema(f"{layout.schema}, _surplus string").options(
-        header=True, escape='"', multiLine=True, lineSep="\n", nullValue=f"null-{uuid4().hex}"
+def _quoted_rows(reader: DataFrameReader | DataStreamReader, path: str, layout: Layout) -> DataFrame:
+    # With a null text that never occurs, only a bare empty field is null and a quoted one stays empty.
+    rows = reader.schema(f"{layout.schema}, _surplus string").csv(
+        path, header=True, escape='"', multiLine=True, lineSep="\n", nullValue=f"null-{uuid4().hex}"
     )
     complaint = F.concat(F.lit("too many fields in a row of "), "_metadata.file_path")
-    checked = reader.csv(path).where(F.assert_true(F.isnull("_surplus"), complaint).isNull())
-    return checked.select(*layout.columns)
+    return rows.where(F.assert_true(F.isnull("_surplus"), complaint).isNull()).select(*layout.columns)
+
+
+def read_quoted(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Read files of ``write_quoted``'s form, values unchanged. A row with surplus fields fails the job."""
+    return _quoted_rows(spark.read, path, layout)
+
+
+def stream_quoted(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    """The same for the files that appear in or below a folder: one per increment, oldest first."""
+    return _quoted_rows(spark.readStream.options(maxFilesPerTrigger=1, recursiveFileLookup=True), folder, layout)

@@ -30,19 +30,18 @@ SCHEMAS = {
     ),
 }
 
-# A backlog is worked off in increments of this size, each committed on its own.
-BYTES_PER_INCREMENT = 64 << 30
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``, which is one file or a folder of them."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, bytes_per_increment: int = BYTES_PER_INCREMENT
-) -> DataFrame:
-    """The same table as a stream that picks up each of its files once, as it appears."""
+def stream_table(spark: SparkSession, folder: str, name: str, **options: object) -> DataFrame:
+    """The same table as a stream that picks up each of its files once, as it appears.
+
+    Every increment costs a scan of the stored tables, so a backlog is taken as one, unless the file
+    source's ``options`` set ``maxBytesPerTrigger``.
+    """
     # A file stream refuses the path of a single file but accepts a pattern that matches it.
     pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_increment).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)

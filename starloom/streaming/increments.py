@@ -17,6 +17,18 @@ from starloom.sources.store import Change, TableStore
 logger = logging.getLogger(__name__)
 
 
+def start_stream(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], store: TableStore, name: str, interval: str | None
+) -> StreamingQuery:
+    """Hand new rows to ``apply`` at an ``interval`` such as '1 minute' or, without one, until there are no more.
+
+    The stream's position is kept beside the store's tables, so starting the same name again resumes it.
+    """
+    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
+    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{store.root}/_streams/{name}").start()
+
+
 @dataclass(frozen=True)
 class Increment:
     """The rows of one micro-batch."""
@@ -31,10 +43,7 @@ class Increment:
 
 @dataclass(frozen=True)
 class Subscription:
-    """A ``stream`` and the way to ``prepare`` its increments' changes to the tables of a ``store``.
-
-    The stream's position is kept beside the tables, so a new subscription of the same name resumes it.
-    """
+    """A ``stream`` and the way to ``prepare`` its increments' changes to the tables of a ``store``."""
 
     name: str
     stream: DataFrame
@@ -42,10 +51,8 @@ class Subscription:
     prepare: Callable[[Increment], Sequence[Change]]
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Poll for new rows at an ``interval`` such as '1 minute'; without one, stop once caught up."""
-        trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        writer = self.stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.store.root}/_streams/{self.name}").start()
+        """Poll for new rows at an ``interval``; without one, stop once caught up."""
+        return start_stream(self.stream, self.apply, self.store, self.name, interval)
 
     def catch_up(self) -> None:
         """Apply everything that has arrived, then stop."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -20,6 +22,7 @@ from starloom.sources.scratch import few_rows
 from starloom.sources.store import TableStore
 from starloom.sources.tables import read_table, stream_table
 from starloom.streaming import errors, jobs, sales
+from starloom.streaming.change_files import follow_change_files
 from starloom.streaming.upserts import UpsertTable
 from tests.comparison import assert_same, run_sql, tuples
 from tests.folders import as_table, line, order, write_folder
@@ -69,12 +72,12 @@ def test_restarts_and_arrival_order_do_not_change_the_result(spark, tmp_path, jo
         assert AuditLog(store).batches().count() == ARRIVALS
 
 
-def test_a_backlog_is_worked_off_in_bounded_increments(spark, tmp_path):
+def test_a_backlog_can_be_worked_off_in_bounded_increments(spark, tmp_path):
     log = messy_tables(seed=3)["etl_error_log"]
     for number in range(ARRIVALS):
         arrive(tmp_path, "etl_error_log", number, log[number::ARRIVALS])
     store = TableStore(spark, str(tmp_path / "store"))
-    errors.follow_errors(stream_table(spark, str(tmp_path), "etl_error_log", bytes_per_increment=1), store).catch_up()
+    errors.follow_errors(stream_table(spark, str(tmp_path), "etl_error_log", maxBytesPerTrigger=1), store).catch_up()
     assert store.commit_number == ARRIVALS
     assert errors.error_bursts(store).groupBy().sum("error_count").first()[0] == len(log)
 
@@ -93,6 +96,18 @@ def test_streamed_lines_join_a_loaded_warehouse_but_not_during_a_load(spark, tmp
     assert tuples(warehouse.star().sales("order_item_id", "category")) == [(1, "casa"), (2, "casa")]
 
 
+def test_change_files_reach_the_dimension_in_order_and_once(spark, tmp_path):
+    warehouse = Warehouse(TableStore.temporary(spark, "warehouse"), {})
+    for age, city in enumerate(["santos", "rio"], 1):
+        (tmp_path / f"{age}.csv").write_text(f'header\n"c1","p1","1","{city}","SP"\n')
+        os.utime(tmp_path / f"{age}.csv", (0, time.time() - 60 * age))
+    for _ in range(2):
+        follow_change_files(warehouse, str(tmp_path)).awaitTermination()
+        forget_last_increment(warehouse.store)
+    history = warehouse.store.read("dim_customer").where("customer_key > 0")
+    assert tuples(history.select("version", "city", "is_current")) == [(1, "rio", "N"), (2, "santos", "Y")]
+
+
 def test_small_upserts_leave_the_main_table_alone_until_they_add_up(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     table = UpsertTable(store, "things", "id")
