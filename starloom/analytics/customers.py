@@ -40,23 +40,31 @@ def value_segments(star: Star) -> DataFrame:
 
 def lifetime_value(star: Star) -> DataFrame:
     """Revenue per member as a cohort ages, by the month and category of its members' first sale."""
-    first_sale = first_of(["order_date", *FACT_KEY], ["category"])
-    # After this a person has one row per month, however much they buy.
-    person_months = (
-        star.sales(PERSON, *FACT_KEY, "order_date", "category", "price")
+    first_sale = first_of(["order_date", *FACT_KEY], ["product_id"])
+    # A person's list has one entry per month, however much they buy.
+    persons = (
+        star.sales(PERSON, *FACT_KEY, "order_date", "product_id", "price")
         .where(F.isnotnull(PERSON))
         .groupBy(PERSON, month_index("order_date").alias("month"))
-        .agg(*named(category=first_sale["category"], revenue=F.sum("price")))
+        .agg(*named(product_id=first_sale["product_id"], revenue=F.sum("price")))
+        .groupBy(PERSON)
+        .agg(
+            *named(
+                cohort=F.min("month"),
+                product_id=F.min_by("product_id", "month"),
+                months=F.collect_list(F.struct("month", "revenue")),
+            )
+        )
     )
-    life = Window.partitionBy(PERSON).orderBy("month")
-    cohort = {"cohort": F.first("month").over(life), "first_category": F.first("category").over(life)}
+    cohort = ["cohort", "first_category"]
     cells = materialize(
-        person_months.withColumns(cohort)
+        star.with_category(persons)
+        .selectExpr("cohort", "category AS first_category", "inline(months)")
         .groupBy(*cohort, "month")
         .agg(*named(buyers=F.count("*"), revenue=money_sum("revenue"))),
         latest=F.max("month"),
     )
-    grid = fill_gaps(cells.rows, list(cohort), "month", ["buyers", "revenue"], through=F.lit(cells.metrics["latest"]))
+    grid = fill_gaps(cells.rows, cohort, "month", ["buyers", "revenue"], through=F.lit(cells.metrics["latest"]))
     ageing = Window.partitionBy(*cohort).orderBy("month")
     return grid.select(
         *named(

@@ -43,9 +43,15 @@ _MESSAGES = {
     error_codes.VALUE_ERASED: "Status of a stored line would become null",
     error_codes.CONFLICTING_KEY: "Key delivered with differing values",
 }
-_EVIDENCE = """format_string(' | price=%s freight=%s status=%s purchased=%s delivered=%s estimated=%s',
-    price, freight_value, order_status, order_purchase_timestamp,
-    order_delivered_customer_date, order_estimated_delivery_date)"""
+# The raw values that a message quotes.
+_EVIDENCE = {
+    "price": "price",
+    "freight": "freight_value",
+    "status": "order_status",
+    "purchased": "order_purchase_timestamp",
+    "delivered": "order_delivered_customer_date",
+    "estimated": "order_estimated_delivery_date",
+}
 
 
 def _distinct_lines(items: DataFrame) -> DataFrame:
@@ -83,20 +89,8 @@ def decide_lines(
         .when(changed & ~calendar.holds("delivered_date"), error_codes.OUTSIDE_CALENDAR)
     )
     rejected = F.isnotnull("error_code")
-    reject = F.struct(
-        *named(
-            source_key=F.concat_ws("|", *FACT_KEY),
-            error_code="error_code",
-            error_message=F.concat(translate("error_code", _MESSAGES), F.expr(_EVIDENCE)),
-        ),
-        *FACT_KEY,
-        "price",
-        "freight_value",
-        "order_purchase_timestamp",
-        "was_stored",
-        "kept_status",
-        "kept_delivered_date_key",
-    )
+    kept_values = ["was_stored", "kept_status", "kept_delivered_date_key"]
+    reject = F.struct(*FACT_KEY, "error_code", *_EVIDENCE.values(), *kept_values)
     return computed_once(lines, error_code=code).select(
         *named(
             action=F.when(rejected, REJECT).when(is_new, INSERT).when(changed, UPDATE).otherwise(KEEP),
@@ -125,7 +119,10 @@ def inserted_lines(decisions: DataFrame, batch_id: int) -> DataFrame:
 
 def rejected_lines(decisions: DataFrame) -> DataFrame:
     """The rejected lines with their error, their raw values and what the fact keeps for them."""
-    return decisions.where(F.col("action") == REJECT).select("reject.*")
+    evidence = ", ".join(f"'{label}=' || nvl({name}, 'null')" for label, name in _EVIDENCE.items())
+    message = F.concat_ws(" | ", translate("error_code", _MESSAGES), F.expr(f"concat_ws(' ', {evidence})"))
+    rejects = decisions.where(F.col("action") == REJECT).select("reject.*")
+    return rejects.withColumns({"source_key": F.concat_ws("|", *FACT_KEY), "error_message": message})
 
 
 def with_updates(stored: DataFrame, decisions: DataFrame, batch_id: int) -> DataFrame:

@@ -74,6 +74,10 @@ class Star(ABC):
     def _rows(self, columns: Collection[str], every_line: bool) -> DataFrame:
         """Fact rows with at least these columns. Unless ``every_line``, equal rows may be merged."""
 
+    @abstractmethod
+    def _products(self) -> DataFrame:
+        """The listed members of the product dimension."""
+
     @abstractmethod
     def customer_history(self) -> DataFrame:
         """Every person's address versions."""
@@ -96,6 +100,11 @@ class Star(ABC):
         keys = ["order_id", *columns]
         return self.sales(*keys, "price").groupBy(*keys).agg(F.sum("price").alias("revenue"))
 
+    def with_category(self, rows: DataFrame) -> DataFrame:
+        """Add the ``category`` of ``product_id``, for callers that can reduce the lines before they need it."""
+        categorised = _attach(rows, self._products(), "product_id", _asked(_PRODUCT, ["category"]))
+        return _project(categorised, categorised.columns)
+
 
 class StoredStar(Star):
     """A loaded warehouse, frozen at the commit that the store is on when this is made."""
@@ -119,6 +128,9 @@ class StoredStar(Star):
         delivered_ids = [name for name in ("product_id", "seller_id") if name in columns]
         return rows.withColumns({name: F.coalesce(name, f"unlisted_{name}") for name in delivered_ids})
 
+    def _products(self) -> DataFrame:
+        return self._members[PRODUCT.table]
+
     def customer_history(self) -> DataFrame:
         return self._members[CUSTOMER.table]
 
@@ -166,8 +178,7 @@ class ExtractStar(Star):
         baskets = items.groupBy("order_id").agg(F.collect_set(line).alias("_lines"))
         rows = baskets.join(self._orders(columns), "order_id").select("*", F.inline("_lines"))
         if product:
-            members = product_members(self._extract.products, self._extract.categories)
-            rows = _attach(rows, members, "product_id", product)
+            rows = _attach(rows, self._products(), "product_id", product)
         if seller:
             rows = _attach(rows, seller_members(self._extract.sellers), "seller_id", seller)
         return rows
@@ -185,5 +196,8 @@ class ExtractStar(Star):
             orders = orders.join(primary_payment_types(extract.payments), "order_id", "left")
         return orders.withColumn("order_month", month_start("order_date"))
 
+    def _products(self) -> DataFrame:
+        return product_members(self._extract.products, self._extract.categories)
+
     def customer_history(self) -> DataFrame:
         return address_history(self._extract.customers, self._extract.orders, self._feed, self._loaded_at)

@@ -30,10 +30,10 @@ def _first_orders(star: Star) -> DataFrame:
     """Each person's first order, with the category of its first line and whether they ``came_back``."""
     order = ["order_id", PERSON, "order_date", "delivered_date", "estimated_date", "payment_type"]
     orders = (
-        star.sales(*order, "order_item_id", "category", "price")
+        star.sales(*order, "order_item_id", "product_id", "price")
         .where(F.isnotnull(PERSON))
         .groupBy(*order)
-        .agg(*named(category=F.min_by("category", "order_item_id"), revenue=F.sum("price")))
+        .agg(*named(product_id=F.min_by("product_id", "order_item_id"), revenue=F.sum("price")))
     )
     # With one order per day left, the calendar bounds a person's window.
     day = [PERSON, "order_date"]
@@ -41,7 +41,7 @@ def _first_orders(star: Star) -> DataFrame:
     life = Window.partitionBy(PERSON).orderBy("order_date")
     pause = F.datediff(F.lead("order_date").over(life), "order_date")
     marks = {"came_back": F.coalesce(pause <= RETURN_DAYS, F.lit(False)), "visit": F.row_number().over(life)}
-    return daily.withColumns(marks).where("visit = 1")
+    return star.with_category(daily.withColumns(marks).where("visit = 1"))
 
 
 def return_chances(star: Star, scored_from: date = SCORED_FROM, scored_through: date = SCORED_THROUGH) -> DataFrame:

@@ -94,9 +94,9 @@ def _reseller_offers(purchases: DataFrame, bestsellers: DataFrame, offered: int)
 
 def recommendations(star: Star, history_ends: date = HISTORY_ENDS, offered: int = PRODUCTS_OFFERED) -> DataFrame:
     """For each person who bought before ``history_ends``, the best-scoring products they had not bought by then."""
-    sales = star.sales(PERSON, "product_id", "category", "order_date").where(F.col("order_date") < history_ends)
-    purchases = sales.dropna().selectExpr(PERSON, "product_id", "xxhash64(category) | 1 AS category_list")
-    history = materialize(purchases.distinct())
+    sales = star.sales(PERSON, "product_id", "order_date").where(F.col("order_date") < history_ends)
+    purchases = star.with_category(sales.select(PERSON, "product_id").dropna().distinct())
+    history = materialize(purchases.selectExpr(PERSON, "product_id", "xxhash64(category) | 1 AS category_list"))
     bestsellers, resellers = concurrently(
         sales.sparkSession,
         [

@@ -8,7 +8,7 @@ Every tolerance has a practical part and a part for chance, which grows as the t
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from math import log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starloom.conform.calendar import STANDARD_CALENDAR, Calendar
 from starloom.functions.text import as_amount, as_day, as_number
 from starloom.operators.columns import named
+from starloom.operators.tallies import value_counts
 from starloom.quality.gate import Verdict
 from starloom.sources.extract import Extract
 from starloom.sources.layouts import LAYOUTS, ORDERS, PRODUCTS
@@ -42,34 +43,34 @@ MAX_ROWS_PER_ORDER_FACTOR = 1.25
 MAX_DAILY_ORDERS_FACTOR = 3.0
 
 _ORDER_DAY = "order_day"
+# The bucket of values that do not fit their column, far below those of negative amounts.
+_UNREADABLE = -1000
 _COLUMN = ["layout", "column_name"]
 
 
 def _bucket(name: str) -> Column:
-    """Amounts and numbers by doubling ranges, codes by hash, other text by length."""
+    """Amounts and numbers by doubling ranges, codes by hash, other text by length; null stays null."""
     if name in AMOUNTS | NUMBERS:
-        value = as_amount(name) if name in AMOUNTS else as_number(name)
-        bucket = F.floor(F.asinh(value) / F.ln(F.lit(2)))
+        bucket = F.floor(F.asinh(as_amount(name) if name in AMOUNTS else as_number(name)) / log(2))
     elif name in TIMES:
         bucket = F.when(as_day(name).isNotNull(), 0)
     elif name in CODES:
-        bucket = F.pmod(F.hash(name), F.lit(CODE_BUCKETS))
+        return F.expr(f"nvl2({name}, pmod(xxhash64({name}), {CODE_BUCKETS}), NULL)")
     else:
-        bucket = F.floor(2 * F.log2(F.length(name) + 1))
-    return F.when(F.isnull(name), "null").otherwise(F.coalesce(bucket.cast("string"), F.lit("unreadable")))
+        return F.expr(f"floor(2 * log2(octet_length({name}) + 1))")
+    return F.coalesce(bucket, F.expr(f"nvl2({name}, {_UNREADABLE}L, NULL)"))
 
 
 def extract_shape(extract: Extract, calendar: Calendar = STANDARD_CALENDAR) -> DataFrame:
     """The extract's ``rows`` per ``layout``, ``column_name`` and ``bucket``, from one scan of each table."""
-    cells = []
+    tables = {}
     for layout in LAYOUTS:
         rows, buckets = extract.table(layout), {name: _bucket(name) for name in LAYOUTS[layout].columns}
         if layout == ORDERS.name:
             rows = rows.withColumn(_ORDER_DAY, as_day("order_purchase_timestamp"))
-            buckets[_ORDER_DAY] = F.when(calendar.holds(_ORDER_DAY), F.col(_ORDER_DAY).cast("string"))
-        wide = rows.select(*named(layout=F.lit(layout), **buckets))
-        cells.append(wide.unpivot("layout", list(buckets), "column_name", "bucket"))
-    return reduce(DataFrame.union, cells).groupBy(*_COLUMN, "bucket").agg(F.count("*").alias("rows"))
+            buckets[_ORDER_DAY] = F.when(calendar.holds(_ORDER_DAY), F.unix_date(_ORDER_DAY).cast("bigint"))
+        tables[layout] = rows.select(*named(**buckets))
+    return value_counts(tables).toDF(*_COLUMN, "bucket", "rows")
 
 
 def _column_tests(cells: DataFrame) -> DataFrame:
@@ -89,9 +90,9 @@ def _column_tests(cells: DataFrame) -> DataFrame:
         )
     )
     settled = ~F.col("column_name").isin(*PROGRESS)
-    rates = shares.where((F.col("bucket") == "unreadable") | (F.col("bucket") == "null") & settled).selectExpr(
+    rates = shares.where((F.col("bucket") == _UNREADABLE) | F.isnull("bucket") & settled).selectExpr(
         *_COLUMN,
-        "concat(bucket, '_rate') AS test",
+        "nvl2(bucket, 'unreadable_rate', 'null_rate') AS test",
         "usual",
         "observed",
         "abs(observed - usual) AS deviation",
@@ -147,7 +148,7 @@ def _orders_per_day(cells: DataFrame) -> DataFrame:
     for side in ("usual", "observed"):
         reached = f"sum({side}_rows) OVER (ORDER BY bucket) >= 0.99 * sum({side}_rows) OVER ()"
         days = days.withColumn("reached", F.expr(reached)).withColumn(
-            f"{side}_age", F.expr("datediff(min(if(reached, bucket, NULL)) OVER (), bucket)")
+            f"{side}_age", F.expr("min(if(reached, bucket, NULL)) OVER () - bucket")
         )
         in_reach = f"{side}_age BETWEEN 0 AND {RECENT_DAYS - 1} AND {side}_rows > 0"
         recent[f"{side}_rows"] = F.expr(f"sum(if({in_reach}, {side}_rows, 0))")

@@ -10,42 +10,25 @@ from pyspark.sql import functions as F
 
 from starloom.conform.orders import newest_updates
 from starloom.operators.columns import named
+from starloom.operators.tallies import value_counts
 from starloom.sources.extract import Extract
 from starloom.sources.layouts import LAYOUTS, ORDERS
 
 
 def column_profile(extract: Extract) -> DataFrame:
-    """Exact counts, lengths, extremes and the most frequent value of every column.
-
-    Each table is read once. Values are counted before the shuffle, so a dominant one costs nothing.
-    """
-    columns = [(layout, name) for layout in LAYOUTS for name in LAYOUTS[layout].columns]
-    cells = []
-    for layout in LAYOUTS:
-        pairs = [f"{number}, {name}" for number, (owner, name) in enumerate(columns) if owner == layout]
-        stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (number, value)"
-        cells.append(extract.table(layout).selectExpr(stacked, "1 AS weight"))
-    # One weightless cell per column keeps the columns of an empty table in the result.
-    cells.append(cells[0].sparkSession.range(len(columns)).selectExpr("int(id)", "string(NULL)", "0"))
-    values = reduce(DataFrame.union, cells).groupBy("number", "value").agg(F.sum("weight").alias("rows"))
-    profile = values.groupBy("number").agg(
-        *named(
-            row_count=F.sum("rows"),
-            null_count=F.expr("sum(if(value IS NULL, rows, 0))"),
-            distinct_count=F.count("value"),
-            min_length=F.min(F.length("value")),
-            max_length=F.max(F.length("value")),
-            min_value=F.min("value"),
-            max_value=F.max("value"),
-            top_value=F.expr("min(if(value IS NULL, NULL, struct(-rows, value))).value"),
-            top_count=F.expr("max(if(value IS NULL, 0, rows))"),
-        )
-    )
-    headings = named(
-        table_name=F.get(F.lit([f"raw_{layout}" for layout, _ in columns]), "number"),
-        column_name=F.get(F.lit([name for _, name in columns]), "number"),
+    """Exact counts, lengths, extremes and the most frequent value of every column."""
+    return value_counts(
+        {f"raw_{name}": extract.table(name).select(layout.columns) for name, layout in LAYOUTS.items()},
+        row_count=F.sum("rows"),
+        null_count=F.expr("sum(if(value IS NULL, rows, 0))"),
+        distinct_count=F.count("value"),
+        min_length=F.min(F.length("value")),
+        max_length=F.max(F.length("value")),
+        min_value=F.min("value"),
+        max_value=F.max("value"),
+        top_value=F.expr("min(if(value IS NULL, NULL, struct(-rows, value))).value"),
+        top_count=F.expr("max(if(value IS NULL, 0, rows))"),
     )
-    return profile.select(*headings, "*").drop("number")
 
 
 def repeated_keys(rows: DataFrame, table_name: str, key: Sequence[str]) -> DataFrame:

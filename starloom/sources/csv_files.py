@@ -53,7 +53,8 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
             to_line_no=F.sum("size").over(in_file) - F.col("last"),
         ),
     )
-    return lookup(lines, shifts, split).selectExpr(
+    # Written out, the shifts have a size that Spark can see before it would shuffle the lines.
+    return lookup(lines, materialize(shifts).rows, split).selectExpr(
         "read_order + to_line_id AS line_id", "file_id", "layout", "read_order + to_line_no AS line_no", "line"
     )
 
