@@ -7,7 +7,7 @@ rejects short lines, which are legitimate here.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +44,9 @@ _FAULT = f"""CASE
     WHEN size(values) > size(limits) THEN 'too_many_fields'
     WHEN {" OR ".join(f"length({field}) > get(limits, {n})" for n, field in enumerate(FIELDS))} THEN 'too_long'
 END"""
+_KEYLESS = "is_data AND fault IS NULL AND (field_1 IS NULL OR field_2 IS NULL AND layout IN ({}))".format(
+    ", ".join(f"'{name}'" for name, layout in LAYOUTS.items() if layout.key_fields > 1)
+)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -92,9 +95,10 @@ class Delivery:
         parsed = parse_lines(lines)
         if numeric:
             parsed = parsed.withColumn("fault", F.coalesce("fault", F.when(_not_a_number(numeric), "not_a_number")))
-        written = materialize(parsed, broken=F.count("fault"))
+        written = materialize(parsed, broken=F.count("fault"), keyless=F.count_if(F.expr(_KEYLESS)))
         self._parsed = written.rows
         self.broken_line_count = written.metrics["broken"]
+        self._keyless_count = written.metrics["keyless"]
 
     def broken_lines(self) -> DataFrame:
         """Every broken line with its place and its fault."""
@@ -111,6 +115,13 @@ class Delivery:
         by_file = self.broken_lines().groupBy(F.col("file_id").cast("string").alias("source_key"))
         return by_file.agg(*named(error_code=F.lit(error_codes.UNREADABLE_FILE), error_message=message))
 
+    def _keyless_lines(self) -> DataFrame:
+        return self._parsed.where(_KEYLESS).selectExpr(
+            "concat(file_id, ':', line_no) AS source_key",
+            f"{error_codes.MISSING_VALUE} AS error_code",
+            "concat('Record without a key in ', layout) AS error_message",
+        )
+
     def file_audit(self) -> DataFrame:
         """One row per file: its lines by fault, its first broken line and whether it is intact."""
         by_fault = {
@@ -147,5 +158,8 @@ class Delivery:
 
     def as_extract(self, keep_repeats: bool = False) -> Extract:
         """The current records, or with ``keep_repeats`` all records, as the tables of an extract."""
-        refusals = self.refusals() if self.broken_line_count else None
+        omissions = [self.refusals()] if self.broken_line_count else []
+        if self._keyless_count and not keep_repeats:
+            omissions.append(self._keyless_lines())
+        refusals = reduce(DataFrame.unionByName, omissions) if omissions else None
         return Extract(self.records if keep_repeats else self.current, refusals)

@@ -15,7 +15,7 @@ class Extract:
     """Opens each table by layout name only when asked, so a job touches just the files it needs.
 
     Customers, orders, products, sellers and categories have one row per key. Order items and
-    payments may repeat a row. ``refusals`` lists, as error rows, the files that were left out.
+    payments may repeat a row. ``refusals`` lists, as error rows, the files and records left out.
     """
 
     table: Callable[[str], DataFrame]

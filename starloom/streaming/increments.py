@@ -62,7 +62,10 @@ class Subscription:
         """Commit an increment's changes with its number. Spark repeats an increment that it did not see end."""
         note = f"increment:{self.name}"
         require_no_load(self.store)
-        if number <= self.store.note(note, -1):
+        applied = self.store.note(note, -1)
+        if number < applied:
+            raise RuntimeError(f"{self.name} lost its position: it is at increment {number}, its tables at {applied}")
+        if number == applied:
             return
         increment = Increment(rows, rows.count())
         with scratch_scope():

@@ -64,8 +64,8 @@ def test_a_broken_file_is_refused_whole_and_the_last_record_of_the_others_wins(s
     (tmp_path / "3.csv").write_text("name,english\ncasa,hut\nlar,one,too many\n")
     delivery = Delivery(read_lines(spark, {"categories": str(tmp_path)}))
     assert tuples(delivery.current("categories")) == [("casa", "home"), ("moda", None)]
-    [(file, _, message)] = tuples(delivery.refusals())
-    assert file.endswith("3.csv") and "line 3 (too_many_fields)" in message
+    (keyless, _, _), (file, _, message) = tuples(delivery.as_extract().refusals)
+    assert keyless.endswith("2.csv:3") and file.endswith("3.csv") and "line 3 (too_many_fields)" in message
 
 
 def test_quoted_files_give_back_every_value_unchanged(spark, tmp_path):

@@ -10,6 +10,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from starloom.audit.log import AuditLog
 from starloom.conform.fact import FACT_TABLE
@@ -82,6 +83,14 @@ def test_a_backlog_can_be_worked_off_in_bounded_increments(spark, tmp_path):
     assert errors.error_bursts(store).groupBy().sum("error_count").first()[0] == len(log)
 
 
+def test_a_stream_that_lost_its_position_fails_instead_of_skipping_rows(spark, messy, tmp_path):
+    store, log = TableStore(spark, str(tmp_path)), read_table(spark, messy, "etl_error_log")
+    subscription = errors.follow_errors(stream_table(spark, messy, "etl_error_log"), store)
+    subscription.apply(log, 7)
+    with pytest.raises(StreamingQueryException, match="lost its position"):
+        subscription.catch_up()
+
+
 def test_streamed_lines_join_a_loaded_warehouse_but_not_during_a_load(spark, tmp_path):
     standing = {"raw_orders": [order("o1")], "raw_order_items": [line("o1")], "raw_products": [("p1", "casa")]}
     warehouse = Warehouse.temporary(spark, write_folder(tmp_path / "night", **standing))
