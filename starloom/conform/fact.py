@@ -43,8 +43,9 @@ _MESSAGES = {
     error_codes.VALUE_ERASED: "Status of a stored line would become null",
     error_codes.CONFLICTING_KEY: "Key delivered with differing values",
 }
-# The raw values that a message quotes.
+# The raw values that a message quotes, as far as they are present.
 _EVIDENCE = {
+    "item": "order_item_id",
     "price": "price",
     "freight": "freight_value",
     "status": "order_status",
@@ -90,7 +91,7 @@ def decide_lines(
     )
     rejected = F.isnotnull("error_code")
     kept_values = ["was_stored", "kept_status", "kept_delivered_date_key"]
-    reject = F.struct(*FACT_KEY, "error_code", *_EVIDENCE.values(), *kept_values)
+    reject = F.struct("order_id", "error_code", *_EVIDENCE.values(), *kept_values)
     return computed_once(lines, error_code=code).select(
         *named(
             action=F.when(rejected, REJECT).when(is_new, INSERT).when(changed, UPDATE).otherwise(KEEP),
@@ -119,7 +120,7 @@ def inserted_lines(decisions: DataFrame, batch_id: int) -> DataFrame:
 
 def rejected_lines(decisions: DataFrame) -> DataFrame:
     """The rejected lines with their error, their raw values and what the fact keeps for them."""
-    evidence = ", ".join(f"'{label}=' || nvl({name}, 'null')" for label, name in _EVIDENCE.items())
+    evidence = ", ".join(f"'{label}=' || {name}" for label, name in _EVIDENCE.items())
     message = F.concat_ws(" | ", translate("error_code", _MESSAGES), F.expr(f"concat_ws(' ', {evidence})"))
     rejects = decisions.where(F.col("action") == REJECT).select("reject.*")
     return rejects.withColumns({"source_key": F.concat_ws("|", *FACT_KEY), "error_message": message})

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from starloom.conform.calendar import STANDARD_CALENDAR, Calendar
 from starloom.functions.text import as_amount, as_day, as_number
 from starloom.operators.columns import computed_once
-from starloom.operators.joins import lookup
 
 UNREADABLE, INCOMPLETE, NEGATIVE, OFF_CALENDAR, SOUND = range(1, 6)
 FAULT_NAMES = {UNREADABLE: "unreadable", INCOMPLETE: "incomplete", NEGATIVE: "negative", OFF_CALENDAR: "off_calendar"}
@@ -87,7 +86,18 @@ def typed_orders(orders: DataFrame, calendar: Calendar = STANDARD_CALENDAR) -> D
     return dated_orders(orders).withColumn("order_fault", fault)
 
 
+def line_fault() -> Column:
+    """The fault of a typed item that was joined to its typed order. A missing order is a fault."""
+    return F.expr(f"least(item_fault, coalesce(order_fault, {INCOMPLETE}))")
+
+
 def judged_lines(items: DataFrame, orders: DataFrame, calendar: Calendar = STANDARD_CALENDAR) -> DataFrame:
-    """Every item row, typed, with its order's columns and its ``fault``. A missing order is a fault."""
-    lines = lookup(typed_items(items), typed_orders(orders, calendar), "order_id")
-    return lines.withColumn("fault", F.expr(f"least(item_fault, coalesce(order_fault, {INCOMPLETE}))"))
+    """Each of the distinct ``items``, typed, with its ``fault`` and, if it has an item number, its order's columns.
+
+    A line without an item number is unreadable whatever its order says, so it is joined under a key of
+    its own. That leaves no order with more than 1,000 lines, and so no hot key.
+    """
+    key = F.expr(f"if(item_number <= {MAX_ITEM_NUMBER}, order_id, concat_ws('|', order_item_id, order_id))")
+    lines = typed_items(items).withColumn("_order", key)
+    joined = lines.join(typed_orders(orders, calendar).withColumnRenamed("order_id", "_order"), "_order", "left")
+    return joined.drop("_order").withColumn("fault", line_fault())

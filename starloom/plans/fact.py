@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +62,7 @@ class ScreenedLines:
     counts: LineCounts
     updated_months: list[date]
 
-    @property
+    @cached_property
     def rejects(self) -> DataFrame:
         return rejected_lines(self.decisions)
 

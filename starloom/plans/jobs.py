@@ -17,7 +17,7 @@ from starloom.conform.fact import DATE_ROLES, FACT_KEY, FACT_STEP, FACT_TABLE
 from starloom.conform.orders import updated_orders
 from starloom.exports.change_file import moved_customers, write_change_file
 from starloom.functions.text import as_day
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, narrow_to
 from starloom.plans.dimensions import (
     MemberCounts,
     customers_loaded_at,
@@ -34,7 +34,7 @@ from starloom.reports.customers import address_moves
 from starloom.sources.csv_files import read_quoted
 from starloom.sources.delivery import Delivery
 from starloom.sources.extract import Extract
-from starloom.sources.layouts import CUSTOMERS
+from starloom.sources.layouts import CUSTOMERS, ORDERS
 from starloom.sources.locations import LANDING_DIR, RAW_DIR, LandedSource
 from starloom.sources.scratch import scratch_folder
 from starloom.sources.store import TableStore
@@ -200,12 +200,14 @@ def primary_payment(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fact_line_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Screen the extract's lines, keeping the sound ones ready to load; logs and returns the others."""
-    store = TableStore.temporary(spark, "quarantine")
+    store, extract = TableStore.temporary(spark, "quarantine"), Extract.from_parquet(spark, sf_dir)
     audit = AuditLog(store)
     with audit.batch(FULL, RAW_DIR, FIRST_LOAD_AT) as batch:
-        lines = screen_lines(store, Extract.from_parquet(spark, sf_dir))
+        lines = screen_lines(store, extract)
         store.commit(audit.prepare_errors(batch, FACT_STEP, lines.rejects))
-    return lines.rejects.select(
+    # Lines without an item number were rejected before they met their order.
+    orders = narrow_to(extract.orders, lines.rejects.select("order_id").distinct(), "order_id", lines.counts.rejected)
+    return lookup(lines.rejects.drop(*ORDERS.values), orders, "order_id").select(
         *FACT_KEY,
         F.substring("source_key", 1, MAX_KEY_LENGTH).alias("source_key"),
         "error_code",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.conform.calendar import STANDARD_CALENDAR, Calendar
 from starloom.conform.customers import PERSON
-from starloom.conform.lines import FAULT_NAMES, earns_revenue, judged_lines
+from starloom.conform.lines import FAULT_NAMES, earns_revenue, line_fault, typed_items, typed_orders
 from starloom.conform.payments import UNKNOWN_CODE
 from starloom.conform.star import Star
 from starloom.functions.dates import month_start
@@ -22,19 +22,24 @@ from starloom.sources.layouts import ORDER_ITEMS, PAYMENTS
 def line_outcomes(extract: Extract, calendar: Calendar = STANDARD_CALENDAR) -> DataFrame:
     """Per purchase month, the item rows that became sales, were excluded, were rejected or were copies."""
     lines = extract.order_items.groupBy(*ORDER_ITEMS.key, "price", "freight_value").agg(F.count("*").alias("copies"))
-    outcome = F.coalesce(translate("fault", FAULT_NAMES), F.when(earns_revenue(), "sale").otherwise("excluded"))
-    judged = judged_lines(lines, extract.orders, calendar).withColumn("first_outcome", outcome)
-    shares = judged.selectExpr("*", "stack(2, first_outcome, 1L, 'copy', copies - 1) AS (outcome, rows)")
+    totals = {f"{part}_total": money_sum(F.expr(f"{part}_amount * rows")) for part in ("price", "freight")}
+    # An order of any size meets its header as a handful of rows.
+    per_order = (
+        typed_items(lines)
+        .selectExpr("*", "stack(2, false, 1L, true, copies - 1) AS (is_copy, rows)")
+        .where("rows > 0")
+        .groupBy("order_id", "item_fault", "is_copy")
+        .agg(*named(rows=F.sum("rows"), **totals))
+    )
+    outcome = F.coalesce(
+        F.when(F.col("is_copy"), "copy"),
+        translate(line_fault(), FAULT_NAMES),
+        F.when(earns_revenue(), "sale").otherwise("excluded"),
+    )
     return (
-        shares.where("rows > 0")
-        .groupBy(month_start("order_date").alias("month_start"), "outcome")
-        .agg(
-            *named(
-                row_count=F.sum("rows"),
-                price_total=money_sum(F.expr("price_amount * rows")),
-                freight_total=money_sum(F.expr("freight_amount * rows")),
-            )
-        )
+        per_order.join(typed_orders(extract.orders, calendar), "order_id", "left")
+        .groupBy(*named(month_start=month_start("order_date"), outcome=outcome))
+        .agg(F.sum("rows").alias("row_count"), *(money_sum(total).alias(total) for total in totals))
     )
 
 

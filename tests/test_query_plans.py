@@ -8,12 +8,17 @@ from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starloom.conform.fact import decide_lines
 from starloom.conform.star import ExtractStar
 from starloom.operators.joins import lookup
 from starloom.plans.warehouse import Warehouse
 from starloom.reports import revenue
 from starloom.reports.catalog import REPORTS
+from starloom.sources.layouts import ORDER_ITEMS, ORDERS
+from starloom.sources.scratch import few_rows
+from tests.folders import order
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -59,3 +64,11 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
     joined = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").max("value", "count")
     assert len(joined.collect()) == 40_001
     assert "skew=true" in plan_of(joined)
+
+
+def test_the_lines_of_a_huge_order_are_screened_by_all_tasks(spread):
+    items = spread.range(40_000).selectExpr("'hot'", "string(id)", *["'1'"] * 5).toDF(*ORDER_ITEMS.columns)
+    decisions = decide_lines(items, few_rows(spread, [order("hot")], ORDERS.schema), None)
+    per_task = decisions.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("reject")).collect()
+    assert sum(lines - rejects for _, lines, rejects in per_task) == 1000
+    assert max(lines for _, lines, _ in per_task) < 12_000
