@@ -45,7 +45,7 @@ from starloom.quality.gate import LoadRefused, Verdict
 from starloom.sources.extract import Extract
 from starloom.sources.locations import DELTA_DIR, LANDING_DIR, RAW_DIR, LandedSource, ParquetSource, Source
 from starloom.sources.scratch import few_rows, scratch_scope
-from starloom.sources.store import TableStore
+from starloom.sources.store import Change, TableStore
 
 STAR_TABLES = (FACT_TABLE, DATE_TABLE, *DIMENSION_STEPS)
 STATISTICS_TABLE = "table_statistics"
@@ -137,16 +137,15 @@ class Warehouse:
         offered again and again. Rows are dated by ``orders``, by default those of the last full load.
         """
         with self._turn(datetime.now(UTC)):
-            pending = later_feed_rows(feed, customers_loaded_at(self.store))
-            staging = staging_table("customer_feed")
-            staged = self.store.prepare(staging, pending, files=F.collect_set("feed_at"))
+            staged = self._stage_change_files(feed)
             if not staged.row_count:
                 return LoadResult([])
             starts = sorted(start.astimezone(UTC) for start in staged.metrics["files"])
             with self.audit.batch_series(CUSTOMER_DELTA, DELTA_DIR, starts) as batches, step(CUSTOMER.table.upper()):
                 self.store.commit(staged)
                 orders = staged_extract(self.store).orders if orders is None else orders
-                counts = merge_change_files(self.store, batches, self.store.read(staging), staged.row_count, orders)
+                rows = self.store.read(staged.table)
+                counts = merge_change_files(self.store, batches, rows, staged.row_count, orders)
         return LoadResult(batches, {CUSTOMER.table: counts})
 
     def rekey_late_members(self) -> DataFrame:
@@ -166,6 +165,15 @@ class Warehouse:
         with self._turn(started_at), self.audit.batch(feed_name, source, started_at) as batch:
             yield batch
 
+    def _stage_change_files(self, feed: DataFrame) -> Change:
+        """Batches are numbered from the staged files, so a feed that cannot be read gets a failed one of its own."""
+        pending = later_feed_rows(feed, customers_loaded_at(self.store))
+        try:
+            return self.store.prepare(staging_table("customer_feed"), pending, files=F.collect_set("feed_at"))
+        except Exception:
+            with self.audit.batch(CUSTOMER_DELTA, DELTA_DIR), step(STAGE_STEP, DELTA_DIR, error_codes.UNREADABLE_FILE):
+                raise
+
     def _load_dimension(self, table: str, batch: Batch, extract: Extract) -> MemberCounts:
         with step(table.upper()):
             if table == DATE_TABLE:

@@ -144,7 +144,9 @@ class Delivery:
         records = self._parsed.where("is_data").select("line_id", "file_id", "layout", *FIELDS)
         if not self.broken_line_count:
             return records
-        return lookup(records, self.broken_lines().select("file_id").distinct(), "file_id", "left_anti")
+        # Written out, the list has a size that Spark can see before it would shuffle the records by file.
+        refused = materialize(self.broken_lines().select("file_id").distinct()).rows
+        return lookup(records, refused, "file_id", "left_anti")
 
     def records(self, layout: str) -> DataFrame:
         """One layout's records under its column names, repeats included."""

@@ -22,7 +22,9 @@ from starloom.quality.checks import CheckFailed, check_invariants, check_warehou
 from starloom.quality.gate import LoadRefused, key_gate
 from starloom.reports import jobs as reports
 from starloom.reports.catalog import REPORTS, publish_reports
+from starloom.sources.csv_files import read_quoted
 from starloom.sources.extract import Extract
+from starloom.sources.layouts import CUSTOMERS
 from starloom.sources.locations import RAW_DIR, ParquetSource
 from starloom.sources.scratch import few_rows
 from starloom.sources.store import ConcurrentWrite, TableStore
@@ -242,6 +244,15 @@ def test_change_files_are_one_batch_each_and_apply_once(spark, warehouse):
     require_passed(check_invariants(warehouse.store))
 
 
+def test_an_unreadable_change_file_is_on_record_as_a_failed_batch(spark, warehouse, tmp_path):
+    (tmp_path / "changes.csv").write_text("header\nc1,p1,1,rio,RJ,one field too many\n")
+    rows, before = read_quoted(spark, str(tmp_path / "changes.csv"), CUSTOMERS), star_files(warehouse)
+    with pytest.raises(StepFailed):
+        warehouse.load_change_files(rows.withColumn("feed_at", F.lit(NEXT_NIGHT)))
+    assert batches(warehouse)[-1] == (2, "FAILED", 1) and star_files(warehouse) == before
+    assert "changes.csv" in warehouse.audit.errors().first().error_message
+
+
 def test_late_members_repair_only_their_keys_and_only_once(spark, warehouse, deliver):
     arrivals = Extract.from_parquet(spark, deliver(raw_products=[("late", "moda")]))
     warehouse.load_dimensions(["dim_product"], arrivals)
