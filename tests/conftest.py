@@ -10,8 +10,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from starloom.conform.star import StoredStar
 from starloom.operators.parallel import concurrently
+from starloom.plans.warehouse import Warehouse
 from starloom.session import build_session
+from starloom.sources.tables import FIRST_LOAD_AT, read_table
 from tests.folders import write_folder
 from tests.messy import messy_tables
 
@@ -60,6 +63,15 @@ def messy(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_folder(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def stored_messy(spark: SparkSession, messy: str) -> StoredStar:
+    """The star of a warehouse that has loaded the messy extract and its change files."""
+    warehouse = Warehouse.temporary(spark, messy)
+    warehouse.full_load(started_at=FIRST_LOAD_AT)
+    warehouse.load_change_files(read_table(spark, messy, "customer_feed"))
+    return warehouse.star()
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from starloom.conform.fact import decide_lines
 from starloom.conform.star import ExtractStar
 from starloom.operators.joins import lookup
-from starloom.plans.warehouse import Warehouse
 from starloom.reports import revenue
 from starloom.reports.catalog import REPORTS
 from starloom.sources.layouts import ORDER_ITEMS, ORDERS
@@ -45,10 +44,8 @@ def test_top_ranks_are_cut_down_before_their_shuffle(spread, messy):
     assert re.search(r"rank\(revenue#\d+\), 3, Partial", plan)
 
 
-def test_the_stored_star_skips_other_months_and_unneeded_dimensions(spark, messy):
-    warehouse = Warehouse.temporary(spark, messy)
-    warehouse.full_load()
-    plan = plan_of(revenue.category_quarter_pivot(warehouse.star()))
+def test_the_stored_star_skips_other_months_and_unneeded_dimensions(stored_messy):
+    plan = plan_of(revenue.category_quarter_pivot(stored_messy))
     assert re.search(r"PartitionFilters: \[year\(order_month", plan)
     assert set(re.findall(r"/((?:dim|fact)_\w+)/", plan)) == {"fact_sales", "dim_product"}
 

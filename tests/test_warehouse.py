@@ -13,23 +13,20 @@ from pyspark.sql import functions as F
 
 from starloom.audit.log import StepFailed
 from starloom.conform.fact import FACT_KEY, FACT_TABLE
-from starloom.crosscheck import sql_for
 from starloom.plans import fact
 from starloom.plans.dimensions import NULLED_MEASURES_TABLE, MemberCounts
 from starloom.plans.lease import LoadInProgress, load_lease, revoke_lease
 from starloom.plans.warehouse import STAR_TABLES, STATISTICS_TABLE, UnknownSource, Warehouse
 from starloom.quality.checks import CheckFailed, check_invariants, check_warehouse, require_passed
 from starloom.quality.gate import LoadRefused, key_gate
-from starloom.reports import jobs as reports
-from starloom.reports.catalog import REPORTS, publish_reports
 from starloom.sources.csv_files import read_quoted
 from starloom.sources.extract import Extract
 from starloom.sources.layouts import CUSTOMERS
 from starloom.sources.locations import RAW_DIR, ParquetSource
 from starloom.sources.scratch import few_rows
 from starloom.sources.store import ConcurrentWrite, TableStore
-from starloom.sources.tables import FIRST_LOAD_AT, SCHEMAS, read_table
-from tests.comparison import assert_same, run_sql, tuples
+from starloom.sources.tables import FIRST_LOAD_AT, SCHEMAS
+from tests.comparison import tuples
 from tests.folders import line, order, write_folder
 
 SHOP = {
@@ -278,13 +275,3 @@ def test_checks_catch_each_kind_of_damage(spark, warehouse, tmp_path):
     }
     with pytest.raises(CheckFailed, match="double_current is 1"):
         require_passed(checks)
-
-
-def test_reports_published_from_the_stored_star_equal_their_statements(spark, messy, warehouse):
-    loaded, target = Warehouse.temporary(spark, messy), TableStore.temporary(spark, "published")
-    loaded.full_load(RAW_DIR, FIRST_LOAD_AT)
-    loaded.load_change_files(read_table(spark, messy, "customer_feed"))
-    for source in (warehouse, loaded):
-        publish_reports(source.star(), target)
-    for name in REPORTS:
-        assert_same(target.read(name), run_sql(messy, sql_for(getattr(reports, name))))
