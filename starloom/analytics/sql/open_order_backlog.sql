@@ -11,7 +11,8 @@ SELECT state AS customer_state, calendar_date,
 FROM (
     SELECT *, order_date <= calendar_date AND coalesce(calendar_date < delivered_date, true) AS is_open
     FROM (
-        SELECT *, unnest(generate_series(min(order_date) OVER (), max(order_date) OVER (), INTERVAL 1 DAY))::DATE AS calendar_date
+        SELECT *, unnest(generate_series(min(order_date) OVER (), max(order_date) OVER (), INTERVAL 1 DAY))::DATE
+            AS calendar_date
         FROM tracked
     )
 )

@@ -1,6 +1,7 @@
 WITH weighted AS (
     SELECT order_id, order_item_id,
-           if(sum(price + freight_value) OVER (PARTITION BY order_id) = 0, 1, ((price + freight_value) * 100)::HUGEINT) AS weight
+           if(sum(price + freight_value) OVER (PARTITION BY order_id) = 0, 1, ((price + freight_value) * 100)::HUGEINT)
+               AS weight
     FROM sound_lines
 ),
 stacked AS (

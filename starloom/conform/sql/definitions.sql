@@ -48,7 +48,8 @@ extract_orders AS (
         SELECT 'raw' AS origin, * FROM raw_orders
         UNION ALL SELECT 'updated', * FROM raw_orders ANTI JOIN order_updates USING (order_id)
         UNION ALL SELECT 'updated', * EXCLUDE (update_id, extracted_at) FROM newest_updates
-        UNION ALL SELECT 'delivery', fields[1], fields[2], fields[3], fields[4], fields[5], fields[6], fields[7], fields[8]
+        UNION ALL SELECT 'delivery', fields[1], fields[2], fields[3], fields[4], fields[5], fields[6], fields[7],
+            fields[8]
         FROM current_records WHERE layout = 'orders'
     )
 ),
@@ -109,7 +110,8 @@ merged_lines AS (
 customer_rows AS (
     SELECT *,
            lpad(customer_zip_code_prefix, 5, '0') AS zip_code_prefix, customer_city AS city, customer_state AS state,
-           (SELECT min(order_purchase_timestamp) FROM raw_orders WHERE customer_id = loaded.customer_id) AS purchase_text
+           (SELECT min(order_purchase_timestamp) FROM raw_orders WHERE customer_id = loaded.customer_id)
+               AS purchase_text
     FROM (
         SELECT TIMESTAMP '2019-07-01 02:00:00' AS feed_at, *, false AS is_fed FROM raw_customers
         UNION ALL SELECT *, true FROM customer_feed WHERE feed_at > TIMESTAMP '2019-07-01 02:00:00'
@@ -119,7 +121,8 @@ load_addresses AS (
     SELECT customer_unique_id, feed_at, is_fed, zip_code_prefix, city, state,
            dense_rank() OVER (ORDER BY feed_at) AS batch_id
     FROM customer_rows
-    QUALIFY row_number() OVER (PARTITION BY customer_unique_id, feed_at ORDER BY purchase_text NULLS LAST, customer_id) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY customer_unique_id, feed_at ORDER BY purchase_text NULLS LAST, customer_id) = 1
 ),
 first_addresses AS (
     SELECT customer_unique_id, zip_code_prefix, city, state FROM load_addresses WHERE NOT is_fed
@@ -153,7 +156,8 @@ primary_payments AS (
     SELECT order_id, payment_sequential, payment_type, as_amount(payment_value) AS amount
     FROM raw_payments
     QUALIFY row_number() OVER (
-        PARTITION BY order_id ORDER BY amount DESC NULLS LAST, as_number(payment_sequential) NULLS LAST, payment_sequential
+        PARTITION BY order_id ORDER BY amount DESC NULLS LAST, as_number(payment_sequential) NULLS LAST,
+        payment_sequential
     ) = 1
 ),
 payment_types AS (
@@ -202,27 +206,31 @@ revenue_by_month AS (
            (cents * 0.01)::DECIMAL(18, 2) AS revenue,
            ((2 * cents + order_count) // nullif(2 * order_count, 0) * 0.01)::DECIMAL(18, 2) AS avg_order_value,
            (earlier * 0.01)::DECIMAL(18, 2) AS prev_month_revenue,
-           (sign(cents - earlier) * ((2000 * abs(cents - earlier) + earlier) // nullif(2 * earlier, 0)) * 0.1)::DECIMAL(18, 1)
-               AS mom_growth_pct,
+           (sign(cents - earlier) * ((2000 * abs(cents - earlier) + earlier) // nullif(2 * earlier, 0))
+               * 0.1)::DECIMAL(18, 1) AS mom_growth_pct,
            (sum(cents) OVER (PARTITION BY year(month_start) ORDER BY month_start) * 0.01)::DECIMAL(18, 2) AS ytd_revenue
     FROM (
         SELECT month_start, count(DISTINCT order_id) AS order_count, coalesce(sum(price) * 100, 0)::BIGINT AS cents,
                lag(cents) OVER (ORDER BY month_start) AS earlier
-        FROM (SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start FROM sales)
+        FROM (SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+            FROM sales)
         LEFT JOIN sales USING (month_start)
         GROUP BY month_start
     )
 ),
 person_sales AS (
-    SELECT *, min(month_start) OVER (PARTITION BY customer_unique_id) AS cohort_month, max(month_start) OVER () AS latest_month
+    SELECT *, min(month_start) OVER (PARTITION BY customer_unique_id) AS cohort_month,
+           max(month_start) OVER () AS latest_month
     FROM sales
     WHERE customer_unique_id IS NOT NULL
 ),
 retention_by_cohort AS (
     SELECT cohort_month, age::INTEGER AS months_since_first, count(DISTINCT customer_unique_id) AS cohort_size,
-           count(DISTINCT customer_unique_id) FILTER (date_diff('month', cohort_month, month_start) = age) AS active_customers,
+           count(DISTINCT customer_unique_id) FILTER (date_diff('month', cohort_month, month_start) = age)
+               AS active_customers,
            ((20000 * active_customers + cohort_size) // (2 * cohort_size) * 0.01)::DECIMAL(5, 2) AS retention_pct
-    FROM (SELECT *, unnest(generate_series(least(35, date_diff('month', cohort_month, latest_month)))) AS age FROM person_sales)
+    FROM (SELECT *, unnest(generate_series(least(35, date_diff('month', cohort_month, latest_month)))) AS age
+        FROM person_sales)
     GROUP BY cohort_month, age
 ),
 person_measures AS (

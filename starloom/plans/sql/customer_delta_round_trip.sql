@@ -9,5 +9,6 @@ SELECT customer_unique_id, 1 AS version, zip_code_prefix, city, state,
        'N' AS is_current, 2::BIGINT AS load_batch_id
 FROM first_addresses SEMI JOIN moved USING (customer_unique_id)
 UNION ALL
-SELECT customer_unique_id, 2, zip_code_prefix, city, state, TIMESTAMP '2019-07-02 02:00:00', TIMESTAMP '9999-12-31', 'Y', 2
+SELECT customer_unique_id, 2, zip_code_prefix, city, state, TIMESTAMP '2019-07-02 02:00:00', TIMESTAMP '9999-12-31',
+       'Y', 2
 FROM moved

@@ -2,7 +2,8 @@ WITH accepted AS (
     SELECT * FROM merged_lines WHERE origin = 'delivery' AND error_code IS NULL AND moved_on
 ),
 delivered_customers AS (
-    SELECT fields[1] AS customer_id, fields[2] AS customer_unique_id, [lpad(fields[3], 5, '0'), fields[4], fields[5]] AS address,
+    SELECT fields[1] AS customer_id, fields[2] AS customer_unique_id,
+           [lpad(fields[3], 5, '0'), fields[4], fields[5]] AS address,
            (SELECT min(order_purchase_timestamp) FROM extract_orders
             WHERE origin = 'delivery' AND extract_orders.customer_id = fields[1]) AS purchase_text
     FROM current_records WHERE layout = 'customers'

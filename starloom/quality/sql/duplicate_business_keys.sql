@@ -5,14 +5,16 @@ FROM (
            [product_id, seller_id, shipping_limit_date, price, freight_value] AS content
     FROM raw_order_items
     UNION ALL
-    SELECT 'raw_payments', order_id, payment_sequential, [payment_type, payment_installments, payment_value] FROM raw_payments
+    SELECT 'raw_payments', order_id, payment_sequential, [payment_type, payment_installments, payment_value]
+    FROM raw_payments
     UNION ALL
     SELECT 'order_updates', order_id, NULL,
            [customer_id, order_status, order_purchase_timestamp, order_approved_at, order_delivered_carrier_date,
             order_delivered_customer_date, order_estimated_delivery_date]
     FROM order_updates
     UNION ALL
-    SELECT 'customer_feed', customer_unique_id, NULL, [customer_id, customer_zip_code_prefix, customer_city, customer_state]
+    SELECT 'customer_feed', customer_unique_id, NULL,
+           [customer_id, customer_zip_code_prefix, customer_city, customer_state]
     FROM customer_feed
 )
 GROUP BY table_name, key_1, key_2

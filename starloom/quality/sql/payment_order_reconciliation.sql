@@ -1,5 +1,6 @@
 WITH charges AS (
-    SELECT order_id, coalesce(sum(as_amount(part)), 0)::DECIMAL(18, 2) AS charged, count(as_amount(part)) < count(*) AS bad
+    SELECT order_id, coalesce(sum(as_amount(part)), 0)::DECIMAL(18, 2) AS charged,
+           count(as_amount(part)) < count(*) AS bad
     FROM (SELECT order_id, unnest([price, freight_value]) AS part FROM (SELECT DISTINCT * FROM raw_order_items))
     GROUP BY order_id
 ),

@@ -5,7 +5,8 @@ WITH best AS (
 )
 SELECT coalesce(sum(price), 0)::DECIMAL(18, 2) AS revenue,
        count(DISTINCT order_id) AS order_count,
-       (((sum(price) * 200)::BIGINT + order_count) // nullif(2 * order_count, 0) * 0.01)::DECIMAL(18, 2) AS avg_order_value,
+       (((sum(price) * 200)::BIGINT + order_count) // nullif(2 * order_count, 0) * 0.01)::DECIMAL(18, 2)
+           AS avg_order_value,
        (SELECT month_start FROM best) AS best_month,
        (SELECT revenue FROM best) AS best_month_revenue,
        (SELECT mom_growth_pct FROM best) AS best_month_growth_pct,

@@ -5,7 +5,8 @@ WITH totals AS (
 SELECT * FROM (
     SELECT customer_state,
            (SELECT 1 + count(*)::INTEGER FROM totals AS rival
-            WHERE rival.customer_state IS NOT DISTINCT FROM own.customer_state AND rival.revenue > own.revenue) AS category_rank,
+            WHERE rival.customer_state IS NOT DISTINCT FROM own.customer_state AND rival.revenue > own.revenue)
+                AS category_rank,
            category, revenue, order_count
     FROM totals AS own
 )
