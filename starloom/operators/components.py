@@ -59,8 +59,9 @@ def _root_finder(edges_per_chunk: int) -> Callable[[_Batches], _Batches]:
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
-    """For a table of two text columns, each ``node`` with one of the nodes connected to it as its ``component``."""
+    """For a table of two like columns, each ``node`` with one of the nodes connected to it as its ``component``."""
     edges, levels = edges.toDF("a", "b"), []
+    node_type = edges.schema["a"].dataType.simpleString()
     for number in count():
         # Rebalancing brings a node's edges together and splits a hub's over several tasks. Sorting makes
         # a task that is run again after a lost executor cut the same chunks and find the same roots.
@@ -69,7 +70,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
             .hint("rebalance", "a")
             .sortWithinPartitions("a", "b")
             .selectExpr("*", f"xxhash64({number}, a) AS hash_a", f"xxhash64({number}, b) AS hash_b")
-            .mapInArrow(_root_finder(edges_per_chunk), "node string, root string")
+            .mapInArrow(_root_finder(edges_per_chunk), f"node {node_type}, root {node_type}")
         )
         # A node has at most one root per chunk.
         per_node = rooted.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
