@@ -3,16 +3,17 @@
 In each pass, tasks merge what they can see in bounded chunks of edges and name each piece after its
 *root*, the node with the lowest hash. Nodes that got different roots in different chunks tie those
 roots together, and these ties are the next pass's graph. The hash changes with every pass, so any
-graph, even one long chain, is expected to shrink by a constant factor each time.
+graph, even one long chain, is expected to shrink by a constant factor each time. Once it is counted to
+fit into one chunk, one last task finishes it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,23 +25,24 @@ EDGES_PER_CHUNK = 2_000_000
 _Batches = Iterator[pa.RecordBatch]
 
 
-def _root_finder(edges_per_chunk: int) -> Callable[[_Batches], _Batches]:
+def _root_finder(edges_per_chunk: int, by_hash: bool) -> Callable[[_Batches], _Batches]:
     """The task's work, as a closure so that executors need no copy of this package."""
 
     def roots(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = pa.concat_arrays([batch[side] for side in ("a", "b") for batch in chunk]).dictionary_encode()
-        codes = ends.indices.to_numpy()
-        hashes = np.empty(len(ends.dictionary), np.int64)
-        hashes[codes] = np.concatenate([batch[side].to_numpy() for side in ("hash_a", "hash_b") for batch in chunk])
-        by_hash = np.argsort(hashes)
-        a, b = np.split(np.argsort(by_hash)[codes], 2)
-        parent = np.arange(len(hashes))
+        codes, ranks = ends.indices.to_numpy(), ends.dictionary
+        if by_hash:
+            ranks = np.empty(len(ends.dictionary), np.int64)
+            ranks[codes] = np.concatenate([batch[side].to_numpy() for side in ("hash_a", "hash_b") for batch in chunk])
+        in_order = pc.sort_indices(pa.array(ranks)).to_numpy()
+        a, b = np.split(np.argsort(in_order)[codes], 2)
+        parent = np.arange(len(ranks))
         while (apart := parent[a] != parent[b]).any():
             a, b = parent[a[apart]], parent[b[apart]]
             np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
             while ((grandparent := parent[parent]) != parent).any():
                 parent = grandparent
-        nodes = ends.dictionary.take(by_hash)
+        nodes = ends.dictionary.take(in_order)
         return pa.record_batch([nodes, nodes.take(parent)], names=["node", "root"])
 
     def find(batches: _Batches) -> _Batches:
@@ -59,28 +61,31 @@ def _root_finder(edges_per_chunk: int) -> Callable[[_Batches], _Batches]:
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
-    """For a table of two like columns, each ``node`` with one of the nodes connected to it as its ``component``."""
-    edges, levels = edges.toDF("a", "b"), []
-    node_type = edges.schema["a"].dataType.simpleString()
-    for number in count():
+    """For a table of two like columns, each ``node`` with the least node connected to it as its ``component``."""
+    graph, levels = materialize(edges.toDF("a", "b")), []
+    node_type = graph.rows.schema["a"].dataType.simpleString()
+    schema = f"node {node_type}, root {node_type}"
+    while graph.row_count > edges_per_chunk:
         # Rebalancing brings a node's edges together and splits a hub's over several tasks. Sorting makes
         # a task that is run again after a lost executor cut the same chunks and find the same roots.
         rooted = (
-            edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+            graph.rows.selectExpr("stack(2, a, b, b, a) AS (a, b)")
             .hint("rebalance", "a")
             .sortWithinPartitions("a", "b")
-            .selectExpr("*", f"xxhash64({number}, a) AS hash_a", f"xxhash64({number}, b) AS hash_b")
-            .mapInArrow(_root_finder(edges_per_chunk), f"node {node_type}, root {node_type}")
+            .selectExpr("*", *(f"xxhash64({len(levels)}, {end}) AS hash_{end}" for end in "ab"))
+            .mapInArrow(_root_finder(edges_per_chunk, by_hash=True), schema)
         )
         # A node has at most one root per chunk.
-        per_node = rooted.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
-        level = materialize(per_node, most=F.max(F.size("roots")))
-        levels.append(level.rows.selectExpr("node", "roots[0] AS component"))
-        if (level.metrics["most"] or 0) <= 1:
-            break
-        edges = level.rows.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b").distinct()
-    labels = levels.pop()
-    while levels:
-        finer = lookup(levels.pop(), labels.toDF("component", "coarser"), "component")
+        level = materialize(rooted.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))).rows
+        levels.append(level.selectExpr("node", "roots[0] AS component"))
+        graph = materialize(level.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b").distinct())
+    finished = graph.rows.coalesce(1).mapInArrow(_root_finder(edges_per_chunk, by_hash=False), schema)
+    labels = finished.toDF("node", "component")
+    if not levels:
+        return labels
+    for level in reversed(levels):
+        finer = lookup(level, labels.toDF("component", "coarser"), "component")
         labels = finer.selectExpr("node", "coalesce(coarser, component) AS component")
-    return labels
+    labels = materialize(labels).rows
+    least = labels.groupBy("component").agg(F.min("node").alias("least"))
+    return lookup(labels, least, "component").selectExpr("node", "least AS component")
