@@ -43,9 +43,10 @@ def checkpointed(rows: DataFrame, **metrics: Column) -> Materialized:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
-def broadcast_if_small(table: Materialized) -> DataFrame:
-    """A narrow table, marked for broadcast if its rows were counted to be few. Otherwise its joins shuffle."""
-    return F.broadcast(table.rows) if table.row_count <= BROADCAST_ROWS else table.rows
+def broadcast_if_small(table: Materialized, columns: str = "*") -> DataFrame:
+    """Narrow columns of a table, marked for broadcast if its rows were counted to be few. Otherwise joins shuffle."""
+    rows = table.rows.select(columns)
+    return F.broadcast(rows) if table.row_count <= BROADCAST_ROWS else rows
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from starloom.llm.corpus import broadcast_if_small, checkpointed, id_and_text, i
 from starloom.llm.probminhash import probability_jaccard, shingle_bags, sketches, weights_of
 from starloom.operators.components import connected_components
 from starloom.operators.joins import lookup
+from starloom.sources.scratch import Materialized
 
 # Eight registers of one byte make a band, which is compared as one number.
 BAND_REGISTERS = 8
@@ -37,7 +38,7 @@ SLICE_DOCUMENTS = 512
 _REQUESTS = pa.schema(
     {"task": pa.int64(), "doc_id": pa.int64(), "class_id": pa.int64(), "partners": pa.list_(pa.int64())}
 )
-_LINKS = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64(), "similarity": pa.float64()})
+_LINKS = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -68,37 +69,43 @@ class Similarity:
 
 
 def _sketched(batches: Batches, similarity: Similarity) -> Batches:
-    """Each document's sketch, and a 128-bit digest of its weighted shingles."""
+    """Each document's sketch, a 128-bit digest of its weighted shingles, and the ``load`` that it is to a slice."""
     for part in slices(batches, rows=128):
         shingles = shingle_bags(part["text"], similarity.shingle_words)
         entries = mixed(shingles.keys + shingles.counts.view(np.uint64) * GOLDEN)
         digests = np.stack([np.add.reduceat(half, shingles.bounds[:-1]) for half in (entries, mixed(entries))], axis=1)
         rows = np.arange(part.num_rows + 1)
-        sketch = binaries(sketches(shingles, similarity.registers), rows * similarity.registers)
-        yield pa.record_batch({"doc_id": part["doc_id"], "digest": binaries(digests, rows * 16), "sketch": sketch})
+        columns = {
+            "doc_id": part["doc_id"],
+            "digest": binaries(digests, rows * 16),
+            "sketch": binaries(sketches(shingles, similarity.registers), rows * similarity.registers),
+            "load": np.maximum(np.diff(raw_bytes(part["text"])[1]), SLICE_BYTES // SLICE_DOCUMENTS),
+        }
+        yield pa.record_batch(columns)
 
 
-def _bucket_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents of all buckets that have more than one, with the bucket's ``band`` and ``count``."""
+def _suspects(distinct: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents that share a bucket, with those ``buckets`` and the sum of their sizes as ``reach``."""
     bands = distinct.selectExpr("*", f"explode(sequence(0, {similarity.bands - 1})) AS band").selectExpr(
         "doc_id", "band", f"xxhash64(band, substring(sketch, band * {BAND_REGISTERS} + 1, {BAND_REGISTERS})) AS bucket"
     )
-    return lookup(bands, bands.groupBy("bucket").count().where("count > 1"), "bucket", "inner")
-
-
-def _hub_requests(members: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Ask for every document to be compared with its hub. A hub's followers are dealt into slices."""
-    ranked = lookup(members, suspects.select("doc_id", "reach", "load"), "doc_id")
-    hubs = ranked.groupBy("bucket").agg(F.max(F.struct("reach", "doc_id")).alias("hub"))
-    chosen = lookup(ranked, hubs, "bucket").groupBy("doc_id", "load").agg(F.max("hub")["doc_id"].alias("hub"))
-    followers = checkpointed(chosen.where("doc_id <> hub")).rows
-    sizes = followers.groupBy("hub").agg(F.ceil(F.sum("load") / SLICE_BYTES).alias("slices"))
-    dealt = lookup(followers, sizes, "hub").withColumn("task", F.expr("xxhash64(hub, pmod(xxhash64(doc_id), slices))"))
-    return dealt.selectExpr("task", "doc_id", "doc_id AS class_id", "array(hub) AS partners").union(
-        sizes.selectExpr("hub", "explode(sequence(0L, slices - 1)) AS slice").selectExpr(
-            "xxhash64(hub, slice)", "hub", "hub", "array()"
-        )
+    members = lookup(bands, bands.groupBy("bucket").count().where("count > 1"), "bucket", "inner")
+    buckets = F.collect_list(F.struct("band", "bucket")).alias("buckets")
+    return members.groupBy("doc_id").agg(buckets, F.sum("count").alias("reach")).join(distinct, "doc_id")
+
+
+def _hub_requests(suspects: DataFrame) -> DataFrame:
+    """Ask for every document to be compared with its hub, in a task that gets a slice of the hub's followers."""
+    members = suspects.select("doc_id", "load", "reach", F.inline("buckets"))
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("reach", "doc_id")).alias("hub"))
+    followers = lookup(members, hubs, "bucket").groupBy("doc_id", "load").agg(F.max("hub").alias("hub"))
+    # A hub's reach bounds its followers. Those of about one length are dealt into the same slices.
+    slice_count = f"bigint(pow(2, greatest(ceil(log2(hub.reach * load / {SLICE_BYTES})), 0)))"
+    both = followers.where("doc_id <> hub.doc_id").selectExpr(
+        f"xxhash64(hub, {slice_count}, pmod(xxhash64(doc_id), {slice_count})) AS task",
+        "stack(2, doc_id, array(hub.doc_id), hub.doc_id, CAST(array() AS array<bigint>)) AS (doc_id, partners)",
     )
+    return both.distinct().withColumn("class_id", F.col("doc_id"))
 
 
 def _slice_pairs(placed: DataFrame) -> DataFrame:
@@ -167,44 +174,41 @@ def _verified_in_task(requests: pa.Table, similarity: Similarity) -> pa.Table:
                 found = probability_jaccard(*weighted[doc_id], *weighted[other])
                 if round(found, 9) >= similarity.threshold:
                     merged_into[root(doc_id)] = root(other)
-                    links.append({"doc_id": doc_id, "other_id": other, "similarity": found})
+                    links.append({"doc_id": doc_id, "other_id": other})
     return pa.Table.from_pylist(links, _LINKS)
 
 
-def _verified(requests: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified(requests: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The links among the requested pairs. A task gets each text once, however many pairs need it."""
-    tasks = lookup(requests, suspects.select("doc_id", "text"), "doc_id", "inner").groupBy("task")
-    schema = "doc_id bigint, other_id bigint, similarity double"
-    return checkpointed(tasks.applyInArrow(lambda task: _verified_in_task(task, similarity), schema)).rows
+    tasks = lookup(requests, texts, "doc_id", "inner").groupBy("task")
+    return tasks.applyInArrow(lambda task: _verified_in_task(task, similarity), "doc_id bigint, other_id bigint")
 
 
-def _classed(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``class_id``: the lowest id that the links connect to a row's ``doc_id``."""
-    nodes = connected_components(links.select("doc_id", "other_id")).toDF("doc_id", "component")
-    named = lookup(nodes, nodes.groupBy("component").agg(F.min("doc_id").alias("class_id")), "component")
-    return lookup(rows, named.drop("component"), "doc_id").withColumn("class_id", F.expr("nvl(class_id, doc_id)"))
+def _linked_classes(links: DataFrame) -> Materialized:
+    """Each linked ``doc_id`` with the lowest one that it is connected to, as its ``class_id``."""
+    return checkpointed(connected_components(links).toDF("doc_id", "class_id"))
+
+
+def _classed(rows: DataFrame, classes: Materialized) -> DataFrame:
+    return lookup(rows, broadcast_if_small(classes), "doc_id").withColumn("class_id", F.expr("nvl(class_id, doc_id)"))
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    texts = id_and_text(docs)
-    schema = "doc_id bigint, digest binary, sketch binary"
-    sketched = checkpointed(texts.mapInArrow(partial(_sketched, similarity=similarity), schema)).rows
-    distinct = checkpointed(sketched.groupBy("digest", "sketch").agg(F.min("doc_id").alias("doc_id"))).rows
-    members = checkpointed(_bucket_members(distinct, similarity)).rows
-
-    reaches = checkpointed(members.groupBy("doc_id").agg(F.sum("count").alias("reach")))
-    load = F.greatest(F.octet_length("text"), F.lit(SLICE_BYTES // SLICE_DOCUMENTS))
-    suspects = checkpointed(texts.join(broadcast_if_small(reaches), "doc_id").withColumn("load", load)).rows
-    links = _verified(_hub_requests(members, suspects), suspects, similarity)
-
-    described = suspects.select("doc_id", "load").join(distinct.drop("digest"), "doc_id")
-    placed = lookup(members, checkpointed(_classed(described, links)).rows, "doc_id", "inner")
+    schema = "doc_id bigint, digest binary, sketch binary, load bigint"
+    sketched = checkpointed(id_and_text(docs).mapInArrow(partial(_sketched, similarity=similarity), schema)).rows
+    copies = sketched.groupBy("digest", "sketch")
+    distinct = checkpointed(copies.agg(F.min("doc_id").alias("doc_id"), F.max("load").alias("load"))).rows
+    suspects = checkpointed(_suspects(distinct, similarity))
+    texts = checkpointed(id_and_text(docs).join(broadcast_if_small(suspects, "doc_id"), "doc_id", "left_semi")).rows
+    classes = _linked_classes(_verified(_hub_requests(suspects.rows), texts, similarity))
+
+    placed = _classed(suspects.rows, classes).select("doc_id", "class_id", "load", "sketch", F.inline("buckets"))
     schema = "task bigint, doc_id bigint, class_id bigint, partners array<bigint>"
     requests = _slice_pairs(placed).mapInArrow(partial(_screened, similarity=similarity), schema)
-    links = links.union(_verified(requests, suspects, similarity))
+    classes = _linked_classes(classes.rows.union(_verified(requests, texts, similarity)))
 
-    classes = _classed(distinct.select("digest", "doc_id"), links).drop("doc_id")
-    return lookup(sketched, classes, "digest").selectExpr("doc_id", "class_id", "doc_id = class_id AS kept")
+    of_digest = _classed(distinct.select("digest", "doc_id"), classes).drop("doc_id")
+    return lookup(sketched, of_digest, "digest").selectExpr("doc_id", "class_id", "doc_id = class_id AS kept")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
