@@ -2,12 +2,14 @@
 
 Within a category the logarithms of the measures are taken to be independent and normal, with a spread
 that all categories share. That suits rare categories, lets a missing measure simply not count, and
-makes learning a single aggregation.
+makes learning a single aggregation. The model stays a table: blocks of products are scored against
+blocks of categories, and each product's partial results are combined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -17,9 +19,10 @@ from pyspark.sql import functions as F
 from starloom.functions.text import as_number
 from starloom.operators.columns import named
 from starloom.sources.layouts import PRODUCTS
+from starloom.sources.scratch import Materialized, materialize
 
-# Every task gets the model, which takes about 100 bytes per category.
-MAX_CATEGORIES = 20_000
+CATEGORIES_PER_BLOCK = 2000
+PRODUCTS_PER_BLOCK = 100_000
 HELD_OUT_ENDINGS = ("0", "1", "2")
 # Assumed before any product is seen, with the weight of one product.
 PRIOR_VARIANCE = 0.1
@@ -27,11 +30,7 @@ PRODUCTS_PER_STEP = 500
 
 _CATEGORY = "product_category_name"
 _MEASURES = PRODUCTS.columns[2:]
-_GUESS = "struct<predicted_category: string, confidence: double>"
-
-
-class TooManyCategories(ValueError):
-    """The category column holds free text, not a list of categories."""
+_PARTIAL_GUESS = "product_id string, actual_category string, category string, fit double, mass double"
 
 
 def held_out() -> Column:
@@ -39,41 +38,67 @@ def held_out() -> Column:
     return F.right("product_id", F.lit(1)).isin(*HELD_OUT_ENDINGS)
 
 
-def _category_moments(labelled: DataFrame) -> pd.DataFrame:
+def _category_moments(labelled: DataFrame) -> Materialized:
+    """Each category's count, mean and variance of every measure, with their sums over all categories."""
     moments = {"counts": F.count, "means": F.avg, "variances": F.var_pop}
     per_measure = {name: F.array(*(F.nvl(moment(m), F.lit(0)) for m in _MEASURES)) for name, moment in moments.items()}
-    categories = labelled.groupBy(_CATEGORY).agg(*named(products=F.count("*"), **per_measure))
-    found = categories.orderBy(_CATEGORY).take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise TooManyCategories(f"more than {MAX_CATEGORIES} different categories")
-    return pd.DataFrame(found, columns=categories.columns)
-
-
-def _classifier(categories: pd.DataFrame) -> Callable[[Column], Column]:
-    """A function from a struct of measures to the likeliest category and its probability."""
-    if categories.empty:
-        return lambda _: F.struct(F.lit(None), F.lit(0)).cast(_GUESS)
-    names, priors = categories[_CATEGORY].to_numpy(object), np.log(categories["products"].to_numpy())
-    counts, means, variances = (np.stack(categories[name]) for name in ("counts", "means", "variances"))
-    precision = (np.maximum(counts - 1, 0).sum(0) + 1) / ((counts * variances).sum(0) + PRIOR_VARIANCE)
-    centres = np.where(counts > 0, means, (counts * means).sum(0) / np.maximum(counts.sum(0), 1))
-
-    def guess(measures: pd.DataFrame) -> pd.DataFrame:
+    terms = {
+        "count": "counts[{0}]",
+        "freedom": "greatest(counts[{0}] - 1, 0)",
+        "total": "counts[{0}] * means[{0}]",
+        "scatter": "counts[{0}] * variances[{0}]",
+    }
+    places = range(len(_MEASURES))
+    sums = {name: F.array(*(F.expr(f"sum({term.format(n)})") for n in places)) for name, term in terms.items()}
+    return materialize(labelled.groupBy(_CATEGORY).agg(*named(products=F.count("*"), **per_measure)), **sums)
+
+
+def _block_scorer(sums: Mapping[str, list[float]]) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Finds each product's likeliest ``category`` of a block, its log ``fit``, and the block's ``mass`` beside it."""
+    precision = (np.array(sums["freedom"]) + 1) / (np.array(sums["scatter"]) + PRIOR_VARIANCE)
+    overall = np.array(sums["total"]) / np.maximum(sums["count"], 1)
+
+    def score(products: pd.DataFrame, categories: pd.DataFrame) -> pd.DataFrame:
+        if products.empty or categories.empty:
+            return pd.DataFrame()
+        categories = categories.sort_values(_CATEGORY)
+        names, priors = categories[_CATEGORY].to_numpy(object), np.log(categories["products"].to_numpy())
+        centres = np.where(np.stack(categories["counts"]) > 0, np.stack(categories["means"]), overall)
         guesses = []
-        for values in np.array_split(measures.to_numpy(float), len(measures) // PRODUCTS_PER_STEP + 1):
+        for values in np.array_split(products[_MEASURES].to_numpy(float), len(products) // PRODUCTS_PER_STEP + 1):
             weights = np.where(np.isnan(values), 0, precision)
             fits = priors + (weights * np.nan_to_num(values)) @ centres.T - weights @ centres.T**2 / 2
-            confidence = 1 / np.exp(fits - fits.max(1, keepdims=True)).sum(1)
-            guesses.append(pd.DataFrame({"predicted_category": names[fits.argmax(1)], "confidence": confidence}))
-        return pd.concat(guesses, ignore_index=True)
+            mass = np.exp(fits - fits.max(1, keepdims=True)).sum(1)
+            guesses.append(pd.DataFrame({"category": names[fits.argmax(1)], "fit": fits.max(1), "mass": mass}))
+        found = pd.concat(guesses, ignore_index=True)
+        return found.assign(product_id=products["product_id"], actual_category=products[_CATEGORY])
 
-    return F.pandas_udf(guess, _GUESS)
+    return score
 
 
 def suggested_categories(products: DataFrame, also_score: Column) -> DataFrame:
     """Suggest a category for each product that lacks one or matches ``also_score``, learning from the rest."""
     measured = products.withColumns({name: F.log1p(as_number(name)) for name in _MEASURES})
-    scored = F.isnull(_CATEGORY) | also_score
-    classify = _classifier(_category_moments(measured.where(~scored)))
-    guessed = measured.where(scored).withColumn("guess", classify(F.struct(*_MEASURES)))
-    return guessed.selectExpr("product_id", f"{_CATEGORY} AS actual_category", "guess.*")
+    is_scored = F.isnull(_CATEGORY) | also_score
+    model, scored = _category_moments(measured.where(~is_scored)), measured.where(is_scored)
+    if not model.row_count:
+        unguessed = ["string(NULL) AS predicted_category", "0D AS confidence"]
+        return scored.selectExpr("product_id", f"{_CATEGORY} AS actual_category", *unguessed)
+
+    def in_blocks(rows: DataFrame, key: str, own: int, other: int) -> DataFrame:
+        return rows.selectExpr("*", f"pmod(hash({key}), {own}) AS own", f"explode(sequence(0, {other - 1})) AS other")
+
+    across, down = ceil(model.row_count / CATEGORIES_PER_BLOCK), scored.count() // PRODUCTS_PER_BLOCK + 1
+    partial_guesses = (
+        in_blocks(scored, "product_id", down, across)
+        .groupBy("own", "other")
+        .cogroup(in_blocks(model.rows, _CATEGORY, across, down).groupBy("other", "own"))
+        .applyInPandas(_block_scorer(model.metrics), _PARTIAL_GUESS)
+    )
+    ranked = F.expr("sort_array(collect_list(struct(-fit AS misfit, category, mass))) AS blocks")
+    return partial_guesses.groupBy("product_id", "actual_category").agg(ranked).selectExpr(
+        "product_id",
+        "actual_category",
+        "blocks[0].category AS predicted_category",
+        "1 / aggregate(blocks, 0D, (total, b) -> total + b.mass * exp(blocks[0].misfit - b.misfit)) AS confidence",
+    )

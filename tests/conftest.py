@@ -28,6 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.ui.retainedStages": "100000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         }
@@ -48,14 +49,20 @@ def spread(spark: SparkSession) -> SparkSession:
     return session
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables, such as {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -10,12 +10,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.conform.customers import PERSON
 from starloom.conform.star import ExtractStar
 from starloom.learning import categories, jobs, recommendations
-from starloom.learning.deliveries import delivery_days
+from starloom.learning.deliveries import delivery_days, late_delivery_chances
 from starloom.learning.forecast import category_forecast, market_forecast
+from starloom.learning.loyalty import return_chances
 from starloom.learning.recommendations import MARKET_WEIGHT
 from starloom.sources.extract import Extract
+from starloom.sources.layouts import PRODUCTS
 from tests.comparison import assert_same, query, tuples
 
 DELIVERIES = """
@@ -26,6 +29,11 @@ PURCHASES = """SELECT DISTINCT customer_unique_id, product_id, category FROM per
     WHERE product_id IS NOT NULL AND order_date {} DATE '2019-01-01'"""
 
 
+@pytest.fixture(params=["sample", "large_sample"])
+def each_sample(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def ranking_quality(truth: pd.Series, score: pd.Series) -> float:
     """The chance that a random true case outranks a random false one, ties counting half."""
     positives, negatives = truth.sum(), (~truth).sum()
@@ -95,24 +103,35 @@ def test_delivery_days_beat_the_median(spark, sample, large_sample):
         assert error <= 0.93 * (median - scored.actual_days).abs().mean()
 
 
-def test_delivery_days_do_not_depend_on_the_scored_deliveries(spark, sample):
+@pytest.mark.parametrize("model", [delivery_days, late_delivery_chances])
+def test_predictions_do_not_depend_on_the_scored_deliveries(spark, sample, model):
     extract = Extract.from_parquet(spark, sample)
     delivered = "order_delivered_customer_date"
     postponed = F.expr(f"if(order_purchase_timestamp LIKE '2019%', '2019-12-31', {delivered})")
     honest, altered = (
-        delivery_days(extract.with_tables(orders=orders)).toPandas().set_index("order_id").predicted_days
+        model(extract.with_tables(orders=orders)).toPandas().set_index("order_id").iloc[:, -1]
         for orders in (extract.orders, extract.orders.withColumn(delivered, postponed))
     )
     assert np.allclose(honest, altered[honest.index])
 
 
+def test_return_chances_and_recommendations_do_not_depend_on_later_purchases(spark, sample):
+    extract = Extract.from_parquet(spark, sample)
+    later = extract.orders.where(F.col("order_purchase_timestamp").try_cast("date") >= date(2019, 1, 1))
+    blind = ExtractStar(extract.with_tables(order_items=extract.order_items.join(later, "order_id", "left_anti")))
+    honest, altered = (return_chances(star).orderBy(PERSON).toPandas() for star in (ExtractStar(extract), blind))
+    assert altered.came_back.sum() < honest.came_back.sum()
+    assert np.allclose(honest.return_probability, altered.return_probability)
+    assert_same(recommendations.recommendations(blind), jobs.product_recommendations(spark, sample).toArrow())
+
+
 def test_returning_buyers_outrank_the_others(spark, large_sample):
     scored = jobs.repeat_purchase_model(spark, large_sample).toPandas()
     assert ranking_quality(scored.came_back, scored.return_probability) >= 0.57
 
 
-def test_held_out_categories_are_mostly_recovered_without_being_seen(spark, sample):
-    products = Extract.from_parquet(spark, sample).products
+def test_held_out_categories_are_mostly_recovered_without_being_seen(spark, each_sample):
+    products = Extract.from_parquet(spark, each_sample).products
     hidden = F.when(categories.held_out(), "hidden").otherwise(F.col("product_category_name"))
     honest, blind = (
         categories.suggested_categories(rows, categories.held_out()).orderBy("product_id").toPandas()
@@ -123,14 +142,22 @@ def test_held_out_categories_are_mostly_recovered_without_being_seen(spark, samp
     assert (judged.actual_category == judged.predicted_category).mean() >= 0.4
 
 
-def test_free_text_is_not_taken_for_categories(spark, sample, monkeypatch):
-    monkeypatch.setattr(categories, "MAX_CATEGORIES", 3)
-    with pytest.raises(categories.TooManyCategories):
-        jobs.category_imputation(spark, sample)
+def test_25000_categories_are_told_apart(spark):
+    digits = [f"string(int(pow(40, id % 25000 div {5**place} % 5)))" for place in range(7)]
+    products = spark.range(50_300).selectExpr("string(id)", "concat('kind', id % 25000)", *digits)
+    suggested = categories.suggested_categories(products.toDF(*PRODUCTS.columns), F.expr("int(product_id) >= 50000"))
+    assert tuples(suggested.groupBy(F.expr("actual_category = predicted_category")).count()) == [(True, 300)]
+
+
+def test_suggestions_do_not_depend_on_the_blocks(spark, sample, monkeypatch):
+    whole = jobs.category_imputation(spark, sample).orderBy("product_id").toPandas()
+    monkeypatch.setattr(categories, "CATEGORIES_PER_BLOCK", 2)
+    monkeypatch.setattr(categories, "PRODUCTS_PER_BLOCK", 50)
+    pd.testing.assert_frame_equal(jobs.category_imputation(spark, sample).orderBy("product_id").toPandas(), whole)
 
 
-def test_clusters_are_tight_and_settled(spark, sample):
-    persons = jobs.customer_clusters(spark, sample).toPandas()
+def test_clusters_are_tight_and_settled(spark, each_sample):
+    persons = jobs.customer_clusters(spark, each_sample).toPandas()
     logs = np.log1p(persons[["recency_days", "order_count", "revenue"]].astype(float))
     points = (logs - logs.mean()) / logs.std(ddof=0)
     centres = points.groupby(persons.cluster).mean().to_numpy()
@@ -163,12 +190,12 @@ def test_recommendations_score_as_well_as_trying_every_product(everywhere, monke
     everywhere(check)
 
 
-def test_recommendations_beat_the_bestseller_list(spark, sample):
+def test_recommendations_beat_the_bestseller_list(spark, each_sample):
     owned, later, offered = defaultdict(set), defaultdict(set), defaultdict(set)
     for purchases, comparison in ((owned, "<"), (later, ">=")):
-        for person, product, _ in tuples(query(sample, PURCHASES.format(comparison))):
+        for person, product, _ in tuples(query(each_sample, PURCHASES.format(comparison))):
             purchases[person].add(product)
-    for person, _, product, _ in tuples(jobs.product_recommendations(spark, sample)):
+    for person, _, product, _ in tuples(jobs.product_recommendations(spark, each_sample)):
         offered[person].add(product)
     buyers = Counter(product for products in owned.values() for product in products)
     bestsellers = sorted(buyers, key=lambda product: (-buyers[product], product))
