@@ -1,72 +1,102 @@
 """Items that share at least two baskets, counted exactly whatever the size of a basket.
 
 Pairing the items of a basket is quadratic, so only baskets of a fixed small size are paired, which
-costs a constant per row. Large baskets are counted without being paired item by item:
+costs a constant per row. No pairs are made for the large baskets:
 
-* Items that lie in exactly the same large baskets form a *class*, and classes stand in for them.
+* Items that lie in exactly the same large baskets form a *class*, which carries the list of those baskets.
   Two huge baskets with a million items in common are one class.
-* Two classes that share two baskets share one that is the biggest of neither. So each class is left
-  out of its biggest basket when candidates are sought, and that basket is only probed afterwards.
+* A basket's classes are cut into blocks. A task multiplies two blocks' lists as matrices, and hands on only
+  each class's number of partners and its few best ones. Two classes count in the smallest basket that they
+  share, so nothing is compared in a class's biggest one.
+* To connect everything, it is enough to link each class to the least one that lies in the same two baskets.
+
+The rare *staples*, which lie in too many large baskets to carry their list, are paired with the items there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.digest import rows_digest
 from starloom.operators.columns import named
 from starloom.operators.joins import lookup
 from starloom.operators.picks import top_ranked
 from starloom.sources.scratch import materialize, no_rows
 
 SMALL_BASKET_ROWS = 200
+LISTED_BASKETS = 1000
+BLOCK_CLASSES = 2000
+
+_MATRIX_COLUMNS = 1024
+_MEMBER_SCHEMA = "item string, baskets array<bigint>, class string, size bigint"
 
-_MEMBER_SCHEMA = "item string, class string, baskets bigint"
-_OVERLAP_SCHEMA = "class string, partner_class string, shared bigint"
-_CLASS_PAIR = ["class", "partner_class"]
+_Batches = Iterator[pa.RecordBatch]
 
 
 def _small_pairs(contents: DataFrame) -> DataFrame:
-    """How many baskets hold both ``item`` and a ``partner`` that is the same item or a later one."""
+    """One row per basket, ``item``, and ``partner`` that is the same item or a later one."""
     baskets = contents.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
-    return (
-        baskets.selectExpr("items", "posexplode(items) AS (place, item)")
-        .selectExpr("item", "explode(slice(items, place + 1, size(items))) AS partner")
-        .groupBy("item", "partner")
-        .agg(F.count("*").alias("in_small"))
-    )
-
-
-def _with_classes(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    classes = members.select("item", "class")
-    return lookup(lookup(pairs, classes, "item"), classes.toDF("partner", "partner_class"), "partner")
-
-
-def _meetings(holdings: DataFrame, block_size: int) -> DataFrame:
-    """One row per basket and two of its classes, made in blocks so that no task gets a whole basket."""
-    sizes = holdings.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    sized = lookup(holdings, sizes, "basket")
-    left = sized.selectExpr("basket", "pmod(xxhash64(class), blocks) AS block", "class")
-    right = sized.selectExpr("basket", "explode(sequence(0L, blocks - 1)) AS block", "class AS partner_class")
-    return left.join(right.hint("shuffle_merge"), ["basket", "block"]).select(*_CLASS_PAIR)
-
-
-def _overlaps(contents: DataFrame, members: DataFrame, wanted: DataFrame, block_size: int) -> DataFrame:
-    """The large baskets ``shared`` by the ``wanted`` class pairs and by all that share two or more."""
-    holdings = materialize(lookup(contents, members, "item").select("class", "basket", "biggest").distinct()).rows
-    met = _meetings(holdings.where("basket <> biggest.basket"), block_size).withColumn("met", F.lit(1))
-    candidates = met.union(wanted.withColumn("met", F.lit(0))).groupBy(*_CLASS_PAIR).agg(F.sum("met").alias("met"))
-    biggest = holdings.where("basket = biggest.basket").select("class", "biggest")
-    both = lookup(lookup(candidates, biggest, "class"), biggest.toDF("partner_class", "other"), "partner_class")
-    # Of the two biggest baskets only the lesser can be shared; its own class is known to lie in it.
-    probes = both.selectExpr(
-        *candidates.columns,
-        "least(biggest, other).basket AS basket",
-        "if(biggest < other, partner_class, class) AS holder",
-    )
-    held = lookup(probes, holdings.selectExpr("basket", "class AS holder", "1 AS held"), ["basket", "holder"])
-    return held.selectExpr(*_CLASS_PAIR, "met + nvl(held, 0) AS shared")
+    placed = baskets.selectExpr("items", "posexplode(items) AS (place, item)")
+    return placed.selectExpr("item", "explode(slice(items, place + 1, size(items))) AS partner")
+
+
+def _staple_pairs(in_large: DataFrame) -> DataFrame:
+    """The same rows for those pairs in large baskets that have a staple."""
+    staples = in_large.where("staple").selectExpr("number", "item AS other")
+    met = lookup(in_large, staples, "number", "inner").where("NOT staple OR item <= other")
+    return met.selectExpr("least(item, other)", "greatest(item, other)")
+
+
+def _classed(in_large: DataFrame) -> DataFrame:
+    """Each item's ``baskets``, smallest first, and the least item and the ``size`` of its ``class``."""
+    listed = in_large.groupBy("item").agg(F.expr("sort_array(collect_list(struct(count, number))).number AS baskets"))
+    classes = listed.groupBy("baskets").agg(F.min("item").alias("class"), F.count("*").alias("size"))
+    return lookup(listed, classes, "baskets")
+
+
+def _block_comparer(offers: int) -> Callable[[_Batches], _Batches]:
+    """The task's work, as a closure so that executors need no copy of this package."""
+
+    def holdings(block: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each listed basket, its class, and whether it comes before (-1) or after (1) the block's own (0)."""
+        lists = block.field("baskets")
+        lengths = lists.value_lengths().to_numpy()
+        owners = np.repeat(np.arange(len(block)), lengths)
+        own_basket = np.cumsum(lengths) - lengths + block.field("place").to_numpy()
+        return lists.flatten().to_numpy(), owners, np.sign(np.arange(len(owners)) - own_basket[owners])
+
+    def shared_baskets(left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
+        """How many baskets two classes share; negative if a smaller basket than this one is among them."""
+        (a, a_owners, a_sides), (b, b_owners, _) = holdings(left), holdings(right)
+        weights = np.where(a_sides < 0, -2 * LISTED_BASKETS, 1)
+        shared, common = np.zeros((len(left), len(right)), np.float32), np.intersect1d(a, b)
+        for columns in np.array_split(common, len(common) // _MATRIX_COLUMNS + 1):
+            x, y = np.zeros((len(left), len(columns)), np.float32), np.zeros((len(right), len(columns)), np.float32)
+            in_a, in_b = np.isin(a, columns), np.isin(b, columns)
+            x[a_owners[in_a], np.searchsorted(columns, a[in_a])] = weights[in_a]
+            y[b_owners[in_b], np.searchsorted(columns, b[in_b])] = 1
+            shared += x @ y.T
+        return shared.astype(np.int32)
+
+    def compare(batches: _Batches) -> _Batches:
+        for left, right in ((a.values, b.values) for batch in batches for a, b in zip(*batch.columns)):
+            shared = shared_baskets(left, right)
+            # A block is sorted by class, so among equals the earlier column wins.
+            merit = np.arange(len(right)) - np.maximum(shared, 0) * len(right)
+            best = np.argpartition(merit, min(offers, len(right)) - 1, axis=1)[:, :offers]
+            offered = pa.StructArray.from_arrays(
+                [right.field("class").take(best.ravel()), np.take_along_axis(shared, best, axis=1).ravel()],
+                ["partner_class", "shared"],
+            )
+            per_class = pa.ListArray.from_arrays(np.arange(len(left) + 1, dtype=np.int32) * best.shape[1], offered)
+            reach = (shared >= 2) @ right.field("size").to_numpy()
+            yield pa.record_batch([left.field("class"), reach, per_class], ["class", "reach", "best"]).filter(reach > 0)
+
+    return compare
 
 
 class BasketLinks:
@@ -74,45 +104,66 @@ class BasketLinks:
 
     def __init__(self, rows: DataFrame, basket: str, item: str, small_rows: int = SMALL_BASKET_ROWS) -> None:
         contents = rows.select(*named(basket=basket, item=item)).dropna()
-        large = materialize(contents.groupBy("basket").count(), keep=F.col("count") > small_rows, most=F.max("count"))
+        sizes = contents.groupBy("basket").count().withColumn("number", F.monotonically_increasing_id())
+        large = materialize(sizes, keep=F.col("count") > small_rows, most=F.max("count"))
         self.basket_count = large.row_count
-        if (large.metrics["most"] or 0) <= small_rows:
-            members, overlaps = (no_rows(rows.sparkSession, schema) for schema in (_MEMBER_SCHEMA, _OVERLAP_SCHEMA))
-            pairs = _small_pairs(contents).withColumn("shared", F.lit(0))
-        else:
-            in_large = lookup(contents, large.rows, "basket", "inner").distinct()
-            signature = {"class": rows_digest(["basket"]), "baskets": F.count("*")}
-            members = materialize(
-                in_large.groupBy("item").agg(*named(**signature, biggest=F.max(F.struct("count", "basket"))))
-            ).rows
-            in_small = lookup(contents, large.rows, "basket", "left_anti")
-            pairs = materialize(_with_classes(_small_pairs(in_small), members)).rows
-            overlaps = materialize(_overlaps(in_large, members, pairs.select(*_CLASS_PAIR).dropna(), small_rows)).rows
-            pairs = lookup(pairs, overlaps, _CLASS_PAIR).fillna(0, "shared")
-        counted = pairs.selectExpr("item", "partner", "in_small + shared AS together", "shared >= 2 AS by_class")
+        members, pairs = no_rows(rows.sparkSession, _MEMBER_SCHEMA), _small_pairs(contents)
+        if (large.metrics["most"] or 0) > small_rows:
+            held = lookup(contents, large.rows, "basket", "inner").drop("basket").distinct()
+            staples = held.groupBy("item").agg((F.count("*") > LISTED_BASKETS).alias("staple"))
+            in_large = materialize(lookup(held, staples, "item"), staples=F.count_if("staple"))
+            members = materialize(_classed(in_large.rows.where("NOT staple"))).rows
+            pairs = _small_pairs(lookup(contents, large.rows, "basket", "left_anti"))
+            if in_large.metrics["staples"]:
+                pairs = pairs.union(_staple_pairs(in_large.rows))
+        lists = members.select("item", "baskets")
+        counted = pairs.groupBy("item", "partner").count()
+        counted = lookup(lookup(counted, lists, "item"), lists.toDF("partner", "theirs"), "partner").selectExpr(
+            "item",
+            "partner",
+            "nvl(array_size(array_intersect(baskets, theirs)), 0) AS shared",
+            "count + shared AS together",
+        )
         self._pairs = materialize(counted.where("together >= 2")).rows
-        self._members = members.select("item", "class", "baskets").where("baskets >= 2")
-        self._class_links = overlaps.where("shared >= 2")
+        self._members = members.where("size(baskets) >= 2")
+        self._holdings = self._members.where("item = class").selectExpr("*", "posexplode(baskets) AS (place, basket)")
+
+    def _compared(self, offers: int) -> DataFrame:
+        """Parts of each class's ``reach``, the items that large baskets link it to, and of its ``best`` classes."""
+        holdings = self._holdings.where("place + 1 < size(baskets)")
+        sizes = holdings.groupBy("basket").agg(F.ceil(F.count("*") / BLOCK_CLASSES).alias("blocks"))
+        blocks = materialize(
+            lookup(holdings, sizes, "basket")
+            .groupBy("basket", "blocks", F.expr("pmod(xxhash64(class), blocks) AS block"))
+            .agg(F.expr("sort_array(collect_list(struct(class, size, place, baskets))) AS classes"))
+        ).rows
+        # All of a block's comparisons happen in one task, so their results are combined before the next shuffle.
+        visitors = blocks.selectExpr("basket", "explode(sequence(0L, blocks - 1)) AS block", "classes AS others")
+        met = blocks.join(visitors.hint("shuffle_merge"), ["basket", "block"]).select("classes", "others")
+        schema = "class string, reach bigint, best array<struct<partner_class: string, shared: int>>"
+        return met.mapInArrow(_block_comparer(offers), schema)
 
     def _item_links(self) -> DataFrame:
-        """The links that a small basket takes part in, in both directions."""
+        """The links between items that were paired, in both directions."""
         different = self._pairs.where("item <> partner")
-        return different.selectExpr("stack(2, item, partner, partner, item) AS (item, partner)", "together", "by_class")
+        return different.selectExpr("stack(2, item, partner, partner, item) AS (item, partner)", "together", "shared")
 
     def item_counts(self) -> DataFrame:
         """The number of ``baskets`` of each ``item`` that lies in at least two."""
         alone = self._pairs.where("item = partner").selectExpr("item", "together AS baskets")
-        return alone.unionByName(self._members.drop("class")).groupBy("item").agg(F.max("baskets").alias("baskets"))
+        counts = alone.union(self._members.selectExpr("item", "size(baskets)"))
+        return counts.groupBy("item").agg(F.max("baskets").alias("baskets"))
 
     def top_partners(self, places: int) -> DataFrame:
         """Each item's first partners by baskets ``together``, ties by id, with their ``position``."""
         # The members of a class tie, so only its first few can win. One more allows for the item itself.
-        front = top_ranked(self._members, ["class"], ["item"], places + 1, "_rank")
-        offers = lookup(
-            self._class_links, front.selectExpr("class AS partner_class", "item AS partner"), "partner_class", "inner"
-        )
-        best = top_ranked(offers, ["class"], [F.desc("shared"), "partner"], places + 1, "_rank")
-        by_class = lookup(self._members, best, "class", "inner").where("item <> partner")
+        wanted, members = places + 1, self._members.select("item", "class")
+        offered = self._compared(wanted).selectExpr("class", "inline(best)").where("shared >= 2")
+        best_classes = top_ranked(offered, ["class"], [F.desc("shared"), "partner_class"], wanted, "_rank")
+        front = top_ranked(members, ["class"], ["item"], wanted, "_rank").drop("_rank").toDF("partner", "partner_class")
+        offers = lookup(best_classes, front, "partner_class", "inner")
+        best = top_ranked(offers, ["class"], [F.desc("shared"), "partner"], wanted, "_rank")
+        by_class = lookup(members, best, "class", "inner").where("item <> partner")
         order = [F.desc("together"), "partner"]
         by_item = top_ranked(self._item_links(), ["item"], order, places, "_rank")
         candidates = (
@@ -125,17 +176,15 @@ class BasketLinks:
 
     def partner_counts(self) -> DataFrame:
         """The number of ``partners`` of each linked ``item``."""
-        sizes = self._members.groupBy(*named(partner_class="class")).count()
-        reach = lookup(self._class_links, sizes, "partner_class").groupBy("class").agg(F.sum("count").alias("items"))
+        reach = self._compared(1).groupBy("class").agg(F.sum("reach").alias("items"))
         by_class = lookup(self._members, reach, "class").where("items > 1").selectExpr("item", "items - 1 AS partners")
-        by_item = self._item_links().where("NOT by_class").selectExpr("item", "1L AS partners")
+        by_item = self._item_links().where("shared < 2").selectExpr("item", "1L AS partners")
         return by_class.unionByName(by_item).groupBy("item").agg(F.sum("partners").alias("partners"))
 
     def spanning_links(self) -> DataFrame:
         """Enough links (``item``, ``partner``) to connect whatever all the links connect."""
-        heads = self._members.groupBy("class").agg(F.min("item").alias("partner"))
-        within = lookup(self._members, heads, "class")
-        between = lookup(self._class_links, heads.toDF("class", "item"), "class")
-        between = lookup(between, heads.toDF("partner_class", "partner"), "partner_class")
-        ends = ["item", "partner"]
-        return self._pairs.select(ends).union(within.select(ends)).union(between.select(ends)).where("item <> partner")
+        both, ends = ["basket", "other"], ["item", "partner"]
+        in_two = self._holdings.selectExpr("item", "basket", "explode(slice(baskets, place + 2, size(baskets))) other")
+        between = lookup(in_two, in_two.groupBy(*both).agg(F.min("item").alias("partner")), both).select(ends)
+        links = self._pairs.select(ends).union(self._members.select("item", "class")).union(between.distinct())
+        return links.where("item <> partner")

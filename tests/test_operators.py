@@ -22,6 +22,7 @@ from starloom.operators.picks import first_row, leaders_with_total, nulls_greate
 from starloom.operators.series import fill_gaps
 from starloom.sources.scratch import few_rows
 from tests.comparison import tuples
+from tests.effort import effort_of
 
 
 @pytest.fixture(scope="module")
@@ -123,8 +124,10 @@ def test_several_loads_close_and_open_versions_in_one_pass(spark):
     ]
 
 
-@pytest.mark.parametrize("small_rows", [1, 6, 1000])
-def test_basket_links_equal_those_from_pairing_everything(spread, small_rows):
+@pytest.mark.parametrize(("small_rows", "listed_baskets"), [(1, 1000), (2, 4), (6, 1000), (1000, 1000)])
+def test_basket_links_equal_those_from_pairing_everything(spread, monkeypatch, small_rows, listed_baskets):
+    monkeypatch.setattr("starloom.operators.baskets.LISTED_BASKETS", listed_baskets)
+    monkeypatch.setattr("starloom.operators.baskets.BLOCK_CLASSES", 7)
     random = Random(small_rows)
     sizes = [random.choice([1, 2, 3, 4, 9]) for _ in range(70)] + [60, 60, 90]
     rows = [(f"b{n}", f"i{random.choice([0, *range(120)])}") for n, size in enumerate(sizes) for _ in range(size)]
@@ -154,14 +157,29 @@ def test_huge_baskets_are_not_paired(spark):
     assert tuples(links.top_partners(1).groupBy("partner").count()) == [("0", 59_999), ("1", 1)]
 
 
-def test_components_of_a_chain_a_star_and_scattered_edges(spread):
+def test_half_overlapping_baskets_shuffle_in_proportion_to_their_items(spread):
+    def shuffled(items: int) -> int:
+        rows = spread.range(20 * items).where("xxhash64(id) > 0").selectExpr("string(id % 20) b", "string(id div 20) i")
+
+        def work():
+            links = BasketLinks(rows, "b", "i")
+            return [tuples(each) for each in (links.top_partners(5), links.partner_counts(), links.spanning_links())]
+
+        return effort_of(spread, work).shuffled
+
+    assert shuffled(6000) < 2.5 * shuffled(3000)
+
+
+@pytest.mark.parametrize("chunk", [40, 1000])
+def test_components_of_a_chain_a_star_and_scattered_edges(spread, chunk):
     random = Random(3)
     edges = [(f"chain{n:03}", f"chain{n + 1:03}") for n in range(150)] + [("hub", f"spoke{n}") for n in range(150)]
     edges += [(f"n{random.randrange(200)}", f"n{random.randrange(200)}") for _ in range(120)] + [("", "😀")]
     found = defaultdict(set)
-    for node, component in tuples(connected_components(few_rows(spread, edges, "a string, b string"), 40)):
+    for node, component in tuples(connected_components(few_rows(spread, edges, "a string, b string"), chunk)):
         found[component].add(node)
     assert set(map(frozenset, found.values())) == connected_sets(edges)
+    assert all(component == min(nodes) for component, nodes in found.items())
 
 
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
