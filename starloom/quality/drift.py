@@ -1,13 +1,15 @@
 """The drift gate: hold back an extract that does not look like those before it.
 
-An extract's shape is a histogram per column over a small, fixed set of buckets, plus its orders per
-day. Shapes are a few thousand rows whatever the extract's size, so a baseline is cheap to keep.
+An extract's shape is a histogram per column over a small, fixed set of buckets, its orders per day and
+status, and how its rows spread over the values of each id column. Shapes are some thousand rows
+whatever the extract's size, so a baseline is cheap to keep.
 Every tolerance has a practical part and a part for chance, which grows as the tables shrink.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import reduce
 from math import log
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +34,9 @@ NUMBERS = {"order_item_id", "payment_sequential", "payment_installments", *PRODU
 TIMES = {"shipping_limit_date", *ORDERS.columns[3:]}
 # These follow an order's progress, so a delivery of young orders rightly differs from history in them.
 PROGRESS = ("order_status", "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")
+# The stages of an order's life. Any other status counts as one more.
+STATUSES = ("created", "approved", "processing", "invoiced", "shipped", "delivered", "canceled", "unavailable")
+IDS = {"order_id", "customer_id", "customer_unique_id", "product_id", "seller_id"}
 PER_ORDER_LAYOUTS = ("customers", "order_items", "payments")
 
 CODE_BUCKETS = 256
@@ -41,8 +46,14 @@ MAX_RATE_SHIFT = 0.05
 MAX_DISTRIBUTION_SHIFT = 0.15
 MAX_ROWS_PER_ORDER_FACTOR = 1.25
 MAX_DAILY_ORDERS_FACTOR = 3.0
+MAX_DISTINCT_LOSS = 0.5
+# Statuses are compared week by week of an order's age, and for all older orders together.
+SETTLING_WEEKS = 8
 
-_ORDER_DAY = "order_day"
+_ORDER_DAY, _DAY_AND_STATUS = "order_day", "day_and_status"
+_STATUS_SLOTS = len(STATUSES) + 1
+# Three figures of an id column are kept under buckets that no value has.
+_FILLED, _DISTINCT, _MOST_FREQUENT = _ID_FIGURES = -2001, -2002, -2003
 # The bucket of values that do not fit their column, far below those of negative amounts.
 _UNREADABLE = -1000
 _COLUMN = ["layout", "column_name"]
@@ -61,23 +72,38 @@ def _bucket(name: str) -> Column:
     return F.coalesce(bucket, F.expr(f"nvl2({name}, {_UNREADABLE}L, NULL)"))
 
 
+def _id_figures(extract: Extract) -> DataFrame:
+    """Per id column, its rows with a value, its distinct values, and the rows of its most frequent one."""
+    columns = {name: sorted(IDS & set(layout.columns)) for name, layout in LAYOUTS.items()}
+    hashed = {
+        layout: extract.table(layout).selectExpr(*(f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in ids))
+        for layout, ids in columns.items()
+        if ids
+    }
+    filled = "nvl2(value, rows, 0)"
+    figures = f"map({_FILLED}L, sum({filled}), {_DISTINCT}L, count(value), {_MOST_FREQUENT}L, max({filled}))"
+    return value_counts(hashed, figures=F.expr(figures)).select("table_name", "column_name", F.explode("figures"))
+
+
 def extract_shape(extract: Extract, calendar: Calendar = STANDARD_CALENDAR) -> DataFrame:
-    """The extract's ``rows`` per ``layout``, ``column_name`` and ``bucket``, from one scan of each table."""
+    """The extract's ``rows`` per ``layout``, ``column_name`` and ``bucket``."""
     tables = {}
     for layout in LAYOUTS:
         rows, buckets = extract.table(layout), {name: _bucket(name) for name in LAYOUTS[layout].columns}
         if layout == ORDERS.name:
             rows = rows.withColumn(_ORDER_DAY, as_day("order_purchase_timestamp"))
             buckets[_ORDER_DAY] = F.when(calendar.holds(_ORDER_DAY), F.unix_date(_ORDER_DAY).cast("bigint"))
+            status = F.coalesce(F.array_position(F.lit(list(STATUSES)), F.col("order_status")), F.lit(0))
+            buckets[_DAY_AND_STATUS] = buckets[_ORDER_DAY] * _STATUS_SLOTS + status
         tables[layout] = rows.select(*named(**buckets))
-    return value_counts(tables).toDF(*_COLUMN, "bucket", "rows")
+    return value_counts(tables).union(_id_figures(extract)).toDF(*_COLUMN, "bucket", "rows")
 
 
 def _column_tests(cells: DataFrame) -> DataFrame:
     """The rates of null and unreadable values, and the share of rows that would have to change bucket."""
     column = Window.partitionBy(*_COLUMN)
     shares = (
-        cells.where(F.col("column_name") != _ORDER_DAY)
+        cells.where(~F.col("column_name").isin(_ORDER_DAY, _DAY_AND_STATUS))
         .withColumns({"n": F.sum("usual_rows").over(column), "m": F.sum("observed_rows").over(column)})
         .where("n > 0 AND m > 0")
         .selectExpr(
@@ -90,7 +116,8 @@ def _column_tests(cells: DataFrame) -> DataFrame:
         )
     )
     settled = ~F.col("column_name").isin(*PROGRESS)
-    rates = shares.where((F.col("bucket") == _UNREADABLE) | F.isnull("bucket") & settled).selectExpr(
+    always_due = settled | (F.col("column_name") == "order_status")
+    rates = shares.where((F.col("bucket") == _UNREADABLE) | F.isnull("bucket") & always_due).selectExpr(
         *_COLUMN,
         "nvl2(bucket, 'unreadable_rate', 'null_rate') AS test",
         "usual",
@@ -137,23 +164,82 @@ def _rows_per_order(cells: DataFrame) -> DataFrame:
     bases = {
         f"{side}_base": F.expr(f"max(if(layout = 'orders', {side}_rows, 0)) OVER ()") for side in ("usual", "observed")
     }
-    per_order = tables.withColumns(bases).where(F.col("layout").isin(*PER_ORDER_LAYOUTS))
+    per_order = tables.withColumns(bases).where(F.col("layout").isin(*PER_ORDER_LAYOUTS) & (F.col("usual_base") > 0))
     return _volume_test(per_order, "rows_per_order", MAX_ROWS_PER_ORDER_FACTOR)
 
 
+def _with_ages(days: DataFrame) -> DataFrame:
+    """Add how long before each side's present the ``day`` lies. The present is where 99% of its orders are placed."""
+    for side in ("usual", "observed"):
+        reached = f"sum({side}_rows) OVER (ORDER BY day) >= 0.99 * sum({side}_rows) OVER ()"
+        age = "min(if(reached, day, NULL)) OVER () - day"
+        days = days.withColumn("reached", F.expr(reached)).withColumn(f"{side}_age", F.expr(age))
+    return days
+
+
 def _orders_per_day(cells: DataFrame) -> DataFrame:
-    """Each side's daily orders in its own last weeks, which end where 99% of its orders are placed."""
-    days = cells.where((F.col("column_name") == _ORDER_DAY) & F.isnotnull("bucket"))
+    """Each side's daily orders in its own last weeks."""
+    days = cells.where((F.col("column_name") == _ORDER_DAY) & F.isnotnull("bucket")).withColumnRenamed("bucket", "day")
     recent = {}
     for side in ("usual", "observed"):
-        reached = f"sum({side}_rows) OVER (ORDER BY bucket) >= 0.99 * sum({side}_rows) OVER ()"
-        days = days.withColumn("reached", F.expr(reached)).withColumn(
-            f"{side}_age", F.expr("min(if(reached, bucket, NULL)) OVER () - bucket")
-        )
         in_reach = f"{side}_age BETWEEN 0 AND {RECENT_DAYS - 1} AND {side}_rows > 0"
         recent[f"{side}_rows"] = F.expr(f"sum(if({in_reach}, {side}_rows, 0))")
         recent[f"{side}_base"] = F.expr(f"max(if({in_reach}, {side}_age + 1, 1))")
-    return _volume_test(days.groupBy("layout").agg(*named(**recent)), "orders_per_day", MAX_DAILY_ORDERS_FACTOR)
+    daily = _with_ages(days).groupBy("layout").agg(*named(**recent))
+    return _volume_test(daily, "orders_per_day", MAX_DAILY_ORDERS_FACTOR)
+
+
+def _statuses_by_age(cells: DataFrame) -> DataFrame:
+    """The share of orders whose status would have to change to match what orders of their ages usually have."""
+    days = cells.where((F.col("column_name") == _DAY_AND_STATUS) & F.isnotnull("bucket")).selectExpr(
+        "*", f"floor(bucket / {_STATUS_SLOTS}) AS day", f"pmod(bucket, {_STATUS_SLOTS}) AS status"
+    )
+    both = "stack(2, usual_age, usual_rows, 0L, observed_age, 0L, observed_rows) AS (age, usual, seen)"
+    alike = f"OVER (PARTITION BY least(greatest(age, 0) div 7, {SETTLING_WEEKS}))"
+    per_status = (
+        _with_ages(days)
+        .selectExpr("layout", "status", both)
+        .withColumn("expected", F.expr(f"try_divide(usual, sum(usual) {alike}) * sum(seen) {alike}"))
+        .where("expected IS NOT NULL")
+        .groupBy("layout", "status")
+        .agg(*(F.sum(name).alias(name) for name in ("usual", "seen", "expected")))
+    )
+    totals = per_status.groupBy("layout").agg(
+        *named(n=F.sum("usual"), m=F.sum("seen"), moved=F.expr("sum(abs(seen - expected)) / 2"))
+    )
+    return totals.where("m > 0").selectExpr(
+        "layout",
+        "'order_status' AS column_name",
+        "'distribution' AS test",
+        "0D AS usual",
+        "moved / m AS observed",
+        "observed AS deviation",
+        f"{MAX_DISTRIBUTION_SHIFT} + {STANDARD_ERRORS} * sqrt(1 / n + 1 / m) / 2 AS tolerance",
+    )
+
+
+def _id_tests(figures: DataFrame) -> DataFrame:
+    """Whether an id column has collapsed: onto one value, or onto too few.
+
+    A smaller table repeats its ids less and a larger one has more of them, so the distinct ratio is held only
+    against the least that the usual spread would give for a table of this size.
+    """
+    columns = {
+        f"{side}_{name}": F.expr(f"max(if(bucket = {bucket}, {side}_rows, 0))")
+        for side in ("usual", "observed")
+        for name, bucket in zip(("filled", "distinct", "top"), _ID_FIGURES)
+    }
+    ids = figures.groupBy(*_COLUMN).agg(*named(**columns)).where("usual_filled > 0 AND observed_filled > 0")
+    chance = f"{STANDARD_ERRORS} * sqrt(1 / usual_filled + 1 / observed_filled) / 2"
+    tests = f"""stack(2,
+        'top_share', usual_top / usual_filled, observed_top / observed_filled, {MAX_RATE_SHIFT}D,
+        'distinct_ratio', usual_distinct / greatest(usual_filled, observed_filled), observed_distinct / observed_filled,
+            {MAX_DISTINCT_LOSS}D
+    ) AS (test, usual, observed, allowed)"""
+    deviation = "greatest(if(test = 'top_share', observed - usual, 1 - observed / usual), 0) AS deviation"
+    return ids.selectExpr("*", tests).selectExpr(
+        *_COLUMN, "test", "usual", "observed", deviation, f"allowed + {chance} AS tolerance"
+    )
 
 
 def drift_tests(baseline: DataFrame, shape: DataFrame) -> DataFrame:
@@ -163,8 +249,10 @@ def drift_tests(baseline: DataFrame, shape: DataFrame) -> DataFrame:
     )
     sums = named(usual_rows=F.sum("usual_rows"), observed_rows=F.sum("observed_rows"))
     cells = materialize(sides.groupBy(*_COLUMN, "bucket").agg(*sums)).rows
-    tests = _column_tests(cells).unionByName(_rows_per_order(cells)).unionByName(_orders_per_day(cells))
-    return tests.withColumn("unusual", F.expr("deviation > tolerance"))
+    is_figure = F.expr(f"bucket IN {_ID_FIGURES}").eqNullSafe(True)
+    of_histograms = (_column_tests, _rows_per_order, _orders_per_day, _statuses_by_age)
+    tests = [*(test(cells.where(~is_figure)) for test in of_histograms), _id_tests(cells.where(is_figure))]
+    return reduce(DataFrame.unionByName, tests).withColumn("unusual", F.expr("deviation > tolerance"))
 
 
 def drift_gate(baseline: DataFrame, extract: Extract, calendar: Calendar = STANDARD_CALENDAR) -> Verdict:

@@ -19,6 +19,13 @@ SPOILERS = {
     "customers customer_state distribution": lambda rows: rows.withColumn("customer_state", F.lower("customer_state")),
     "payments rows_per_order": lambda rows: rows.where("line_id % 3 = 0"),
     "orders orders_per_day": lambda rows: rows.withColumn("copy", F.expr("explode(sequence(1, 8))")),
+    "orders order_status null_rate": lambda rows: rows.withColumn("order_status", F.lit(None).cast("string")),
+    "orders order_status distribution": lambda rows: rows.withColumn("order_status", F.lit("canceled")),
+    "order_items seller_id top_share": lambda rows: rows.withColumn("seller_id", F.md5(F.lit("one"))),
+    "order_items product_id top_share": lambda rows: rows.withColumn("product_id", F.md5(F.lit("one"))),
+    "order_items product_id distinct_ratio": lambda rows: rows.withColumn(
+        "product_id", F.expr("md5(string(line_id % 50))")
+    ),
 }
 
 
