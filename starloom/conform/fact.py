@@ -126,10 +126,9 @@ def rejected_lines(decisions: DataFrame) -> DataFrame:
     return rejects.withColumns({"source_key": F.concat_ws("|", *FACT_KEY), "error_message": message})
 
 
-def with_updates(stored: DataFrame, decisions: DataFrame, batch_id: int) -> DataFrame:
-    """The ``stored`` fact rows after the decided updates."""
-    values = ["order_status", "delivered_date_key", "load_batch_id"]
-    updates = decisions.where(F.col("action") == UPDATE).withColumn("load_batch_id", F.lit(batch_id).cast("bigint"))
-    paired = stored.join(updates.select(*FACT_KEY, F.struct(*values).alias("_new")), FACT_KEY, "left")
-    updated = {name: F.expr(f"if(_new IS NULL, {name}, _new.{name})") for name in values}
-    return paired.withColumns(updated).select(*stored.columns)
+def updated_lines(stored: DataFrame, decisions: DataFrame, batch_id: int) -> DataFrame:
+    """Those of the ``stored`` fact rows that the decisions update, with their new values."""
+    values = ["order_status", "delivered_date_key"]
+    updates = decisions.where(F.col("action") == UPDATE).select(*FACT_KEY, *values)
+    updated = stored.drop(*values).join(updates, FACT_KEY).withColumn("load_batch_id", F.lit(batch_id).cast("bigint"))
+    return updated.select(*stored.columns)

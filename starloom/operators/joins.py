@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # At eight bytes per key, the most that ``narrow_to`` sends to every executor is 16 MB of hashes.
 BROADCAST_KEYS = 2_000_000
+# Spark hands Parquet a longer list of values only as the range from the least to the greatest.
+_PUSHED_VALUES = 10
 
 
 def _names(on: str | Sequence[str]) -> list[str]:
@@ -44,3 +46,12 @@ def narrow_to(table: DataFrame, rows: DataFrame, on: str | Sequence[str], row_co
     key_hash = F.xxhash64(*_names(on))
     wanted = F.broadcast(rows.select(key_hash.alias("_wanted")))
     return table.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+
+
+def with_keys(table: DataFrame, column: str, keys: Sequence) -> DataFrame:
+    """The rows that have one of a few keys, filtered so that Parquet skips the pages that hold none of them."""
+    tests = [F.col(column).isin(keys[at : at + _PUSHED_VALUES]) for at in range(0, len(keys), _PUSHED_VALUES)]
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    # The one hash set spares the other rows of a page the many comparisons.
+    return table.where(F.col(column).isin(keys) & tests[0]) if keys else table.limit(0)

@@ -28,3 +28,17 @@ def value_counts(tables: Mapping[str, DataFrame], **summaries: Column) -> DataFr
         counts = counts.groupBy("number").agg(*named(**summaries))
     table_name, column_name = (F.element_at(F.lit(list(names)), F.col("number")) for names in zip(*columns))
     return counts.select(*named(table_name=table_name, column_name=column_name), "*").drop("number")
+
+
+def busiest(rows: DataFrame, column: str, limit: int) -> tuple[list, int]:
+    """The most frequent values, as few as leave ``limit`` rows at most to the others, and how many they leave.
+
+    The column must have few values, such as the months of the calendar.
+    """
+    counts = sorted(rows.groupBy(column).count().collect(), key=lambda row: row["count"])
+    values, left = [], sum(row["count"] for row in counts)
+    while left > limit:
+        value, count = counts.pop()
+        values.append(value)
+        left -= count
+    return values, left

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +25,13 @@ from starloom.conform.dimensions import (
     seller_members,
     unreadable_measures,
 )
+from starloom.functions.logic import translate
 from starloom.operators.changes import closed_and_opened_versions, overwritten_members
-from starloom.operators.joins import lookup, narrow_to
+from starloom.operators.joins import narrow_to
 from starloom.operators.keys import fresh_key, require_unique
 from starloom.operators.parallel import concurrently
 from starloom.sources.extract import Extract
-from starloom.sources.scratch import few_rows
-from starloom.sources.store import Change, TableStore
+from starloom.sources.store import Change, TableStore, recent_table
 
 logger = logging.getLogger(__name__)
 
@@ -64,18 +65,23 @@ def extend_calendar(store: TableStore, calendar: Calendar) -> MemberCounts:
     return MemberCounts(change.row_count, 0)
 
 
+def with_fresh_keys(store: TableStore, dimension: Dimension, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The rows in the dimension's columns, with a new surrogate key where they have none."""
+    fresh = fresh_key(identity, store.note(f"last_key:{dimension.table}", 0))
+    keyed = rows.withColumn(dimension.surrogate_key, F.coalesce(dimension.surrogate_key, fresh))
+    return keyed.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in dimension.types.items()))
+
+
 def _prepare_members(
     store: TableStore, dimension: Dimension, changed: DataFrame, identity: Sequence[str]
-) -> tuple[Change, MemberCounts]:
+) -> tuple[list[Change], MemberCounts]:
     """Give new rows their keys, write the changes and verify one current row per natural key.
 
-    The changes are written first, on their own. If they only add rows, they are the whole commit;
-    the stored rows are copied only when some of them have to go.
+    New rows are appended and updated ones go to the side table, so no stored row is copied.
     """
     table, key = dimension.table, F.col(dimension.surrogate_key)
     last_key = store.note(f"last_key:{table}", 0)
-    keyed = changed.withColumn(dimension.surrogate_key, F.coalesce(key, fresh_key(identity, last_key)))
-    rows = keyed.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in dimension.types.items()))
+    rows, is_update = with_fresh_keys(store, dimension, changed, identity), key.between(1, last_key)
     if table not in store.tables:
         rows = rows.unionByName(dimension.unknown_member(store.spark))
     change = store.prepare(
@@ -83,37 +89,38 @@ def _prepare_members(
         rows,
         append=True,
         inserted=F.count_if(key > last_key),
-        updated=F.count_if(key.between(1, last_key)),
+        updated=F.count_if(is_update),
         last_key=F.greatest(F.max(key), F.lit(last_key)),
     )
     counts = MemberCounts(change.metrics["inserted"], change.metrics["updated"])
-    notes = {f"last_key:{table}": change.metrics["last_key"]}
-    if change.row_count:
-        change = _verified(store, dimension, change, replaces_rows=counts.updated > 0)
+    written, changes = store.written_rows(change), [change]
+    verify = partial(_require_one_current, store, dimension, written, change.row_count)
+    if counts.updated:
+        inserts = partial(store.prepare, table, written.where(~is_update), append=True)
+        updates = partial(store.prepare_update, table, written.where(is_update), [dimension.surrogate_key])
+        _, *changes = concurrently(store.spark, [verify, inserts, updates])
+    elif change.row_count:
+        verify()
     logger.info("%s: %d row(s) inserted, %d updated", table, counts.inserted, counts.updated)
-    return change.noting(notes), counts
+    return [each.noting({f"last_key:{table}": change.metrics["last_key"]}) for each in changes], counts
 
 
-def _verified(store: TableStore, dimension: Dimension, change: Change, replaces_rows: bool) -> Change:
-    """Check that the written members have one current row each, and drop the stored rows that they replace."""
-    written, natural_key = store.written_rows(change), dimension.natural_key
-    kept = store.read(dimension.table, or_empty=dimension.schema)
-    if replaces_rows:
-        kept = kept.join(written, dimension.surrogate_key, "left_anti")
-    rivals = narrow_to(kept, written, natural_key, change.row_count).unionByName(written)
-    _, change = concurrently(
-        store.spark,
-        [
-            lambda: require_unique(dimension.current(rivals), [natural_key], dimension.table),
-            lambda: store.prepare(dimension.table, kept.unionByName(written)) if replaces_rows else change,
-        ],
-    )
-    return change
+def _require_one_current(store: TableStore, dimension: Dimension, written: DataFrame, row_count: int) -> None:
+    """Check that the written members have one current row each, once they replace the stored rows of their keys."""
+    rivals = narrow_to(current_keys(store, dimension), written, dimension.natural_key, row_count)
+    staying = rivals.join(written, rivals.columns, "left_anti")
+    current = staying.union(dimension.current(written).select(*rivals.columns))
+    require_unique(current, [dimension.natural_key], dimension.table)
+
+
+def _commit_members(store: TableStore, dimension: Dimension, changes: Sequence[Change], **notes: str) -> None:
+    store.commit(*changes, notes=notes)
+    store.tidy(recent_table(dimension.table))
 
 
 def _prepare_overwrite(
     store: TableStore, dimension: Dimension, members: DataFrame, batch_id: int
-) -> tuple[Change, MemberCounts]:
+) -> tuple[list[Change], MemberCounts]:
     stored = stored_members(store, dimension)
     changed = overwritten_members(stored, members, dimension.natural_key, dimension.surrogate_key)
     stamped = changed.withColumn("load_batch_id", F.lit(batch_id))
@@ -122,8 +129,8 @@ def _prepare_overwrite(
 
 def overwrite_members(store: TableStore, dimension: Dimension, members: DataFrame, batch_id: int) -> MemberCounts:
     """Type 1 merge: add new members and overwrite changed ones. Keys and absent members stay."""
-    change, counts = _prepare_overwrite(store, dimension, members, batch_id)
-    store.commit(change)
+    changes, counts = _prepare_overwrite(store, dimension, members, batch_id)
+    _commit_members(store, dimension, changes)
     return counts
 
 
@@ -141,14 +148,14 @@ def merge_products(store: TableStore, batch: Batch, extract: Extract) -> MemberC
     """Add and overwrite products. Measures that are no numbers are stored as null and put on record."""
     members = product_members(extract.products, extract.categories)
     nulled = unreadable_measures(extract.products).withColumn("batch_id", F.lit(batch.batch_id).cast("bigint"))
-    (change, counts), record = concurrently(
+    (changes, counts), record = concurrently(
         store.spark,
         [
             lambda: _prepare_overwrite(store, PRODUCT, members, batch.batch_id),
             lambda: store.prepare(NULLED_MEASURES_TABLE, nulled, append=True),
         ],
     )
-    store.commit(change, record)
+    _commit_members(store, PRODUCT, [*changes, record])
     return counts
 
 
@@ -165,8 +172,8 @@ def _version_customers(
         raise ValueError(f"the customer history already reaches beyond {batches[0].started_at}")
     persons = sightings.where(F.isnotnull(PERSON))
     changed = closed_and_opened_versions(CUSTOMER.current(members), persons, PERSON, CUSTOMER.surrogate_key, ADDRESS)
-    change, counts = _prepare_members(store, CUSTOMER, changed, [PERSON, "version"])
-    store.commit(change.noting({"customers_loaded_at": batches[-1].started_at.isoformat()}))
+    changes, counts = _prepare_members(store, CUSTOMER, changed, [PERSON, "version"])
+    _commit_members(store, CUSTOMER, changes, customers_loaded_at=batches[-1].started_at.isoformat())
     return counts
 
 
@@ -184,10 +191,9 @@ def merge_change_files(
 
     If ``feed_rows`` shows the files to be small, neither the orders nor the dimension are shuffled whole.
     """
-    starts = [(batch.started_at, batch.batch_id) for batch in batches]
-    files = few_rows(store.spark, starts, "feed_at timestamp, load_batch_id bigint")
+    batch_of_file = translate("feed_at", {batch.started_at: batch.batch_id for batch in batches})
     addresses = first_addresses(feed, narrow_to(orders, feed, "customer_id", feed_rows), ["feed_at"])
-    sightings = lookup(addresses, files, "feed_at", "inner").withColumnRenamed("feed_at", "effective_from")
+    sightings = addresses.withColumn("load_batch_id", batch_of_file).withColumnRenamed("feed_at", "effective_from")
     members = narrow_to(stored_members(store, CUSTOMER), feed, PERSON, feed_rows)
     return _version_customers(store, batches, members, sightings)
 

@@ -1,11 +1,10 @@
-"""Fact steps. The fact is partitioned by order month, and only months with a changed row are rewritten."""
+"""Fact steps. New lines are appended and changed ones go to the side table, so a merge writes what it changes."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
@@ -27,16 +26,17 @@ from starloom.conform.fact import (
     decide_lines,
     inserted_lines,
     rejected_lines,
-    with_updates,
+    updated_lines,
 )
 from starloom.conform.payments import primary_payment_types
 from starloom.operators.columns import named
-from starloom.operators.joins import lookup, narrow_to
+from starloom.operators.joins import BROADCAST_KEYS, lookup, narrow_to
 from starloom.operators.parallel import concurrently
+from starloom.operators.tallies import busiest
 from starloom.plans.dimensions import current_keys
 from starloom.sources.extract import Extract
 from starloom.sources.scratch import materialize
-from starloom.sources.store import Change, TableStore
+from starloom.sources.store import Change, TableStore, recent_table
 
 logger = logging.getLogger(__name__)
 
@@ -56,58 +56,78 @@ class LineCounts:
 
 @dataclass(frozen=True)
 class ScreenedLines:
-    """What an extract means for the stored fact. ``decisions`` leaves out the lines that change nothing."""
+    """What an extract means for the ``stored`` lines. ``decisions`` leaves out the lines that change nothing."""
 
     decisions: DataFrame
     counts: LineCounts
-    updated_months: list[date]
+    stored: DataFrame | None
 
     @cached_property
     def rejects(self) -> DataFrame:
         return rejected_lines(self.decisions)
 
 
-def screen_lines(
-    store: TableStore, extract: Extract, calendar: Calendar = STANDARD_CALENDAR, item_count: int | None = None
-) -> ScreenedLines:
-    """Judge the extract's lines against the stored fact, once, and set down those that need writing.
+def lines_of_orders(store: TableStore, rows: DataFrame, row_count: int | None) -> DataFrame:
+    """The fact, thinned out for a join with ``rows`` by ``order_id``. It keeps every line that can match.
 
-    If ``item_count`` shows the extract to be small, the fact is filtered instead of shuffled whole.
+    The keys of few rows are broadcast. Many rows first meet just one hash and month per stored order, which rids
+    them of all new orders. The months that many of the others fall in are then taken whole, and the remaining
+    months are filtered as they are scanned.
     """
-    items, stored = extract.order_items, None
-    if FACT_TABLE in store.tables:
-        stored = narrow_to(store.read(FACT_TABLE), items, "order_id", item_count)
+    fact = store.read(FACT_TABLE)
+    if row_count is not None and row_count <= BROADCAST_KEYS:
+        return narrow_to(fact, rows, "order_id", row_count)
+    order_hash = F.xxhash64("order_id")
+    stored_orders = fact.select(order_hash.alias("_order"), FACT_PARTITION).distinct()
+    met = materialize(stored_orders.join(rows.select(order_hash.alias("_order")).distinct(), "_order")).rows
+    in_busy_month = F.col(FACT_PARTITION).isin(busiest(met, FACT_PARTITION, BROADCAST_KEYS)[0])
+    others = F.broadcast(met.where(~in_busy_month).select("_order"))
+    filtered = fact.where(~in_busy_month).join(others, order_hash == F.col("_order"), "left_semi")
+    return fact.where(in_busy_month).union(filtered)
+
+
+def screen_against(stored: DataFrame | None, extract: Extract, calendar: Calendar = STANDARD_CALENDAR) -> ScreenedLines:
+    """Judge the extract's lines against the ``stored`` ones, once, and set down those that need writing."""
     action = F.col("action")
     written = materialize(
-        decide_lines(items, extract.orders, stored, calendar),
+        decide_lines(extract.order_items, extract.orders, stored, calendar),
         keep=action != KEEP,
         inserted=F.count_if(action == INSERT),
         updated=F.count_if(action == UPDATE),
         rejected=F.count_if(action == REJECT),
-        updated_months=F.collect_set(F.when(action == UPDATE, F.col(FACT_PARTITION))),
     )
     counts = LineCounts(*(written.metrics[name] for name in ("row_count", "inserted", "updated", "rejected")))
-    return ScreenedLines(written.rows, counts, written.metrics["updated_months"])
+    return ScreenedLines(written.rows, counts, stored)
 
 
-def prepare_months(store: TableStore, rows: DataFrame, replaced_months: Collection[date] = ()) -> Change:
-    """Write fact rows that take the place of ``replaced_months`` and are added to any other month."""
-    change = store.prepare(FACT_TABLE, rows, append=True, partition_by=FACT_PARTITION)
-    return change.replacing_partitions(replaced_months)
+def screen_lines(
+    store: TableStore, extract: Extract, calendar: Calendar = STANDARD_CALENDAR, item_count: int | None = None
+) -> ScreenedLines:
+    """Judge the extract's lines, ``item_count`` of them if that is known, against the store's fact."""
+    stored = lines_of_orders(store, extract.order_items, item_count) if FACT_TABLE in store.tables else None
+    return screen_against(stored, extract, calendar)
+
+
+def prepare_inserts(store: TableStore, rows: DataFrame) -> Change:
+    """Write new fact rows."""
+    return store.prepare(FACT_TABLE, rows, append=True, partition_by=FACT_PARTITION, sorted_by="order_id")
 
 
-def prepare_sales(
+def sales_writes(
     store: TableStore, batch_id: int, lines: ScreenedLines, add_keys: Callable[[DataFrame], DataFrame]
-) -> Change:
-    """Write the inserts, and the months that have updates.
+) -> list[Callable[[], Change]]:
+    """The writes of the inserts and of the updates, as far as there are any, for the caller to run and commit.
 
     ``add_keys`` sees only the new lines, so stored lines are never looked up in a dimension again.
     """
-    rows = add_keys(inserted_lines(lines.decisions, batch_id))
-    if lines.updated_months:
-        touched = store.read(FACT_TABLE).where(F.col(FACT_PARTITION).isin(lines.updated_months))
-        rows = with_updates(touched, lines.decisions, batch_id).unionByName(rows)
-    return prepare_months(store, rows, lines.updated_months)
+    writes = []
+    if lines.counts.inserted or FACT_TABLE not in store.tables:
+        writes.append(lambda: prepare_inserts(store, add_keys(inserted_lines(lines.decisions, batch_id))))
+    if lines.counts.updated:
+        updates = lines.decisions.where(F.col("action") == UPDATE)
+        rows = updated_lines(narrow_to(lines.stored, updates, "order_id", lines.counts.updated), updates, batch_id)
+        writes.append(partial(store.prepare_update, FACT_TABLE, rows, FACT_KEY))
+    return writes
 
 
 def merge_sales(
@@ -117,12 +137,11 @@ def merge_sales(
     add_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Write the inserts and updates to the fact and the rejects to the error log, in one commit."""
-    writes = []
-    if lines.counts.inserted or lines.counts.updated or FACT_TABLE not in store.tables:
-        writes.append(partial(prepare_sales, store, batch.batch_id, lines, add_keys))
+    writes = sales_writes(store, batch.batch_id, lines, add_keys)
     if lines.counts.rejected:
         writes.append(partial(AuditLog(store).prepare_errors, batch, FACT_STEP, lines.rejects))
     store.commit(*concurrently(store.spark, writes))
+    store.tidy(recent_table(FACT_TABLE))
     logger.info("%s: %s", FACT_TABLE, lines.counts)
 
 
@@ -135,8 +154,10 @@ def with_dimension_keys(store: TableStore, extract: Extract, lines: DataFrame) -
     persons = lookup(extract.customers.select("customer_id", PERSON), current_keys(store, CUSTOMER), PERSON)
     payments = primary_payment_types(extract.payments).withColumnRenamed("payment_type", PAYMENT_TYPE.natural_key)
     payments = lookup(payments, current_keys(store, PAYMENT_TYPE), PAYMENT_TYPE.natural_key)
-    lines = lookup(lines, persons.drop(PERSON), "customer_id").drop("customer_id")
-    lines = lookup(lines, payments.drop(PAYMENT_TYPE.natural_key), "order_id")
+    # The customer and the payment belong to the order, so the more numerous lines meet them in one join.
+    orders = lookup(extract.orders.select("order_id", "customer_id"), persons.drop(PERSON), "customer_id")
+    orders = lookup(orders.drop("customer_id"), payments.drop(PAYMENT_TYPE.natural_key), "order_id")
+    lines = lookup(lines.drop("customer_id"), orders, "order_id")
     for dimension in _LATE_DIMENSIONS.values():
         member_id = dimension.natural_key
         unlisted = F.when(F.isnull(dimension.surrogate_key), F.col(member_id))
@@ -155,17 +176,18 @@ def rekey_late_members(store: TableStore) -> DataFrame:
     for name, dimension in _LATE_DIMENSIONS.items():
         unlisted = f"unlisted_{dimension.natural_key}"
         waiting = fact.dropna(subset=[unlisted]).select(
-            *FACT_KEY, *named(dimension=F.lit(name), member_id=unlisted), "price", FACT_PARTITION
+            *FACT_KEY, *named(dimension=F.lit(name), member_id=unlisted), "price"
         )
         members = current_keys(store, dimension).toDF("member_id", "member_key")
         found.append(lookup(waiting, members, "member_id", "inner"))
         new_keys[name] = F.max(F.when(F.col("dimension") == name, F.col("member_key")))
         mended[dimension.surrogate_key] = F.coalesce(name, dimension.surrogate_key)
         mended[unlisted] = F.when(F.isnull(name), F.col(unlisted))
-    repairs = materialize(reduce(DataFrame.unionByName, found), months=F.collect_set(FACT_PARTITION))
-    if months := repairs.metrics["months"]:
-        touched = fact.where(F.col(FACT_PARTITION).isin(months))
-        rows = touched.join(repairs.rows.groupBy(*FACT_KEY).agg(*named(**new_keys)), FACT_KEY, "left")
-        store.commit(prepare_months(store, rows.withColumns(mended).select(*fact.columns), months))
+    repairs = materialize(reduce(DataFrame.unionByName, found))
+    if repairs.row_count:
+        touched = lines_of_orders(store, repairs.rows, repairs.row_count)
+        rows = touched.join(repairs.rows.groupBy(*FACT_KEY).agg(*named(**new_keys)), FACT_KEY)
+        store.commit(store.prepare_update(FACT_TABLE, rows.withColumns(mended), FACT_KEY))
+        store.tidy(recent_table(FACT_TABLE))
     logger.info("%s: %d key(s) repaired", FACT_TABLE, repairs.row_count)
-    return repairs.rows.drop(FACT_PARTITION)
+    return repairs.rows

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from starloom.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A search for one key in a sorted file reads a page of so many rows.
+SORTED_PAGE_ROWS = 2000
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -55,10 +57,13 @@ def write_measured(
     metrics: Mapping[str, Column],
     keep: Column | None = None,
     partition_by: str | None = None,
+    is_sorted: bool = False,
 ) -> dict[str, Any]:
     """Write Parquet files to a new folder; returns ``row_count`` and the ``metrics``, measured on the way."""
     measured, observation = observed(rows, **metrics)
-    (measured if keep is None else measured.where(keep)).write.parquet(path, partitionBy=partition_by)
+    options = {"parquet.page.row.count.limit": SORTED_PAGE_ROWS} if is_sorted else {}
+    wanted = measured if keep is None else measured.where(keep)
+    wanted.write.options(**options).parquet(path, partitionBy=partition_by)
     return observation.get
 
 

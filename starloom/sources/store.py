@@ -4,23 +4,39 @@ Spark writes each change into a new folder. It becomes visible when a numbered J
 lists the folders of every table, appears under ``_commits``. One commit can cover several tables,
 a job that dies before it leaves no trace in any, and readers keep the state they started with.
 Nothing is ever overwritten or removed; ``unused_folders`` tells a retention job what may go.
+
+Updated rows are appended to a side table, ``<table>_recent``, which overrides the table when it is
+read. An update so costs what it changes, and ``tidy`` folds the side table in once it has grown.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass, field, replace
 from threading import Lock
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.operators.tallies import busiest
 from starloom.sources.files import Folder
 from starloom.sources.scratch import no_rows, scratch_folder, write_measured
 
+# Readers broadcast the keys of a side table of up to so many rows, about 80 MB, and shuffle nothing of the table.
+RECENT_ROWS = 1_000_000
+# A table without partitions can only be rewritten whole, so its side table may grow to this share of it.
+FOLD_SHARE = 0.25
+# So many appends of one generation are merged into one of the next.
+MERGE_FAN_IN = 16
+
+_RECENT = "_recent"
+
 
 class ConcurrentWrite(RuntimeError):
     """Another process committed to the store since this one last read its state."""
@@ -31,6 +47,7 @@ class Change:
     """The next state of one table: written, but not visible until it is committed.
 
     It consists of the ``kept`` and the ``written`` folders. ``kept_rows`` is None where it is not known.
+    Unless it ``appends``, it also supersedes the table's recent updates.
     """
 
     table: str
@@ -40,6 +57,8 @@ class Change:
     kept_rows: int | None
     written: tuple[str, ...]
     metrics: Mapping[str, Any]
+    appends: bool = True
+    sorted_by: str | None = None
     notes: Mapping[str, Any] = field(default_factory=dict)
 
     @property
@@ -54,10 +73,6 @@ class Change:
         """The same change, with store notes that are set in the same commit."""
         return replace(self, notes={**self.notes, **notes})
 
-    def emptied(self) -> Change:
-        """A change that leaves the same table without rows."""
-        return replace(self, kept=(), kept_rows=0, written=(), metrics={"row_count": 0})
-
     def replacing_partitions(self, values: Collection[object]) -> Change:
         """The same appended rows, now taking the place of the stored partitions with these values."""
         dropped = {f"{self.partition_by}={value}" for value in values}
@@ -65,6 +80,11 @@ class Change:
         return self if kept == self.kept else replace(self, kept=kept, kept_rows=None)
 
 
+def recent_table(table: str) -> str:
+    """The name of the side table with a table's recent updates."""
+    return table + _RECENT
+
+
 def _commit_file(number: int) -> str:
     return f"{number:012d}.json"
 
@@ -112,66 +132,107 @@ class TableStore:
         return tuple(self._state["tables"].get(table, {}).get("folders", ()))
 
     def row_count(self, table: str) -> int:
-        """The table's size. Commits carry it forward; it has to be counted only once partitions were replaced."""
+        """The table's size, without keys that only its side table has. Commits carry it forward where they can."""
         recorded = self._recorded_rows(table)
-        return self.read(table).count() if recorded is None else recorded
+        return self._stored(table).count() if recorded is None else recorded
 
     def read(self, table: str, or_empty: StructType | str | None = None) -> DataFrame:
         """The table as committed now. With a schema in ``or_empty``, a missing table has no rows."""
-        if table in self._state["tables"]:
-            schema = StructType.fromJson(self._state["tables"][table]["schema"])
-            return self._scan(table, schema, self.folders(table))
-        if or_empty is None:
-            raise KeyError(f"no table {table} in {self.root}")
-        return no_rows(self.spark, or_empty)
+        if table not in self._state["tables"]:
+            if or_empty is None:
+                raise KeyError(f"no table {table} in {self.root}")
+            return no_rows(self.spark, or_empty)
+        rows, side = self._stored(table), recent_table(table)
+        if not self.folders(side):
+            return rows
+        key, recent = self.note(f"key:{table}"), self._stored(side)
+        keys = recent.select(*key)
+        untouched = rows.join(F.broadcast(keys) if self.row_count(side) <= RECENT_ROWS else keys, key, "left_anti")
+        latest = recent.withColumn("_latest", F.max("_commit").over(Window.partitionBy(*key)))
+        return untouched.selectExpr(*rows.columns).union(latest.where("_commit = _latest").selectExpr(*rows.columns))
 
     def written_rows(self, change: Change) -> DataFrame:
         """The rows that a change wrote, to verify them before the commit."""
         return self._scan(change.table, change.schema, change.written)
 
+    def preview(self, *changes: Change) -> TableStore:
+        """The store as it would be after the changes, to verify whole tables before the commit."""
+        future = copy(self)
+        future._state = self._after(changes, {})
+        return future
+
     def prepare(
-        self, table: str, rows: DataFrame, append: bool = False, partition_by: str | None = None, **metrics: Column
+        self,
+        table: str,
+        rows: DataFrame,
+        append: bool = False,
+        partition_by: str | None = None,
+        sorted_by: str | None = None,
+        generation: int = 0,
+        **metrics: Column,
     ) -> Change:
-        """Write rows that replace the table, or extend it, and measure ``metrics`` on the way."""
-        segment = f"segment=s{uuid4().hex}"
+        """Write rows that replace the table, or extend it, and measure ``metrics`` on the way.
+
+        Files that are ``sorted_by`` a column let a search for some of its values skip most of their pages.
+        """
+        segment = f"segment=s{generation}-{uuid4().hex}"
         path = f"{self.root}/{table}/{segment}"
         if partition_by is None:
-            figures = write_measured(rows, path, metrics)
+            rows = rows.orderBy(sorted_by) if sorted_by else rows
+            figures = write_measured(rows, path, metrics, is_sorted=bool(sorted_by))
             written = (segment,) if figures["row_count"] else ()
         else:
             # Rebalancing gives each partition files of a good size and splits a hot one over tasks.
-            figures = write_measured(rows.hint("rebalance", partition_by), path, metrics, partition_by=partition_by)
+            rows = rows.hint("rebalance", partition_by)
+            rows = rows.sortWithinPartitions(partition_by, sorted_by) if sorted_by else rows
+            figures = write_measured(rows, path, metrics, partition_by=partition_by, is_sorted=bool(sorted_by))
             written = tuple(f"{segment}/{name}" for name in Folder(self.spark, path).names() if "=" in name)
         kept, kept_rows = (self.folders(table), self._recorded_rows(table)) if append else ((), 0)
-        return Change(table, rows.schema, partition_by, kept, kept_rows, written, figures)
+        return Change(table, rows.schema, partition_by, kept, kept_rows, written, figures, append, sorted_by)
+
+    def prepare_update(self, table: str, rows: DataFrame, key: Sequence[str]) -> Change:
+        """Write rows that take the place of all the table's rows with the same ``key`` and partition."""
+        entry = self._state["tables"][table]
+        columns = StructType.fromJson(entry["schema"]).names
+        stamped = rows.selectExpr(*columns, f"{self.commit_number}L AS _commit")
+        change = self.prepare(recent_table(table), stamped, True, entry["partition_by"], entry.get("sorted_by"))
+        # With the partition in the key, a reader's filter on it prunes the side table too.
+        return change.noting({f"key:{table}": [*filter(None, [entry["partition_by"]]), *key]})
 
     def commit(self, *changes: Change, notes: Mapping[str, Any] | None = None) -> None:
         """Make the changes and notes visible together."""
         with self._committing:
-            tables, all_notes = dict(self._state["tables"]), {**self._state["notes"], **(notes or {})}
-            for change in changes:
-                all_notes.update(change.notes)
-                tables[change.table] = {
-                    "schema": change.schema.jsonValue(),
-                    "partition_by": change.partition_by,
-                    "folders": [*change.kept, *change.written],
-                    "rows": None if change.kept_rows is None else change.kept_rows + change.row_count,
-                }
-            state = {"number": self.commit_number + 1, "tables": tables, "notes": all_notes}
+            state = self._after(changes, notes or {})
             if not self._commits.create_text(_commit_file(state["number"]), json.dumps(state)):
                 raise ConcurrentWrite(f"commit {state['number']} of {self.root} was made by another process")
             self._state = state
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, sorted_by: str | None = None
+    ) -> DataFrame:
         """Store the rows as the whole table and return them as stored."""
-        self.commit(self.prepare(table, rows, partition_by=partition_by))
+        self.commit(self.prepare(table, rows, False, partition_by, sorted_by))
         return self.read(table)
 
     def compact(self, table: str) -> None:
-        """Rewrite a table that many appends have left in small files."""
-        partition_by = self._state["tables"][table]["partition_by"]
-        rows = self.read(table)
-        self.replace(table, rows if partition_by else rows.hint("rebalance"), partition_by)
+        """Rewrite a table with its recent updates folded in, in files of a good size."""
+        entry = self._state["tables"][table]
+        self.replace(table, self._regrouped(table, self.read(table)), entry["partition_by"], entry.get("sorted_by"))
+
+    def tidy(self, table: str) -> None:
+        """Keep a table that is appended to again and again quick to read. Mostly there is nothing to do.
+
+        A side table that has grown large is folded in. Appends after the first are merged by generations,
+        which keeps their number, and how often a row is copied, logarithmic.
+        """
+        if table.endswith(_RECENT) and self.row_count(table) > RECENT_ROWS:
+            self._fold(table.removesuffix(_RECENT))
+        generations = defaultdict(list)
+        for segment in list(dict.fromkeys(path.partition("/")[0] for path in self.folders(table)))[1:]:
+            generations[int(segment.removeprefix("segment=s").rpartition("-")[0] or 0)].append(segment)
+        for generation, segments in generations.items():
+            if len(segments) >= MERGE_FAN_IN:
+                self._merge(table, segments, generation + 1)
 
     def unused_folders(self, table: str) -> list[str]:
         """The table's segments that the latest commit does not use: superseded or never committed."""
@@ -179,6 +240,54 @@ class TableStore:
         folder = Folder(self.spark, f"{self.root}/{table}")
         return [f"{folder.path}/{name}" for name in folder.names() if name not in used]
 
+    def _after(self, changes: Sequence[Change], notes: Mapping[str, Any]) -> dict[str, Any]:
+        tables, all_notes = dict(self._state["tables"]), {**self._state["notes"], **notes}
+        for change in changes:
+            all_notes.update(change.notes)
+            tables[change.table] = {
+                "schema": change.schema.jsonValue(),
+                "partition_by": change.partition_by,
+                "sorted_by": change.sorted_by,
+                "folders": [*change.kept, *change.written],
+                "rows": None if change.kept_rows is None else change.kept_rows + change.row_count,
+            }
+            if not change.appends and (side := recent_table(change.table)) in tables:
+                tables[side] = {**tables[side], "folders": [], "rows": 0}
+        return {"number": self.commit_number + 1, "tables": tables, "notes": all_notes}
+
+    def _regrouped(self, table: str, rows: DataFrame) -> DataFrame:
+        """Rows in tasks of even size, unless writing them to the table shuffles them anyway."""
+        entry = self._state["tables"][table]
+        return rows if entry["partition_by"] or entry.get("sorted_by") else rows.hint("rebalance")
+
+    def _prepare_like(self, table: str, rows: DataFrame, generation: int = 0) -> Change:
+        entry = self._state["tables"][table]
+        layout = entry["partition_by"], entry.get("sorted_by")
+        return self.prepare(table, self._regrouped(table, rows), True, *layout, generation)
+
+    def _merge(self, table: str, segments: Collection[str], generation: int) -> None:
+        merged = {path for path in self.folders(table) if path.partition("/")[0] in segments}
+        change = self._prepare_like(table, self._stored(table, merged), generation)
+        kept_rows = None if change.kept_rows is None else change.kept_rows - change.row_count
+        kept = tuple(path for path in change.kept if path not in merged)
+        self.commit(replace(change, kept=kept, kept_rows=kept_rows))
+
+    def _fold(self, table: str) -> None:
+        """Rewrite the partitions with the most updates, until those of the others are few."""
+        side, partition_by = recent_table(table), self._state["tables"][table]["partition_by"]
+        if partition_by is None:
+            if self.row_count(side) > FOLD_SHARE * self.row_count(table):
+                self.compact(table)
+            return
+        busy, left = busiest(self._stored(side), partition_by, RECENT_ROWS // 2)
+        folded = self._prepare_like(table, self.read(table).where(F.col(partition_by).isin(busy)))
+        rest = self._prepare_like(side, self._stored(side, ())).replacing_partitions(busy)
+        self.commit(folded.replacing_partitions(busy), replace(rest, kept_rows=left))
+
+    def _stored(self, table: str, folders: Collection[str] | None = None) -> DataFrame:
+        schema = StructType.fromJson(self._state["tables"][table]["schema"])
+        return self._scan(table, schema, self.folders(table) if folders is None else folders)
+
     def _recorded_rows(self, table: str) -> int | None:
         return self._state["tables"].get(table, {}).get("rows", 0)
 

@@ -2,5 +2,6 @@
 
 No row may be dropped for being late, so no watermark could ever release operator state. The
 stored tables therefore are the state: each increment is compared with them and committed
-together with its number, which makes a replayed increment a no-op.
+together with its number, which makes a replayed increment a no-op. The tables are sorted by
+the key that increments search them for, and an increment writes only the rows that it changes.
 """

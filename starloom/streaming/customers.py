@@ -21,7 +21,6 @@ from starloom.sources.extract import Extract
 from starloom.sources.locations import DELTA_DIR
 from starloom.sources.store import Change, TableStore
 from starloom.streaming.increments import Increment, Subscription
-from starloom.streaming.upserts import UpsertTable
 
 HISTORY_TABLE = "customer_history"
 SIGHTINGS_TABLE = "customer_sightings"
@@ -29,9 +28,9 @@ SIGHTINGS_TABLE = "customer_sightings"
 _SIGHTING = [PERSON, "effective_from"]
 
 
-def customer_history(store: TableStore) -> UpsertTable:
+def customer_history(store: TableStore) -> DataFrame:
     """Every person's address versions."""
-    return UpsertTable(store, HISTORY_TABLE, PERSON)
+    return store.read(HISTORY_TABLE)
 
 
 def fed_persons(store: TableStore) -> DataFrame:
@@ -41,20 +40,23 @@ def fed_persons(store: TableStore) -> DataFrame:
 
 def follow_address_changes(feed: DataFrame, store: TableStore, extract: Extract, loaded_at: datetime) -> Subscription:
     """Start the history from the ``extract``, as of ``loaded_at``, and apply the later files in ``feed``."""
-    history = customer_history(store)
-    history.create_if_missing(address_history(extract.customers, extract.orders, None, loaded_at))
+    if HISTORY_TABLE not in store.tables:
+        first_versions = address_history(extract.customers, extract.orders, None, loaded_at)
+        store.replace(HISTORY_TABLE, first_versions, sorted_by=PERSON)
 
     def prepare_history(increment: Increment) -> list[Change]:
         rows = increment.rows.withColumnRenamed("feed_at", "effective_from")
         dated = with_purchase_text(rows, increment.narrow(extract.orders, "customer_id"))
         best = first_row(dated, _SIGHTING, purchase_order(), ["purchase_text", "customer_id", *ADDRESS])
-        sighted = store.prepare(SIGHTINGS_TABLE, best, append=True)
+        sighted = store.prepare(SIGHTINGS_TABLE, best, append=True, sorted_by=PERSON)
         new = store.written_rows(sighted)
-        loaded = history.read().where(F.col("effective_from") == F.lit(loaded_at)).select(*_SIGHTING, *ADDRESS)
+        first_load = F.col("effective_from") == F.lit(loaded_at)
+        loaded = customer_history(store).where(first_load).select(*_SIGHTING, *ADDRESS)
         earlier = store.read(SIGHTINGS_TABLE, or_empty=new.schema).unionByName(loaded, allowMissingColumns=True)
         affected = increment.narrow(earlier, PERSON).join(new, PERSON, "left_semi").unionByName(new)
         sightings = first_row(affected, _SIGHTING, purchase_order(), ADDRESS)
-        return [sighted, *history.prepare_upsert(versions(sightings, PERSON, ADDRESS, ["effective_from"]))]
+        rederived = versions(sightings, PERSON, ADDRESS, ["effective_from"])
+        return [sighted, store.prepare_update(HISTORY_TABLE, rederived, [PERSON])]
 
     def prepare(increment: Increment) -> list[Change]:
         changes, (_, batch) = concurrently(

@@ -1,12 +1,14 @@
 """Alerts on lines that a seller handed to the carrier too late, from two streams.
 
 Either side of a match may come first by any margin, so a stream-to-stream join would have to keep
-every line for ever. Here a line waits only until its order has come, and of an order only the time
-of its handover is kept.
+every line for ever. Here a line is kept only if it comes before its order, and of an order only the
+time of its handover.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,8 @@ def follow_handovers(orders: DataFrame, items: DataFrame, store: TableStore) ->
         new_orders = increment.rows.where("shipping_limit IS NULL").select(*handed.columns)
         known = increment.narrow(store.read(HANDOVER_TABLE, or_empty=handed.schema), "order_id").union(new_orders)
         new_lines = increment.rows.where("shipping_limit IS NOT NULL").select(*_LINE)
-        lines = new_lines.union(store.read(WAITING_TABLE, or_empty=_LINE_SCHEMA))
+        waiting = increment.narrow(store.read(WAITING_TABLE, or_empty=_LINE_SCHEMA), "order_id")
+        lines = new_lines.union(waiting)
         matched = lookup(lines, known.withColumn("ordered", F.lit(True)), "order_id")
         unsettled = materialize(matched.where("ordered IS NULL OR handed_over > shipping_limit").distinct()).rows
         alerts = (
@@ -52,13 +55,9 @@ def follow_handovers(orders: DataFrame, items: DataFrame, store: TableStore) ->
             .select(*_LINE, "handed_over")
             .withColumn("seconds_late", F.unix_seconds("handed_over") - F.unix_seconds("shipping_limit"))
         )
-        return concurrently(
-            store.spark,
-            [
-                lambda: store.prepare(ALERT_TABLE, alerts, append=True),
-                lambda: store.prepare(HANDOVER_TABLE, new_orders, append=True),
-                lambda: store.prepare(WAITING_TABLE, unsettled.where("ordered IS NULL").select(*_LINE)),
-            ],
-        )
+        early = unsettled.where("ordered IS NULL").join(waiting, ORDER_ITEMS.key, "left_anti").select(*_LINE)
+        appends = {ALERT_TABLE: alerts, HANDOVER_TABLE: new_orders, WAITING_TABLE: early}
+        writes = [partial(store.prepare, *entry, append=True, sorted_by="order_id") for entry in appends.items()]
+        return concurrently(store.spark, writes)
 
     return Subscription("handovers", both, store, prepare)

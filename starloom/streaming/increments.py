@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.operators.joins import narrow_to
+from starloom.operators.joins import narrow_to, with_keys
 from starloom.plans.lease import require_no_load
 from starloom.sources.scratch import scratch_scope
 from starloom.sources.store import Change, TableStore
 
 logger = logging.getLogger(__name__)
 
+# The keys of an increment of up to so many rows are searched for in the stored files, without scanning them.
+SEARCHED_ROWS = 1000
+
 
 def start_stream(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], store: TableStore, name: str, interval: str | None
@@ -35,10 +38,18 @@ class Increment:
 
     rows: DataFrame
     row_count: int
+    _keys: dict[str, list] = field(default_factory=dict)
 
     def narrow(self, table: DataFrame, on: str) -> DataFrame:
-        """Thin out a large table to what this increment can concern, so that it need not be shuffled whole."""
-        return narrow_to(table, self.rows, on, self.row_count)
+        """Thin out a large table to what this increment can concern, so that it need not be shuffled whole.
+
+        Of a table that is sorted by ``on``, a small increment reads only the pages that hold its keys.
+        """
+        if self.row_count > SEARCHED_ROWS:
+            return narrow_to(table, self.rows, on, self.row_count)
+        if on not in self._keys:
+            self._keys[on] = sorted({row[0] for row in self.rows.select(on).dropna().collect()})
+        return with_keys(table, on, self._keys[on])
 
 
 @dataclass(frozen=True)
@@ -69,5 +80,8 @@ class Subscription:
             return
         increment = Increment(rows, rows.count())
         with scratch_scope():
-            self.store.commit(*(self.prepare(increment) if increment.row_count else ()), notes={note: number})
+            changes = self.prepare(increment) if increment.row_count else ()
+            self.store.commit(*changes, notes={note: number})
+        for change in changes:
+            self.store.tidy(change.table)
         logger.info("%s: increment %d applied, %d row(s)", self.name, number, increment.row_count)

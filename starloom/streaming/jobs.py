@@ -26,7 +26,7 @@ def stream_customer_delta(spark: SparkSession, sf_dir: str, store: TableStore |
     store = store or TableStore.temporary(spark, "stream")
     feed = stream_table(spark, sf_dir, "customer_feed")
     customers.follow_address_changes(feed, store, Extract.from_parquet(spark, sf_dir), FIRST_LOAD_AT).catch_up()
-    return customers.customer_history(store).read().join(customers.fed_persons(store), PERSON, "left_semi")
+    return customers.customer_history(store).join(customers.fed_persons(store), PERSON, "left_semi")
 
 
 def stream_order_upsert(spark: SparkSession, sf_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def stream_order_upsert(spark: SparkSession, sf_dir: str, store: TableStore | No
     updates = stream_table(spark, sf_dir, "order_updates")
     orders.follow_order_updates(updates, store, read_table(spark, sf_dir, "raw_orders")).catch_up()
     values = ["order_id", "customer_id", "order_status", "order_delivered_customer_date"]
-    return orders.order_state(store).read().select(*values, "last_update_id", "last_extracted_at", "update_count")
+    return orders.order_state(store).select(*values, "last_update_id", "last_extracted_at", "update_count")
 
 
 def stream_fact_load(spark: SparkSession, sf_dir: str, store: TableStore | None = None) -> DataFrame:

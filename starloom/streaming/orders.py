@@ -12,7 +12,6 @@ from starloom.sources.layouts import ORDERS
 from starloom.sources.scratch import materialize
 from starloom.sources.store import Change, TableStore
 from starloom.streaming.increments import Increment, Subscription
-from starloom.streaming.upserts import UpsertTable
 
 STATE_TABLE = "order_state"
 APPLIED_TABLE = "applied_updates"
@@ -20,16 +19,16 @@ APPLIED_TABLE = "applied_updates"
 _RECENCY = ["last_extracted_at", "last_update_id"]
 
 
-def order_state(store: TableStore) -> UpsertTable:
+def order_state(store: TableStore) -> DataFrame:
     """One row per order: its newest values, the update they came from and the number of its updates."""
-    return UpsertTable(store, STATE_TABLE, "order_id")
+    return store.read(STATE_TABLE)
 
 
 def follow_order_updates(updates: DataFrame, store: TableStore, orders: DataFrame) -> Subscription:
     """Start the table from ``orders`` and upsert the ``updates``. An older one is counted but overwrites nothing."""
-    state = order_state(store)
     never_updated = ["bigint(NULL) AS last_update_id", "timestamp(NULL) AS last_extracted_at", "0L AS update_count"]
-    state.create_if_missing(orders.selectExpr(*ORDERS.columns, *never_updated))
+    if STATE_TABLE not in store.tables:
+        store.replace(STATE_TABLE, orders.selectExpr(*ORDERS.columns, *never_updated), sorted_by="order_id")
 
     def prepare(increment: Increment) -> list[Change]:
         applied = increment.narrow(store.read(APPLIED_TABLE, or_empty="update_id bigint"), "update_id")
@@ -37,7 +36,7 @@ def follow_order_updates(updates: DataFrame, store: TableStore, orders: DataFram
         offered = fresh.selectExpr(
             *ORDERS.columns, "update_id AS last_update_id", "extracted_at AS last_extracted_at", "1L AS update_count"
         )
-        stored = increment.narrow(state.read(), "order_id")
+        stored = increment.narrow(order_state(store), "order_id")
         merged = (
             offered.withColumn("offered", F.lit(True))
             .unionByName(stored, allowMissingColumns=True)
@@ -52,13 +51,12 @@ def follow_order_updates(updates: DataFrame, store: TableStore, orders: DataFram
             .where("offered")
             .select("order_id", "newest.*", "update_count")
         )
-        upserted, ledger = concurrently(
+        return concurrently(
             store.spark,
             [
-                lambda: state.prepare_upsert(merged),
-                lambda: store.prepare(APPLIED_TABLE, fresh.select("update_id"), append=True),
+                lambda: store.prepare_update(STATE_TABLE, merged, ["order_id"]),
+                lambda: store.prepare(APPLIED_TABLE, fresh.select("update_id"), append=True, sorted_by="update_id"),
             ],
         )
-        return [*upserted, ledger]
 
     return Subscription("order_updates", updates, store, prepare)

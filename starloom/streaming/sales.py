@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.conform.dimensions import UNKNOWN_ID
-from starloom.conform.fact import FACT_KEY
+from starloom.conform.fact import FACT_KEY, FACT_TABLE
 from starloom.conform.star import ExtractStar
 from starloom.functions.money import MONEY, money_sum
 from starloom.operators.columns import named
 from starloom.operators.joins import lookup
 from starloom.operators.parallel import concurrently
-from starloom.plans.fact import prepare_sales, screen_lines
+from starloom.plans.fact import sales_writes, screen_against, screen_lines
 from starloom.sources.extract import Extract
 from starloom.sources.store import Change, TableStore
-from starloom.streaming.increments import Increment, Subscription
+from starloom.streaming.increments import SEARCHED_ROWS, Increment, Subscription
 
 QUARANTINE_TABLE = "fact_quarantine"
 DAILY_TABLE = "daily_revenue"
@@ -26,10 +26,17 @@ COUNTED_TABLE = "counted_sales"
 
 _DAILY_SCHEMA = f"order_date date, seller_state string, line_count bigint, order_count bigint, revenue {MONEY}"
 _COUNTED_SCHEMA = "order_id string, order_item_id int, seller_state string"
+_POINTERS = {"orders": "order_id", "payments": "order_id", "products": "product_id", "sellers": "seller_id"}
 
 
 def _as_extract(increment: Increment, standing: Extract) -> Extract:
-    return standing.with_tables(order_items=increment.rows, orders=increment.narrow(standing.orders, "order_id"))
+    """The increment's lines, with the standing tables thinned out to what they point to."""
+
+    def table(layout: str) -> DataFrame:
+        rows = standing.table(layout)
+        return increment.narrow(rows, _POINTERS[layout]) if layout in _POINTERS else rows
+
+    return Extract(table).with_tables(order_items=increment.rows)
 
 
 def with_listed_ids(extract: Extract, lines: DataFrame) -> DataFrame:
@@ -48,22 +55,21 @@ def follow_lines(
 ) -> Subscription:
     """Send each distinct line to the fact or to quarantine, by the rules of the nightly load.
 
-    A line's ``load_batch_id`` is the number of the commit that stored it. To feed a loaded warehouse,
+    A line's ``load_batch_id`` is that of the next batch to be opened. To feed a loaded warehouse,
     pass ``partial(with_dimension_keys, store)`` as ``add_keys``.
     """
 
     def prepare(increment: Increment) -> list[Change]:
         extract = _as_extract(increment, standing)
-        lines = screen_lines(store, extract, item_count=increment.row_count)
+        if increment.row_count <= SEARCHED_ROWS and FACT_TABLE in store.tables:
+            lines = screen_against(increment.narrow(store.read(FACT_TABLE), "order_id"), extract)
+        else:
+            lines = screen_lines(store, extract, item_count=increment.row_count)
         quarantined = increment.narrow(store.read(QUARANTINE_TABLE, or_empty=lines.rejects.schema), "order_id")
         rejects = lines.rejects.join(quarantined, FACT_KEY, "left_anti")
-        return concurrently(
-            store.spark,
-            [
-                lambda: prepare_sales(store, store.commit_number + 1, lines, partial(add_keys, extract)),
-                lambda: store.prepare(QUARANTINE_TABLE, rejects, append=True),
-            ],
-        )
+        writes = sales_writes(store, store.note("last_batch_id", 0) + 1, lines, partial(add_keys, extract))
+        writes.append(partial(store.prepare, QUARANTINE_TABLE, rejects, append=True, sorted_by="order_id"))
+        return concurrently(store.spark, writes)
 
     return Subscription("fact_lines", items, store, prepare)
 
@@ -90,7 +96,7 @@ def follow_daily_revenue(items: DataFrame, store: TableStore, standing: Extract)
             .where("array_contains(items, order_item_id) IS NOT TRUE")
             .selectExpr(*sales.columns, "array_contains(states, struct(seller_state)) IS NOT TRUE AS new_order")
         )
-        counted = store.prepare(COUNTED_TABLE, fresh, append=True)
+        counted = store.prepare(COUNTED_TABLE, fresh, append=True, sorted_by="order_id")
         additions = (
             store.written_rows(counted)
             .groupBy(*cell)
