@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.conform.calendar import STANDARD_CALENDAR, Calendar
-from starloom.conform.customers import PERSON, address_history, first_addresses
+from starloom.conform.customers import PERSON, address_history, purchase_order
 from starloom.conform.dimensions import (
     CUSTOMER,
     DIMENSIONS,
@@ -42,7 +42,9 @@ from starloom.conform.payments import UNKNOWN_CODE, primary_payment_types
 from starloom.functions.dates import day_of_key, month_start
 from starloom.operators.columns import named
 from starloom.operators.joins import lookup
+from starloom.operators.picks import first_row
 from starloom.sources.extract import Extract
+from starloom.sources.scratch import materialize
 from starloom.sources.store import TableStore
 from starloom.sources.tables import FIRST_LOAD_AT
 
@@ -186,16 +188,28 @@ class ExtractStar(Star):
     def _orders(self, columns: Collection[str]) -> DataFrame:
         """Sound orders with their attributes, joined before the lines multiply them."""
         extract, address = self._extract, _asked(_ADDRESS, columns)
-        orders = typed_orders(extract.orders, self._calendar).where(f"order_fault = {SOUND}")
+        orders = typed_orders(extract.orders, self._calendar)
         if address or PERSON in columns or "purchase_state" in columns:
-            own_row = {PERSON: PERSON, "purchase_state": "customer_state"}
+            own_row = {PERSON: PERSON, "purchase_state": "customer_state", **{name: name for name in address}}
             orders = _attach(orders, extract.customers, "customer_id", own_row)
         if address:
-            orders = _attach(orders, first_addresses(extract.customers, extract.orders), PERSON, address)
+            orders = self._with_first_address(orders, columns, list(address))
+        orders = orders.where(f"order_fault = {SOUND}")
         if "payment_type" in columns:
             orders = orders.join(primary_payment_types(extract.payments), "order_id", "left")
         return orders.withColumn("order_month", month_start("order_date"))
 
+    @staticmethod
+    def _with_first_address(placed: DataFrame, columns: Collection[str], address: list[str]) -> DataFrame:
+        """Exchange each order's own address for its person's first, from one join of orders and customers.
+
+        A person with a sound order has a dated customer row, so their rows without an order cannot be the first.
+        """
+        needed = {*columns, "order_id", "order_status", "order_date", "order_fault", "customer_id", PERSON}
+        kept = [name for name in placed.columns if name in needed]
+        placed = materialize(placed.selectExpr(*kept, "order_purchase_timestamp AS purchase_text")).rows
+        return lookup(placed.drop(*address), first_row(placed, [PERSON], purchase_order(), address), PERSON)
+
     def _products(self) -> DataFrame:
         return product_members(self._extract.products, self._extract.categories)
 

@@ -10,13 +10,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.conform import star
 from starloom.conform.fact import decide_lines
 from starloom.conform.star import ExtractStar
 from starloom.operators.joins import lookup
+from starloom.plans.fact import with_dimension_keys
+from starloom.plans.warehouse import Warehouse
 from starloom.reports import revenue
 from starloom.reports.catalog import REPORTS
+from starloom.sources.extract import Extract
 from starloom.sources.layouts import ORDER_ITEMS, ORDERS
-from starloom.sources.scratch import few_rows
+from starloom.sources.scratch import few_rows, materialize
 from tests.folders import order
 
 
@@ -39,6 +43,22 @@ def test_monthly_revenue_reads_only_its_columns_and_shuffles_each_table_once(spr
     assert plan.count("ReadSchema") == plan.count("hashpartitioning(order_id") == 2
 
 
+@pytest.mark.parametrize("name", ["revenue_state_category", "top_categories_by_state", "late_delivery_cube"])
+def test_state_reports_join_customers_to_orders_once(spread, messy, monkeypatch, name):
+    plans = []
+    monkeypatch.setattr(star, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    plans.append(plan_of(REPORTS[name].build(ExtractStar.from_parquet(spread, messy))))
+    assert "".join(plans).count("raw_orders.parquet") == "".join(plans).count("raw_customers.parquet") == 1
+
+
+def test_new_lines_are_shuffled_three_times_for_four_dimensions(spread, messy):
+    warehouse = Warehouse.temporary(spread, messy)
+    warehouse.full_load()
+    extract = Extract.from_parquet(spread, messy)
+    keyed = with_dimension_keys(warehouse.store, extract, extract.order_items)
+    assert len(re.findall(r"Exchange\nInput .*freight_value", plan_of(keyed))) == 3
+
+
 def test_top_ranks_are_cut_down_before_their_shuffle(spread, messy):
     plan = plan_of(revenue.top_categories_by_state(ExtractStar.from_parquet(spread, messy)))
     assert re.search(r"rank\(revenue#\d+\), 3, Partial", plan)
