@@ -1,50 +1,98 @@
-"""One load at a time."""
+"""One load at a time, by a short lease that its holder keeps renewing.
+
+A killed load stops renewing, so the next one takes over within the lease's term without anyone's help. A holder
+that was only presumed dead can do no harm: once anyone else has committed, each of its own commits fails.
+"""
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from threading import Event, Thread
 
 from starloom.sources.store import ConcurrentWrite, TableStore
 
-# Longer than a load takes, shorter than the time to the next night's load.
-LEASE_TERM = timedelta(hours=20)
+logger = logging.getLogger(__name__)
+
+_POLL_SECONDS = 0.2
 
 
 class LoadInProgress(RuntimeError):
     """Another load holds the warehouse."""
 
 
-def require_no_load(store: TableStore) -> None:
-    """Move to the store's latest commit, and raise ``LoadInProgress`` if a load holds it."""
+@dataclass(frozen=True)
+class LeaseTerms:
+    """A lease is renewed at every ``renewal`` interval, and runs out a ``term`` after the last time."""
+
+    term: timedelta = timedelta(minutes=2)
+    renewal: timedelta = timedelta(seconds=20)
+
+
+def _unexpired_lease(store: TableStore) -> dict | None:
     store.refresh()
     held = store.note("lease")
-    if held and datetime.fromisoformat(held["until"]) > datetime.now(UTC):
-        raise LoadInProgress(f"application {held['holder']} holds {store.root} until {held['until']}")
+    return held if held and datetime.fromisoformat(held["until"]) > datetime.now(UTC) else None
+
+
+def _in_progress(store: TableStore, held: dict) -> LoadInProgress:
+    return LoadInProgress(f"application {held['holder']} holds {store.root}")
+
+
+def require_no_load(store: TableStore) -> None:
+    """Move to the store's latest commit, and raise ``LoadInProgress`` if a load may still hold it."""
+    if held := _unexpired_lease(store):
+        raise _in_progress(store, held)
+
+
+def _outwait_dead_holder(store: TableStore) -> None:
+    """Watch a lease until it runs out or is released. One that is renewed meanwhile has a live holder."""
+    first = held = _unexpired_lease(store)
+    while held:
+        if held != first:
+            raise _in_progress(store, held)
+        time.sleep(_POLL_SECONDS)
+        held = _unexpired_lease(store)
 
 
 @contextmanager
-def load_lease(store: TableStore, term: timedelta = LEASE_TERM) -> Iterator[None]:
-    """Hold the store for the work inside.
-
-    The lease of a killed load runs out by itself. A holder that was only presumed dead can do no
-    harm: once anyone else has committed, each of its own commits fails.
-    """
-    require_no_load(store)
-    lease = {"holder": store.spark.sparkContext.applicationId, "until": (datetime.now(UTC) + term).isoformat()}
+def load_lease(store: TableStore, terms: LeaseTerms = LeaseTerms()) -> Iterator[None]:
+    """Hold the store for the work inside, however long it takes, or raise ``LoadInProgress``."""
+    holder, finished = store.spark.sparkContext.applicationId, Event()
+
+    def extend() -> None:
+        store.commit(notes={"lease": {"holder": holder, "until": (datetime.now(UTC) + terms.term).isoformat()}})
+
+    def keep_renewing() -> None:
+        while not finished.wait(terms.renewal.total_seconds()):
+            try:
+                extend()
+            except ConcurrentWrite:
+                return
+            except Exception:
+                logger.warning("the lease on %s could not be renewed this time", store.root, exc_info=True)
+
+    _outwait_dead_holder(store)
     try:
-        store.commit(notes={"lease": lease})
+        extend()
     except ConcurrentWrite as error:
         raise LoadInProgress(f"another load has just taken {store.root}") from error
+    renewer = Thread(target=keep_renewing, name="lease-renewal", daemon=True)
+    renewer.start()
     try:
         yield
     finally:
+        finished.set()
+        renewer.join()
         with suppress(ConcurrentWrite):
             store.commit(notes={"lease": None})
 
 
 def revoke_lease(store: TableStore) -> None:
-    """End a killed load's lease now instead of waiting for it to run out."""
+    """Take the lease from a load that is alive but stuck. That load can commit nothing more."""
     store.refresh()
     store.commit(notes={"lease": None})
