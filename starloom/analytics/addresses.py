@@ -51,25 +51,34 @@ def change_kinds(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def backfilled_history(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Address versions dated by the purchases made from them, with each version's ``order_count``.
-
-    A reseller may have millions of purchases and of versions, so neither is sorted in a plain window.
-    """
+def _purchase_moments(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per person and instant of purchase, the ``orders``, their ``address``, and whether that ``opens`` a version."""
     purchases = computed_once(order_addresses(customers, orders), moment=as_instant("purchase_text"))
     moments = (
         purchases.where("moment IS NOT NULL")
         .groupBy(PERSON, "moment")
         .agg(*named(orders=F.count("*"), address=F.max_by(F.struct(*ADDRESS), "customer_id")))
     )
-    openings = (
-        OrderedRows(moments, [PERSON], ["moment"])
-        .scan(sums=["orders"], neighbours=["address"])
-        .where("address IS DISTINCT FROM previous_address")
-        .selectExpr(PERSON, "moment", "address", "total_orders - running_orders + orders AS orders_to_come")
+    return OrderedRows(moments, [PERSON], ["moment"]).scan(sums=["orders"], neighbours=["address"]).selectExpr(
+        PERSON,
+        "moment",
+        "address",
+        "int(address IS DISTINCT FROM previous_address) AS opens",
+        "total_orders - running_orders + orders AS orders_to_come",
     )
+
+
+def purchase_versions(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each person's instants of purchase with the address ``version`` valid then, so that no range join is needed."""
+    moments = _purchase_moments(customers, orders)
+    counted = OrderedRows(moments, [PERSON], ["moment"]).scan(sums=["opens"])
+    return counted.selectExpr(*moments.columns, "int(running_opens) AS version")
+
+
+def history_of_purchases(moments: DataFrame) -> DataFrame:
+    """The address versions that instants of purchase open, with each version's ``order_count``."""
     return (
-        OrderedRows(openings, [PERSON], ["moment"])
+        OrderedRows(moments.where("opens = 1"), [PERSON], ["moment"])
         .scan(neighbours=["moment", "orders_to_come"])
         .select(
             PERSON,
@@ -85,6 +94,14 @@ def backfilled_history(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def backfilled_history(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Address versions dated by the purchases made from them.
+
+    A reseller may have millions of purchases and of versions, so neither is sorted in a plain window.
+    """
+    return history_of_purchases(_purchase_moments(customers, orders))
+
+
 def versions_at_update(updates: DataFrame, customers: DataFrame, history: DataFrame) -> DataFrame:
     """Each order update with the address version of its person that was valid when it was extracted."""
     distinct = updates.select("update_id", "order_id", "extracted_at", "customer_id").distinct()

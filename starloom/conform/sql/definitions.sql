@@ -105,6 +105,15 @@ merged_lines AS (
     FROM judged_lines AS later
     LEFT JOIN sound_lines AS kept ON kept.order_id = later.order_id AND kept.order_item_id = later.order_item_id
 ),
+-- The fact after the updated orders were merged into it, and whether that merge wrote the line.
+updated_fact AS (
+    SELECT order_id, coalesce(kept.month_start, accepted.month_start) AS month_start,
+           coalesce(accepted.order_status, kept.order_status) AS order_status,
+           coalesce(kept.price, accepted.price) AS price, moved_on IS NOT NULL AS written
+    FROM sound_lines AS kept
+    FULL JOIN (FROM merged_lines WHERE origin = 'updated' AND error_code IS NULL AND moved_on) AS accepted
+        USING (order_id, order_item_id)
+),
 
 -- Persons and their addresses.
 customer_rows AS (
@@ -201,23 +210,39 @@ sales AS (
 
 -- Reports that others build on. DuckDB divides decimals as floats, so a quotient a / b is rounded
 -- in whole numbers, as (2a + b) // 2b.
-revenue_by_month AS (
-    SELECT month_start, year(month_start)::INTEGER AS year_num, month(month_start)::INTEGER AS month_num, order_count,
-           (cents * 0.01)::DECIMAL(18, 2) AS revenue,
+fact_sales AS (
+    SELECT * FROM (
+        SELECT origin, order_id, month_start, order_status, price FROM judged_lines
+        WHERE origin <> 'updated' AND error_code IS NULL
+        UNION ALL SELECT 'updated', order_id, month_start, order_status, price FROM updated_fact
+    )
+    WHERE order_status NOT IN ('canceled', 'unavailable')
+),
+months_of_sales AS (
+    SELECT origin, month_start, year(month_start)::INTEGER AS year_num, month(month_start)::INTEGER AS month_num,
+           order_count, (cents * 0.01)::DECIMAL(18, 2) AS revenue,
            ((2 * cents + order_count) // nullif(2 * order_count, 0) * 0.01)::DECIMAL(18, 2) AS avg_order_value,
            (earlier * 0.01)::DECIMAL(18, 2) AS prev_month_revenue,
            (sign(cents - earlier) * ((2000 * abs(cents - earlier) + earlier) // nullif(2 * earlier, 0))
                * 0.1)::DECIMAL(18, 1) AS mom_growth_pct,
-           (sum(cents) OVER (PARTITION BY year(month_start) ORDER BY month_start) * 0.01)::DECIMAL(18, 2) AS ytd_revenue
+           (sum(cents) OVER (PARTITION BY origin, year(month_start) ORDER BY month_start) * 0.01)::DECIMAL(18, 2)
+               AS ytd_revenue
     FROM (
-        SELECT month_start, count(DISTINCT order_id) AS order_count, coalesce(sum(price) * 100, 0)::BIGINT AS cents,
-               lag(cents) OVER (ORDER BY month_start) AS earlier
-        FROM (SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
-            FROM sales)
-        LEFT JOIN sales USING (month_start)
-        GROUP BY month_start
+        SELECT origin, month_start, count(DISTINCT order_id) AS order_count,
+               coalesce(sum(price) * 100, 0)::BIGINT AS cents,
+               lag(cents) OVER (PARTITION BY origin ORDER BY month_start) AS earlier
+        FROM (
+            SELECT origin,
+                   unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+            FROM fact_sales GROUP BY origin
+        )
+        LEFT JOIN fact_sales USING (origin, month_start)
+        GROUP BY origin, month_start
     )
 ),
+revenue_by_month AS (
+    SELECT * EXCLUDE (origin) FROM months_of_sales WHERE origin = 'raw'
+),
 person_sales AS (
     SELECT *, min(month_start) OVER (PARTITION BY customer_unique_id) AS cohort_month,
            max(month_start) OVER () AS latest_month

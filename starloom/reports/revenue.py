@@ -25,9 +25,13 @@ def _totals(order_revenue: DataFrame, *keys: str) -> DataFrame:
     return order_revenue.groupBy(*keys).agg(*named(order_count=F.count("*"), revenue=money_sum("revenue")))
 
 
-def monthly_trend(order_revenue: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per ``keys``, each month from the first to the last with sales, with growth and year to date."""
-    months = _totals(order_revenue.withColumn("month", month_index("order_month")), *keys, "month")
+def monthly_totals(order_revenue: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per ``keys`` and ``month_start``, the orders and their revenue."""
+    return _totals(order_revenue, *keys, "order_month").withColumnRenamed("order_month", "month_start")
+
+
+def _trend(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    months = totals.withColumn("month", month_index("month_start"))
     dense = fill_gaps(months, keys, "month", ["order_count", "revenue"])
     previous = F.lag("revenue").over(Window.partitionBy(*keys).orderBy("month"))
     in_year = Window.partitionBy(*keys, F.expr("month div 12")).orderBy("month")
@@ -44,9 +48,19 @@ def monthly_trend(order_revenue: DataFrame, keys: Sequence[str] = ()) -> DataFra
     )
 
 
+def monthly_trend(order_revenue: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per ``keys``, each month from the first to the last with sales, with growth and year to date."""
+    return _trend(monthly_totals(order_revenue, keys), keys)
+
+
 def monthly_revenue(star: Star) -> DataFrame:
     """Revenue by month, empty months included, against the month before and the year so far."""
-    return monthly_trend(star.order_revenue("order_month")).select(
+    return monthly_report(monthly_totals(star.order_revenue("order_month")))
+
+
+def monthly_report(totals: DataFrame) -> DataFrame:
+    """The rows of ``monthly_revenue``, from the ``monthly_totals`` of the months with sales."""
+    return _trend(totals).select(
         "month_start",
         *named(year_num=F.year("month_start"), month_num=F.month("month_start")),
         "order_count",
