@@ -49,13 +49,13 @@ class StepFailed(RuntimeError):
 
 @contextmanager
 def step(name: str, source_key: str | None = None, error_code: int | None = None) -> Iterator[None]:
-    """Name the work inside, so that the error log can say where a load failed."""
+    """Name the work inside, so that the error log can say where a load failed. An error may name its own key."""
     try:
         yield
     except StepFailed:
         raise
     except Exception as error:
-        raise StepFailed(name, source_key, error_code, error) from error
+        raise StepFailed(name, getattr(error, "source_key", source_key), error_code, error) from error
 
 
 @dataclass

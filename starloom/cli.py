@@ -3,54 +3,35 @@
 from __future__ import annotations
 
 import json
-import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
-from enum import IntEnum
-from functools import partial
+from datetime import date
 from pathlib import Path
 from typing import NoReturn
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.conform.calendar import STANDARD_CALENDAR, Calendar
 from starloom.estimates.statistics import column_statistics
 from starloom.exports.change_file import last_full_load_was_clean, moved_customers, write_change_file
 from starloom.exports.dashboard_files import export_cohort_retention, export_revenue_trend
-from starloom.plans.lease import LoadInProgress, load_lease, revoke_lease
+from starloom.plans.lease import load_lease, revoke_lease
+from starloom.plans.outcomes import BadArguments, Exit, run_unattended
 from starloom.plans.staging import staged_extract
-from starloom.plans.warehouse import Gate, UnknownSource, Warehouse
+from starloom.plans.warehouse import Gate, Warehouse
 from starloom.quality.checks import CheckFailed, check_invariants, require_passed
-from starloom.quality.drift import drift_gate, extract_shape
-from starloom.quality.gate import LoadRefused, key_gate
+from starloom.quality.drift import BASELINE_TABLE, drift_gate, extract_shape
+from starloom.quality.gate import key_gate, person_gate
 from starloom.reports.catalog import KEYS_TABLE, publish_reports, register_views
+from starloom.reports.refresh import refresh_monthly_revenue
 from starloom.session import build_session
-from starloom.sources.csv_files import read_quoted
+from starloom.sources.change_sources import CsvChanges
 from starloom.sources.layouts import CUSTOMERS
-from starloom.sources.locations import RAW_DIR, CsvSource, LandedSource, ParquetSource
+from starloom.sources.locations import DELTA_DIR, RAW_DIR, CsvSource, LandedSource, ParquetSource
 from starloom.sources.store import TableStore
-from starloom.streaming.change_files import follow_change_files
+from starloom.streaming.change_files import ChangeFileFollower
 
-logger = logging.getLogger(__name__)
-
-SOURCE_FORMATS = {"csv": CsvSource, "parquet": ParquetSource, "landed": LandedSource}
-
-
-class Exit(IntEnum):
-    """What the exit code tells the scheduler."""
-
-    DONE = 0
-    FAILED = 1
-    DONE_WITH_REJECTS = 2
-    ANOTHER_LOAD_RUNNING = 3
-    BAD_ARGUMENTS = 4
-    REFUSED_BY_GATE = 5
-
-
-class BadArguments(ValueError):
-    """The command line or the settings file cannot be understood."""
+SOURCE_FORMATS = {"csv": CsvSource, "parquet": ParquetSource, "landed": LandedSource, "changes": CsvChanges}
 
 
 class _Parser(ArgumentParser):
@@ -72,16 +53,34 @@ def open_warehouse(spark: SparkSession, settings_file: str) -> Warehouse:
     return Warehouse(TableStore(spark, root), sources, calendar)
 
 
-def _gate(warehouse: Warehouse, kind: str) -> Gate:
-    if kind == "keys":
-        return partial(key_gate, warehouse.known_keys())
-    baseline = extract_shape(staged_extract(warehouse.store), warehouse.calendar)
-    return partial(drift_gate, baseline, calendar=warehouse.calendar)
+def _staged_shape(warehouse: Warehouse) -> DataFrame:
+    return extract_shape(staged_extract(warehouse.store), warehouse.calendar)
+
+
+def _gate(warehouse: Warehouse, kind: str | None, for_changes: bool = False) -> Gate | None:
+    """The gate reads the warehouse only when it is called, which is under the lease."""
+
+    def baseline() -> DataFrame:
+        store = warehouse.store
+        shape = store.read(BASELINE_TABLE) if BASELINE_TABLE in store.tables else _staged_shape(warehouse)
+        return shape.where(shape.layout == CUSTOMERS.name) if for_changes else shape
+
+    gates = {
+        "keys": lambda extract: (person_gate if for_changes else key_gate)(warehouse.known_keys(), extract),
+        "drift": lambda extract: drift_gate(baseline(), extract, warehouse.calendar),
+    }
+    return gates.get(kind)
 
 
 def load(warehouse: Warehouse, options: Namespace) -> int:
     """Run the nightly load from one of the configured sources."""
-    return warehouse.full_load(options.source, gate=options.gate and _gate(warehouse, options.gate)).code
+    return warehouse.full_load(options.source, gate=_gate(warehouse, options.gate)).code
+
+
+def learn_shape(warehouse: Warehouse, _: Namespace) -> None:
+    """Keep the shape of the staged extract as the drift gate's baseline, until it is learned again."""
+    with load_lease(warehouse.store):
+        warehouse.store.replace(BASELINE_TABLE, _staged_shape(warehouse))
 
 
 def cut_changes(warehouse: Warehouse, options: Namespace) -> None:
@@ -93,14 +92,16 @@ def cut_changes(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def load_changes(warehouse: Warehouse, options: Namespace) -> int:
-    """Apply an address change file to the customer history, as of now."""
-    rows = read_quoted(warehouse.store.spark, options.path, CUSTOMERS)
-    return warehouse.load_change_files(rows.withColumn("feed_at", F.lit(datetime.now(UTC)))).code
+    """Apply address changes from one of the configured sources to the customer history, as of now."""
+    gate = _gate(warehouse, options.gate, for_changes=True)
+    return warehouse.load_changes(options.source, options.file, gate=gate).code
 
 
-def follow_changes(warehouse: Warehouse, options: Namespace) -> None:
-    """Apply the change files that have appeared in a folder since the last call."""
-    follow_change_files(warehouse, options.path).awaitTermination()
+def follow_changes(warehouse: Warehouse, options: Namespace) -> int:
+    """Apply the change files that have appeared in a configured source since the last call."""
+    follower = ChangeFileFollower(warehouse, options.source, _gate(warehouse, options.gate, for_changes=True))
+    follower.catch_up()
+    return Exit.FAILED if follower.broken else Exit.DONE
 
 
 def rekey(warehouse: Warehouse, _: Namespace) -> None:
@@ -108,6 +109,16 @@ def rekey(warehouse: Warehouse, _: Namespace) -> None:
     warehouse.rekey_late_members()
 
 
+def load_orders(warehouse: Warehouse, _: Namespace) -> None:
+    """Bring the order fact, with each order's milestones, up to date with the last full load."""
+    warehouse.load_orders()
+
+
+def backfill(warehouse: Warehouse, _: Namespace) -> None:
+    """Date the customer history by the staged orders, and point each line at the version valid at its purchase."""
+    warehouse.backfill_customers()
+
+
 def check(warehouse: Warehouse, _: Namespace) -> None:
     """Verify the keys and the address history."""
     results = check_invariants(warehouse.store, warehouse.calendar)
@@ -131,6 +142,11 @@ def publish(warehouse: Warehouse, options: Namespace) -> None:
     target.replace(KEYS_TABLE, warehouse.known_keys())
 
 
+def refresh(warehouse: Warehouse, options: Namespace) -> None:
+    """Update the published monthly revenue from only the months in which lines were written since."""
+    refresh_monthly_revenue(warehouse.store, TableStore(warehouse.store.spark, options.path))
+
+
 def export(warehouse: Warehouse, options: Namespace) -> None:
     """Write the two dashboard files to a folder."""
     star = warehouse.star()
@@ -145,7 +161,7 @@ def statistics(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def compact(warehouse: Warehouse, options: Namespace) -> None:
-    """Rewrite a table that many loads have left in small files."""
+    """Rewrite a table with its recent updates folded in, in files of a good size."""
     with load_lease(warehouse.store):
         warehouse.store.compact(options.table)
 
@@ -158,7 +174,7 @@ def unused(warehouse: Warehouse, _: Namespace) -> None:
 
 
 def unlock(warehouse: Warehouse, _: Namespace) -> None:
-    """End the lease of a load that was killed."""
+    """Take the lease from a load that is stuck. That of a killed load runs out by itself."""
     revoke_lease(warehouse.store)
 
 
@@ -172,35 +188,29 @@ def _parser() -> ArgumentParser:
         arguments.set_defaults(action=action)
         return arguments
 
-    loading = command(load)
-    loading.add_argument("--source", default=RAW_DIR)
-    loading.add_argument("--gate", choices=("keys", "drift"), help="check the extract first")
+    for action in (load, load_changes, follow_changes):
+        loading = command(action)
+        loading.add_argument("--source", default=RAW_DIR if action is load else DELTA_DIR)
+        loading.add_argument("--gate", choices=("keys", "drift"), help="check the input first")
+        if action is load_changes:
+            loading.add_argument("--file", help="a file or folder within the source, instead of all of it")
     querying = command(sql)
     querying.add_argument("query")
     querying.add_argument("--rows", type=int, default=100, help="how many rows to print")
     for action in (statistics, compact):
         command(action).add_argument("table")
-    for action in (cut_changes, load_changes, follow_changes, publish, export):
+    for action in (cut_changes, publish, refresh, export):
         command(action).add_argument("path")
-    for action in (rekey, check, unused, unlock):
+    for action in (learn_shape, load_orders, backfill, rekey, check, unused, unlock):
         command(action)
     return parser
 
 
 def main(arguments: Sequence[str], spark: SparkSession | None = None) -> Exit:
     """Run one command and return its exit code."""
-    try:
+
+    def run() -> int | None:
         options = _parser().parse_args(arguments)
-        return Exit(options.action(open_warehouse(spark or build_session(), options.settings), options) or 0)
-    except (BadArguments, UnknownSource) as error:
-        logger.error("%s", error)
-        return Exit.BAD_ARGUMENTS
-    except LoadInProgress as error:
-        logger.warning("skipped: %s", error)
-        return Exit.ANOTHER_LOAD_RUNNING
-    except LoadRefused as error:
-        logger.warning("nothing loaded: %s", error)
-        return Exit.REFUSED_BY_GATE
-    except Exception:
-        logger.exception("the command failed")
-        return Exit.FAILED
+        return options.action(open_warehouse(spark or build_session(), options.settings), options)
+
+    return run_unattended(run)

@@ -46,8 +46,14 @@ def order_addresses(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def first_addresses(customers: DataFrame, orders: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """One address per person, or per person and load if ``per`` names what tells loads apart."""
-    return first_row(with_purchase_text(customers, orders), [PERSON, *per], purchase_order(), ADDRESS)
+    """One address per person, or per person and load if ``per`` names what tells loads apart.
+
+    Rows from files have a ``line_id``, and their ids may be null or repeated: null sorts last, and the later line wins.
+    """
+    order = purchase_order()
+    if "line_id" in customers.columns:
+        order = [*nulls_greatest("purchase_text"), *nulls_greatest("customer_id"), -F.col("line_id")]
+    return first_row(with_purchase_text(customers, orders), [PERSON, *per], order, ADDRESS)
 
 
 def later_feed_rows(feed: DataFrame, after: datetime) -> DataFrame:

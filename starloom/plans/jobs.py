@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.audit.log import FULL, MAX_KEY_LENGTH, AuditLog
+from starloom.audit.log import FULL, MAX_KEY_LENGTH, AuditLog, Batch
 from starloom.conform import payments
 from starloom.conform.calendar import DATE_TABLE, STANDARD_CALENDAR
-from starloom.conform.customers import PERSON
+from starloom.conform.customers import ADDRESS, PERSON
 from starloom.conform.dimensions import CUSTOMER, PAYMENT_TYPE, PRODUCT, PRODUCT_MEASURES, SELLER, UNKNOWN_ID, Dimension
 from starloom.conform.fact import DATE_ROLES, FACT_KEY, FACT_STEP, FACT_TABLE
+from starloom.conform.fulfilment import ORDER_FACT_TABLE
 from starloom.conform.orders import updated_orders
 from starloom.exports.change_file import moved_customers, write_change_file
+from starloom.functions.logic import differs
 from starloom.functions.text import as_day
 from starloom.operators.joins import lookup, narrow_to
 from starloom.plans.dimensions import (
@@ -25,18 +29,19 @@ from starloom.plans.dimensions import (
     overwrite_members,
     stored_members,
 )
-from starloom.plans.fact import ScreenedLines, merge_sales, screen_lines
-from starloom.plans.staging import stage_extract
+from starloom.plans.fact import ScreenedLines, merge_sales, screen_against, screen_lines, with_dimension_keys
+from starloom.plans.fulfilment import merge_orders
+from starloom.plans.staging import commit_staged, copy_extract
 from starloom.plans.warehouse import STAR_TABLES, Warehouse
 from starloom.quality.checks import CheckFailed
 from starloom.quality.fingerprint import table_fingerprints
 from starloom.reports.customers import address_moves
-from starloom.sources.csv_files import read_quoted
+from starloom.sources.change_sources import CutChanges
 from starloom.sources.delivery import Delivery
 from starloom.sources.extract import Extract
-from starloom.sources.layouts import CUSTOMERS, ORDERS
-from starloom.sources.locations import LANDING_DIR, RAW_DIR, LandedSource
-from starloom.sources.scratch import scratch_folder
+from starloom.sources.layouts import ORDERS, PAYMENTS
+from starloom.sources.locations import DELTA_DIR, LANDING_DIR, RAW_DIR, LandedSource
+from starloom.sources.scratch import no_rows, scratch_folder
 from starloom.sources.store import TableStore
 from starloom.sources.tables import FIRST_LOAD_AT, read_table
 
@@ -103,7 +108,7 @@ def stage_extract_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     delivery = LandedSource(sf_dir).delivery(spark)
     store = TableStore.temporary(spark, "staging")
     with AuditLog(store).batch(FULL, LANDING_DIR) as batch:
-        stage_extract(store, batch, delivery.as_extract(keep_repeats=True))
+        commit_staged(store, batch, copy_extract(store, delivery.as_extract(keep_repeats=True)))
     return delivery.all_records
 
 
@@ -132,7 +137,8 @@ def dim_payment_type_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dim_product_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The products of the extract, overwritten from those delivered files whose measures are all numbers."""
-    delivery = Delivery(read_table(spark, sf_dir, "landing_lines"), {"products": list(PRODUCT_MEASURES.values())})
+    numeric = {"products": list(PRODUCT_MEASURES.values())}
+    delivery = Delivery.of_lines(read_table(spark, sf_dir, "landing_lines"), numeric)
     delivered = delivery.as_extract().with_tables(categories=read_table(spark, sf_dir, "raw_categories"))
     return _merged_twice(spark, sf_dir, PRODUCT, delivered)
 
@@ -168,13 +174,12 @@ def customer_delta_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def customer_delta_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the customers, cut a change file from the same extract and load it; returns the versions it touched."""
-    warehouse, extract = _with_customers(spark, sf_dir)
-    path = f"{scratch_folder(spark, 'change-file')}/customer_delta.csv"
-    write_change_file(moved_customers(extract.customers, extract.orders), path)
-    filed = read_quoted(spark, path, CUSTOMERS)
-    loaded_at = FIRST_LOAD_AT + NIGHT
-    warehouse.load_change_files(filed.withColumn("feed_at", F.lit(loaded_at)), extract.orders)
-    again = warehouse.load_change_files(filed.withColumn("feed_at", F.lit(loaded_at + NIGHT)), extract.orders)
+    loaded, extract = _with_customers(spark, sf_dir)
+    cut = CutChanges(scratch_folder(spark, "change-file"))
+    write_change_file(moved_customers(extract.customers, extract.orders), f"{cut.folder}/customer_delta.csv")
+    warehouse, loaded_at = Warehouse(loaded.store, {DELTA_DIR: cut}), FIRST_LOAD_AT + NIGHT
+    warehouse.load_changes(started_at=loaded_at, orders=extract.orders)
+    again = warehouse.load_changes(started_at=loaded_at + NIGHT, orders=extract.orders)
     if any(counts != MemberCounts(0, 0) for counts in again.members.values()):
         raise CheckFailed(f"loading the change file a second time changed the history: {again.members}")
     touched = F.lit(loaded_at).isin(F.col("effective_from"), F.col("effective_to"))
@@ -218,14 +223,23 @@ def fact_line_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _fact_after_updates(spark: SparkSession, folder: str) -> tuple[TableStore, ScreenedLines]:
-    """Merge the extract's lines into a fact without dimensions, then again under the updated orders."""
-    store, extract = TableStore.temporary(spark, "fact"), Extract.from_parquet(spark, folder)
-    later = extract.with_tables(orders=updated_orders(extract.orders, read_table(spark, folder, "order_updates")))
-    for source in (extract, later):
+def merged_nights(store: TableStore, folder: str) -> Iterator[tuple[Batch, Extract, ScreenedLines]]:
+    """Merge the extract's lines into a fact without dimensions, then again under the updated orders.
+
+    Each night is yielded once its batch has ended.
+    """
+    extract, updates = Extract.from_parquet(store.spark, folder), read_table(store.spark, folder, "order_updates")
+    for source in (extract, extract.with_tables(orders=updated_orders(extract.orders, updates))):
         with AuditLog(store).batch(FULL, RAW_DIR) as batch:
-            lines = screen_lines(store, source)
+            # Every line is delivered again, so all of the fact is concerned.
+            lines = screen_against(store.read(FACT_TABLE) if FACT_TABLE in store.tables else None, source)
             merge_sales(store, batch, lines)
+        yield batch, source, lines
+
+
+def _fact_after_updates(spark: SparkSession, folder: str) -> tuple[TableStore, ScreenedLines]:
+    store = TableStore.temporary(spark, "fact")
+    *_, (_, _, lines) = merged_nights(store, folder)
     return store, lines
 
 
@@ -253,3 +267,26 @@ def late_dimension_rekey(spark: SparkSession, sf_dir: str) -> DataFrame:
     arrivals = products.union(sellers).toDF("dimension", "member_id", "member_attribute")
     repairs = lookup(warehouse.rekey_late_members(), arrivals, ["dimension", "member_id"])
     return repairs.select(*FACT_KEY, *arrivals.columns, "price")
+
+
+def order_fulfilment_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The order fact, with each order's milestones and stage times, after the extract and then its updated orders."""
+    store = TableStore.temporary(spark, "fact")
+    for batch, source, _ in merged_nights(store, sf_dir):
+        merge_orders(store, batch.batch_id, source.orders)
+    return store.read(ORDER_FACT_TABLE)
+
+
+def fact_customer_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load customers and lines, then re-key each line to the address version that was valid at its purchase."""
+    warehouse, extract = _with_customers(spark, sf_dir)
+    store, unpaid = warehouse.store, extract.with_tables(payments=no_rows(spark, PAYMENTS.schema))
+    with warehouse.audit.batch(FULL, RAW_DIR, FIRST_LOAD_AT) as batch:
+        merge_sales(store, batch, screen_lines(store, extract), partial(with_dimension_keys, store, unpaid))
+    loaded = stored_members(store, CUSTOMER).select(PERSON, F.struct(*ADDRESS).alias("loaded"))
+    warehouse.backfill_customers(extract)
+    moved = (F.col("customer_key") > 0) & differs(ADDRESS, [f"loaded.{name}" for name in ADDRESS])
+    versions = lookup(store.read(CUSTOMER.table), loaded, PERSON).select(
+        "customer_key", PERSON, F.col("version").alias("customer_version"), *ADDRESS, moved.alias("address_changed")
+    )
+    return lookup(store.read(FACT_TABLE), versions, "customer_key").select(*FACT_KEY, *versions.columns, "price")

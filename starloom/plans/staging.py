@@ -6,13 +6,14 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from starloom import error_codes
 from starloom.audit.log import AuditLog, Batch, step
 from starloom.operators.parallel import concurrently
 from starloom.sources.extract import Extract
-from starloom.sources.layouts import LAYOUTS
+from starloom.sources.layouts import CUSTOMERS, LAYOUTS
+from starloom.sources.scratch import no_rows
 from starloom.sources.store import Change, TableStore
 
 logger = logging.getLogger(__name__)
@@ -22,10 +23,10 @@ STAGE_STEP = "STAGE"
 
 @dataclass(frozen=True)
 class Staged:
-    """The staged extract and its number of rows per layout."""
+    """A copy of an extract that has been written, and so can be checked, before its ``changes`` are committed."""
 
     extract: Extract
-    row_counts: dict[str, int]
+    changes: dict[str, Change]
 
 
 def staging_table(layout: str) -> str:
@@ -38,8 +39,8 @@ def staged_extract(store: TableStore) -> Extract:
     return Extract(lambda layout: store.read(staging_table(layout), or_empty=LAYOUTS[layout].schema))
 
 
-def stage_extract(store: TableStore, batch: Batch, extract: Extract) -> Staged:
-    """Replace all seven staging tables, and log the refused files, in one commit."""
+def copy_extract(store: TableStore, extract: Extract) -> Staged:
+    """Write what is to replace all seven staging tables."""
 
     def opened(layout: str) -> DataFrame:
         with step(STAGE_STEP, layout, error_codes.UNREADABLE_FILE):
@@ -51,10 +52,21 @@ def stage_extract(store: TableStore, batch: Batch, extract: Extract) -> Staged:
 
     # Opening every table first lets a missing file fail the load before anything is copied.
     writes = [partial(copied, layout, opened(layout)) for layout in LAYOUTS]
-    if extract.refusals is not None:
-        writes.append(partial(AuditLog(store).prepare_errors, batch, STAGE_STEP, extract.refusals))
-    changes = concurrently(store.spark, writes)
+    changes = dict(zip(LAYOUTS, concurrently(store.spark, writes)))
+    return Staged(Extract(lambda layout: store.written_rows(changes[layout]), extract.refusals), changes)
+
+
+def copy_changes(store: TableStore, rows: DataFrame, **metrics: Column) -> Staged:
+    """Write what is to replace the staged change files. As an extract, they have nothing but customers."""
+    change = store.prepare(staging_table("customer_feed"), rows, **metrics)
+    nothing = Extract(lambda layout: no_rows(store.spark, LAYOUTS[layout].schema))
+    return Staged(nothing.with_tables(customers=store.written_rows(change)), {CUSTOMERS.name: change})
+
+
+def commit_staged(store: TableStore, batch: Batch, staged: Staged) -> None:
+    """Replace the staging tables, and log the refused files, in one commit."""
+    changes = list(staged.changes.values())
+    if staged.extract.refusals is not None:
+        changes.append(AuditLog(store).prepare_errors(batch, STAGE_STEP, staged.extract.refusals))
     store.commit(*changes)
-    row_counts = {layout: change.row_count for layout, change in zip(LAYOUTS, changes)}
-    logger.info("rows staged: %s", row_counts)
-    return Staged(staged_extract(store), row_counts)
+    logger.info("rows staged: %s", {layout: change.row_count for layout, change in staged.changes.items()})

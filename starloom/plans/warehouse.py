@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
@@ -21,8 +22,10 @@ from starloom.conform.calendar import DATE_TABLE, STANDARD_CALENDAR, Calendar
 from starloom.conform.customers import later_feed_rows
 from starloom.conform.dimensions import CUSTOMER, PRODUCT, SELLER, key_list
 from starloom.conform.fact import FACT_STEP, FACT_TABLE
+from starloom.conform.fulfilment import ORDER_FACT_TABLE
 from starloom.conform.star import StoredStar
 from starloom.operators.parallel import concurrently
+from starloom.plans.backfill import backfill_customers
 from starloom.plans.dimensions import (
     DIMENSION_STEPS,
     MemberCounts,
@@ -39,13 +42,15 @@ from starloom.plans.fact import (
     screen_lines,
     with_dimension_keys,
 )
-from starloom.plans.lease import load_lease
-from starloom.plans.staging import STAGE_STEP, Staged, stage_extract, staged_extract, staging_table
+from starloom.plans.fulfilment import merge_orders
+from starloom.plans.lease import LeaseTerms, load_lease
+from starloom.plans.staging import STAGE_STEP, Staged, commit_staged, copy_changes, copy_extract, staged_extract
 from starloom.quality.gate import LoadRefused, Verdict
+from starloom.sources.change_sources import ChangeSource
 from starloom.sources.extract import Extract
 from starloom.sources.locations import DELTA_DIR, LANDING_DIR, RAW_DIR, LandedSource, ParquetSource, Source
 from starloom.sources.scratch import few_rows, scratch_scope
-from starloom.sources.store import Change, TableStore
+from starloom.sources.store import TableStore
 
 STAR_TABLES = (FACT_TABLE, DATE_TABLE, *DIMENSION_STEPS)
 STATISTICS_TABLE = "table_statistics"
@@ -75,9 +80,13 @@ class Warehouse:
     """A star schema in a ``store``, loaded from the named ``sources`` and from nowhere else."""
 
     def __init__(
-        self, store: TableStore, sources: Mapping[str, Source], calendar: Calendar = STANDARD_CALENDAR
+        self,
+        store: TableStore,
+        sources: Mapping[str, Source | ChangeSource],
+        calendar: Calendar = STANDARD_CALENDAR,
+        lease_terms: LeaseTerms = LeaseTerms(),
     ) -> None:
-        self.store, self.sources, self.calendar = store, sources, calendar
+        self.store, self.sources, self.calendar, self.lease_terms = store, sources, calendar, lease_terms
         self.audit = AuditLog(store)
 
     @classmethod
@@ -100,18 +109,14 @@ class Warehouse:
     ) -> LoadResult:
         """The nightly load: stage the extract, merge the dimensions, then the fact, and audit it all.
 
-        If the ``gate`` does not pass the extract, ``LoadRefused`` is raised and nothing is touched.
+        If the ``gate`` does not pass the extract, ``LoadRefused`` is raised, with no batch opened and no table changed.
         """
-        if source not in self.sources:
-            raise UnknownSource(f"unknown source {source!r}; allowed are {sorted(self.sources)}")
-        extract = None
-        if gate is not None:
-            extract = self.sources[source].open(self.store.spark)
-            if not (verdict := gate(extract)).passed:
-                raise LoadRefused(verdict)
-        with self._batch(FULL, source, started_at) as batch, scratch_scope():
-            with step(STAGE_STEP, source, error_codes.UNREADABLE_FILE):
-                staged = stage_extract(self.store, batch, extract or self.sources[source].open(self.store.spark))
+        place = self._source(source, Source)
+
+        def copy() -> Staged:
+            return copy_extract(self.store, place.open(self.store.spark))
+
+        with self._admitted(FULL, source, started_at, copy, gate) as (batch, staged):
             # Judging the lines needs no dimension, so it runs beside their merges.
             merges = partial(self._load_dimensions, [*DIMENSION_STEPS, DATE_TABLE], batch, staged.extract)
             lines, members = concurrently(self.store.spark, [partial(self._screen_lines, staged), merges])
@@ -130,50 +135,124 @@ class Warehouse:
             members = self._load_dimensions(tables, batch, extract)
         return LoadResult([batch], members)
 
+    def load_changes(
+        self,
+        source: str = DELTA_DIR,
+        file: str | None = None,
+        started_at: datetime | None = None,
+        gate: Gate | None = None,
+        orders: DataFrame | None = None,
+    ) -> LoadResult:
+        """Apply one ``file`` of a change source, or all that it holds, as one batch, even if there are no rows.
+
+        A broken file fails the batch and changes no version. The ``gate`` is shown an extract with only customers.
+        Rows are dated by ``orders``, by default those of the last full load.
+        """
+        place = self._source(source, ChangeSource)
+        if file is not None and not {"", ".."}.isdisjoint(file.split("/")):
+            raise UnknownSource(f"{file!r} is not within {source}")
+
+        def copy() -> Staged:
+            return copy_changes(self.store, place.changes(self.store.spark, file))
+
+        with self._admitted(CUSTOMER_DELTA, source, started_at, copy, gate) as (batch, staged):
+            feed = staged.extract.customers.withColumn("feed_at", F.lit(batch.started_at))
+            return self._merge_changes([batch], feed, staged, orders)
+
+    def record_empty_changes(self, source: str = DELTA_DIR) -> LoadResult:
+        """Record the batch of a change file that is known to have no bytes."""
+        self._source(source, ChangeSource)
+        with self._batch(CUSTOMER_DELTA, source, None) as batch:
+            return LoadResult([batch])
+
     def load_change_files(self, feed: DataFrame, orders: DataFrame | None = None) -> LoadResult:
-        """Apply address change files: customer rows with the ``feed_at`` at which their file takes effect.
+        """Apply a backlog of parsed change files: customer rows with the ``feed_at`` at which their file takes effect.
 
         Each file is one batch. Files that are not newer than the history are skipped, so a feed can be
-        offered again and again. Rows are dated by ``orders``, by default those of the last full load.
+        offered again and again. Rows are dated as in ``load_changes``.
         """
-        with self._turn(datetime.now(UTC)):
-            staged = self._stage_change_files(feed)
-            if not staged.row_count:
+        with load_lease(self.store, self.lease_terms):
+            self.audit.fail_abandoned(datetime.now(UTC))
+            with self._failure_on_record(CUSTOMER_DELTA, DELTA_DIR, None):
+                pending = later_feed_rows(feed, customers_loaded_at(self.store))
+                staged = copy_changes(self.store, pending, files=F.collect_set("feed_at"))
+            if not (starts := sorted(start.astimezone(UTC) for start in staged.changes["customers"].metrics["files"])):
                 return LoadResult([])
-            starts = sorted(start.astimezone(UTC) for start in staged.metrics["files"])
-            with self.audit.batch_series(CUSTOMER_DELTA, DELTA_DIR, starts) as batches, step(CUSTOMER.table.upper()):
-                self.store.commit(staged)
-                orders = staged_extract(self.store).orders if orders is None else orders
-                rows = self.store.read(staged.table)
-                counts = merge_change_files(self.store, batches, rows, staged.row_count, orders)
-        return LoadResult(batches, {CUSTOMER.table: counts})
+            with self.audit.batch_series(CUSTOMER_DELTA, DELTA_DIR, starts) as batches:
+                commit_staged(self.store, batches[0], staged)
+                return self._merge_changes(batches, staged.extract.customers, staged, orders)
 
     def rekey_late_members(self) -> DataFrame:
         """Repair the lines whose product or seller has been loaded since; returns the repairs."""
         with self._batch("REKEY", None, None), step(FACT_STEP):
             return rekey_late_members(self.store)
 
+    def load_orders(self) -> LoadResult:
+        """Bring the order fact up to date with the orders and lines of the last full load."""
+        with self._batch("ORDERS", None, None) as batch, scratch_scope(), step(ORDER_FACT_TABLE.upper()):
+            counts = merge_orders(self.store, batch.batch_id, staged_extract(self.store).orders, self.calendar)
+        return LoadResult([batch], {ORDER_FACT_TABLE: counts})
+
+    def backfill_customers(self, extract: Extract | None = None) -> int:
+        """Date the customer history by the purchases in an extract, by default the staged one, and re-key the fact."""
+        with self._batch("BACKFILL", None, None) as batch, scratch_scope(), step(CUSTOMER.table.upper()):
+            return backfill_customers(self.store, batch.batch_id, extract or staged_extract(self.store))
+
+    def _source(self, name: str, kind: type) -> Source | ChangeSource:
+        allowed = sorted(known for known, place in self.sources.items() if isinstance(place, kind))
+        if name not in allowed:
+            raise UnknownSource(f"unknown source {name!r}; allowed are {allowed}")
+        return self.sources[name]
+
     @contextmanager
-    def _turn(self, at: datetime) -> Iterator[None]:
-        with load_lease(self.store):
-            self.audit.fail_abandoned(at)
-            yield
+    def _next_batch(self, feed_name: str, source: str | None, started_at: datetime | None) -> Iterator[Batch]:
+        """For the holder of the lease: close the batches that killed loads left, and open one."""
+        started_at = started_at or datetime.now(UTC)
+        self.audit.fail_abandoned(started_at)
+        with self.audit.batch(feed_name, source, started_at) as batch:
+            yield batch
 
     @contextmanager
     def _batch(self, feed_name: str, source: str | None, started_at: datetime | None) -> Iterator[Batch]:
-        started_at = started_at or datetime.now(UTC)
-        with self._turn(started_at), self.audit.batch(feed_name, source, started_at) as batch:
+        with load_lease(self.store, self.lease_terms), self._next_batch(feed_name, source, started_at) as batch:
             yield batch
 
-    def _stage_change_files(self, feed: DataFrame) -> Change:
-        """Batches are numbered from the staged files, so a feed that cannot be read gets a failed one of its own."""
-        pending = later_feed_rows(feed, customers_loaded_at(self.store))
+    @contextmanager
+    def _failure_on_record(self, feed_name: str, source: str, started_at: datetime | None) -> Iterator[None]:
+        """Give input that is read before its batch is opened a failed one, if it cannot be read."""
         try:
-            return self.store.prepare(staging_table("customer_feed"), pending, files=F.collect_set("feed_at"))
+            yield
         except Exception:
-            with self.audit.batch(CUSTOMER_DELTA, DELTA_DIR), step(STAGE_STEP, DELTA_DIR, error_codes.UNREADABLE_FILE):
+            with self._next_batch(feed_name, source, started_at), step(STAGE_STEP, source, error_codes.UNREADABLE_FILE):
                 raise
 
+    @contextmanager
+    def _admitted(
+        self, feed_name: str, source: str, started_at: datetime | None, copy: Callable[[], Staged], gate: Gate | None
+    ) -> Iterator[tuple[Batch, Staged]]:
+        """Take the lease, stage the input and open its batch. A gate first checks the very copy that is loaded."""
+        staged, beyond_the_load = None, copy_context()
+        with load_lease(self.store, self.lease_terms), scratch_scope():
+            if gate is not None:
+                with self._failure_on_record(feed_name, source, started_at):
+                    staged = copy()
+                # The caller reads the findings after the load's scratch tables are gone.
+                if not (verdict := beyond_the_load.run(gate, staged.extract)).passed:
+                    raise LoadRefused(verdict)
+            with self._next_batch(feed_name, source, started_at) as batch:
+                with step(STAGE_STEP, source, error_codes.UNREADABLE_FILE):
+                    staged = staged or copy()
+                    commit_staged(self.store, batch, staged)
+                yield batch, staged
+
+    def _merge_changes(
+        self, batches: list[Batch], feed: DataFrame, staged: Staged, orders: DataFrame | None
+    ) -> LoadResult:
+        orders = staged_extract(self.store).orders if orders is None else orders
+        with step(CUSTOMER.table.upper()):
+            counts = merge_change_files(self.store, batches, feed, staged.changes["customers"].row_count, orders)
+        return LoadResult(batches, {CUSTOMER.table: counts})
+
     def _load_dimension(self, table: str, batch: Batch, extract: Extract) -> MemberCounts:
         with step(table.upper()):
             if table == DATE_TABLE:
@@ -186,7 +265,7 @@ class Warehouse:
 
     def _screen_lines(self, staged: Staged) -> ScreenedLines:
         with step(FACT_STEP):
-            return screen_lines(self.store, staged.extract, self.calendar, staged.row_counts["order_items"])
+            return screen_lines(self.store, staged.extract, self.calendar, staged.changes["order_items"].row_count)
 
     def _load_fact(self, batch: Batch, extract: Extract, lines: ScreenedLines) -> None:
         with step(FACT_STEP):

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.conform.customers import PERSON
 from starloom.operators.columns import named
 from starloom.sources.extract import Extract
 from starloom.sources.scratch import materialize
@@ -62,11 +63,22 @@ def unknown_keys(extract: Extract, known_keys: DataFrame) -> DataFrame:
     return counted.join(known, ["key_type", "key_value"], "left_anti").select(*counted.columns)
 
 
-def key_gate(known_keys: DataFrame, extract: Extract) -> Verdict:
-    """Pass an extract only if it has no ``unknown_keys``."""
-    findings = materialize(unknown_keys(extract, known_keys), records=F.sum("record_count"))
+def _verdict(unknown: DataFrame) -> Verdict:
+    findings = materialize(unknown, records=F.sum("record_count"))
     reason = "every id is known"
     if findings.row_count:
         reason = f"{findings.row_count} unknown id(s), mentioned {findings.metrics['records']} time(s)"
     logger.info("key gate: %s", reason)
     return Verdict(not findings.row_count, reason, findings.rows)
+
+
+def key_gate(known_keys: DataFrame, extract: Extract) -> Verdict:
+    """Pass an extract only if it has no ``unknown_keys``."""
+    return _verdict(unknown_keys(extract, known_keys))
+
+
+def person_gate(known_keys: DataFrame, changes: Extract) -> Verdict:
+    """Pass a change file only if all its persons are among the ``known_keys``."""
+    persons = changes.customers.groupBy(*named(key_type=F.lit("customer"), key_value=PERSON))
+    mentions = persons.agg(F.count("*").alias("record_count"))
+    return _verdict(mentions.join(known_keys, ["key_type", "key_value"], "left_anti"))

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.conform.customers import PERSON, later_feed_rows
-from starloom.conform.dimensions import key_list
+from starloom.conform.dimensions import UNKNOWN_ID, key_list
 from starloom.conform.star import ExtractStar
 from starloom.operators.joins import lookup
+from starloom.plans.jobs import merged_nights
 from starloom.plans.warehouse import Warehouse
 from starloom.reports import catalog, customers, dashboards, orders, revenue
+from starloom.reports.refresh import MONTHLY_TABLE, refresh_monthly_revenue
 from starloom.sources.extract import Extract
 from starloom.sources.locations import RAW_DIR
+from starloom.sources.scratch import few_rows
 from starloom.sources.store import TableStore
 from starloom.sources.tables import FIRST_LOAD_AT, read_table
 
@@ -98,8 +102,8 @@ def natural_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     extract = Extract.from_parquet(spark, sf_dir)
     fed = later_feed_rows(read_table(spark, sf_dir, "customer_feed").select("feed_at", PERSON), FIRST_LOAD_AT)
     keys = key_list(
-        seller=extract.sellers.select("seller_id"),
-        product=extract.products.select("product_id"),
+        seller=extract.sellers.select("seller_id").where(F.col("seller_id") != UNKNOWN_ID),
+        product=extract.products.select("product_id").where(F.col("product_id") != UNKNOWN_ID),
         customer=extract.customers.select(PERSON).union(fed.select(PERSON)).distinct(),
     )
     return TableStore.temporary(spark, "published").replace(catalog.KEYS_TABLE, keys)
@@ -111,3 +115,14 @@ def report_catalog_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse.full_load(RAW_DIR, FIRST_LOAD_AT)
     warehouse.load_change_files(read_table(spark, sf_dir, "customer_feed"))
     return catalog.publish_reports(warehouse.star(), TableStore.temporary(spark, "published"))
+
+
+def report_refresh_changed_months(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the monthly revenue, merge a later extract and refresh it; returns it beside its earlier figures."""
+    store, target = TableStore.temporary(spark, "fact"), TableStore.temporary(spark, "published")
+    (_, first), (written, refreshed) = (
+        (refresh_monthly_revenue(store, target), target.read(MONTHLY_TABLE)) for _ in merged_nights(store, sf_dir)
+    )
+    lines = few_rows(spark, list(written.items()), "month_start date, lines_written bigint")
+    before = first.selectExpr("month_start", "order_count AS order_count_before", "revenue AS revenue_before")
+    return refreshed.join(lines, "month_start", "left").fillna(0, "lines_written").join(before, "month_start", "left")

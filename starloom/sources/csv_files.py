@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from math import ceil
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from starloom.operators.columns import named
 from starloom.operators.joins import lookup
@@ -23,8 +22,10 @@ ROWS_PER_FILE = 2_000_000
 _IDS_PER_TASK = 1 << 33
 
 
-def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The lines of each layout's files (a file, a folder or a pattern) in the form ``Delivery`` takes.
+def read_lines(
+    spark: SparkSession, paths: Mapping[str, str], parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
+    """The lines of each layout's files (a file, a folder or a pattern), or what ``parse`` makes of each, numbered.
 
     ``file_id`` is the file's path. Within a layout, ``line_id`` rises with path and line number.
     Large files are read in splits; lines are numbered from one count per split, without sorting them.
@@ -41,7 +42,7 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         )
         for layout, path in paths.items()
     ]
-    lines = materialize(reduce(DataFrame.unionByName, texts)).rows
+    lines = materialize(parse(reduce(DataFrame.unionByName, texts))).rows
     split = ["layout", "file_id", "split"]
     splits = lines.groupBy(*split).agg(*named(size=F.count("*"), last=F.max("read_order")))
     in_layout = Window.partitionBy("layout").orderBy("file_id", "split")
@@ -54,9 +55,9 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         ),
     )
     # Written out, the shifts have a size that Spark can see before it would shuffle the lines.
-    return lookup(lines, materialize(shifts).rows, split).selectExpr(
-        "read_order + to_line_id AS line_id", "file_id", "layout", "read_order + to_line_no AS line_no", "line"
-    )
+    numbers = {name: F.col("read_order") + F.col(f"to_{name}") for name in ("line_id", "line_no")}
+    numbered = lookup(lines, materialize(shifts).rows, split).withColumns(numbers)
+    return numbered.drop("split", "read_order", "to_line_id", "to_line_no")
 
 
 def write_quoted(rows: DataFrame, path: str) -> int:
@@ -84,20 +85,14 @@ def write_quoted_in_order(rows: DataFrame, path: str, order: Sequence[str], rows
     return write_quoted(by_file.sortWithinPartitions("position").select(*rows.columns), path)
 
 
-def _quoted_rows(reader: DataFrameReader | DataStreamReader, path: str, layout: Layout) -> DataFrame:
+def read_quoted(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Read back what ``write_quoted`` wrote, values unchanged. A row with surplus fields fails the job.
+
+    This reader forgives other damage, so files from elsewhere have to go through ``Delivery`` instead.
+    """
     # With a null text that never occurs, only a bare empty field is null and a quoted one stays empty.
-    rows = reader.schema(f"{layout.schema}, _surplus string").csv(
+    rows = spark.read.schema(f"{layout.schema}, _surplus string").csv(
         path, header=True, escape='"', multiLine=True, lineSep="\n", nullValue=f"null-{uuid4().hex}"
     )
     complaint = F.concat(F.lit("too many fields in a row of "), "_metadata.file_path")
     return rows.where(F.assert_true(F.isnull("_surplus"), complaint).isNull()).select(*layout.columns)
-
-
-def read_quoted(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read files of ``write_quoted``'s form, values unchanged. A row with surplus fields fails the job."""
-    return _quoted_rows(spark.read, path, layout)
-
-
-def stream_quoted(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
-    """The same for the files that appear in or below a folder: one per increment, oldest first."""
-    return _quoted_rows(spark.readStream.options(maxFilesPerTrigger=1, recursiveFileLookup=True), folder, layout)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import error_codes
@@ -18,6 +18,7 @@ from starloom.functions.text import as_number
 from starloom.operators.columns import named
 from starloom.operators.joins import lookup
 from starloom.operators.picks import last_row
+from starloom.sources.csv_files import read_lines
 from starloom.sources.extract import Extract
 from starloom.sources.layouts import LAYOUTS
 from starloom.sources.scratch import materialize
@@ -34,7 +35,7 @@ _PARTS = f"""if(
     split(concat(text, ',"'), ',')
 )"""
 _TEXT = r"""CASE
-    WHEN line_no = 1 OR line IN ('', '\r') THEN NULL
+    WHEN line IN ('', '\r') THEN NULL
     WHEN endswith(line, '\r') THEN string(left(binary(line), octet_length(line) - 1))
     ELSE line
 END"""
@@ -49,12 +50,15 @@ _KEYLESS = "is_data AND fault IS NULL AND (field_1 IS NULL OR field_2 IS NULL AN
 )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Split each line into ``FIELDS`` and judge its structure.
+class BrokenDelivery(ValueError):
+    """A delivery that must be whole has a broken file, whose name is the ``source_key``."""
 
-    ``is_data`` is false for headers and blank lines, ``is_short`` marks missing trailing fields and
-    ``fault`` names the first thing that breaks the line. Only broken lines keep their ``line`` text.
-    """
+    def __init__(self, source_key: str, reason: str) -> None:
+        super().__init__(f"{source_key}: {reason}")
+        self.source_key = source_key
+
+
+def _split_fields(lines: DataFrame) -> DataFrame:
     limits = translate("layout", {name: list(layout.limits.values()) for name, layout in LAYOUTS.items()})
     fields = (
         f"""if(get(values, {n}) <> '', replace(get(values, {n}), '""', '"'), NULL) AS {field}"""
@@ -67,10 +71,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .selectExpr("*", *fields)
         .withColumn("fault", F.expr(_FAULT))
         .selectExpr(
-            "line_id",
-            "file_id",
-            "layout",
-            "line_no",
+            *(name for name in lines.columns if name != "line"),
             "text IS NOT NULL AS is_data",
             "text IS NOT NULL AND fault IS NULL AND size(values) < size(limits) AS is_short",
             "fault",
@@ -80,25 +81,60 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _headers_ignored(split: DataFrame) -> DataFrame:
+    flags = {name: F.expr(f"{name} AND line_no <> 1") for name in ("is_data", "is_short")}
+    return split.withColumns({**flags, "fault": F.expr("if(line_no = 1, NULL, fault)")})
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Split each line into ``FIELDS`` and judge its structure.
+
+    ``is_data`` is false for headers and blank lines, ``is_short`` marks missing trailing fields and
+    ``fault`` names the first thing that breaks the line. Sound lines do not keep their ``line`` text.
+    """
+    return _headers_ignored(_split_fields(lines))
+
+
+def _flaws() -> dict[str, Column]:
+    return {"broken": F.count("fault"), "keyless": F.count_if(F.expr(_KEYLESS))}
+
+
 def _not_a_number(numeric: Mapping[str, Sequence[str]]) -> Column:
     fields = [(name, FIELDS[LAYOUTS[name].columns.index(column)]) for name in numeric for column in numeric[name]]
     return any_of((F.col("layout") == name) & F.isnotnull(field) & as_number(field).isNull() for name, field in fields)
 
 
 class Delivery:
-    """Lines (``line_id``, ``file_id``, ``layout``, ``line_no``, ``line``), parsed once for all readers.
+    """Lines of CSV files, parsed once for all readers."""
 
-    ``numeric`` may name, per layout, columns in which anything but a number also breaks the file.
-    """
+    def __init__(self, parsed: DataFrame, flaws: Mapping[str, int]) -> None:
+        self._parsed = parsed
+        self.broken_line_count, self._keyless_count = flaws["broken"], flaws["keyless"]
+
+    @classmethod
+    def of_lines(cls, lines: DataFrame, numeric: Mapping[str, Sequence[str]] | None = None) -> Delivery:
+        """From a table of ``line_id``, ``file_id``, ``layout``, ``line_no`` and ``line``.
 
-    def __init__(self, lines: DataFrame, numeric: Mapping[str, Sequence[str]] | None = None) -> None:
+        ``numeric`` may name, per layout, columns in which anything but a number also breaks the file.
+        """
         parsed = parse_lines(lines)
         if numeric:
-            parsed = parsed.withColumn("fault", F.coalesce("fault", F.when(_not_a_number(numeric), "not_a_number")))
-        written = materialize(parsed, broken=F.count("fault"), keyless=F.count_if(F.expr(_KEYLESS)))
-        self._parsed = written.rows
-        self.broken_line_count = written.metrics["broken"]
-        self._keyless_count = written.metrics["keyless"]
+            no_number = F.when(F.col("is_data") & _not_a_number(numeric), "not_a_number")
+            parsed = parsed.withColumn("fault", F.coalesce("fault", no_number))
+        written = materialize(parsed, **_flaws())
+        return cls(written.rows, written.metrics)
+
+    @classmethod
+    def of_files(cls, spark: SparkSession, paths: Mapping[str, str]) -> Delivery:
+        """From each layout's files, which are parsed as they are read and written down only then."""
+        parsed = _headers_ignored(read_lines(spark, paths, _split_fields))
+        return cls(parsed, parsed.agg(*named(**_flaws())).first().asDict())
+
+    def require_intact(self) -> None:
+        """Raise ``BrokenDelivery`` for the first broken file, if there is one."""
+        if self.broken_line_count:
+            refusal = self.refusals().orderBy("source_key").first()
+            raise BrokenDelivery(refusal.source_key, refusal.error_message)
 
     def broken_lines(self) -> DataFrame:
         """Every broken line with its place and its fault."""

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder reached through the session's Hadoop configuration. Row data never passes here."""
 
@@ -17,6 +23,11 @@ class Folder:
         self._configuration = spark._jsc.hadoopConfiguration()
         self._system = self._path_of(self.path).getFileSystem(self._configuration)
 
+    @property
+    def full_path(self) -> str:
+        """The path with its scheme, as Spark reports it."""
+        return self._system.makeQualified(self._path_of(self.path)).toString()
+
     def _entry(self, name: str):
         return self._path_of(f"{self.path}/{name}")
 

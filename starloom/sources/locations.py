@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import SparkSession
 
-from starloom.sources.csv_files import read_lines
 from starloom.sources.delivery import Delivery
 from starloom.sources.extract import Extract
 from starloom.sources.layouts import LAYOUTS
@@ -18,10 +17,7 @@ from starloom.sources.tables import read_table
 RAW_DIR, LANDING_DIR, DELTA_DIR = "RAW_DIR", "LANDING_DIR", "DELTA_DIR"
 
 
-class BrokenDelivery(ValueError):
-    """A delivery that must be whole has a structurally broken file."""
-
-
+@runtime_checkable
 class Source(Protocol):
     """A folder whose present content can be opened as an extract."""
 
@@ -45,7 +41,7 @@ class LandedSource:
     folder: str
 
     def delivery(self, spark: SparkSession) -> Delivery:
-        return Delivery(read_table(spark, self.folder, "landing_lines"))
+        return Delivery.of_lines(read_table(spark, self.folder, "landing_lines"))
 
     def open(self, spark: SparkSession) -> Extract:
         return self.delivery(spark).as_extract()
@@ -64,11 +60,10 @@ class CsvSource:
 
     def delivery(self, spark: SparkSession) -> Delivery:
         paths = {layout: f"{self.folder}/{self.files.get(layout, f'{layout}.csv')}" for layout in LAYOUTS}
-        return Delivery(read_lines(spark, paths))
+        return Delivery.of_files(spark, paths)
 
     def open(self, spark: SparkSession) -> Extract:
         delivery = self.delivery(spark)
-        if delivery.broken_line_count and not self.skip_broken_files:
-            refusal = delivery.refusals().orderBy("source_key").first()
-            raise BrokenDelivery(f"{refusal.source_key}: {refusal.error_message}")
+        if not self.skip_broken_files:
+            delivery.require_intact()
         return delivery.as_extract()

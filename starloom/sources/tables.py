@@ -5,11 +5,11 @@ Their timestamps carry no zone and are taken as UTC.
 
 from __future__ import annotations
 
-import re
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.sources.files import literal_path
 from starloom.sources.layouts import CUSTOMERS, LAYOUTS, ORDERS
 
 # When the folder's raw_ tables are loaded. Its feeds, updates and deliveries come after that.
@@ -39,9 +39,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, **options: object) -> DataFrame:
     """The same table as a stream that picks up each of its files once, as it appears.
 
-    Every increment costs a scan of the stored tables, so a backlog is taken as one, unless the file
+    A large increment costs a scan of the stored tables, so a backlog is taken as one, unless the file
     source's ``options`` set ``maxBytesPerTrigger``.
     """
     # A file stream refuses the path of a single file but accepts a pattern that matches it.
-    pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{{{name}.parquet}}"
+    pattern = literal_path(folder) + f"/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)

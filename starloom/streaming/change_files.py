@@ -2,26 +2,65 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.plans.warehouse import Warehouse
-from starloom.sources.csv_files import stream_quoted
-from starloom.sources.layouts import CUSTOMERS
+from starloom.audit.log import StepFailed
+from starloom.plans.warehouse import Gate, UnknownSource, Warehouse
+from starloom.sources.change_sources import CsvChanges
+from starloom.sources.delivery import BrokenDelivery
+from starloom.sources.files import Folder, literal_path
+from starloom.sources.locations import DELTA_DIR
 from starloom.streaming.increments import start_stream
 
+logger = logging.getLogger(__name__)
 
-def follow_change_files(warehouse: Warehouse, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Load each new file as one batch, oldest first, valid from the moment it is loaded.
 
-    After a crash Spark repeats only the latest file, and loading that again changes nothing.
+class ChangeFileFollower:
+    """Loads each new file of a change source as one batch, oldest first, valid from the moment it is loaded.
+
+    The stream carries only the files' names. A broken file gets a failed batch and a place in ``broken``, and the
+    files after it are still loaded. A file that the gate refuses, or that meets another load, stops the stream
+    and is offered again by the next start. After a crash Spark repeats only the latest file, and loading that
+    again changes nothing.
     """
 
-    def load(rows: DataFrame, _: int) -> None:
-        warehouse.load_change_files(rows.withColumn("feed_at", F.lit(datetime.now(UTC))))
+    def __init__(self, warehouse: Warehouse, source: str = DELTA_DIR, gate: Gate | None = None) -> None:
+        if not isinstance(warehouse.sources.get(source), CsvChanges):
+            raise UnknownSource(f"{source!r} is not one of the warehouse's folders of change files")
+        self._warehouse, self._source, self._gate = warehouse, source, gate
+        self._folder = Folder(warehouse.store.spark, warehouse.sources[source].folder).full_path
+        self._stopped_by: Exception | None = None
+        self.broken: list[str] = []
+
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        """Look for new files at an ``interval``; without one, stop once caught up."""
+        store = self._warehouse.store
+        reader = store.spark.readStream.format("binaryFile").options(maxFilesPerTrigger=1, recursiveFileLookup=True)
+        files = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+        paths = files.load(literal_path(self._folder)).select("path")
+        return start_stream(paths, self._load, store, f"change_files_{self._source}", interval)
+
+    def catch_up(self) -> None:
+        """Load everything that has arrived, then stop. A load's error is raised as it is."""
+        try:
+            self.start().awaitTermination()
+        except Exception as error:
+            raise self._stopped_by or error
 
-    files = stream_quoted(warehouse.store.spark, folder, CUSTOMERS)
-    return start_stream(files, load, warehouse.store, "change_files", interval)
+    def _load(self, files: DataFrame, _: int) -> None:
+        found = files.first()
+        try:
+            if found is None:
+                # Spark gives a file of no bytes an increment, but no row.
+                self._warehouse.record_empty_changes(self._source)
+            else:
+                self._warehouse.load_changes(self._source, found.path.removeprefix(f"{self._folder}/"), gate=self._gate)
+        except Exception as error:
+            if not (isinstance(error, StepFailed) and isinstance(error.__cause__, BrokenDelivery)):
+                self._stopped_by = error
+                raise
+            logger.error("%s", error)
+            self.broken.append(found.path)

@@ -48,6 +48,19 @@ def test_dimension_has_the_stated_members_under_unique_keys(everywhere, job, mem
     everywhere(check)
 
 
+def test_backfilled_lines_have_the_stated_addresses_under_one_key_per_version(everywhere):
+    def check(spark, folder):
+        lines = plans.fact_customer_backfill(spark, folder).toArrow()
+        stated = query(folder, sql_file("plans/sql/lines_at_purchase_address.sql"))
+        assert_same(lines.drop_columns("customer_key"), stated)
+        versions = set(tuples(lines.select(["customer_key", "customer_unique_id", "customer_version"])))
+        listed = {version for version in versions if version[0] > 0}
+        assert len({key for key, *_ in listed}) == len({version[1:] for version in listed}) == len(listed)
+        assert versions - listed <= {(-1, "UNKNOWN", 1)}
+
+    everywhere(check)
+
+
 def test_quarantine_holds_the_stated_lines_with_a_message_each(everywhere):
     def check(spark, folder):
         rejects = plans.fact_line_quarantine(spark, folder).toArrow()

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import os
+from datetime import timedelta
+from urllib.parse import unquote
 
 import pytest
 
 from starloom.cli import Exit, main
-from starloom.plans.lease import load_lease
+from starloom.plans.lease import LeaseTerms, load_lease
 from starloom.sources.store import TableStore
 from tests.comparison import tuples
 
@@ -22,33 +25,48 @@ FILES = {
     "sellers.csv": "header\ns1,1,rio,RJ\n",
     "categories.csv": "\ufeffheader\r\ncasa,home\r\n",
 }
+# Change files that are broken on purpose, each after a sound line.
+BROKEN_LINES = {
+    "unclosed quote.csv": 'c3,p2,1,"rio,RJ\nc4,p3,1,rio,RJ',
+    "stray[quote].csv": 'c3,p2,1,a"b,RJ',
+    "long%20city.csv": f"c3,p2,1,{'x' * 150},RJ",
+    "nobody.csv": "c3,,1,rio,RJ",
+}
+UNCHANGING_FILES = {"crlf.csv": 'header\r\nc1,p1,1310,"rio, centro",RJ\r\n', "header.csv": "header\n", "empty.csv": ""}
 
 
 @pytest.fixture
 def starloom(spark, tmp_path):
-    """Run a command on a new warehouse whose only source is a folder with ``FILES``."""
+    """Run a command on a new warehouse with a folder of ``FILES`` and an empty one for change files."""
+    (tmp_path / "changes").mkdir()
     (tmp_path / "raw").mkdir()
     for name, text in FILES.items():
         (tmp_path / "raw" / name).write_bytes(text.encode())
     source = {"format": "csv", "folder": str(tmp_path / "raw"), "files": {"order_items": "lines-*.csv"}}
     settings = tmp_path / "settings.json"
-    settings.write_text(json.dumps({"root": str(tmp_path / "store"), "sources": {"RAW_DIR": source}}))
+    sources = {"RAW_DIR": source, "DELTA_DIR": {"format": "changes", "folder": str(tmp_path / "changes")}}
+    settings.write_text(json.dumps({"root": str(tmp_path / "store"), "sources": sources}))
     return lambda *arguments: main([str(argument) for argument in (settings, *arguments)], spark)
 
 
 def test_a_night_from_files_to_reports(spark, starloom, tmp_path, capsys):
     for command in (
         ["load", "--gate", "keys"],
-        ["cut-changes", tmp_path / "changes"],
-        ["load-changes", tmp_path / "changes"],
+        ["learn-shape"],
+        ["cut-changes", tmp_path / "changes" / "today"],
+        ["load-changes", "--file", "today", "--gate", "drift"],
+        ["load-changes", "--gate", "keys"],
         ["rekey"],
+        ["load-orders"],
         ["compact", "dim_customer"],
         ["check"],
         ["statistics", "fact_sales"],
         ["publish", tmp_path / "published"],
+        ["refresh", tmp_path / "published"],
         ["export", tmp_path / "dashboards"],
         ["unused"],
         ["sql", "SELECT concat(category, ' earned ', revenue) FROM top_categories_by_state"],
+        ["backfill"],
     ):
         assert starloom(*command) == Exit.DONE, command
     printed = capsys.readouterr().out
@@ -62,8 +80,9 @@ def test_a_night_from_files_to_reports(spark, starloom, tmp_path, capsys):
 def test_exit_codes_tell_the_outcomes_apart(spark, starloom, tmp_path):
     assert starloom("reload") == starloom("load", "--source", "ELSEWHERE") == Exit.BAD_ARGUMENTS
     assert main([str(tmp_path / "absent.json"), "load"], spark) == Exit.BAD_ARGUMENTS
+    with load_lease(TableStore(spark, str(tmp_path / "store")), LeaseTerms(renewal=timedelta(seconds=0.1))):
+        assert starloom("load") == starloom("load-changes") == Exit.ANOTHER_LOAD_RUNNING
     with load_lease(TableStore(spark, str(tmp_path / "store"))):
-        assert starloom("load") == Exit.ANOTHER_LOAD_RUNNING
         assert starloom("unlock") == Exit.DONE
 
     # Two files corrupted on purpose: first in their structure, then in their values.
@@ -72,8 +91,40 @@ def test_exit_codes_tell_the_outcomes_apart(spark, starloom, tmp_path):
     (tmp_path / "raw" / "lines-2.csv").write_text("header\no2,1,p1,stranger,,abc,1\n")
     assert starloom("load", "--gate", "keys") == Exit.REFUSED_BY_GATE
     assert starloom("load", "--gate", "drift") == Exit.DONE_WITH_REJECTS
-    assert starloom("cut-changes", tmp_path / "changes") == Exit.FAILED
+    assert starloom("cut-changes", tmp_path / "changes" / "today") == Exit.FAILED
 
     errors = TableStore(spark, str(tmp_path / "store")).read("etl_error_log").orderBy("batch_id").collect()
     assert [error.batch_id for error in errors] == [1, 2]
     assert "lines-2.csv" in errors[0].error_message and errors[1].source_key == "o2|1"
+
+
+@pytest.mark.parametrize("command", ["load-changes", "follow-changes"])
+def test_every_change_file_gets_a_batch_and_a_broken_one_changes_nothing(spark, starloom, tmp_path, command):
+    starloom("load")
+    before = tuples(TableStore(spark, str(tmp_path / "store")).read("dim_customer"))
+    files = {name: f"header\nc2,p1,9,moved,SP\n{text}\n" for name, text in BROKEN_LINES.items()} | UNCHANGING_FILES
+    for number, (name, text) in enumerate(files.items()):
+        (tmp_path / "changes" / name).write_bytes(text.encode())
+        os.utime(tmp_path / "changes" / name, (0, 1e9 + number))
+    if command == "load-changes":
+        assert [starloom(command, "--file", name) for name in files] == [Exit.FAILED] * 4 + [Exit.DONE] * 3
+    else:
+        assert (starloom(command), starloom(command)) == (Exit.FAILED, Exit.DONE)
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    statuses = [status for _, status in tuples(store.read("etl_batch").select("batch_id", "status"))]
+    assert statuses == ["SUCCESS", *["FAILED"] * 4, *["SUCCESS"] * 3]
+    named = [error.source_key for error in store.read("etl_error_log").orderBy("batch_id").collect()]
+    assert [unquote(path).rpartition("/")[2] for path in named] == list(BROKEN_LINES)
+    assert tuples(store.read("dim_customer")) == before
+
+
+@pytest.mark.parametrize("command", ["load-changes", "follow-changes"])
+def test_change_files_come_only_from_their_source_and_through_the_gate(spark, starloom, tmp_path, command):
+    (tmp_path / "changes" / "new.csv").write_text("header\nc9,stranger,1,rio,RJ\n")
+    assert starloom(command, "--source", "ELSEWHERE") == starloom(command, "--source", "RAW_DIR") == Exit.BAD_ARGUMENTS
+    assert starloom(command, "--file", "../raw/customers.csv") == Exit.BAD_ARGUMENTS
+    assert starloom(command, "--gate", "keys") == Exit.REFUSED_BY_GATE
+    assert TableStore(spark, str(tmp_path / "store")).tables == []
+    assert starloom(command) == Exit.DONE
+    assert TableStore(spark, str(tmp_path / "store")).read("dim_customer").count() == 2

@@ -62,7 +62,7 @@ def test_a_broken_file_is_refused_whole_and_the_last_record_of_the_others_wins(s
     (tmp_path / "1.csv").write_bytes("\ufeffname,english\r\ncasa,house\r\n\r\nmoda\r\n".encode())
     (tmp_path / "2.csv").write_text("name,english\ncasa,home\n,nameless\n")
     (tmp_path / "3.csv").write_text("name,english\ncasa,hut\nlar,one,too many\n")
-    delivery = Delivery(read_lines(spark, {"categories": str(tmp_path)}))
+    delivery = Delivery.of_files(spark, {"categories": str(tmp_path)})
     assert tuples(delivery.current("categories")) == [("casa", "home"), ("moda", None)]
     (keyless, _, _), (file, _, message) = tuples(delivery.as_extract().refusals)
     assert keyless.endswith("2.csv:3") and file.endswith("3.csv") and "line 3 (too_many_fields)" in message

@@ -19,13 +19,16 @@ from starloom.plans.fact import with_dimension_keys
 from starloom.plans.lease import LoadInProgress, load_lease
 from starloom.plans.staging import staged_extract
 from starloom.plans.warehouse import Warehouse
-from starloom.sources.scratch import few_rows
+from starloom.sources.change_sources import CsvChanges
+from starloom.sources.extract import Extract
+from starloom.sources.layouts import CUSTOMERS, LAYOUTS, ORDER_ITEMS, ORDERS
+from starloom.sources.scratch import no_rows
 from starloom.sources.store import TableStore
-from starloom.sources.tables import read_table, stream_table
-from starloom.streaming import errors, jobs, sales
-from starloom.streaming.change_files import follow_change_files
-from starloom.streaming.upserts import UpsertTable
+from starloom.sources.tables import FIRST_LOAD_AT, read_table, stream_table
+from starloom.streaming import customers, errors, handovers, jobs, orders, sales
+from starloom.streaming.change_files import ChangeFileFollower
 from tests.comparison import assert_same, run_sql, tuples
+from tests.effort import effort_of
 from tests.folders import as_table, line, order, write_folder
 from tests.messy import messy_tables
 
@@ -106,25 +109,52 @@ def test_streamed_lines_join_a_loaded_warehouse_but_not_during_a_load(spark, tmp
 
 
 def test_change_files_reach_the_dimension_in_order_and_once(spark, tmp_path):
-    warehouse = Warehouse(TableStore.temporary(spark, "warehouse"), {})
+    warehouse = Warehouse(TableStore.temporary(spark, "warehouse"), {"DELTA_DIR": CsvChanges(str(tmp_path))})
     for age, city in enumerate(["santos", "rio"], 1):
         (tmp_path / f"{age}.csv").write_text(f'header\n"c1","p1","1","{city}","SP"\n')
         os.utime(tmp_path / f"{age}.csv", (0, time.time() - 60 * age))
     for _ in range(2):
-        follow_change_files(warehouse, str(tmp_path)).awaitTermination()
+        ChangeFileFollower(warehouse).catch_up()
         forget_last_increment(warehouse.store)
     history = warehouse.store.read("dim_customer").where("customer_key > 0")
     assert tuples(history.select("version", "city", "is_current")) == [(1, "rio", "N"), (2, "santos", "Y")]
 
 
-def test_small_upserts_leave_the_main_table_alone_until_they_add_up(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
-    table = UpsertTable(store, "things", "id")
-    table.create_if_missing(spark.range(12).selectExpr("id", "'old' AS value"))
-    expected, main = {key: [(key, "old")] for key in range(12)}, store.folders("things")
-    for rows, folds in (([(1, "a"), (1, "b")], False), ([(1, "c")], False), ([(20, "d")], True), ([(1, "e")], False)):
-        store.commit(*table.prepare_upsert(few_rows(spark, rows, "id bigint, value string")))
-        expected[rows[0][0]] = rows
-        assert tuples(table.read()) == [row for group in expected.values() for row in group]
-        assert (store.folders("things") != main) == folds
-        main = store.folders("things")
+@pytest.mark.parametrize("stream", ["orders", "addresses", "lines", "revenue", "handovers"])
+def test_a_ten_row_increment_reads_little_of_a_large_state(spark, tmp_path, stream):
+    # At this size the updates are still in the side tables, so those have to be searched as well.
+    store, size = TableStore(spark, str(tmp_path)), 800_000
+    values = {
+        **dict.fromkeys(["order_id", "customer_id", "customer_unique_id"], "hex(xxhash64(id))"),
+        **dict.fromkeys([*ORDERS.columns[3:], "shipping_limit_date"], "'2018-01-05'"),
+        **dict.fromkeys(["feed_at", "extracted_at", "handed_over"], "timestamp'2019-08-01'"),
+        **{"update_id": "id", "shipping_limit": "timestamp'2018-01-05'"},
+    }
+
+    def made_up(columns, step=1, **other):
+        known = values | other
+        return spark.range(0, size, step).selectExpr(*(f"{known.get(name, repr('1'))} AS {name}" for name in columns))
+
+    standing = Extract(lambda layout: no_rows(spark, LAYOUTS[layout].schema)).with_tables(
+        orders=store.replace("orders", made_up(ORDERS.columns), sorted_by="order_id"),
+        customers=made_up(CUSTOMERS.columns),
+    )
+    columns = {
+        "orders": ["update_id", "extracted_at", *ORDERS.columns],
+        "addresses": ["feed_at", *CUSTOMERS.columns],
+        "handovers": [*ORDER_ITEMS.key, "seller_id", "shipping_limit", "handed_over"],
+    }.get(stream, ORDER_ITEMS.columns)
+    history = made_up(columns)
+    subscription = {
+        "orders": lambda: orders.follow_order_updates(history, store, standing.orders),
+        "addresses": lambda: customers.follow_address_changes(history, store, standing, FIRST_LOAD_AT),
+        "lines": lambda: sales.follow_lines(history, store, standing),
+        "revenue": lambda: sales.follow_daily_revenue(history, store, standing),
+        "handovers": lambda: handovers.follow_handovers(standing.orders, made_up(ORDER_ITEMS.columns), store),
+    }[stream]()
+    subscription.apply(history, 0)
+    files = sum(len(store.folders(table)) for table in store.tables)
+
+    ten_rows = made_up(columns, size // 10, order_item_id="'2'", update_id=f"id + {size}")
+    assert 0 < effort_of(spark, lambda: subscription.apply(ten_rows, 1)).scanned < size / 5
+    assert sum(len(store.folders(table)) for table in store.tables) > files

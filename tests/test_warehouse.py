@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import shutil
-from datetime import UTC, datetime, timedelta
+import time
+from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
@@ -15,16 +16,18 @@ from starloom.audit.log import StepFailed
 from starloom.conform.fact import FACT_KEY, FACT_TABLE
 from starloom.plans import fact
 from starloom.plans.dimensions import NULLED_MEASURES_TABLE, MemberCounts
-from starloom.plans.lease import LoadInProgress, load_lease, revoke_lease
+from starloom.plans.lease import LeaseTerms, LoadInProgress, load_lease, require_no_load, revoke_lease
 from starloom.plans.warehouse import STAR_TABLES, STATISTICS_TABLE, UnknownSource, Warehouse
 from starloom.quality.checks import CheckFailed, check_invariants, check_warehouse, require_passed
 from starloom.quality.gate import LoadRefused, key_gate
+from starloom.reports.refresh import refresh_monthly_revenue
+from starloom.reports.revenue import monthly_revenue
 from starloom.sources.csv_files import read_quoted
 from starloom.sources.extract import Extract
 from starloom.sources.layouts import CUSTOMERS
 from starloom.sources.locations import RAW_DIR, ParquetSource
 from starloom.sources.scratch import few_rows
-from starloom.sources.store import ConcurrentWrite, TableStore
+from starloom.sources.store import ConcurrentWrite, TableStore, recent_table
 from starloom.sources.tables import FIRST_LOAD_AT, SCHEMAS
 from tests.comparison import tuples
 from tests.folders import line, order, write_folder
@@ -46,6 +49,7 @@ SHOP = {
     "raw_sellers": [("s1", "1", "rio", "RJ")],
 }
 NEXT_NIGHT = FIRST_LOAD_AT + timedelta(days=1)
+BRIEF_LEASE = LeaseTerms(term=timedelta(seconds=3), renewal=timedelta(seconds=0.1))
 
 
 class Killed(BaseException):
@@ -77,7 +81,7 @@ def deliver(warehouse, tmp_path):
 
 
 def star_files(warehouse: Warehouse) -> dict:
-    return {table: warehouse.store.folders(table) for table in STAR_TABLES}
+    return {name: warehouse.store.folders(name) for table in STAR_TABLES for name in (table, recent_table(table))}
 
 
 def batches(warehouse: Warehouse) -> list[tuple]:
@@ -117,7 +121,7 @@ def test_a_rerun_touches_no_file_of_the_star_and_replaces_staging(warehouse):
     assert warehouse.store.read("stg_order_items").count() == 5
 
 
-def test_a_later_extract_moves_orders_along_and_rewrites_only_their_months(warehouse, deliver):
+def test_a_later_extract_moves_orders_along_and_rewrites_no_stored_file(warehouse, deliver):
     deliver(
         raw_customers=[("c2", "p1", "456", "santos", "SP")],
         raw_orders=[order("o2", "c2", "2018-06-01 10:00:00", delivered="2018-06-09 10:00:00")],
@@ -130,8 +134,9 @@ def test_a_later_extract_moves_orders_along_and_rewrites_only_their_months(wareh
         ("o2", 1, 20180205, 20180609, "delivered", Decimal(10), "RJ", 2),
         ("o2", 2, 20180601, 20180609, "delivered", Decimal(5), "SP", 2),
     ]
-    [replaced] = before - set(warehouse.store.folders(FACT_TABLE))
-    assert replaced.endswith("2018-02-01")
+    assert before < set(warehouse.store.folders(FACT_TABLE))
+    [updated] = warehouse.store.folders(recent_table(FACT_TABLE))
+    assert updated.endswith("2018-02-01")
 
 
 def test_bad_lines_are_logged_by_key_and_leave_the_fact_alone(warehouse, deliver):
@@ -169,16 +174,20 @@ def test_a_missing_file_fails_the_batch_and_the_next_run_recovers(warehouse, del
 
 def test_a_killed_load_keeps_its_finished_steps_and_is_closed_by_the_next(spark, warehouse, deliver, tmp_path):
     deliver(raw_sellers=[("s2",)], raw_order_items=[line("o1", 3, seller="s2"), line("o1", 4, price=None)])
-    prepare_months = fact.prepare_months
+    prepare_inserts = fact.prepare_inserts
 
     def write_then_die(*arguments):
-        prepare_months(*arguments)
+        prepare_inserts(*arguments)
+        # A dead process commits nothing more: it neither renews nor releases its lease.
+        warehouse.store.commit = lambda *changes, notes=None: None
         raise Killed
 
+    warehouse.lease_terms = BRIEF_LEASE
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Killed):
-        patch.setattr(fact, "prepare_months", write_then_die)
+        patch.setattr(fact, "prepare_inserts", write_then_die)
         warehouse.full_load(RAW_DIR, NEXT_NIGHT)
     restarted = warehouse_in(spark, tmp_path)
+    assert restarted.store.note("lease")
     assert batches(restarted)[-1] == (2, "RUNNING", 0) and restarted.audit.errors().isEmpty()
     assert (restarted.store.read("dim_seller").count(), restarted.store.read(FACT_TABLE).count()) == (3, 4)
 
@@ -197,14 +206,28 @@ def test_a_source_with_a_repeated_member_fails_before_the_dimension_changes(ware
 
 
 def test_refused_loads_leave_no_trace(warehouse):
-    commit = warehouse.store.commit_number
+    before = {table: warehouse.store.folders(table) for table in warehouse.store.tables}
     with pytest.raises(UnknownSource):
         warehouse.full_load("ELSEWHERE")
     with pytest.raises(LoadRefused, match="2 unknown id") as refusal:
         warehouse.full_load(RAW_DIR, NEXT_NIGHT, partial(key_gate, warehouse.known_keys()))
     unknown = refusal.value.verdict.findings.select("key_type", "key_value")
     assert tuples(unknown) == [("product", "late"), ("seller", None)]
-    assert TableStore(warehouse.store.spark, warehouse.store.root).commit_number == commit
+    after = TableStore(warehouse.store.spark, warehouse.store.root)
+    assert {table: after.folders(table) for table in after.tables} == before and not after.note("lease")
+
+
+def test_the_gate_runs_under_the_lease_on_the_rows_that_are_loaded(spark, warehouse, deliver):
+    def gate(extract):
+        with pytest.raises(LoadInProgress):
+            require_no_load(TableStore(spark, warehouse.store.root))
+        verdict = key_gate(warehouse.known_keys(), extract)
+        deliver(raw_order_items=[line("o3", 3, seller="stranger")])
+        return verdict
+
+    deliver(raw_order_items=[line("o3", 2)])
+    warehouse.full_load(RAW_DIR, NEXT_NIGHT, gate)
+    assert tuples(warehouse.star().lines(*FACT_KEY).where("order_id = 'o3'")) == [("o3", 1), ("o3", 2)]
 
 
 def test_the_gate_passes_ids_that_only_the_warehouse_knows(warehouse, deliver):
@@ -212,16 +235,26 @@ def test_the_gate_passes_ids_that_only_the_warehouse_knows(warehouse, deliver):
     assert warehouse.full_load(RAW_DIR, NEXT_NIGHT, partial(key_gate, warehouse.known_keys())).lines.inserted == 1
 
 
-def test_one_load_at_a_time(spark, warehouse):
+def test_a_live_load_keeps_its_lease_beyond_the_term(spark, warehouse):
     holder = TableStore(spark, warehouse.store.root)
-    with load_lease(holder):
+    with load_lease(holder, BRIEF_LEASE):
+        time.sleep(BRIEF_LEASE.term.total_seconds() + 0.5)
         with pytest.raises(LoadInProgress):
             warehouse.full_load(RAW_DIR, NEXT_NIGHT)
+    with load_lease(holder):
         revoke_lease(warehouse.store)
         with pytest.raises(ConcurrentWrite):
             holder.commit()
-    with load_lease(holder, term=timedelta(0)), load_lease(warehouse.store):
-        assert datetime.fromisoformat(warehouse.store.note("lease")["until"]) > datetime.now(UTC)
+
+
+def test_a_lease_that_is_not_renewed_is_taken_over_and_its_holder_shut_out(spark, warehouse):
+    holder = TableStore(spark, warehouse.store.root)
+    with load_lease(holder, LeaseTerms(term=timedelta(seconds=2), renewal=timedelta(hours=1))):
+        with pytest.raises(LoadInProgress):
+            require_no_load(warehouse.store)
+        assert warehouse.full_load(RAW_DIR, NEXT_NIGHT).code == 0
+        with pytest.raises(ConcurrentWrite):
+            holder.commit()
 
 
 def test_change_files_are_one_batch_each_and_apply_once(spark, warehouse):
@@ -261,6 +294,45 @@ def test_late_members_repair_only_their_keys_and_only_once(spark, warehouse, del
     assert warehouse.rekey_late_members().isEmpty() and star_files(warehouse) == repaired
 
 
+def test_a_backfill_moves_lines_to_the_address_of_their_purchase_and_only_once(warehouse):
+    assert warehouse.backfill_customers() == 1
+    states = tuples(warehouse.star().orders("customer_state"))
+    assert states == [("o1", "RJ"), ("o2", "SP"), ("o3", "MG")]
+    require_passed(check_invariants(warehouse.store))
+    backfilled = star_files(warehouse)
+    assert warehouse.backfill_customers() == 0 and star_files(warehouse) == backfilled
+
+
+def test_a_backfill_that_would_orphan_lines_publishes_nothing(spark, warehouse, deliver):
+    warehouse.backfill_customers()
+    before, partial_history = star_files(warehouse), deliver(raw_orders=SHOP["raw_orders"][:1])
+    with pytest.raises(StepFailed, match="1 unknown customer key"):
+        warehouse.backfill_customers(Extract.from_parquet(spark, partial_history))
+    assert star_files(warehouse) == before
+
+
+def test_the_order_fact_takes_only_new_and_changed_orders(warehouse, deliver):
+    def merged() -> MemberCounts:
+        return warehouse.load_orders().members["fact_orders"]
+
+    assert (merged(), merged()) == (MemberCounts(3, 0), MemberCounts(0, 0))
+    deliver(raw_orders=[*SHOP["raw_orders"][:2], order("o3", status=None), order("o4")])
+    warehouse.full_load(RAW_DIR, NEXT_NIGHT)
+    assert (merged(), merged()) == (MemberCounts(1, 1), MemberCounts(0, 0))
+    stored = warehouse.store.read("fact_orders").select("order_id", "order_status", "line_count", "load_batch_id")
+    assert tuples(stored)[1:] == [("o2", "shipped", 1, 2), ("o3", None, 1, 5), ("o4", "delivered", 0, 5)]
+
+
+def test_a_refresh_recounts_only_written_months_and_equals_a_rebuild(spark, warehouse, deliver):
+    target = TableStore.temporary(spark, "published")
+    assert len(refresh_monthly_revenue(warehouse.store, target)) == 3
+    deliver(raw_orders=[order("o1", status="canceled"), *SHOP["raw_orders"][1:]])
+    warehouse.full_load(RAW_DIR, NEXT_NIGHT)
+    assert refresh_monthly_revenue(warehouse.store, target) == {date(2018, 1, 1): 2}
+    assert tuples(target.read("monthly_revenue")) == tuples(monthly_revenue(warehouse.star()))
+    assert not refresh_monthly_revenue(warehouse.store, target) and target.commit_number == 2
+
+
 def test_checks_catch_each_kind_of_damage(spark, warehouse, tmp_path):
     store, extract = warehouse.store, Extract.from_parquet(spark, str(tmp_path / "source"))
     lines, persons = store.read(FACT_TABLE), store.read("dim_customer")
