@@ -5,30 +5,37 @@ first split a text into *words*, from left to right, and no token crosses a word
 step with the whole text's encoding therefore stays in step until shortly before its cut end, and the next chunk
 is in step from any such word start that it has too. Two chunks are spliced at a word that both delimit and encode
 alike, and that ends clear of the cut. If the overlap holds no such word, it is doubled until it does.
+
+A text that fits into one chunk needs no offsets and no splice.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from starloom.llm.arrays import Batches, bounds_of, lists, slices
+from starloom.llm.arrays import Batches, binaries, bounds_of, lists, raw_bytes, slices
 from starloom.llm.corpus import id_and_text
 
 MAX_MODEL_BYTES = 256 << 20
+# Texts are encoded so many bytes at a time, and share the encodings of their words.
+SLICE_BYTES = 16 << 20
 
 # How many characters a word splitter may look ahead.
 _LOOKAHEAD = 4
@@ -54,6 +61,14 @@ class _Encoded(NamedTuple):
     starts_word: Callable[[int], bool]
 
 
+def _id_lists(encodings: Iterable[Iterable[int]]) -> pa.ListArray:
+    ids, bounds = array("i"), [0]
+    for encoding in encodings:
+        ids.extend(encoding)
+        bounds.append(len(ids))
+    return lists(np.frombuffer(ids, np.int32), bounds)
+
+
 class _JsonModel:
     """A file of the ``tokenizers`` library."""
 
@@ -63,9 +78,31 @@ class _JsonModel:
         self._tokenizer.no_padding()
         specials = self._tokenizer.get_added_tokens_decoder().values()
         self.guard = _LOOKAHEAD + max((len(token.content) for token in specials), default=0)
-
-    def ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        splitter = self._tokenizer.pre_tokenizer
+        # The byte-level splitter ends a word wherever a space follows a visible character, whatever is around.
+        self._splits_at_spaces = (
+            isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and self._tokenizer.normalizer is None
+            and not any(" " in token.content or token.rstrip for token in specials)
+        )
+
+    def _each(self, texts: pa.Array) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return _id_lists(tokens.ids for some in batched(texts.to_pylist(), 64) for tokens in encode(some))
+
+    def encode_short(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of whole texts. Where it is safe, each distinct stretch between spaces is encoded only once."""
+        if not self._splits_at_spaces:
+            return self._each(texts)
+        data, bounds = raw_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        stretches = binaries(data, cuts).dictionary_encode()
+        ids = self._each(stretches.dictionary.cast(pa.string())).take(stretches.indices)
+        return lists(ids.flatten().to_numpy(), bounds_of(ids.value_lengths().to_numpy())[np.searchsorted(cuts, bounds)])
 
     def encode(self, text: str) -> _Encoded:
         tokens = self._tokenizer.encode(text, add_special_tokens=False)
@@ -81,8 +118,8 @@ class _PieceModel:
     def __init__(self, content: bytes) -> None:
         self._processor = SentencePieceProcessor(model_proto=content)
 
-    def ids(self, text: str) -> list[int]:
-        return self._processor.encode(text)
+    def encode_short(self, texts: pa.Array) -> pa.ListArray:
+        return _id_lists(map(self._processor.encode, texts.to_pylist()))
 
     def encode(self, text: str) -> _Encoded:
         tokens = self._processor.encode(text, out_type="offset_mapping")
@@ -111,9 +148,6 @@ def _words(chunk: _Encoded, origin: int, indexes: range, start: int, stop: int)
 def _spliced(model: _JsonModel | _PieceModel, text: str, chunking: Chunking) -> Iterator[list[int]]:
     """The ids of the whole text's encoding, in consecutive runs."""
     origin, end, overlap = 0, chunking.size + chunking.overlap, chunking.overlap
-    if len(text) <= end:
-        yield model.ids(text)
-        return
     left, taken = model.encode(text[:end]), 0
     while end < len(text):
         start = end - overlap
@@ -134,14 +168,17 @@ def _tokenized(batches: Batches, suffix: str, content: Broadcast, chunking: Chun
     # Spark gives the task one core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     model = _MODELS[suffix](content.value)
-    for part in slices(batches):
-        per_text = (_spliced(model, text, chunking) for text in part["text"].to_pylist())
-        keys = part.drop_columns("text")
-        if with_ids:
-            ids = [np.concatenate([np.array(run, np.int32) for run in runs]) for runs in per_text]
-            yield keys.append_column("ids", lists(np.concatenate(ids), bounds_of([len(each) for each in ids])))
-        else:
-            yield keys.append_column("n_tokens", pa.array([sum(map(len, runs)) for runs in per_text], pa.int64()))
+
+    def encode_long(texts: pa.Array) -> pa.ListArray:
+        return _id_lists(chain.from_iterable(_spliced(model, text.as_py(), chunking)) for text in texts)
+
+    for part in slices(batches, size=SLICE_BYTES, rows=SLICE_BYTES):
+        is_long = pc.utf8_length(part["text"]).to_numpy() > chunking.size + chunking.overlap
+        for rows, encode in ((part.filter(is_long), encode_long), (part.filter(~is_long), model.encode_short)):
+            if rows.num_rows:
+                ids = encode(rows["text"])
+                tokens = ("ids", ids) if with_ids else ("n_tokens", ids.value_lengths().cast(pa.int64()))
+                yield rows.drop_columns("text").append_column(*tokens)
 
 
 def _tokenize(docs: DataFrame, tokenizer: str | Path, chunking: Chunking, with_ids: bool) -> DataFrame:

@@ -22,9 +22,9 @@ def whole_encoder(name):
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("chunking", [Chunking(7, 1), Chunking(50, 30)])
+@pytest.mark.parametrize("chunking", [Chunking(7, 1), Chunking(50, 30), Chunking()])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
-def test_tiny_chunks_of_awkward_texts(spark, name, chunking):
+def test_awkward_texts_in_chunks_of_any_size(spark, name, chunking):
     random = Random(17)
     pieces = [" ", " ", " ", "   ", "\n", "\n\n ", "'", "'ll", "re", "the", "é", "é", "😀", "漢字", "123", "...", "İ"]
     pieces += ["<|endoftext|>", "<|endof", "<s>", "a" * 90, " " * 70, " ", "▁", "\t"]
