@@ -3,8 +3,8 @@
 Documents with equal shingles are combined first. The others meet in *buckets*, one per band of their sketches.
 A bucket may hold a large share of the corpus, so its pairs are never listed:
 
-1. Every document is verified against one *hub*, the most connected document in any of its buckets. This joins
-   a family of near copies of any size with one comparison per member.
+1. A bucket's *hub* is its most connected document, and every document is verified against the hub of most of its
+   buckets. This joins a family of near copies of any size with one comparison per member.
 2. Buckets that still hold several classes are cut into slices of bounded size. Slices are compared on their
    sketches, except where both belong to the bucket's main class, and the plausible pairs are verified.
 
@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import GOLDEN, Batches, binaries, mixed, raw_bytes, slices
+from starloom.llm.arrays import GOLDEN, Batches, binaries, bounds_of, mixed, raw_bytes, slices
 from starloom.llm.corpus import broadcast_if_small, checkpointed, id_and_text, identified, without
-from starloom.llm.probminhash import probability_jaccard, shingle_bags, sketches, weights_of
+from starloom.llm.probminhash import probability_jaccard, shingle_bags, similarity_ceilings, sketches, weights_of
+from starloom.llm.words import Bags
 from starloom.operators.components import connected_components
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import Materialized
@@ -97,8 +98,8 @@ def _suspects(distinct: DataFrame, similarity: Similarity) -> DataFrame:
 def _hub_requests(suspects: DataFrame) -> DataFrame:
     """Ask for every document to be compared with its hub, in a task that gets a slice of the hub's followers."""
     members = suspects.select("doc_id", "load", "reach", F.inline("buckets"))
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("reach", "doc_id")).alias("hub"))
-    followers = lookup(members, hubs, "bucket").groupBy("doc_id", "load").agg(F.max("hub").alias("hub"))
+    hubs = members.groupBy("bucket").agg(F.expr("min(struct(-reach AS rank, reach, doc_id)) AS hub"))
+    followers = lookup(members, hubs, "bucket").groupBy("doc_id", "load").agg(F.mode("hub", True).alias("hub"))
     # A hub's reach bounds its followers. Those of about one length are dealt into the same slices.
     slice_count = f"bigint(pow(2, greatest(ceil(log2(hub.reach * load / {SLICE_BYTES})), 0)))"
     both = followers.where("doc_id <> hub.doc_id").selectExpr(
@@ -144,9 +145,10 @@ def _screened(batches: Batches, similarity: Similarity) -> Batches:
             middle, asked = end - int(second[start:end].sum()), {}
             for one in range(start, middle):
                 first = one + 1 if row["alone"] else middle
-                close = (registers[first:end] == registers[one]).sum(axis=1) >= similarity.plausible_registers
-                others = first + np.flatnonzero(close & (classes[first:end] != classes[one]))
-                others = others[(bands[others] == bands[one]).argmax(axis=1) == row["band"]]
+                first_band = (bands[first:end] == bands[one]).argmax(axis=1)
+                others = first + np.flatnonzero((first_band == row["band"]) & (classes[first:end] != classes[one]))
+                agreeing = np.bitwise_count((registers[others] == registers[one]).view(np.uint64)).sum(axis=1)
+                others = others[agreeing >= similarity.plausible_registers]
                 if len(others):
                     asked |= dict.fromkeys(others.tolist(), ()) | {one: ids[others]}
             requests += [(row["task"], ids[one], classes[one], partners) for one, partners in asked.items()]
@@ -156,25 +158,26 @@ def _screened(batches: Batches, similarity: Similarity) -> Batches:
 
 def _verified_in_task(requests: pa.Table, similarity: Similarity) -> pa.Table:
     """Compare the requested pairs exactly, skipping those whose classes the task has linked already."""
-    requests, weighted = requests.sort_by("doc_id"), {}
-    for part in slices(requests.to_batches()):
-        keys, counts, bounds = shingle_bags(part["text"], similarity.shingle_words)
-        per_text = zip(np.split(keys, bounds[1:-1]), np.split(weights_of(counts), bounds[1:-1]))
-        weighted.update(zip(part["doc_id"].to_pylist(), per_text))
-    classes, merged_into, links = dict(zip(weighted, requests["class_id"].to_pylist())), {}, []
-
-    def root(doc_id: int) -> int:
-        while classes[doc_id] in merged_into:
-            classes[doc_id] = merged_into[classes[doc_id]]
-        return classes[doc_id]
-
-    for doc_id, partners in zip(weighted, requests["partners"]):
-        for other in partners.as_py():
-            if root(doc_id) != root(other):
-                found = probability_jaccard(*weighted[doc_id], *weighted[other])
-                if round(found, 9) >= similarity.threshold:
-                    merged_into[root(doc_id)] = root(other)
-                    links.append({"doc_id": doc_id, "other_id": other})
+    requests = requests.sort_by("doc_id")
+    parts = [shingle_bags(part["text"], similarity.shingle_words) for part in slices(requests.to_batches())]
+    keys, counts, sizes = map(np.concatenate, zip(*((part.keys, part.counts, np.diff(part.bounds)) for part in parts)))
+    shingles, links = Bags(keys, counts, bounds_of(sizes)), []
+    ids, classes = requests["doc_id"].to_numpy(), requests["class_id"].to_numpy().copy()
+
+    def weighted(text: int) -> tuple[np.ndarray, np.ndarray]:
+        entries = slice(*shingles.bounds[text : text + 2])
+        return keys[entries], weights_of(counts[entries])
+
+    for one, partners in enumerate(requests["partners"]):
+        others = np.searchsorted(ids, partners.values.to_numpy())
+        others = others[classes[others] != classes[one]]
+        if len(others) > 1:
+            others = others[similarity_ceilings(shingles, one, others).round(9) >= similarity.threshold]
+        for other in others:
+            apart = classes[other] != classes[one]
+            if apart and round(probability_jaccard(*weighted(one), *weighted(other)), 9) >= similarity.threshold:
+                classes[classes == classes[other]] = classes[one]
+                links.append({"doc_id": ids[one], "other_id": ids[other]})
     return pa.Table.from_pylist(links, _LINKS)
 
 

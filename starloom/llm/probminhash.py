@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starloom.llm.arrays import GOLDEN, bounds_of, mixed, spread
 from starloom.llm.words import Bags, bags, ngrams, split_words
@@ -43,6 +44,21 @@ def probability_jaccard(keys_x: np.ndarray, weights_x: np.ndarray, keys_y: np.nd
     return float(np.sum(1 / (x_after / x + y_so_far / y)))
 
 
+def similarity_ceilings(shingles: Bags, one: int, others: np.ndarray) -> np.ndarray:
+    """Upper bounds on one text's similarity to many others, which are exact where no shingle repeats.
+
+    They are the similarities that would result if all shared shingles were one, since merging never lowers it.
+    """
+    own = slice(*shingles.bounds[one : one + 2])
+    owners, places = spread(np.diff(shingles.bounds)[others])
+    entries = shingles.bounds[others][owners] + places
+    keys, x, y = shingles.keys[entries], weights_of(shingles.counts[own]), weights_of(shingles.counts[entries])
+    at = pc.index_in(keys, pa.array(shingles.keys[own])).fill_null(len(x)).to_numpy()
+    a = np.bincount(owners, np.append(x, 0)[at]) / x.sum()
+    b = np.bincount(owners, y * (at < len(x))) / np.bincount(owners, y)
+    return a * b / np.maximum(a + b - a * b, np.finfo(float).tiny)
+
+
 def sketches(shingles: Bags, registers: int) -> np.ndarray:
     """One byte per text and register. Two texts' registers have the same winner as often as they are similar.
 

@@ -9,11 +9,14 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from starloom.llm import jobs, near_duplicates
 from starloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from starloom.llm.probminhash import probability_jaccard, shingle_bags, sketches, weights_of
+from starloom.llm.probminhash import probability_jaccard, shingle_bags, similarity_ceilings, sketches, weights_of
 from starloom.llm.words import WORD
+from tests.effort import effort_of
 from tests.llm.corpora import by_id, documents, edited, prose, texts_in, words
 
 
@@ -64,6 +67,29 @@ def test_sketches_estimate_the_exact_weighted_similarity(seed):
     assert np.array_equal(both[1], sketches(shingle_bags(pa.array(texts[1:]), 5), 16_384)[0])
 
 
+@settings(deadline=None, max_examples=300, database=None)
+@given(st.lists(st.lists(st.sampled_from("aaaabbcde"), max_size=40).map(" ".join), min_size=2, max_size=5))
+def test_no_similarity_is_above_its_ceiling(texts):
+    bags = shingle_bags(pa.array(texts), 1)
+    first, *others = zip(np.split(bags.keys, bags.bounds[1:-1]), np.split(weights_of(bags.counts), bags.bounds[1:-1]))
+    exact = np.array([probability_jaccard(*first, *other) for other in others])
+    assert np.all(exact <= similarity_ceilings(bags, 0, np.arange(1, len(texts))) + 1e-12)
+
+
+def test_large_families_cost_in_proportion_to_their_size(spark):
+    def shuffled(size: int) -> int:
+        random = Random(20)
+        one = prose(random, 150)
+        bases = [one, " ".join(one.split()[:105] + words(random, 45))]
+        docs = documents(spark, ((n, f"{edited(random, bases[n % 2], 1)} {n}") for n in range(size)))
+        found = {}
+        effort = effort_of(spark, lambda: found.update(classes_of(near_duplicate_classes(docs))))
+        assert found == {n: n % 2 for n in range(size)}
+        return effort.shuffled
+
+    assert shuffled(8000) < 2.3 * shuffled(4000)
+
+
 def test_sliced_buckets_lose_no_link(spread, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SLICE_DOCUMENTS", 8)
     random = Random(6)
