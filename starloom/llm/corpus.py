@@ -28,6 +28,11 @@ def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), whole_text(), *more)
 
 
+def task_count(rows: DataFrame, work: int, per_task: int) -> int:
+    """Enough tasks for a measured amount of work, and no fewer than the session's shuffles have."""
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-work // per_task))
+
+
 def checkpointed(rows: DataFrame, **metrics: Column) -> Materialized:
     """Write the rows to the shared checkpoint folder and free the shuffle files that led to them.
 

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +39,7 @@ from starloom.llm.arrays import (
     spread,
 )
 from starloom.llm.burrows_wheeler import Shards, transform
-from starloom.llm.corpus import checkpointed, id_and_text, identified
+from starloom.llm.corpus import checkpointed, id_and_text, identified, task_count
 from starloom.operators.joins import lookup
 
 WINDOW = 100
@@ -51,6 +50,7 @@ PIECE_WINDOWS = 1 << 16
 GROUP_BYTES = 200_000
 ANCHOR_BYTES = 50_000
 SHARDS_PER_GROUP = 4
+GROUPS_PER_TASK = 8
 
 # Windows are located by a document, the ``origin`` of a stretch in it, and a ``run`` that packs the distance
 # of the first window from there with the number of windows.
@@ -190,9 +190,9 @@ def _fresh_in_group(group: pa.Table, window: int) -> pa.Table:
 def _fresh_runs(stretches: DataFrame, window: int, anchors: list[int]) -> DataFrame:
     levels, sizes = zip(*_distinct_excerpts(stretches, window, anchors))
     excerpts = reduce(DataFrame.union, levels)
-    tasks = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = task_count(stretches, sum(sizes), GROUP_BYTES)
     dealt = excerpts.where("content IS NOT NULL").selectExpr(
-        f"pmod(anchor, {max(tasks, ceil(sum(sizes) / GROUP_BYTES))}) AS group",
+        f"pmod(anchor, {groups}) AS group",
         f"pmod(xxhash64(content), {SHARDS_PER_GROUP}) AS shard",
         *_PLACE,
         "content",
@@ -200,7 +200,9 @@ def _fresh_runs(stretches: DataFrame, window: int, anchors: list[int]) -> DataFr
     shards = dealt.groupBy("group", "shard").applyInArrow(
         lambda shard: _transformed_shard(shard), f"group bigint, symbols binary, places array<struct<{_PLACE_SCHEMA}>>"
     )
-    merged = shards.groupBy("group").applyInArrow(lambda group: _fresh_in_group(group, window), _PLACE_SCHEMA)
+    # Transforms compress so well that adaptive execution, which goes by bytes, would give a task too many of them.
+    by_group = shards.repartition(task_count(stretches, groups, GROUPS_PER_TASK), "group").groupBy("group")
+    merged = by_group.applyInArrow(lambda group: _fresh_in_group(group, window), _PLACE_SCHEMA)
     return merged.union(excerpts.where("content IS NULL").select(*_PLACE))
 
 
