@@ -6,7 +6,7 @@ for each word of context that had to be given up. For each order in turn:
 1. Blocks of documents are exploded into their distinct n-grams with partial counts. However frequent an n-gram
    is, it leaves a block once.
 2. These are shuffled by hash. Each partition sums them into its part of the count table, and joins that table
-   back to the n-grams.
+   back to the n-grams. A count table that was made before is shuffled by the same hash instead.
 
 The counts then return to their blocks, where the scores are summed per document. There are more n-grams than
 words, so they travel in arrays, one row per block and partition, and the counts come back without their keys.
@@ -15,21 +15,25 @@ words, so they travel in arrays, one row per block and partition, and the counts
 from __future__ import annotations
 
 from functools import partial, reduce
-from math import ceil, log10
+from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import Batches, bounds_of, changes, lists, slices, tally
-from starloom.llm.corpus import checkpointed, id_and_text
+from starloom.llm.corpus import checkpointed, id_and_text, task_count
 from starloom.llm.words import ngrams, split_words
+from starloom.sources.scratch import Materialized
 
 # A task needs about 150 bytes per word of a block, and 60 per n-gram of a partition. Larger ones fill the arrays.
 BLOCK_WORDS = 500_000
 PARTITION_NGRAMS = 1_000_000
+# A task works through so many blocks or partitions, one after the other.
+UNITS_PER_TASK = 6
 
 
 def _block(doc_ids: list[pa.Array], lengths: list[np.ndarray], hashes: list[np.ndarray]) -> pa.RecordBatch:
@@ -69,41 +73,55 @@ def _words_of(blocks: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray,
 def _exploded(batches: Batches, size: int, partitions: int) -> Batches:
     """Each block's distinct n-grams, ascending, in one row per partition. A partition is a range of hashes."""
     for batch in batches:
-        for row, block in enumerate(batch.select(["block", "counted", "scored"]).to_pylist()):
+        for row, block in enumerate(batch["block"].to_pylist()):
             keys, counts = tally(ngrams(*_words_of(batch, row), size)[0])
-            homes = ((keys >> 32) * partitions >> 32).view(np.int64)
+            homes = ((keys >> 32) * partitions >> 32).astype(np.int32)
             firsts = np.flatnonzero(changes(homes))
             bounds = np.append(firsts, len(keys))
             columns = {
                 "partition": homes[firsts],
-                "block": np.full(len(firsts), block["block"]),
-                "scored": np.full(len(firsts), block["scored"]),
+                "block": np.full(len(firsts), block),
                 "ngrams": lists(keys, bounds),
-                "counts": lists((counts * block["counted"]).astype(np.int32), bounds),
+                "counts": lists(counts.astype(np.int32), bounds),
             }
             yield pa.record_batch(columns)
 
 
-def _joined_to_count_table(partition: pa.Table) -> pa.Table:
-    """Sum a partition's partial counts per n-gram, and give every scored block the totals of its n-grams."""
-    keys, partial_counts = (partition[name].combine_chunks() for name in ("ngrams", "counts"))
-    _, entries = np.unique(keys.flatten().to_numpy(), return_inverse=True)
-    count_table = np.bincount(entries, partial_counts.flatten().to_numpy()).astype(np.int64)
-    totals = lists(count_table[entries], bounds_of(keys.value_lengths().to_numpy()))
-    return partition.select(["block", "partition"]).append_column("totals", totals).filter(partition["scored"])
+def _flat(lists_column: pa.ChunkedArray) -> np.ndarray:
+    return lists_column.combine_chunks().flatten().to_numpy()
 
 
-def _summed_per_document(block: pa.Table, joined: pa.Table, order: int, backoff: float) -> pa.Table:
+def _count_table(partition: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """A partition's partial counts summed per n-gram, and the row of that table for each exploded n-gram."""
+    keys, entries = np.unique(_flat(partition["ngrams"]), return_inverse=True)
+    counts = np.bincount(entries, _flat(partition["counts"])).astype(np.int64)
+    return pa.table({"ngram": keys, "count": counts}), entries
+
+
+def _joined(partition: pa.Table, counts: pa.Table | None) -> pa.Table:
+    """Give every block the totals of its n-grams, from the given part of a count table or else the partition's own."""
+    if counts is None:
+        counts, entries = _count_table(partition)
+    else:
+        entries = pc.index_in(_flat(partition["ngrams"]), counts["ngram"])
+    totals = counts["count"].take(entries).fill_null(0).to_numpy()
+    bounds = bounds_of(pc.list_value_length(partition["ngrams"]).to_numpy())
+    return partition.select(["block", "partition"]).append_column("totals", lists(totals, bounds))
+
+
+def _summed_per_document(
+    block: pa.Table, joined: pa.Table, order: int, backoff: float, corpus_words: int, counted: bool
+) -> pa.Table:
+    """Score a block's documents. If they were ``counted`` with the corpus, their own share is taken out."""
     hashes, bounds = _words_of(block, 0)
-    lengths, counted = np.diff(bounds), block["counted"][0].as_py()
+    lengths = np.diff(bounds)
     joined = joined.sort_by("partition")
 
     def corpus_counts(size: int) -> tuple[np.ndarray, np.ndarray]:
         """The words at which n-grams of this size end, and how often other documents have these n-grams."""
         keys, owners, firsts = ngrams(hashes, bounds, size)
         _, entries = np.unique(keys, return_inverse=True)
-        totals = joined["totals"].filter(joined["size"].to_numpy() == size).combine_chunks().flatten().to_numpy()
-        counts = totals[entries]
+        counts = _flat(joined["totals"].filter(joined["size"].to_numpy() == size))[entries]
         if counted:
             _, in_document, own = np.unique(entries * len(lengths) + owners, return_inverse=True, return_counts=True)
             counts -= own[in_document]
@@ -111,8 +129,8 @@ def _summed_per_document(block: pa.Table, joined: pa.Table, order: int, backoff:
 
     owners = np.repeat(np.arange(len(lengths)), lengths)
     _, shorter = corpus_counts(1)
-    corpus_words = np.maximum(block["corpus_words"][0].as_py() - counted * lengths, 1)
-    scores, backed_off, unknown = np.log10(np.maximum(shorter, 1) / corpus_words[owners]), shorter < 0, shorter == 0
+    scores = np.log10(np.maximum(shorter, 1) / np.maximum(corpus_words - counted * lengths, 1)[owners])
+    backed_off, unknown = np.zeros(len(scores), bool), shorter == 0
     for size in range(2, order + 1):
         ends, counts = corpus_counts(size)
         seen = counts > 0
@@ -129,59 +147,73 @@ def _summed_per_document(block: pa.Table, joined: pa.Table, order: int, backoff:
     return pa.table(columns)
 
 
-def backoff_scores(
-    docs: DataFrame,
-    corpus: DataFrame | None = None,
-    order: int = 3,
-    backoff: float = 0.4,
-    block_words: int = BLOCK_WORDS,
-    partition_ngrams: int = PARTITION_NGRAMS,
-) -> DataFrame:
-    """Score every row of ``docs`` under the counts of all n-grams of ``corpus``, up to ``order`` words long.
+def _in_blocks(docs: DataFrame) -> Materialized:
+    schema = "doc_ids array<bigint>, lengths array<bigint>, vocabulary binary, words binary"
+    blocks = id_and_text(docs).mapInArrow(partial(_blocks, block_words=BLOCK_WORDS), schema)
+    words = F.expr("nvl(sum(aggregate(lengths, 0L, (total, length) -> total + length)), 0)")
+    return checkpointed(blocks.withColumn("block", F.monotonically_increasing_id()), words=words)
+
 
-    Without a corpus, each row is scored under all other rows, so a text cannot vouch for itself, but a repeated
-    row does. Words are in lower case and are told apart by 64-bit hashes. N-grams never cross texts, and the
-    first words use what context they have. A word that the corpus lacks counts as if it occurred once.
+def _by_partition(rows: DataFrame, partitions: int) -> GroupedData:
+    """Deal the partitions to tasks in turn. Hashing their numbers would give some tasks many and others none."""
+    return rows.repartitionById(task_count(rows, partitions, UNITS_PER_TASK), "partition").groupBy("partition")
+
+
+def _exploded_ngrams(blocks: DataFrame, size: int, partitions: int) -> GroupedData:
+    schema = "partition int, block bigint, ngrams array<bigint>, counts array<int>"
+    exploded = blocks.drop("doc_ids").mapInArrow(partial(_exploded, size=size, partitions=partitions), schema)
+    return _by_partition(exploded, partitions)
+
+
+def count_ngrams(corpus: DataFrame, order: int = 3) -> DataFrame:
+    """The count table of all texts: each n-gram's ``size`` up to ``order``, its hash as ``ngram``, and its ``count``.
+
+    Store it to score other documents against this corpus. Every row counts, and null texts have no n-grams.
+    """
+    blocks = _in_blocks(corpus)
+    partitions = task_count(corpus, blocks.metrics["words"], PARTITION_NGRAMS)
+
+    def of_size(size: int) -> DataFrame:
+        exploded = _exploded_ngrams(blocks.rows, size, partitions)
+        counts = exploded.applyInArrow(lambda partition: _count_table(partition)[0], "ngram bigint, count bigint")
+        return counts.select(F.lit(size).alias("size"), "*")
+
+    return reduce(DataFrame.union, map(of_size, range(1, order + 1)))
+
+
+def backoff_scores(docs: DataFrame, counts: DataFrame | None = None, order: int = 3, backoff: float = 0.4) -> DataFrame:
+    """Score every row of ``docs`` under a table of ``count_ngrams``, with n-grams of up to ``order`` words.
+
+    Without a table, each row is scored under the counts of all other rows, so a text cannot vouch for itself, but
+    a repeated row does. Words are in lower case and are told apart by 64-bit hashes. N-grams never cross texts,
+    and the first words use what context they have. A word that the corpus lacks counts as if it occurred once.
 
     The result has ``n_words``, how many of them had to back off or are unknown, their summed ``log10_score``
     and the ``perplexity`` per word. A text that is null or blank scores 0 and has no perplexity.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be positive, and the backoff above 0 and at most 1")
+    blocks, counted = _in_blocks(docs), counts is None
+    corpus_words = blocks.metrics["words"] if counted else counts.where("size = 1").agg(F.sum("count")).first()[0] or 0
+    partitions = task_count(docs, max(blocks.metrics["words"], corpus_words), PARTITION_NGRAMS)
+    home = F.expr(f"int(shiftright(shiftrightunsigned(ngram, 32) * {partitions}, 32)) AS partition")
+
+    def totals_of_size(size: int) -> DataFrame:
+        exploded = _exploded_ngrams(blocks.rows, size, partitions)
+        schema = "block bigint, partition int, totals array<bigint>"
+        if counted:
+            joined = exploded.applyInArrow(lambda partition: _joined(partition, None), schema)
+        else:
+            table = _by_partition(counts.where(F.col("size") == size).select(home, "ngram", "count"), partitions)
+            joined = exploded.cogroup(table).applyInArrow(_joined, schema)
+        return checkpointed(joined).rows.withColumn("size", F.lit(size))
 
-    def in_blocks(rows: DataFrame, counted: bool, scored: bool) -> DataFrame:
-        schema = "doc_ids array<bigint>, lengths array<bigint>, vocabulary binary, words binary"
-        cut = id_and_text(rows).mapInArrow(partial(_blocks, block_words=block_words), schema)
-        return cut.withColumns({"counted": F.lit(counted), "scored": F.lit(scored)})
-
-    cut = in_blocks(docs, counted=corpus is None, scored=True)
-    if corpus is not None:
-        cut = cut.union(in_blocks(corpus, counted=True, scored=False))
-    words = F.expr("aggregate(lengths, 0L, (total, length) -> total + length)")
-    blocks = checkpointed(
-        cut.withColumn("block", F.monotonically_increasing_id()),
-        words=F.sum(words),
-        corpus_words=F.sum(F.when(F.col("counted"), words)),
-    )
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(tasks, ceil((blocks.metrics["words"] or 0) / partition_ngrams))
-
-    joined = []
     # The longest n-grams need the most disk, so they go first, while nothing else is stored.
-    for size in range(order, 0, -1):
-        exploded = blocks.rows.drop("doc_ids").mapInArrow(
-            partial(_exploded, size=size, partitions=partitions),
-            "partition bigint, block bigint, scored boolean, ngrams array<bigint>, counts array<int>",
-        )
-        counts = exploded.groupBy("partition").applyInArrow(
-            lambda partition: _joined_to_count_table(partition), "block bigint, partition bigint, totals array<bigint>"
-        )
-        joined.append(checkpointed(counts).rows.withColumn("size", F.lit(size)))
-
-    scored = blocks.rows.where("scored").withColumn("corpus_words", F.lit(blocks.metrics["corpus_words"] or 0))
-    with_counts = scored.groupBy("block").cogroup(reduce(DataFrame.union, joined).groupBy("block"))
-    summed = with_counts.applyInArrow(
-        lambda block, counts: _summed_per_document(block, counts, order, backoff),
+    totals = reduce(DataFrame.union, map(totals_of_size, range(order, 0, -1)))
+    tasks = task_count(docs, blocks.row_count, UNITS_PER_TASK)
+    by_block, their_totals = (rows.repartition(tasks, "block").groupBy("block") for rows in (blocks.rows, totals))
+    summed = by_block.cogroup(their_totals).applyInArrow(
+        lambda block, joined: _summed_per_document(block, joined, order, backoff, corpus_words, counted),
         "doc_id bigint, n_words bigint, n_backoffs bigint, n_unknown bigint, log10_score double",
     )
     return summed.withColumn("perplexity", F.expr("pow(10, try_divide(-log10_score, n_words))"))

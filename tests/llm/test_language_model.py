@@ -6,9 +6,9 @@ from random import Random
 
 import pytest
 
-from starloom.llm import jobs
-from starloom.llm.language_model import backoff_scores
-from tests.comparison import assert_same
+from starloom.llm import jobs, language_model
+from starloom.llm.language_model import backoff_scores, count_ngrams
+from tests.comparison import assert_same, tuples
 from tests.llm.corpora import by_id, documents, edited, prose, stated
 
 
@@ -38,9 +38,10 @@ def texts():
 
 
 @pytest.mark.parametrize("order", [1, 3, 5])
-def test_each_document_is_scored_under_all_others(spread, texts, order):
-    docs = documents(spread, enumerate(texts))
-    found = by_id(backoff_scores(docs, order=order, block_words=200, partition_ngrams=500))
+def test_each_document_is_scored_under_all_others(spread, monkeypatch, texts, order):
+    monkeypatch.setattr(language_model, "BLOCK_WORDS", 200)
+    monkeypatch.setattr(language_model, "PARTITION_NGRAMS", 500)
+    found = by_id(backoff_scores(documents(spread, enumerate(texts)), order=order))
     for key, text in enumerate(texts):
         others = counts_of(texts[:key] + texts[key + 1 :], order)
         assert found[key].log10_score == pytest.approx(plain_score(text, others, order))
@@ -48,7 +49,10 @@ def test_each_document_is_scored_under_all_others(spread, texts, order):
 
 
 def test_another_corpus_can_supply_the_counts(spark, texts):
-    found = by_id(backoff_scores(documents(spark, enumerate(texts)), documents(spark, enumerate(texts[:5]))))
+    counts = count_ngrams(documents(spark, enumerate(texts[:5])))
+    stated_counts = sorted((len(gram), count) for gram, count in counts_of(texts[:5], 3).items())
+    assert tuples(counts.select("size", "count")) == stated_counts
+    found = by_id(backoff_scores(documents(spark, enumerate(texts)), counts))
     expected = {key: plain_score(text, counts_of(texts[:5], 3), 3) for key, text in enumerate(texts)}
     assert {key: row.log10_score for key, row in found.items()} == pytest.approx(expected)
     assert found[7].perplexity < found[20].perplexity
@@ -62,7 +66,8 @@ def test_repeated_rows_and_rows_without_an_id_are_all_scored(spark):
 def test_tables_without_rows_or_words(spark):
     assert backoff_scores(documents(spark, [])).count() == 0
     assert backoff_scores(documents(spark, [(1, None)])).first() == (1, 0, 0, 0, 0, None)
-    assert backoff_scores(documents(spark, [(1, "a")]), documents(spark, [])).first() == (1, 1, 0, 1, 0, 1)
+    no_counts = count_ngrams(documents(spark, []))
+    assert backoff_scores(documents(spark, [(1, "a")]), no_counts).first() == (1, 1, 0, 1, 0, 1)
 
 
 def test_the_job_matches_its_statement(spark, sample):
