@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import Batches, bounds_of, hash_spans, lists, mixed, raw_bytes, slices, spread
-from starloom.llm.corpus import checkpointed
+from starloom.llm.corpus import broadcast_if_small, checkpointed
 from starloom.llm.words import Words, bags, ngrams, split_terms
 
 LEXICON_TERMS = 20_000
@@ -181,6 +181,6 @@ def fit_classifiers(sample: DataFrame, defects: int) -> list[Classifier]:
     schema = "doc_id bigint, defects array<boolean>, family bigint, shape array<double>, terms array<bigint>"
     described = checkpointed(sample.mapInArrow(_examples, schema)).rows
     originals = described.groupBy("family", "defects").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    examples = described.join(F.broadcast(checkpointed(originals).rows), "doc_id")
+    examples = described.join(broadcast_if_small(checkpointed(originals)), "doc_id")
     per_defect = (examples.selectExpr("doc_id", f"defects[{n}] AS bad", "shape", "terms") for n in range(defects))
     return [_fitted(labelled.where("bad IS NOT NULL")) for labelled in per_defect]
