@@ -48,6 +48,12 @@ def versions(sightings: DataFrame, natural_key: str, tracked: Sequence[str], ord
     )
 
 
+def first_versions(sightings: DataFrame, surrogate_key: str) -> DataFrame:
+    """Type 2 for the one load that fills an empty dimension, where there is nothing to sort or compare."""
+    opened = {surrogate_key: None, "version": 1, "effective_to": END_OF_TIME, "is_current": "Y"}
+    return sightings.withColumns({name: F.lit(value) for name, value in opened.items()})
+
+
 def closed_and_opened_versions(
     current: DataFrame, sightings: DataFrame, natural_key: str, surrogate_key: str, tracked: Sequence[str]
 ) -> DataFrame:

@@ -26,7 +26,7 @@ from starloom.conform.dimensions import (
     unreadable_measures,
 )
 from starloom.functions.logic import translate
-from starloom.operators.changes import closed_and_opened_versions, overwritten_members
+from starloom.operators.changes import closed_and_opened_versions, first_versions, overwritten_members
 from starloom.operators.joins import narrow_to
 from starloom.operators.keys import fresh_key, require_unique
 from starloom.operators.parallel import concurrently
@@ -171,7 +171,11 @@ def _version_customers(
     if batches[0].started_at < customers_loaded_at(store):
         raise ValueError(f"the customer history already reaches beyond {batches[0].started_at}")
     persons = sightings.where(F.isnotnull(PERSON))
-    changed = closed_and_opened_versions(CUSTOMER.current(members), persons, PERSON, CUSTOMER.surrogate_key, ADDRESS)
+    if CUSTOMER.table in store.tables or len(batches) > 1:
+        current = CUSTOMER.current(members)
+        changed = closed_and_opened_versions(current, persons, PERSON, CUSTOMER.surrogate_key, ADDRESS)
+    else:
+        changed = first_versions(persons, CUSTOMER.surrogate_key)
     changes, counts = _prepare_members(store, CUSTOMER, changed, [PERSON, "version"])
     _commit_members(store, CUSTOMER, changes, customers_loaded_at=batches[-1].started_at.isoformat())
     return counts
