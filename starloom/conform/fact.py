@@ -100,7 +100,6 @@ def decide_lines(
             order_item_id="item_number",
         ),
         *DATE_ROLES,
-        "customer_id",
         "product_id",
         "seller_id",
         "order_status",
@@ -113,7 +112,7 @@ def decide_lines(
 
 
 def inserted_lines(decisions: DataFrame, batch_id: int) -> DataFrame:
-    """The new fact rows, still carrying the source's customer, product and seller ids."""
+    """The new fact rows, still carrying the source's product and seller ids."""
     new = decisions.where(F.col("action") == INSERT).drop("action", "reject")
     return new.withColumn("load_batch_id", F.lit(batch_id).cast("bigint"))
 

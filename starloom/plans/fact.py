@@ -155,9 +155,10 @@ def with_dimension_keys(store: TableStore, extract: Extract, lines: DataFrame) -
     payments = primary_payment_types(extract.payments).withColumnRenamed("payment_type", PAYMENT_TYPE.natural_key)
     payments = lookup(payments, current_keys(store, PAYMENT_TYPE), PAYMENT_TYPE.natural_key)
     # The customer and the payment belong to the order, so the more numerous lines meet them in one join.
+    # No order is hot, having 1,000 lines at most, and plain joins on it share one partitioning.
     orders = lookup(extract.orders.select("order_id", "customer_id"), persons.drop(PERSON), "customer_id")
-    orders = lookup(orders.drop("customer_id"), payments.drop(PAYMENT_TYPE.natural_key), "order_id")
-    lines = lookup(lines.drop("customer_id"), orders, "order_id")
+    orders = orders.drop("customer_id").join(payments.drop(PAYMENT_TYPE.natural_key), "order_id", "left")
+    lines = lines.join(orders, "order_id", "left")
     for dimension in _LATE_DIMENSIONS.values():
         member_id = dimension.natural_key
         unlisted = F.when(F.isnull(dimension.surrogate_key), F.col(member_id))
