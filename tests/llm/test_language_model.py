@@ -63,6 +63,12 @@ def test_repeated_rows_and_rows_without_an_id_are_all_scored(spark):
     assert Counter(row[:4] for row in found) == {(1, 2, 0, 0): 2, (None, 1, 0, 1): 1}
 
 
+def test_a_text_longer_than_a_block_is_scored_whole(spark):
+    texts = [prose(Random(21), language_model.BLOCK_WORDS + 1000), prose(Random(21), 500)]
+    found = by_id(backoff_scores(documents(spark, enumerate(texts))))
+    assert found[0].log10_score == pytest.approx(plain_score(texts[0], counts_of(texts[1:], 3), 3))
+
+
 def test_tables_without_rows_or_words(spark):
     assert backoff_scores(documents(spark, [])).count() == 0
     assert backoff_scores(documents(spark, [(1, None)])).first() == (1, 0, 0, 0, 0, None)
