@@ -5,10 +5,12 @@ A bucket may hold a large share of the corpus, so its pairs are never listed:
 
 1. A bucket's *hub* is its most connected document, and every document is verified against the hub of most of its
    buckets. This joins a family of near copies of any size with one comparison per member.
-2. Buckets that still hold several classes are cut into slices of bounded size. Slices are compared on their
+2. Boilerplate crowds buckets with unrelated pages. No document is more similar to another than the share of its
+   weight that they have in common, so one that shares too little with all other classes together leaves the crowd.
+3. Buckets that still hold several classes are cut into slices of bounded size. Slices are compared on their
    sketches, except where both belong to the bucket's main class, and the plausible pairs are verified.
 
-So any two documents that share a bucket are either compared or already known to be in one class.
+So any two documents that share a bucket are compared, known to be in one class, or proven to be too far apart.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import GOLDEN, Batches, binaries, bounds_of, mixed, raw_bytes, slices
+from starloom.llm.arrays import GOLDEN, Batches, binaries, bounds_of, lists, mixed, raw_bytes, slices
 from starloom.llm.corpus import broadcast_if_small, checkpointed, id_and_text, identified, without
 from starloom.llm.probminhash import probability_jaccard, shingle_bags, similarity_ceilings, sketches, weights_of
 from starloom.llm.words import Bags
@@ -36,6 +38,10 @@ BAND_REGISTERS = 8
 SLICE_BYTES = 4 << 20
 SLICE_DOCUMENTS = 512
 
+# The bits of a band that tell its single registers apart: the lower four of each byte.
+_OWN_BITS = np.uint64(0x0F0F0F0F0F0F0F0F)
+# More than a sum of a document's shares can be off by.
+_ROUNDING = 1e-6
 _REQUESTS = pa.schema(
     {"task": pa.int64(), "doc_id": pa.int64(), "class_id": pa.int64(), "partners": pa.list_(pa.int64())}
 )
@@ -65,8 +71,18 @@ class Similarity:
     @property
     def plausible_registers(self) -> float:
         """Sketches that agree in fewer registers are 4.5 standard deviations below the threshold."""
-        expected = self.registers * self.threshold
-        return expected - 4.5 * sqrt(expected * (1 - self.threshold))
+        agreement = self.threshold + (1 - self.threshold) / 16
+        expected = self.registers * agreement
+        return expected - 4.5 * sqrt(expected * (1 - agreement))
+
+
+def _packed(winners: np.ndarray) -> np.ndarray:
+    """One byte per register: half of it from its own winner, and half from a hash of all winners in its band.
+
+    Were the bytes independent, pages whose boilerplate wins all but one register would often meet by chance.
+    """
+    whole_bands = mixed(winners.reshape(-1, BAND_REGISTERS).sum(axis=1))
+    return winners.astype(np.uint8).ravel().view(np.uint64) & _OWN_BITS | whole_bands & ~_OWN_BITS
 
 
 def _sketched(batches: Batches, similarity: Similarity) -> Batches:
@@ -79,7 +95,7 @@ def _sketched(batches: Batches, similarity: Similarity) -> Batches:
         columns = {
             "doc_id": part["doc_id"],
             "digest": binaries(digests, rows * 16),
-            "sketch": binaries(sketches(shingles, similarity.registers), rows * similarity.registers),
+            "sketch": binaries(_packed(sketches(shingles, similarity.registers)), rows * similarity.registers),
             "load": np.maximum(np.diff(raw_bytes(part["text"])[1]), SLICE_BYTES // SLICE_DOCUMENTS),
         }
         yield pa.record_batch(columns)
@@ -109,11 +125,8 @@ def _hub_requests(suspects: DataFrame) -> DataFrame:
     return both.distinct().withColumn("class_id", F.col("doc_id"))
 
 
-def _slice_pairs(placed: DataFrame) -> DataFrame:
-    """For buckets with several classes, one row of ``members`` per pair of slices that has to be compared.
-
-    The strays, which are outside the bucket's main class, fill its first slices, and that class the rest.
-    """
+def _layout(placed: DataFrame) -> Materialized:
+    """For buckets with several classes, the main one and how many slices it and the *strays* outside it fill."""
     per_class = placed.groupBy("bucket", "class_id").agg(F.sum("load").alias("load"))
     main = F.max(F.struct("load", "class_id")).alias("main")
     per_bucket = per_class.groupBy("bucket").agg(main, F.sum("load").alias("load"))
@@ -123,6 +136,41 @@ def _slice_pairs(placed: DataFrame) -> DataFrame:
         f"ceil((load - main.load) / {SLICE_BYTES}) AS strays",
         f"ceil(main.load / {SLICE_BYTES}) AS mains",
     )
+    return checkpointed(layout.withColumn("crowded", F.expr("strays > 1")), crowded=F.bool_or("crowded"))
+
+
+def _weighed(batches: Batches, similarity: Similarity) -> Batches:
+    """In place of each text, its ``shingles`` and their ``shares`` of its weight."""
+    for part in slices(batches):
+        keys, counts, bounds = shingle_bags(part["text"], similarity.shingle_words)
+        weights = weights_of(counts)
+        shares = weights / np.repeat(np.add.reduceat(weights, bounds[:-1]), np.diff(bounds))
+        columns = {"shingles": lists(keys, bounds), "shares": lists(shares, bounds)}
+        yield pa.record_batch({"doc_id": part["doc_id"], "class_id": part["class_id"], **columns})
+
+
+def _thinned(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of some buckets, without the documents that cannot be near any of another class among them."""
+    crowd = checkpointed(placed.select("doc_id", "class_id").distinct())
+    schema = "doc_id bigint, class_id bigint, shingles array<bigint>, shares array<double>"
+    shingles = (
+        texts.join(broadcast_if_small(crowd), "doc_id")
+        .mapInArrow(partial(_weighed, similarity=similarity), schema)
+        .selectExpr("doc_id", "class_id", "inline(arrays_zip(shingles, shares)) AS (shingle, share)")
+    )
+    holders = shingles.groupBy("shingle").agg(F.expr("min(class_id) < max(class_id) AS several"))
+    common = checkpointed(holders.where("several").select("shingle"))
+    in_common = lookup(shingles, broadcast_if_small(common), "shingle", "left_semi")
+    ceilings = in_common.groupBy("doc_id").agg(F.sum("share").alias("ceiling"))
+    hopeful = checkpointed(ceilings.where(F.col("ceiling") >= similarity.threshold - _ROUNDING))
+    return lookup(placed, broadcast_if_small(hopeful, "doc_id"), "doc_id", "left_semi")
+
+
+def _slice_pairs(placed: DataFrame, layout: DataFrame) -> DataFrame:
+    """For the buckets of a layout, one row of ``members`` per pair of slices that has to be compared.
+
+    The strays fill a bucket's first slices, and its main class the rest.
+    """
     dealt = lookup(placed, layout, "bucket", "inner").selectExpr(
         "*",
         "if(class_id = main_id, strays + pmod(xxhash64(doc_id), mains), pmod(xxhash64(doc_id), strays)) AS slice",
@@ -134,13 +182,24 @@ def _slice_pairs(placed: DataFrame) -> DataFrame:
     return gathered.agg(F.sort_array(F.collect_list(member)).alias("members")).where("size(members) > 1")
 
 
+def _open_comparisons(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The slice pairs of all buckets. Those whose strays overflow one slice are thinned out first."""
+    layout = _layout(placed)
+    pairs = _slice_pairs(placed, broadcast_if_small(layout).where("NOT crowded"))
+    if not layout.metrics["crowded"]:
+        return pairs
+    crowd = lookup(placed, broadcast_if_small(layout).where("crowded"), "bucket", "left_semi")
+    rest = _thinned(crowd, texts, similarity)
+    return pairs.union(_slice_pairs(rest, broadcast_if_small(_layout(rest))))
+
+
 def _screened(batches: Batches, similarity: Similarity) -> Batches:
     """Ask for the pairs of different classes whose sketches are close, each in the first band that they share."""
     for batch in batches:
         members = batch["members"].flatten()
         second, ids, classes = (members.field(name).to_numpy(False) for name in ("second", "doc_id", "class_id"))
-        registers = raw_bytes(members.field("sketch"))[0].reshape(-1, similarity.registers)
-        bands, bounds, requests = registers.view(np.uint64), batch["members"].offsets.to_pylist(), []
+        bands = raw_bytes(members.field("sketch"))[0].view(np.uint64).reshape(-1, similarity.bands)
+        registers, bounds, requests = (bands & _OWN_BITS).view(np.uint8), batch["members"].offsets.to_pylist(), []
         for row, start, end in zip(batch.drop_columns("members").to_pylist(), bounds, bounds[1:]):
             middle, asked = end - int(second[start:end].sum()), {}
             for one in range(start, middle):
@@ -207,7 +266,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     placed = _classed(suspects.rows, classes).select("doc_id", "class_id", "load", "sketch", F.inline("buckets"))
     schema = "task bigint, doc_id bigint, class_id bigint, partners array<bigint>"
-    requests = _slice_pairs(placed).mapInArrow(partial(_screened, similarity=similarity), schema)
+    comparisons = _open_comparisons(placed, texts, similarity)
+    requests = comparisons.mapInArrow(partial(_screened, similarity=similarity), schema)
     classes = _linked_classes(classes.rows.union(_verified(requests, texts, similarity)))
 
     of_digest = _classed(distinct.select("digest", "doc_id"), classes).drop("doc_id")

@@ -60,7 +60,7 @@ def similarity_ceilings(shingles: Bags, one: int, others: np.ndarray) -> np.ndar
 
 
 def sketches(shingles: Bags, registers: int) -> np.ndarray:
-    """One byte per text and register. Two texts' registers have the same winner as often as they are similar.
+    """One hash per text and register. Two texts' registers have the same winner as often as they are similar.
 
     Every shingle sends arrivals, seeded by its hash, as a Poisson process whose rate is its weight. Each
     arrival goes to a random register, which keeps the shingle that came first. A shingle stops as soon as it is
@@ -91,4 +91,4 @@ def sketches(shingles: Bags, registers: int) -> np.ndarray:
         going_on = np.flatnonzero(times[last] < earliest.reshape(texts, registers).max(axis=1)[owners])
         seeds, weights, owners, bursts = seeds[going_on], weights[going_on], owners[going_on], bursts[going_on]
         clocks, rounds = ticks[last[going_on]], rounds + 1
-    return mixed(winners.reshape(texts, registers) + np.arange(registers, dtype=np.uint64)).astype(np.uint8)
+    return mixed(winners.reshape(texts, registers) + np.arange(registers, dtype=np.uint64))

@@ -63,7 +63,7 @@ def test_sketches_estimate_the_exact_weighted_similarity(seed):
     exact = probability_jaccard(keys[0], weights[0], keys[1], weights[1])
     assert exact == pytest.approx(plain_similarity(*map(weighted, texts)))
     both = sketches(bags, 16_384)
-    assert np.mean(both[0] == both[1]) == pytest.approx(exact + (1 - exact) / 256, abs=0.015)
+    assert np.mean(both[0] == both[1]) == pytest.approx(exact, abs=0.015)
     assert np.array_equal(both[1], sketches(shingle_bags(pa.array(texts[1:]), 5), 16_384)[0])
 
 
@@ -90,6 +90,29 @@ def test_large_families_cost_in_proportion_to_their_size(spark):
     assert shuffled(8000) < 2.3 * shuffled(4000)
 
 
+def test_pages_that_share_only_boilerplate_cost_in_proportion_to_their_number(spread, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SLICE_DOCUMENTS", 4)
+
+    def shuffled(size: int) -> int:
+        random = Random(21)
+        boilerplate, bodies = prose(random, 75), [prose(random, 25) for _ in range(size // 2)]
+        docs = documents(spread, ((n, f"{boilerplate} {bodies[n // 2]} {n}") for n in range(size)))
+        found = {}
+        effort = effort_of(spread, lambda: found.update(classes_of(near_duplicate_classes(docs))))
+        assert found == {n: n - n % 2 for n in range(size)}
+        return effort.shuffled
+
+    assert shuffled(4000) < 2.1 * shuffled(2000)
+
+
+def test_packed_bands_are_equal_only_where_all_their_winners_are():
+    random = Random(23)
+    boilerplate = prose(random, 75)
+    winners = sketches(shingle_bags(pa.array([f"{boilerplate} {prose(random, 25)}" for _ in range(2000)]), 5), 384)
+    whole, packed = list(map(bytes, winners.reshape(-1, 8))), near_duplicates._packed(winners).tolist()
+    assert len(set(whole)) == len(set(packed)) == len(set(zip(whole, packed))) < len(whole)
+
+
 def test_sliced_buckets_lose_no_link(spread, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SLICE_DOCUMENTS", 8)
     random = Random(6)
@@ -104,6 +127,19 @@ def test_sliced_buckets_lose_no_link(spread, monkeypatch):
     assert 60 < len(set(expected.values())) < 200
 
 
+def test_a_crowd_keeps_the_pages_that_are_right_on_the_threshold(spread, monkeypatch):
+    # Without hubs, every link has to come through the crowded buckets.
+    hub_requests = near_duplicates._hub_requests
+    monkeypatch.setattr(near_duplicates, "_hub_requests", lambda suspects: hub_requests(suspects).limit(0))
+    monkeypatch.setattr(near_duplicates, "SLICE_DOCUMENTS", 1)
+    random = Random(22)
+    boilerplate = prose(random, 84)
+    tails = {n: [f"own{n}-{at}" for at in range(19 + n % 4)] for n in range(1, 41)}
+    texts = {0: boilerplate} | {n: " ".join([boilerplate, *tail]) for n, tail in tails.items()}
+    expected = {n: 0 if n % 4 < 2 else n for n in texts}
+    assert classes_of(near_duplicate_classes(documents(spread, texts.items()))) == plain_classes(texts) == expected
+
+
 def test_odd_rows(spark):
     random = Random(7)
     long, start = prose(random, 150_000), prose(random, 2000)
