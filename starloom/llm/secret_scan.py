@@ -1,9 +1,10 @@
 """Find and redact credentials: known formats by pattern, and unknown ones by how badly they compress.
 
-A *candidate* is a long token shortly after a word such as ``key`` or ``bearer``, or the password in a URL. A
-Zstandard compressor is primed with common identifiers and the text around the candidate, and compresses the
-candidate's neighbourhood with and without it. Names, placeholders and prose add few bytes, because they are made
-of what the dictionary and their surroundings hold. A random key adds most of its own length, and is reported.
+A *candidate* is a long token shortly after a word such as ``key`` or ``bearer``, a password in quotes or in a URL,
+or the body of a private key. A Zstandard compressor is primed with common identifiers and the text around the
+candidate, and compresses the candidate's neighbourhood with and without it. Names, placeholders and prose add few
+bytes, because they are made of what the dictionary and their surroundings hold. A random key adds most of its own
+length, and is reported.
 
 Each text is scanned where it is read. Nothing is shuffled.
 """
@@ -49,8 +50,20 @@ IDENTIFIERS = tuple(
 )
 
 _WORTH_SCANNING = rf"(?i:{SENSITIVE})|://[^\s/@]+@|AKIA|[0-9a-f]{{24}}"
-_ANNOUNCED = re.compile(rf"(?ai)(?:{SENSITIVE})[a-z_]{{0,16}}|://[^\s:/@]{{1,64}}:(?=[^\s/@]{{1,256}}@)")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+# A key's lines may be escaped, as in JSON. Its last lines may be short if the closing line follows.
+_BREAK, _BASE64 = r"(?:\s|\\[nr])++", "[A-Za-z0-9+/=]"
+_KEY_BODY = rf"{_BASE64}{{40,}}+(?:{_BREAK}{_BASE64}{{40,}}+)*+(?:(?:{_BREAK}{_BASE64}++){{1,2}}(?={_BREAK}-----))?"
+# A whole value such as ${NAME}, {{name}} or <name> only stands for a password.
+_VARIABLE = r"""\$?[{(<]++[\w.-]++[})>]++["'@]"""
+# Places that say where their secret ends. It is each pattern's only group.
+_DELIMITED = (
+    rf"PRIVATE KEY(?: BLOCK)?-----{_BREAK}(?:[\w-]++: [^\n\\]{{1,256}}+{_BREAK}){{0,8}}+({_KEY_BODY})",
+    rf"""(?:passw(?:or)?d|passphrase|pwd)["']?\x20*+[:=]>?\x20*+["'](?!{_VARIABLE})([^\s"']++)(?=["'])""",
+    rf"://[^\s:/@]{{0,64}}:(?!{_VARIABLE})([^\s/@]{{1,256}})(?=@)",
+)
+_ANNOUNCED = re.compile("|".join([*_DELIMITED, f"(?:{SENSITIVE})[a-z_]{{0,16}}"]), re.ASCII | re.IGNORECASE)
+# Long parts joined by dots, as in a signed web token, are one token.
+_TOKEN = re.compile(r"(?a)(?:[\w+/-]{16,}+={0,2}\.(?=[\w+/-]{16}))*+[\w+/-]+={0,2}")
 _NEIGHBOURHOOD, _SURROUNDINGS = 256, 2048
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "secret_start": pa.int32()}))
@@ -91,6 +104,11 @@ class _Scanner:
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
         looked_at = 0
         for word in _ANNOUNCED.finditer(text):
+            if word.lastindex:
+                start, looked_at = word.span(word.lastindex)
+                if looked_at - start >= self._novelty.min_length:
+                    yield start, looked_at
+                continue
             line_end = text.find("\n", word.end(), word.end() + self._novelty.reach)
             limit = line_end if line_end >= 0 else word.end() + self._novelty.reach + 1
             while opening := _TOKEN.search(text, max(looked_at, word.end()), limit):
