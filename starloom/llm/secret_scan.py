@@ -1,10 +1,10 @@
 """Find and redact credentials: known formats by pattern, and unknown ones by how badly they compress.
 
-A *candidate* is a long token shortly after a word such as ``key`` or ``bearer``, a password in quotes or in a URL,
-or the body of a private key. A Zstandard compressor is primed with common identifiers and the text around the
-candidate, and compresses the candidate's neighbourhood with and without it. Names, placeholders and prose add few
-bytes, because they are made of what the dictionary and their surroundings hold. A random key adds most of its own
-length, and is reported.
+A *candidate* is a password in quotes or in a URL, the body of a private key, or a long token that is no plain name
+shortly after a word such as ``key`` or ``bearer``. A Zstandard compressor is primed with common identifiers and the
+text around the candidate, and compresses the candidate's neighbourhood with and without it. Identifiers and
+placeholders add few bytes, because they are made of what the dictionary and their surroundings hold. A random key
+adds most of its own length, and is reported.
 
 Each text is scanned where it is read. Nothing is shuffled.
 """
@@ -64,6 +64,8 @@ _DELIMITED = (
 _ANNOUNCED = re.compile("|".join([*_DELIMITED, f"(?:{SENSITIVE})[a-z_]{{0,16}}"]), re.ASCII | re.IGNORECASE)
 # Long parts joined by dots, as in a signed web token, are one token.
 _TOKEN = re.compile(r"(?a)(?:[\w+/-]{16,}+={0,2}\.(?=[\w+/-]{16}))*+[\w+/-]+={0,2}")
+# Words in snake, kebab, constant or camel case. Short words cost a compressor as much as random letters do.
+_NAME = re.compile(r"(?:[_.-]*+(?:[A-Z]?[a-z]{1,15}+(?![a-z])|[A-Z]{1,15}+(?![A-Za-z])))++[_=]*")
 _NEIGHBOURHOOD, _SURROUNDINGS = 256, 2048
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "secret_start": pa.int32()}))
@@ -113,7 +115,8 @@ class _Scanner:
             limit = line_end if line_end >= 0 else word.end() + self._novelty.reach + 1
             while opening := _TOKEN.search(text, max(looked_at, word.end()), limit):
                 start, looked_at = _TOKEN.match(text, opening.start()).span()
-                if looked_at - start >= self._novelty.min_length and not text[start - 1].isalnum():
+                is_long = looked_at - start >= self._novelty.min_length
+                if is_long and not text[start - 1].isalnum() and not _NAME.fullmatch(text, start, looked_at):
                     yield start, looked_at
 
     def spans(self, text: str) -> list[Span]:
