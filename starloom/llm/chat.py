@@ -8,15 +8,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import broadcast_if_small, checkpointed, whole_text
+from starloom.operators.columns import named
 from starloom.operators.ordered import OrderedRows
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
-TURNS_PER_PART = 1024
 
 
 @dataclass(frozen=True)
@@ -33,38 +33,50 @@ class ChatTemplate:
 _ORDER = ["unnumbered", "turn", "role", "text"]
 
 
+def _speakers() -> Column:
+    return F.collect_set(F.nullif(F.col("role"), F.lit(SYSTEM)))
+
+
+def _whole(turns: DataFrame) -> DataFrame:
+    """Bring each conversation's distinct turns together as its only part, and list its ``speakers``."""
+    gathered = turns.repartition("conv_id").distinct().withColumn("part", F.lit(0).cast("bigint"))
+    return gathered.withColumn("speakers", _speakers().over(Window.partitionBy("conv_id")))
+
+
 def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Number the parts and bring each one's turns together.
+    """Number the parts and bring each one's turns together, with the ``speakers`` of the whole conversation.
 
     Only conversations that need more than one part are ranked, in slices over many tasks.
     """
-    lengths = turns.groupBy(F.col("conv_id").alias("long_id")).count()
-    long_ones = checkpointed(lengths.where(F.col("count") > turns_per_part).select("long_id"))
-    first_part = F.lit(0).cast("bigint").alias("part")
+    lengths = turns.groupBy(F.col("conv_id").alias("long_id")).agg(*named(length=F.count("*"), speakers=_speakers()))
+    long_ones = checkpointed(lengths.where(F.col("length") > turns_per_part).drop("length"))
     if not long_ones.row_count:
-        return turns.repartition("conv_id").select("*", first_part)
-    ids, is_long = broadcast_if_small(long_ones), F.expr("conv_id <=> long_id")
+        return _whole(turns)
+    ids, is_long = broadcast_if_small(long_ones, "long_id"), F.expr("conv_id <=> long_id")
     ranked = OrderedRows(turns.join(ids, is_long, "left_semi").distinct(), ["conv_id"], _ORDER).scan()
     cut = ranked.selectExpr(*turns.columns, f"(position - 1) DIV {turns_per_part} AS part")
-    return turns.join(ids, is_long, "left_anti").select("*", first_part).union(cut).repartition("conv_id", "part")
+    parts = cut.join(long_ones.rows, is_long).drop("long_id")
+    return _whole(turns.join(ids, is_long, "left_anti")).unionByName(parts).repartition("conv_id", "part")
 
 
 def rotate_perspectives(
-    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = None
 ) -> DataFrame:
     """Render turns (conv_id, turn, role, text) once for every ``speaker``, who is any role but the system.
 
-    A row has the rendered ``text`` and its loss ``mask``: the spans, in code points with the end excluded, of
-    what the speaker said and of the end marker after it. Spans are computed from lengths, so markers within a
-    turn cannot move them. A conversation of more than ``turns_per_part`` turns is rendered in consecutive
-    parts, numbered from 0, each for those who speak in it; no turn is lost, and no task gets all of them.
+    A row has the rendered ``text`` of the whole conversation and its loss ``mask``: the spans, in code points with
+    the end excluded, of what the speaker said and of the end marker after it. Spans are computed from lengths, so
+    markers within a turn cannot move them.
+
+    For conversations too long for one row, ``turns_per_part`` renders them in consecutive parts, numbered from 0
+    and spread over tasks. Every speaker gets every part, so their parts add up to the whole text.
 
     Repeated rows count once. Turns with equal numbers are ordered by role and text, and those without a number
     come last. A null role is the speaker ``unknown``, a null text is empty, and the turns without ``conv_id``
     are one conversation. White space in a name becomes ``_``. Where only the system speaks, there is one row
     with a null speaker and an empty mask.
     """
-    if turns_per_part < 1:
+    if turns_per_part is not None and turns_per_part < 1:
         raise ValueError("a part needs at least one turn")
     turns = conversations.select(
         "conv_id",
@@ -73,11 +85,10 @@ def rotate_perspectives(
         F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("role"),
         whole_text(),
     )
-    part, view = ["conv_id", "part"], ["conv_id", "part", "speaker"]
+    view = ["conv_id", "part", "speaker"]
     # Every step from here on groups by the part at least, so none of them shuffles.
-    gathered = _in_parts(turns, turns_per_part).distinct()
-    speakers = F.collect_set(F.nullif(F.col("role"), F.lit(SYSTEM))).over(Window.partitionBy(*part))
-    rotated = gathered.withColumn("speakers", speakers).withColumn("speaker", F.explode_outer("speakers"))
+    gathered = _whole(turns) if turns_per_part is None else _in_parts(turns, turns_per_part)
+    rotated = gathered.withColumn("speaker", F.explode_outer("speakers"))
 
     own = F.col("role") == F.col("speaker")
     header = (

@@ -17,13 +17,13 @@ def conversations(spark, turns):
     return with_clashing_columns(few_rows(spark, turns, "conv_id bigint, turn bigint, role string, text string"))
 
 
-def plain_rotation(turns, turns_per_part=1024):
+def plain_rotation(turns, turns_per_part=None):
     ordered, examples = defaultdict(set), {}
     for conv_id, turn, role, text in turns:
         ordered[conv_id].add((turn is None, turn or 0, "unknown" if role is None else role, text or ""))
     for conv_id, rows in ordered.items():
-        for part, rows_in_part in enumerate(batched(sorted(rows), turns_per_part)):
-            for speaker in {row[2] for row in rows_in_part} - {"system"} or {None}:
+        for part, rows_in_part in enumerate(batched(sorted(rows), turns_per_part or len(rows))):
+            for speaker in {row[2] for row in rows} - {"system"} or {None}:
                 rendered, mask = "", []
                 for *_, role, text in rows_in_part:
                     other = "system" if role == "system" else "user name=" + re.sub(r"\s", "_", role)
@@ -58,6 +58,15 @@ def test_odd_turns_and_a_conversation_that_is_most_of_the_table(spread):
     assert rotate_perspectives(conversations(spread, [])).count() == 0
 
 
+def test_every_participant_sees_all_of_a_long_conversation(spark):
+    turns = [(1, 0, "system", "Be brief."), (1, 1, "cy", "Bye.")]
+    turns += [(1, n, ["ada", "bo"][n % 2], f"turn {n}") for n in range(2, 1500)]
+    whole = examples_of(rotate_perspectives(conversations(spark, turns)))
+    assert set(whole) == {(1, 0, "ada"), (1, 0, "bo"), (1, 0, "cy")} and whole == plain_rotation(turns)
+    parts = examples_of(rotate_perspectives(conversations(spark, turns), turns_per_part=1000))
+    assert parts[1, 0, "cy"][1] + parts[1, 1, "cy"][1] == whole[1, 0, "cy"][1]
+
+
 def test_the_job_needs_one_shuffle_and_no_python(spark, sample):
     turns = [tuple(row.values()) for row in pq.read_table(f"{sample}/conversations.parquet").to_pylist()]
     rows = jobs.chat_perspectives(spark, sample)
