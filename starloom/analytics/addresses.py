@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.conform.customers import (
@@ -13,6 +13,7 @@ from starloom.conform.customers import (
     loaded_rows,
     order_addresses,
     purchase_order,
+    with_address,
     with_purchase_text,
 )
 from starloom.conform.star import ExtractStar
@@ -25,6 +26,10 @@ from starloom.operators.joins import lookup
 from starloom.operators.ordered import OrderedRows
 from starloom.operators.picks import first_of
 from starloom.sources.extract import Extract
+from starloom.sources.scratch import materialize
+
+# One task sorts a person's purchases if there are at most so many. More are sorted in slices.
+WINDOW_ROWS = 500_000
 
 _CHANGE_KIND = """CASE
     WHEN first.state IS DISTINCT FROM last.state THEN 'state'
@@ -51,13 +56,16 @@ def change_kinds(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _purchase_moments(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def _dated_purchases(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """The orders that have a customer row and a readable ``moment`` of purchase, with that row and its address."""
+    dated = computed_once(orders, moment=as_instant("order_purchase_timestamp")).where("moment IS NOT NULL")
+    return with_address(lookup(dated, customers, "customer_id", "inner"))
+
+
+def _purchase_moments(purchases: DataFrame) -> DataFrame:
     """Per person and instant of purchase, the ``orders``, their ``address``, and whether that ``opens`` a version."""
-    purchases = computed_once(order_addresses(customers, orders), moment=as_instant("purchase_text"))
-    moments = (
-        purchases.where("moment IS NOT NULL")
-        .groupBy(PERSON, "moment")
-        .agg(*named(orders=F.count("*"), address=F.max_by(F.struct(*ADDRESS), "customer_id")))
+    moments = purchases.groupBy(PERSON, "moment").agg(
+        *named(orders=F.count("*"), address=F.max_by(F.struct(*ADDRESS), "customer_id"))
     )
     return OrderedRows(moments, [PERSON], ["moment"]).scan(sums=["orders"], neighbours=["address"]).selectExpr(
         PERSON,
@@ -68,11 +76,62 @@ def _purchase_moments(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def purchase_versions(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each person's instants of purchase with the address ``version`` valid then, so that no range join is needed."""
-    moments = _purchase_moments(customers, orders)
+def _validity() -> list[Column]:
+    """The span of the version that a purchase opens at ``moment`` and another closes at ``next_moment``, if any."""
+    return named(
+        effective_from="moment",
+        effective_to=F.coalesce("next_moment", F.lit(END_OF_TIME)),
+        is_current=yes_no(F.isnull("next_moment")),
+    )
+
+
+def _versions_in_windows(purchases: DataFrame) -> DataFrame:
+    """Each order with its ``version`` and, if it is the one to open that, the version's values as ``opening``."""
+    timeline = Window.partitionBy(PERSON).orderBy("moment", F.desc("customer_id"))
+    before, so_far = (timeline.rowsBetween(Window.unboundedPreceding, last) for last in (-1, Window.currentRow))
+    later_versions = Window.partitionBy(PERSON).orderBy(F.desc("version")).rangeBetween(Window.unboundedPreceding, -1)
+    speaks_for_moment = ~F.lag("moment").over(timeline).eqNullSafe(F.col("moment"))
+    return (
+        purchases.withColumn("address", F.when(speaks_for_moment, F.struct(*ADDRESS)))
+        .withColumn("previous", F.last("address", ignorenulls=True).over(before))
+        .withColumn("opens", F.expr("address IS NOT NULL AND address IS DISTINCT FROM previous"))
+        .withColumn("version", F.count_if("opens").over(so_far).cast("int"))
+        .withColumn("next_moment", F.min(F.when(F.col("opens"), F.col("moment"))).over(later_versions))
+        .withColumn("opening", F.when(F.col("opens"), F.struct(*ADDRESS, *_validity())))
+        .select(PERSON, "version", "order_id", "opening")
+    )
+
+
+def _versions_in_slices(purchases: DataFrame) -> DataFrame:
+    """The same for persons of any size. Each ``opening`` is a row of its own, without an order."""
+    moments = _purchase_moments(purchases)
     counted = OrderedRows(moments, [PERSON], ["moment"]).scan(sums=["opens"])
-    return counted.selectExpr(*moments.columns, "int(running_opens) AS version")
+    valid = counted.selectExpr(PERSON, "moment", "int(running_opens) AS version")
+    placed = lookup(purchases, valid, [PERSON, "moment"], "inner").select(PERSON, "version", "order_id")
+    history = history_of_purchases(moments)
+    opening = F.struct(*history.drop(PERSON, "version", "order_count").columns)
+    return placed.unionByName(history.select(PERSON, "version", opening.alias("opening")), allowMissingColumns=True)
+
+
+def purchase_versions(customers: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The address versions that purchases open, and each order's person and ``version``, found without a range join.
+
+    The purchases are shuffled by person once. Only persons with over ``WINDOW_ROWS`` of them take more passes.
+    """
+    dated = _dated_purchases(customers, orders).select(PERSON, "moment", "customer_id", "order_id", *ADDRESS)
+    purchases, person_hash = materialize(dated).rows, F.xxhash64(PERSON)
+    sizes = purchases.groupBy(person_hash.alias("_large")).count()
+    large = materialize(sizes.where(F.col("count") > WINDOW_ROWS).drop("count"))
+    if large.row_count:
+        hashes, is_large = F.broadcast(large.rows), person_hash == F.col("_large")
+        few, many = (purchases.join(hashes, is_large, how) for how in ("left_anti", "left_semi"))
+        versioned = _versions_in_windows(few).unionByName(_versions_in_slices(many))
+    else:
+        versioned = _versions_in_windows(purchases)
+
+    rows = materialize(versioned).rows
+    history = rows.where("opening IS NOT NULL").select(PERSON, "version", "opening.*")
+    return history, rows.drop("opening").dropna()
 
 
 def history_of_purchases(moments: DataFrame) -> DataFrame:
@@ -84,12 +143,8 @@ def history_of_purchases(moments: DataFrame) -> DataFrame:
             PERSON,
             F.col("position").cast("int").alias("version"),
             "address.*",
-            *named(
-                effective_from="moment",
-                effective_to=F.coalesce("next_moment", F.lit(END_OF_TIME)),
-                is_current=yes_no(F.isnull("next_moment")),
-                order_count=F.expr("orders_to_come - nvl(next_orders_to_come, 0)"),
-            ),
+            *_validity(),
+            F.expr("orders_to_come - nvl(next_orders_to_come, 0)").alias("order_count"),
         )
     )
 
@@ -99,7 +154,7 @@ def backfilled_history(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
     A reseller may have millions of purchases and of versions, so neither is sorted in a plain window.
     """
-    return history_of_purchases(_purchase_moments(customers, orders))
+    return history_of_purchases(_purchase_moments(_dated_purchases(customers, orders)))
 
 
 def versions_at_update(updates: DataFrame, customers: DataFrame, history: DataFrame) -> DataFrame:

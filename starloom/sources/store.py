@@ -189,6 +189,7 @@ class TableStore:
         partition_by: str | None = None,
         sorted_by: str | None = None,
         generation: int = 0,
+        rebalance: bool = True,
         **metrics: Column,
     ) -> Change:
         """Write rows that replace the table, or extend it, and measure ``metrics`` on the way.
@@ -203,7 +204,7 @@ class TableStore:
             written = (segment,) if figures["row_count"] else ()
         else:
             # Rebalancing gives each partition files of a good size and splits a hot one over tasks.
-            rows = rows.hint("rebalance", partition_by)
+            rows = rows.hint("rebalance", partition_by) if rebalance else rows
             rows = rows.sortWithinPartitions(partition_by, sorted_by) if sorted_by else rows
             figures = write_measured(rows, path, metrics, partition_by=partition_by, is_sorted=bool(sorted_by))
             written = tuple(f"{segment}/{name}" for name in Folder(self.spark, path).names() if "=" in name)
@@ -219,6 +220,14 @@ class TableStore:
         # With the partition in the key, a reader's filter on it prunes the side table too.
         return change.noting({f"key:{table}": [*filter(None, [entry["partition_by"]]), *key]})
 
+    def prepare_rewrite(self, table: str, parts: Sequence[DataFrame]) -> Change:
+        """Write, one after another, the parts that replace a table. They were read from it, so none is shuffled."""
+        entry = self._state["tables"][table]
+        layout = entry["partition_by"], entry.get("sorted_by")
+        changes = [self.prepare(table, rows, False, *layout, rebalance=False) for rows in parts]
+        written = tuple(path for change in changes for path in change.written)
+        return replace(changes[0], written=written, metrics={"row_count": sum(each.row_count for each in changes)})
+
     def commit(self, *changes: Change, notes: Mapping[str, Any] | None = None) -> None:
         """Make the changes and notes visible together."""
         with self._committing:

@@ -7,12 +7,15 @@ from functools import partial
 
 import pytest
 
+from starloom.analytics import addresses
+from starloom.conform.fact import FACT_TABLE
+from starloom.plans import backfill
 from starloom.plans.dimensions import MemberCounts
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.change_sources import CsvChanges
 from starloom.sources.extract import Extract
 from starloom.sources.locations import DELTA_DIR, RAW_DIR, ParquetSource
-from starloom.sources.store import TableStore
+from starloom.sources.store import TableStore, recent_table
 from starloom.sources.tables import FIRST_LOAD_AT
 from tests.comparison import tuples
 from tests.effort import effort_of
@@ -64,3 +67,26 @@ def test_change_files_that_were_read_ahead_scan_neither_orders_nor_history(sprea
     versions = warehouse.store.read("dim_customer").where("customer_unique_id = 'p1'")
     expected = [(1, "town 1", "N"), (2, "santos", "N"), (3, "natal", "Y")]
     assert tuples(versions.select("version", "city", "is_current")) == expected
+
+
+def test_purchases_are_versioned_in_one_shuffle_by_person(spread, shop):
+    extract = Extract.from_parquet(spread, shop)
+    effort = effort_of(spread, partial(addresses.purchase_versions, extract.customers, extract.orders))
+    assert effort.shuffled <= 4 * ORDERS
+
+
+def test_windows_and_slices_give_the_same_versions(spread, messy, monkeypatch):
+    extract = Extract.from_parquet(spread, messy)
+    history, versioned = map(tuples, addresses.purchase_versions(extract.customers, extract.orders))
+    assert history == tuples(addresses.backfilled_history(extract.customers, extract.orders).drop("order_count"))
+    monkeypatch.setattr(addresses, "WINDOW_ROWS", 2)
+    assert list(map(tuples, addresses.purchase_versions(extract.customers, extract.orders))) == [history, versioned]
+
+
+def test_a_large_backfill_copies_the_fact_once_without_a_side_table(warehouse, monkeypatch):
+    monkeypatch.setattr(backfill, "RECENT_ROWS", 10)
+    monkeypatch.setattr(backfill, "BROADCAST_ORDERS", PERSONS // 2)
+    assert warehouse.backfill_customers() == LINES / 2
+    assert not warehouse.store.folders(recent_table(FACT_TABLE)) and warehouse.store.row_count(FACT_TABLE) == LINES
+    towns = warehouse.star().lines("order_month", "customer_city").selectExpr("month(order_month)", "customer_city")
+    assert tuples(towns.distinct()) == [(month, f"town {month}") for month in (1, 2, 3)]
