@@ -90,3 +90,15 @@ def test_a_large_backfill_copies_the_fact_once_without_a_side_table(warehouse, m
     assert not warehouse.store.folders(recent_table(FACT_TABLE)) and warehouse.store.row_count(FACT_TABLE) == LINES
     towns = warehouse.star().lines("order_month", "customer_city").selectExpr("month(order_month)", "customer_city")
     assert tuples(towns.distinct()) == [(month, f"town {month}") for month in (1, 2, 3)]
+
+
+def test_a_load_that_stops_before_the_fact_has_shuffled_no_line(spark, shop, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    def load():
+        with pytest.raises(InterruptedError):
+            Warehouse.temporary(spark, shop).full_load()
+
+    monkeypatch.setattr(Warehouse, "_load_fact", stop)
+    assert effort_of(spark, load).shuffled < LINES / 2
