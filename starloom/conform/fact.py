@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom import error_codes
 from starloom.conform.calendar import STANDARD_CALENDAR, Calendar
-from starloom.conform.lines import INCOMPLETE, NEGATIVE, OFF_CALENDAR, UNREADABLE, judged_lines
+from starloom.conform.lines import INCOMPLETE, NEGATIVE, OFF_CALENDAR, ORDER_KEY, UNREADABLE, by_order, judged_lines
 from starloom.functions.dates import date_key, month_start
 from starloom.functions.logic import differs, translate
 from starloom.operators.columns import computed_once, named
@@ -27,7 +27,10 @@ DATE_ROLES = {
     "estimated_delivery_date_key": "estimated_date",
 }
 INSERT, UPDATE, REJECT, KEEP = "insert", "update", "reject", "keep"
+# One task drops up to so many copies of a line. More stand out when the keys are counted in a few hash lanes.
+FLOOD_ROWS = 200_000
 
+_FLOOD_LANES = 64
 _LINE_VALUES = ["product_id", "seller_id", "price", "freight_value"]
 _STORED_SCHEMA = "order_id string, order_item_id int, order_status string, delivered_date_key int, order_month date"
 _FAULT_CODES = {
@@ -55,13 +58,27 @@ _EVIDENCE = {
 }
 
 
-def _distinct_lines(items: DataFrame) -> DataFrame:
-    """One row per business key, flagged if the key's rows are not all copies of each other."""
-    content = F.xxhash64(*_LINE_VALUES)
-    per_key = items.groupBy(*FACT_KEY).agg(
-        *named(line=F.min(F.struct(*_LINE_VALUES)), conflicting=F.min(content) != F.max(content))
+def without_floods(items: DataFrame, item_count: int | None) -> DataFrame:
+    """The items, rid of their copies beforehand if one line has so many that they would hold up its order's task."""
+    if item_count is not None and item_count <= FLOOD_ROWS:
+        return items
+    lanes = items.groupBy(F.pmod(F.xxhash64(*FACT_KEY), F.lit(_FLOOD_LANES))).count()
+    surplus = lanes.agg(F.max("count") - F.sum("count") / _FLOOD_LANES).first()[0] or 0
+    return items.select(*FACT_KEY, *_LINE_VALUES).distinct() if surplus > FLOOD_ROWS else items
+
+
+def _distinct_lines(items: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row per delivered key, with what the fact keeps for it, flagged if its rows are not all copies."""
+    delivered = items.select(*FACT_KEY, F.struct(*_LINE_VALUES).alias("line"))
+    values = named(kept_status="order_status", kept_delivered_date_key="delivered_date_key", kept_month="order_month")
+    # A stored item number has exactly one spelling, so a stored line falls into the group of its delivered copies.
+    kept = stored.select("order_id", *named(order_item_id=F.expr("string(order_item_id)"), kept=F.struct(*values)))
+    rows = by_order(delivered.unionByName(kept, allowMissingColumns=True))
+    content = F.when(F.isnotnull("line"), F.xxhash64("line"))
+    per_key = rows.groupBy(ORDER_KEY, *FACT_KEY).agg(
+        *named(line=F.min("line"), conflicting=F.min(content) != F.max(content), kept=F.max("kept"))
     )
-    return per_key.select(*FACT_KEY, "line.*", "conflicting")
+    return per_key.where("line IS NOT NULL").select(ORDER_KEY, *FACT_KEY, "line.*", "conflicting", "kept.*")
 
 
 def decide_lines(
@@ -69,15 +86,7 @@ def decide_lines(
 ) -> DataFrame:
     """One row per distinct line with its ``action`` and, if that is to reject it, the reason."""
     stored = no_rows(items.sparkSession, _STORED_SCHEMA) if stored is None else stored
-    # A stored item number has exactly one spelling, so the match reuses the deduplication's shuffle.
-    kept = stored.selectExpr(
-        "order_id",
-        "string(order_item_id) AS order_item_id",
-        "order_status AS kept_status",
-        "delivered_date_key AS kept_delivered_date_key",
-        "order_month AS kept_month",
-    )
-    lines = judged_lines(_distinct_lines(items).join(kept, FACT_KEY, "left"), orders, calendar).withColumns(
+    lines = judged_lines(_distinct_lines(items, stored), orders, calendar).withColumns(
         {"was_stored": F.isnotnull("kept_month"), **{key: date_key(day) for key, day in DATE_ROLES.items()}}
     )
     is_new = ~F.col("was_stored")

@@ -21,6 +21,8 @@ MAX_ITEM_NUMBER = 999
 MAX_ORDER_ID_LENGTH = 32
 MAX_STATUS_LENGTH = 20
 
+ORDER_KEY = "_order"
+
 # Orders with these statuses stay in the fact but earn nothing.
 STATUSES_WITHOUT_REVENUE = ("canceled", "unavailable")
 
@@ -91,13 +93,21 @@ def line_fault() -> Column:
     return F.expr(f"least(item_fault, coalesce(order_fault, {INCOMPLETE}))")
 
 
+def by_order(items: DataFrame) -> DataFrame:
+    """Shuffle rows with a line's key by ``ORDER_KEY``, under which they can be grouped and joined to their order.
+
+    A line without an item number is unreadable whatever its order says, so it goes under a key of
+    its own. That leaves no order with more than 1,000 distinct lines.
+    """
+    is_numbered = as_number("order_item_id") <= MAX_ITEM_NUMBER
+    key = F.when(is_numbered, F.col("order_id")).otherwise(F.concat_ws("|", "order_item_id", "order_id"))
+    return items.withColumn(ORDER_KEY, key).repartition(ORDER_KEY)
+
+
 def judged_lines(items: DataFrame, orders: DataFrame, calendar: Calendar = STANDARD_CALENDAR) -> DataFrame:
     """Each of the distinct ``items``, typed, with its ``fault`` and, if it has an item number, its order's columns.
 
-    A line without an item number is unreadable whatever its order says, so it is joined under a key of
-    its own. That leaves no order with more than 1,000 lines, and so no hot key.
+    The items have been through ``by_order``, and are not shuffled again.
     """
-    key = F.expr(f"if(item_number <= {MAX_ITEM_NUMBER}, order_id, concat_ws('|', order_item_id, order_id))")
-    lines = typed_items(items).withColumn("_order", key)
-    joined = lines.join(typed_orders(orders, calendar).withColumnRenamed("order_id", "_order"), "_order", "left")
-    return joined.drop("_order").withColumn("fault", line_fault())
+    joined = items.join(typed_orders(orders, calendar).withColumnRenamed("order_id", ORDER_KEY), ORDER_KEY, "left")
+    return typed_items(joined).withColumn("fault", line_fault())

@@ -62,7 +62,8 @@ def follow_lines(
     def prepare(increment: Increment) -> list[Change]:
         extract = _as_extract(increment, standing)
         if increment.row_count <= SEARCHED_ROWS and FACT_TABLE in store.tables:
-            lines = screen_against(increment.narrow(store.read(FACT_TABLE), "order_id"), extract)
+            stored = increment.narrow(store.read(FACT_TABLE), "order_id")
+            lines = screen_against(stored, extract, item_count=increment.row_count)
         else:
             lines = screen_lines(store, extract, item_count=increment.row_count)
         quarantined = increment.narrow(store.read(QUARANTINE_TABLE, or_empty=lines.rejects.schema), "order_id")

@@ -11,6 +11,7 @@ from starloom.analytics import addresses
 from starloom.conform.fact import FACT_TABLE
 from starloom.plans import backfill
 from starloom.plans.dimensions import MemberCounts
+from starloom.plans.fact import screen_lines
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.change_sources import CsvChanges
 from starloom.sources.extract import Extract
@@ -102,3 +103,8 @@ def test_a_load_that_stops_before_the_fact_has_shuffled_no_line(spark, shop, mon
 
     monkeypatch.setattr(Warehouse, "_load_fact", stop)
     assert effort_of(spark, load).shuffled < LINES / 2
+
+
+def test_screening_shuffles_delivered_lines_stored_lines_and_orders_once(spread, warehouse, shop):
+    screen = partial(screen_lines, warehouse.store, Extract.from_parquet(spread, shop), item_count=LINES)
+    assert effort_of(spread, screen).shuffled == 2 * LINES + ORDERS

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.conform import star
-from starloom.conform.fact import decide_lines
+from starloom.conform.fact import FLOOD_ROWS, decide_lines, without_floods
 from starloom.conform.star import ExtractStar
 from starloom.operators.joins import lookup
 from starloom.plans.fact import with_dimension_keys
@@ -89,3 +89,10 @@ def test_the_lines_of_a_huge_order_are_screened_by_all_tasks(spread):
     per_task = decisions.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("reject")).collect()
     assert sum(lines - rejects for _, lines, rejects in per_task) == 1000
     assert max(lines for _, lines, _ in per_task) < 12_000
+
+
+def test_a_flood_of_copies_is_dropped_before_its_order_is_gathered(spread):
+    def copies(count: int) -> DataFrame:
+        return spread.range(count).selectExpr("'hot'", *["'1'"] * 5, "string(id % 2)").toDF(*ORDER_ITEMS.columns)
+
+    assert [without_floods(copies(count), None).count() for count in (10, 2 * FLOOD_ROWS)] == [10, 2]
