@@ -111,11 +111,12 @@ class Star(ABC):
 class StoredStar(Star):
     """A loaded warehouse, frozen at the commit that the store is on when this is made."""
 
+    # The customer comes last: a person's id travels through no shuffle, and an order's lines end up together.
     _OFFERS = (
-        (CUSTOMER, {PERSON: PERSON, **_ADDRESS}),
         (PAYMENT_TYPE, {"payment_type": "payment_type_code"}),
-        (PRODUCT, {"product_id": "product_id", **_PRODUCT}),
         (SELLER, {"seller_id": "seller_id", **_SELLER}),
+        (PRODUCT, {"product_id": "product_id", **_PRODUCT}),
+        (CUSTOMER, {PERSON: PERSON, **_ADDRESS}),
     )
 
     def __init__(self, store: TableStore) -> None:
@@ -137,6 +138,23 @@ class StoredStar(Star):
         return self._members[CUSTOMER.table]
 
 
+class JoinedStar(Star):
+    """A ``star`` whose lines are joined to the ``columns`` once, for all the reports that ask for no others."""
+
+    def __init__(self, star: Star, columns: Collection[str]) -> None:
+        lines = star.lines(*dict.fromkeys(["order_id", "order_status", *columns]))
+        self._star, self._joined = star, materialize(lines).rows
+
+    def _rows(self, columns: Collection[str], every_line: bool) -> DataFrame:
+        return self._joined if set(columns) <= set(self._joined.columns) else self._star._rows(columns, every_line)
+
+    def _products(self) -> DataFrame:
+        return self._star._products()
+
+    def customer_history(self) -> DataFrame:
+        return self._star.customer_history()
+
+
 class ExtractStar(Star):
     """The star that loading an extract, and then the change files in ``feed``, would give.
 

@@ -12,16 +12,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starloom.conform.star import Star
+from starloom.conform.customers import PERSON
+from starloom.conform.fact import DATE_ROLES
+from starloom.conform.star import JoinedStar, Star
 from starloom.operators.parallel import concurrently
 from starloom.reports import customers, orders, revenue
-from starloom.sources.scratch import few_rows
+from starloom.sources.scratch import few_rows, scratch_scope
 from starloom.sources.store import Change, TableStore
 
 CATALOG_TABLE = "report_catalog"
 CATALOG_SCHEMA = "report_name string, business_question string, row_count bigint, column_count int"
 KEYS_TABLE = "natural_keys"
 
+# What the reports by person, state and category ask for. Each would otherwise join the dimensions on its own.
+_SHARED = (PERSON, "customer_state", "category", "price", "order_month", *DATE_ROLES.values())
+
 
 @dataclass(frozen=True)
 class Report:
@@ -59,10 +64,12 @@ def register_views(star: Star) -> None:
 def publish_reports(star: Star, target: TableStore) -> DataFrame:
     """Replace all reports and their catalog in one commit; returns the catalog."""
 
-    def prepared(name: str) -> Change:
-        return target.prepare(name, REPORTS[name].build(star))
+    def prepared(joined: Star, name: str) -> Change:
+        return target.prepare(name, REPORTS[name].build(joined))
 
-    changes = concurrently(target.spark, [partial(prepared, name) for name in REPORTS])
+    with scratch_scope():
+        joined = JoinedStar(star, _SHARED)
+        changes = concurrently(target.spark, [partial(prepared, joined, name) for name in REPORTS])
     entries = [(c.table, REPORTS[c.table].question, c.row_count, len(c.schema)) for c in changes]
     target.commit(*changes, target.prepare(CATALOG_TABLE, few_rows(target.spark, entries, CATALOG_SCHEMA)))
     return target.read(CATALOG_TABLE)

@@ -8,11 +8,13 @@ from functools import partial
 import pytest
 
 from starloom.analytics import addresses
+from starloom.conform import star
 from starloom.conform.fact import FACT_TABLE
 from starloom.plans import backfill
 from starloom.plans.dimensions import MemberCounts
 from starloom.plans.fact import screen_lines
 from starloom.plans.warehouse import Warehouse
+from starloom.reports.catalog import publish_reports
 from starloom.sources.change_sources import CsvChanges
 from starloom.sources.extract import Extract
 from starloom.sources.locations import DELTA_DIR, RAW_DIR, ParquetSource
@@ -108,3 +110,10 @@ def test_a_load_that_stops_before_the_fact_has_shuffled_no_line(spark, shop, mon
 def test_screening_shuffles_delivered_lines_stored_lines_and_orders_once(spread, warehouse, shop):
     screen = partial(screen_lines, warehouse.store, Extract.from_parquet(spread, shop), item_count=LINES)
     assert effort_of(spread, screen).shuffled == 2 * LINES + ORDERS
+
+
+def test_the_published_reports_share_one_join_to_customers_and_products(spark, first_night, monkeypatch):
+    joins, lookup = [], star.lookup
+    monkeypatch.setattr(star, "lookup", lambda rows, members, key: joins.append(key) or lookup(rows, members, key))
+    publish_reports(star.StoredStar(TableStore(spark, first_night)), TableStore.temporary(spark, "published"))
+    assert joins.count("customer_key") == joins.count("product_key") == 1
