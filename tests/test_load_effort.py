@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -117,3 +118,9 @@ def test_the_published_reports_share_one_join_to_customers_and_products(spark, f
     monkeypatch.setattr(star, "lookup", lambda rows, members, key: joins.append(key) or lookup(rows, members, key))
     publish_reports(star.StoredStar(TableStore(spark, first_night)), TableStore.temporary(spark, "published"))
     assert joins.count("customer_key") == joins.count("product_key") == 1
+
+
+def test_stored_ids_take_far_less_room_than_their_text(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.replace("ids", spark.range(LINES, numPartitions=1).selectExpr("md5(string(id)) AS id"))
+    assert sum(path.stat().st_size for path in Path(store.root).rglob("part-*.parquet")) < 0.7 * 32 * LINES
