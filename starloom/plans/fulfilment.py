@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.conform.calendar import STANDARD_CALENDAR, Calendar
+from starloom.conform.fact import FACT_TABLE
 from starloom.conform.fulfilment import ORDER_FACT_TABLE, order_facts
 from starloom.operators.changes import overwritten_members
 from starloom.operators.joins import narrow_to
 from starloom.operators.parallel import concurrently
 from starloom.plans.dimensions import MemberCounts
-from starloom.plans.fact import lines_of_orders
 from starloom.sources.scratch import materialize
 from starloom.sources.store import TableStore, recent_table
 
@@ -26,7 +26,8 @@ def merge_orders(
 ) -> MemberCounts:
     """Add new ``orders`` and replace those in which a value changed, in one commit. Others are not written."""
     order_count, stamp = orders.count(), {"load_batch_id": F.lit(batch_id).cast("bigint")}
-    facts = order_facts(orders, lines_of_orders(store, orders, order_count), calendar)
+    # Lines are summed per order before their shuffle, so a further shuffle to thin them out would not pay.
+    facts = order_facts(orders, narrow_to(store.read(FACT_TABLE), orders, "order_id", order_count), calendar)
     if ORDER_FACT_TABLE not in store.tables:
         store.commit(first := store.prepare(ORDER_FACT_TABLE, facts.withColumns(stamp)))
         return MemberCounts(first.row_count, 0)

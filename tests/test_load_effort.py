@@ -11,7 +11,8 @@ import pytest
 from starloom.analytics import addresses
 from starloom.conform import star
 from starloom.conform.fact import FACT_TABLE
-from starloom.plans import backfill
+from starloom.operators import joins
+from starloom.plans import backfill, fact
 from starloom.plans.dimensions import MemberCounts
 from starloom.plans.fact import screen_lines
 from starloom.plans.warehouse import Warehouse
@@ -114,13 +115,19 @@ def test_screening_shuffles_delivered_lines_stored_lines_and_orders_once(spread,
 
 
 def test_the_published_reports_share_one_join_to_customers_and_products(spark, first_night, monkeypatch):
-    joins, lookup = [], star.lookup
-    monkeypatch.setattr(star, "lookup", lambda rows, members, key: joins.append(key) or lookup(rows, members, key))
+    keys, lookup = [], star.lookup
+    monkeypatch.setattr(star, "lookup", lambda rows, members, key: keys.append(key) or lookup(rows, members, key))
     publish_reports(star.StoredStar(TableStore(spark, first_night)), TableStore.temporary(spark, "published"))
-    assert joins.count("customer_key") == joins.count("product_key") == 1
+    assert keys.count("customer_key") == keys.count("product_key") == 1
 
 
 def test_stored_ids_take_far_less_room_than_their_text(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.replace("ids", spark.range(LINES, numPartitions=1).selectExpr("md5(string(id)) AS id"))
     assert sum(path.stat().st_size for path in Path(store.root).rglob("part-*.parquet")) < 0.7 * 32 * LINES
+
+
+def test_many_orders_meet_the_totals_of_their_lines_in_one_shuffle(spread, warehouse, monkeypatch):
+    for module in (fact, joins):
+        monkeypatch.setattr(module, "BROADCAST_KEYS", 20)
+    assert effort_of(spread, warehouse.load_orders).shuffled < 2.5 * ORDERS
