@@ -82,9 +82,16 @@ def _distinct_lines(items: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def decide_lines(
-    items: DataFrame, orders: DataFrame, stored: DataFrame | None, calendar: Calendar = STANDARD_CALENDAR
+    items: DataFrame,
+    orders: DataFrame,
+    stored: DataFrame | None,
+    calendar: Calendar = STANDARD_CALENDAR,
+    order_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per distinct line with its ``action`` and, if that is to reject it, the reason."""
+    """One row per distinct line with its ``action`` and, if that is to reject it, the reason.
+
+    Lines that are not rejected also take the columns that ``order_keys`` has for their order, without another shuffle.
+    """
     stored = no_rows(items.sparkSession, _STORED_SCHEMA) if stored is None else stored
     lines = judged_lines(_distinct_lines(items, stored), orders, calendar).withColumns(
         {"was_stored": F.isnotnull("kept_month"), **{key: date_key(day) for key, day in DATE_ROLES.items()}}
@@ -101,7 +108,11 @@ def decide_lines(
     rejected = F.isnotnull("error_code")
     kept_values = ["was_stored", "kept_status", "kept_delivered_date_key"]
     reject = F.struct("order_id", "error_code", *_EVIDENCE.values(), *kept_values)
-    return computed_once(lines, error_code=code).select(
+    decided, keys = computed_once(lines, error_code=code), []
+    if order_keys is not None:
+        keys, is_its_order = order_keys.drop("order_id").columns, F.col(ORDER_KEY) == F.col("_keyed")
+        decided = decided.join(order_keys.withColumnRenamed("order_id", "_keyed"), is_its_order & ~rejected, "left")
+    return decided.select(
         *named(
             action=F.when(rejected, REJECT).when(is_new, INSERT).when(changed, UPDATE).otherwise(KEEP),
             reject=F.when(rejected, reject),
@@ -117,6 +128,7 @@ def decide_lines(
             freight_value="freight_amount",
             order_month=F.coalesce("kept_month", month_start("order_date")),
         ),
+        *keys,
     )
 
 

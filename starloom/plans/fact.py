@@ -88,12 +88,16 @@ def lines_of_orders(store: TableStore, rows: DataFrame, row_count: int | None) -
 
 
 def screen_against(
-    stored: DataFrame | None, extract: Extract, calendar: Calendar = STANDARD_CALENDAR, item_count: int | None = None
+    stored: DataFrame | None,
+    extract: Extract,
+    calendar: Calendar = STANDARD_CALENDAR,
+    item_count: int | None = None,
+    order_keys: DataFrame | None = None,
 ) -> ScreenedLines:
     """Judge the extract's lines against the ``stored`` ones, once, and set down those that need writing."""
     action = F.col("action")
     written = materialize(
-        decide_lines(without_floods(extract.order_items, item_count), extract.orders, stored, calendar),
+        decide_lines(without_floods(extract.order_items, item_count), extract.orders, stored, calendar, order_keys),
         keep=action != KEEP,
         inserted=F.count_if(action == INSERT),
         updated=F.count_if(action == UPDATE),
@@ -104,11 +108,19 @@ def screen_against(
 
 
 def screen_lines(
-    store: TableStore, extract: Extract, calendar: Calendar = STANDARD_CALENDAR, item_count: int | None = None
+    store: TableStore,
+    extract: Extract,
+    calendar: Calendar = STANDARD_CALENDAR,
+    item_count: int | None = None,
+    keyed: bool = False,
 ) -> ScreenedLines:
-    """Judge the extract's lines, ``item_count`` of them if that is known, against the store's fact."""
-    stored = lines_of_orders(store, extract.order_items, item_count) if FACT_TABLE in store.tables else None
-    return screen_against(stored, extract, calendar, item_count)
+    """Judge the extract's lines, ``item_count`` of them if that is known, against the store's fact.
+
+    In a first load every sound line is new. If they are to be ``keyed``, they take their order's keys on the way.
+    """
+    if FACT_TABLE in store.tables:
+        return screen_against(lines_of_orders(store, extract.order_items, item_count), extract, calendar, item_count)
+    return screen_against(None, extract, calendar, item_count, _order_keys(store, extract) if keyed else None)
 
 
 def prepare_inserts(store: TableStore, rows: DataFrame) -> Change:
@@ -148,26 +160,36 @@ def merge_sales(
     logger.info("%s: %s", FACT_TABLE, lines.counts)
 
 
+def _order_keys(store: TableStore, extract: Extract) -> DataFrame:
+    """The customer and the payment belong to the order, so the more numerous lines meet their keys in one join."""
+    persons = lookup(extract.customers.select("customer_id", PERSON), current_keys(store, CUSTOMER), PERSON)
+    payments = primary_payment_types(extract.payments).withColumnRenamed("payment_type", PAYMENT_TYPE.natural_key)
+    payments = lookup(payments, current_keys(store, PAYMENT_TYPE), PAYMENT_TYPE.natural_key)
+    # No order is hot, having 1,000 lines at most, and plain joins on it share one partitioning.
+    orders = lookup(extract.orders.select("order_id", "customer_id"), persons.drop(PERSON), "customer_id")
+    return orders.drop("customer_id").join(payments.drop(PAYMENT_TYPE.natural_key), "order_id", "left")
+
+
 def with_dimension_keys(store: TableStore, extract: Extract, lines: DataFrame) -> DataFrame:
     """Exchange the source's ids for surrogate keys; the customer's is that of their current version.
 
     A line whose member is not listed gets the unknown one. It keeps the product or seller id that it
     came with in an ``unlisted_`` column, null on all other lines, so that it can be repaired later.
+    Lines that took their order's keys when they were screened keep those.
     """
-    persons = lookup(extract.customers.select("customer_id", PERSON), current_keys(store, CUSTOMER), PERSON)
-    payments = primary_payment_types(extract.payments).withColumnRenamed("payment_type", PAYMENT_TYPE.natural_key)
-    payments = lookup(payments, current_keys(store, PAYMENT_TYPE), PAYMENT_TYPE.natural_key)
-    # The customer and the payment belong to the order, so the more numerous lines meet them in one join.
-    # No order is hot, having 1,000 lines at most, and plain joins on it share one partitioning.
-    orders = lookup(extract.orders.select("order_id", "customer_id"), persons.drop(PERSON), "customer_id")
-    orders = orders.drop("customer_id").join(payments.drop(PAYMENT_TYPE.natural_key), "order_id", "left")
-    lines = lines.join(orders, "order_id", "left")
-    for dimension in _LATE_DIMENSIONS.values():
+    # Each exchange makes the lines narrower, so the dimension that is most likely to be broadcast goes first.
+    for dimension in (SELLER, PRODUCT):
         member_id = dimension.natural_key
         unlisted = F.when(F.isnull(dimension.surrogate_key), F.col(member_id))
         lines = lookup(lines, current_keys(store, dimension), member_id)
         lines = lines.withColumn(f"unlisted_{member_id}", unlisted).drop(member_id)
-    return lines.fillna(UNKNOWN_KEY, [dimension.surrogate_key for dimension in DIMENSIONS])
+    if CUSTOMER.surrogate_key not in lines.columns:
+        lines = lines.join(_order_keys(store, extract), "order_id", "left")
+    added = [CUSTOMER.surrogate_key, PAYMENT_TYPE.surrogate_key]
+    for dimension in _LATE_DIMENSIONS.values():
+        added += [dimension.surrogate_key, f"unlisted_{dimension.natural_key}"]
+    keyed = lines.select(*lines.drop(*added).columns, *added)
+    return keyed.fillna(UNKNOWN_KEY, [dimension.surrogate_key for dimension in DIMENSIONS])
 
 
 def rekey_late_members(store: TableStore) -> DataFrame:

@@ -282,7 +282,7 @@ def fact_customer_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse, extract = _with_customers(spark, sf_dir)
     store, unpaid = warehouse.store, extract.with_tables(payments=no_rows(spark, PAYMENTS.schema))
     with warehouse.audit.batch(FULL, RAW_DIR, FIRST_LOAD_AT) as batch:
-        merge_sales(store, batch, screen_lines(store, extract), partial(with_dimension_keys, store, unpaid))
+        merge_sales(store, batch, screen_lines(store, unpaid, keyed=True), partial(with_dimension_keys, store, unpaid))
     loaded = stored_members(store, CUSTOMER).select(PERSON, F.struct(*ADDRESS).alias("loaded"))
     warehouse.backfill_customers(extract)
     moved = (F.col("customer_key") > 0) & differs(ADDRESS, [f"loaded.{name}" for name in ADDRESS])

@@ -131,3 +131,7 @@ def test_many_orders_meet_the_totals_of_their_lines_in_one_shuffle(spread, wareh
     for module in (fact, joins):
         monkeypatch.setattr(module, "BROADCAST_KEYS", 20)
     assert effort_of(spread, warehouse.load_orders).shuffled < 2.5 * ORDERS
+
+
+def test_a_first_load_shuffles_its_lines_by_order_seller_product_and_month_only(spread, shop):
+    assert effort_of(spread, Warehouse.temporary(spread, shop).full_load).shuffled < 5 * LINES
