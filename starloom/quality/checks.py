@@ -20,7 +20,7 @@ from starloom.operators.columns import named
 from starloom.operators.joins import lookup
 from starloom.operators.parallel import concurrently
 from starloom.sources.extract import Extract
-from starloom.sources.scratch import few_rows
+from starloom.sources.scratch import few_rows, materialize
 from starloom.sources.store import TableStore
 
 CHECK_SCHEMA = f"check_name string, expected {MONEY}, actual {MONEY}, passed boolean"
@@ -42,15 +42,26 @@ def _measure(figures: list[DataFrame]) -> Counter:
     return totals
 
 
+def _missing_keys(fact: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    # Spark would push an anti join below the distinct, and so shuffle every line.
+    listed = members.toDF(key).withColumn("found", F.lit(True))
+    return fact.select(key).dropna().distinct().join(listed, key, "left").where("found IS NULL").select(key)
+
+
 def _orphaned_lines(store: TableStore) -> DataFrame:
-    """The fact rows with a key that its dimension lacks; the calendar is joined once per date role."""
+    """The fact rows with a key that its dimension lacks; the calendar is asked once per date role.
+
+    Only the distinct keys meet their dimension. Lines are joined to the missing ones, of which there are usually none.
+    """
     targets = {role: store.read(DATE_TABLE).select("date_key") for role in DATE_ROLES}
     targets.update({d.surrogate_key: store.read(d.table).select(d.surrogate_key) for d in DIMENSIONS})
-    lines = store.read(FACT_TABLE).select(*targets).withColumn("orphaned", F.lit(False))
-    for key, members in targets.items():
-        lines = lookup(lines, members.toDF(key).distinct().withColumn("found", F.lit(True)), key)
-        lines = lines.withColumn("orphaned", F.expr(f"orphaned OR {key} IS NOT NULL AND found IS NULL"))
-        lines = lines.drop(key, "found")
+    fact = store.read(FACT_TABLE).select(*targets)
+    searches = [partial(materialize, _missing_keys(fact, members, key)) for key, members in targets.items()]
+    lines = fact.withColumn("orphaned", F.lit(False))
+    for key, missing in zip(targets, concurrently(store.spark, searches)):
+        if missing.row_count:
+            lines = lookup(lines, missing.rows.withColumn("missing", F.lit(True)), key)
+            lines = lines.withColumn("orphaned", F.expr("orphaned OR missing IS NOT NULL")).drop(key, "missing")
     return lines.where("orphaned")
 
 
@@ -63,7 +74,9 @@ def _feed_mismatches(current: DataFrame, feed: DataFrame) -> DataFrame:
 
 def _stored_figures(store: TableStore) -> list[DataFrame]:
     rows = F.count("*")
-    keys = store.read(FACT_TABLE).groupBy(*FACT_KEY).agg(*named(lines=rows, price=F.sum("price")))
+    # An order's lines lie together, and their shared id compresses well if the shuffle keeps them so.
+    fact = store.read(FACT_TABLE).repartition("order_id")
+    keys = fact.groupBy(*FACT_KEY).agg(*named(lines=rows, price=F.sum("price")))
     history = CUSTOMER.listed(store.read(CUSTOMER.table))
     next_start = F.lead("effective_from").over(Window.partitionBy(PERSON).orderBy("version"))
     persons = (

@@ -16,6 +16,7 @@ from starloom.plans import backfill, fact
 from starloom.plans.dimensions import MemberCounts
 from starloom.plans.fact import screen_lines
 from starloom.plans.warehouse import Warehouse
+from starloom.quality.checks import check_invariants, require_passed
 from starloom.reports.catalog import publish_reports
 from starloom.sources.change_sources import CsvChanges
 from starloom.sources.extract import Extract
@@ -135,3 +136,7 @@ def test_many_orders_meet_the_totals_of_their_lines_in_one_shuffle(spread, wareh
 
 def test_a_first_load_shuffles_its_lines_by_order_seller_product_and_month_only(spread, shop):
     assert effort_of(spread, Warehouse.temporary(spread, shop).full_load).shuffled < 5 * LINES
+
+
+def test_checking_a_sound_warehouse_shuffles_its_lines_once(spread, warehouse):
+    assert effort_of(spread, lambda: require_passed(check_invariants(warehouse.store))).shuffled < 2 * LINES
