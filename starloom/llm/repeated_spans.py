@@ -13,16 +13,20 @@ mostly pick the same bytes; such a run of windows is an *excerpt*.
    only the earliest is fresh.
 
 Hashes only decide where windows meet. Equality is decided on the bytes, so the result is exact.
+
+Disk holds the shuffles of one step at a time, and only the tables that are still to be read. Excerpts overlap, and
+are several times the size of their text, so step 2 takes the anchors in passes where much of a corpus repeats.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from contextvars import copy_context
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import (
@@ -41,6 +45,7 @@ from starloom.llm.arrays import (
 from starloom.llm.burrows_wheeler import Shards, transform
 from starloom.llm.corpus import checkpointed, id_and_text, identified, task_count
 from starloom.operators.joins import lookup
+from starloom.sources.scratch import Materialized, scratch_scope
 
 WINDOW = 100
 
@@ -51,15 +56,27 @@ GROUP_BYTES = 200_000
 ANCHOR_BYTES = 50_000
 SHARDS_PER_GROUP = 4
 GROUPS_PER_TASK = 8
+# A pass shuffles excerpts of about half the corpus's size, or of so many bytes if that is more.
+PASS_BYTES = 1 << 28
+# Every pass reads all stretches again, so beyond this number the passes get larger instead.
+MAX_PASSES = 16
 
 # Windows are located by a document, the ``origin`` of a stretch in it, and a ``run`` that packs the distance
 # of the first window from there with the number of windows.
-_PLACE = ["doc_id", "origin", "run"]
+_STRETCH = ["doc_id", "origin"]
+_PLACE = [*_STRETCH, "run"]
 _PLACE_SCHEMA = "doc_id bigint, origin bigint, run bigint"
 _RUN_BITS = 16
 _RUN_MASK = (1 << _RUN_BITS) - 1
 
 
+def _outcome(steps: Callable[[], DataFrame], **metrics: Column) -> Materialized:
+    """Checkpoint what the steps return, in the caller's scratch scope, and discard the tables they wrote for it."""
+    caller = copy_context()
+    with scratch_scope():
+        return caller.run(checkpointed, steps(), **metrics)
+
+
 def _anchor_starts(data: np.ndarray, window: int, anchor: int) -> np.ndarray:
     """Where the anchor of the window at each position starts, by mod-sampling (Groot Koerkamp and Pibiri, 2024)."""
     probe, choices = min(8, anchor), window - anchor + 1
@@ -75,8 +92,13 @@ def _anchor_starts(data: np.ndarray, window: int, anchor: int) -> np.ndarray:
     return found - (found - positions[: len(found)]) // choices * choices
 
 
-def _excerpts(stretches: DataFrame, window: int, anchor: int, with_content: bool) -> DataFrame:
-    """Split stretches, which are places with their ``content``, into the runs of windows that share an anchor."""
+def _excerpts(
+    stretches: DataFrame, window: int, anchor: int, with_content: bool, turn: int = 0, passes: int = 1
+) -> DataFrame:
+    """Split stretches, which are places with their ``content``, into the runs of windows that share an anchor.
+
+    Of several ``passes``, each anchor has its ``turn`` in exactly one.
+    """
 
     def split(batches: Batches) -> Batches:
         for part in slices(batches, "content", size=1 << 17):
@@ -89,12 +111,15 @@ def _excerpts(stretches: DataFrame, window: int, anchor: int, with_content: bool
             counts = np.minimum(np.append(starts[1:], len(data)), bounds[owners + 1] - window + 1) - starts
             inside = counts > 0
             starts, owners, counts = starts[inside], owners[inside], counts[inside]
+            hashes = hash_spans(data, anchors[starts], np.full(len(starts), anchor)).view(np.int64)
+            due = hashes % passes == turn
+            starts, owners, counts = starts[due], owners[due], counts[due]
             distances = (part["run"].to_numpy()[owners] >> _RUN_BITS) + starts - bounds[owners]
             columns = {
                 "doc_id": part["doc_id"].take(owners),
                 "origin": part["origin"].take(owners),
                 "run": distances << _RUN_BITS | counts,
-                "anchor": hash_spans(data, anchors[starts], np.full(len(starts), anchor)).view(np.int64),
+                "anchor": hashes[due],
             }
             if with_content:
                 lengths, longest = counts + window - 1, 2 * window - anchor
@@ -106,21 +131,30 @@ def _excerpts(stretches: DataFrame, window: int, anchor: int, with_content: bool
     return stretches.select(*_PLACE, "content").mapInArrow(split, schema)
 
 
-def _remainder(stretches: DataFrame, runs: DataFrame) -> DataFrame:
-    """The stretches, once for each range of windows, from ``first`` up to ``stop``, that no run covers."""
-    keys = ["doc_id", "origin"]
+def _gaps(runs: DataFrame) -> DataFrame:
+    """Per stretch with runs, how many windows are ``covered``, and the ``gaps``. The last ends where a piece would."""
     # The runs of a stretch are scattered over all tasks, so combining them before the shuffle would gain nothing.
-    listed = runs.repartition(*keys).groupBy(*keys).agg(F.sort_array(F.collect_list("run")).alias("runs"))
+    by_stretch = runs.repartition(*_STRETCH).groupBy(*_STRETCH)
+    listed = by_stretch.agg(
+        F.expr("sort_array(collect_list(run)) AS runs"), F.expr(f"sum(run & {_RUN_MASK}) AS covered")
+    )
     firsts = f"concat(array(0L), transform(runs, run -> shiftright(run, {_RUN_BITS}) + (run & {_RUN_MASK})))"
-    stops = f"concat(transform(runs, run -> shiftright(run, {_RUN_BITS})), array(windows))"
-    joined = stretches.join(listed, keys, "left").withColumn("runs", F.expr("nvl(runs, array())"))
-    return joined.selectExpr(
-        *stretches.columns, f"inline(arrays_zip({firsts}, {stops})) AS (first, stop)"
-    ).where("first < stop")
+    stops = f"concat(transform(runs, run -> shiftright(run, {_RUN_BITS})), array({PIECE_WINDOWS}L))"
+    return listed.withColumns({"first": F.expr(firsts), "stop": F.expr(stops)}).selectExpr(
+        *_STRETCH, "covered", "filter(arrays_zip(first, stop), gap -> gap.first < gap.stop) AS gaps"
+    )
+
+
+def _remainder(stretches: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The stretches, once for each range of windows, from ``first`` up to ``stop``, that no run covers."""
+    ranges = stretches.join(gaps, _STRETCH, "left").selectExpr(
+        *stretches.columns, "inline(nvl(gaps, array(struct(0L AS first, windows AS stop))))"
+    )
+    return ranges.withColumn("stop", F.least("stop", "windows")).where("first < stop")
 
 
-def _suspect_stretches(texts: DataFrame, window: int, anchor: int) -> DataFrame:
-    """The stretches of windows whose anchors occur more than once."""
+def _suspect_stretches(texts: DataFrame, window: int, anchor: int) -> tuple[Materialized, int]:
+    """The stretches of ``windows`` whose anchors occur more than once, and the number of windows in the corpus."""
     pieces = (
         texts.where(F.length("content") >= window)
         .selectExpr("*", f"explode(sequence(0L, length(content) - {window}, {PIECE_WINDOWS})) AS origin")
@@ -129,34 +163,53 @@ def _suspect_stretches(texts: DataFrame, window: int, anchor: int) -> DataFrame:
     )
     counted = _excerpts(pieces, window, anchor, with_content=False).groupBy("anchor")
     single = counted.agg(F.count("*").alias("count"), *(F.max(name).alias(name) for name in _PLACE)).where("count = 1")
-    return _remainder(pieces, checkpointed(single.select(*_PLACE)).rows).selectExpr(
+    # The gaps are far fewer than the runs, whose shuffles are gone by the time the texts are shuffled.
+    gaps = checkpointed(_gaps(single.select(*_PLACE)), covered=F.expr("nvl(sum(covered), 0)"))
+    stretches = _remainder(pieces, gaps.rows).selectExpr(
         "doc_id",
         "origin + first AS origin",
         "0L AS run",
         "stop - first AS windows",
         f"substring(content, int(first) + 1, int(stop - first) + {window - 1}) AS content",
     )
+    suspects = checkpointed(stretches, windows=F.expr("nvl(sum(windows), 0)"))
+    return suspects, gaps.metrics["covered"] + suspects.metrics["windows"]
 
 
-def _distinct_excerpts(stretches: DataFrame, window: int, anchors: list[int]) -> Iterator[tuple[DataFrame, int]]:
-    """The first occurrence of every excerpt, in one table per anchor length, each with its bytes of content.
+def _first_occurrences(stretches: DataFrame, window: int, anchor: int, turn: int, passes: int) -> DataFrame:
+    """The first occurrence of every excerpt in one pass, and whether its anchor is ``crowded``.
 
     An excerpt that has its anchor to itself has nothing to be compared with, and keeps no content.
     """
+    cut = _excerpts(stretches, window, anchor, with_content=True, turn=turn, passes=passes)
+    earliest = cut.groupBy("anchor", "content").agg(F.min(F.struct(*_PLACE)).alias("place"))
+    distinct = checkpointed(earliest.select("place.*", "anchor", "content")).rows
+    crowded = (F.sum(F.length("content")) > ANCHOR_BYTES) & F.lit(anchor < window)
+    shared = distinct.groupBy("anchor").agg(F.count("*").alias("count"), crowded.alias("crowded"))
+    return lookup(distinct, shared.where("count > 1"), "anchor").selectExpr(
+        *_PLACE, "anchor", "if(count > 1, content, NULL) AS content", "crowded IS TRUE AS crowded"
+    )
+
+
+def _distinct_excerpts(
+    suspects: Materialized, window: int, anchors: list[int], pass_bytes: int
+) -> Iterator[tuple[DataFrame, int]]:
+    """The first occurrence of every excerpt, in one table per anchor length, each with its bytes of content."""
+    stretches, windows = suspects.rows, suspects.metrics["windows"]
+    size = F.expr("nvl(sum(if(crowded, 0, length(content))), 0)")
+    again = F.expr(f"nvl(sum(if(crowded, run & {_RUN_MASK}, 0)), 0)")
     for anchor in anchors:
-        cut = _excerpts(stretches, window, anchor, with_content=True)
-        earliest = cut.groupBy("anchor", "content").agg(F.min(F.struct(*_PLACE)).alias("place"))
-        distinct = checkpointed(earliest.select("place.*", "anchor", "content")).rows
-        crowded = (F.sum(F.length("content")) > ANCHOR_BYTES) & F.lit(anchor < window)
-        shared = distinct.groupBy("anchor").agg(F.count("*").alias("count"), crowded.alias("crowded"))
-        marked = lookup(distinct, shared.where("count > 1"), "anchor").selectExpr(
-            *_PLACE, "anchor", "if(count > 1, content, NULL) AS content", "crowded IS TRUE AS crowded"
-        )
-        level = checkpointed(marked, size=F.expr("sum(if(crowded, 0, length(content)))"), again=F.max("crowded"))
-        yield level.rows.where("NOT crowded"), level.metrics["size"] or 0
-        if not level.metrics["again"]:
+        excerpt_bytes = windows * (2 * window - anchor) // (window - anchor + 1)
+        passes = min(excerpt_bytes // pass_bytes + 1, MAX_PASSES)
+        parts = [
+            _outcome(partial(_first_occurrences, stretches, window, anchor, turn, passes), size=size, again=again)
+            for turn in range(passes)
+        ]
+        level = reduce(DataFrame.union, (part.rows for part in parts))
+        yield level.where("NOT crowded"), sum(part.metrics["size"] for part in parts)
+        stretches, windows = level.where("crowded"), sum(part.metrics["again"] for part in parts)
+        if not windows:
             return
-        stretches = level.rows.where("crowded")
 
 
 def _transformed_shard(excerpts: pa.Table) -> pa.Table:
@@ -187,10 +240,10 @@ def _fresh_in_group(group: pa.Table, window: int) -> pa.Table:
     return pa.table({"doc_id": doc_ids[source], "origin": origins[source], "run": found})
 
 
-def _fresh_runs(stretches: DataFrame, window: int, anchors: list[int]) -> DataFrame:
-    levels, sizes = zip(*_distinct_excerpts(stretches, window, anchors))
+def _fresh_runs(suspects: Materialized, window: int, anchors: list[int], pass_bytes: int) -> DataFrame:
+    levels, sizes = zip(*_distinct_excerpts(suspects, window, anchors, pass_bytes))
     excerpts = reduce(DataFrame.union, levels)
-    groups = task_count(stretches, sum(sizes), GROUP_BYTES)
+    groups = task_count(excerpts, sum(sizes), GROUP_BYTES)
     dealt = excerpts.where("content IS NOT NULL").selectExpr(
         f"pmod(anchor, {groups}) AS group",
         f"pmod(xxhash64(content), {SHARDS_PER_GROUP}) AS shard",
@@ -201,11 +254,28 @@ def _fresh_runs(stretches: DataFrame, window: int, anchors: list[int]) -> DataFr
         lambda shard: _transformed_shard(shard), f"group bigint, symbols binary, places array<struct<{_PLACE_SCHEMA}>>"
     )
     # Transforms compress so well that adaptive execution, which goes by bytes, would give a task too many of them.
-    by_group = shards.repartition(task_count(stretches, groups, GROUPS_PER_TASK), "group").groupBy("group")
+    by_group = shards.repartition(task_count(excerpts, groups, GROUPS_PER_TASK), "group").groupBy("group")
     merged = by_group.applyInArrow(lambda group: _fresh_in_group(group, window), _PLACE_SCHEMA)
     return merged.union(excerpts.where("content IS NULL").select(*_PLACE))
 
 
+def _maximal_spans(texts: DataFrame, window: int) -> DataFrame:
+    """For each text with repeated windows, where the spans that they cover ``start`` and ``end``."""
+    anchors = sorted({-(-window * percent // 100) for percent in (55, 83, 100)})
+    suspects, all_windows = _suspect_stretches(texts, window, anchors[0])
+    fresh = _fresh_runs(suspects, window, anchors, max(all_windows // 2, PASS_BYTES))
+    repeated = _remainder(suspects.rows.drop("content"), _gaps(fresh))
+    ranges = repeated.groupBy("doc_id").agg(
+        F.expr("sort_array(collect_list(int(origin + first))) AS starts"),
+        F.expr(f"sort_array(collect_list(int(origin + stop) + {window - 1})) AS ends"),
+    )
+    return ranges.selectExpr(
+        "doc_id",
+        "filter(starts, (at, i) -> i = 0 OR at > ends[i - 1]) AS start",
+        "filter(ends, (at, i) -> i + 1 = size(ends) OR at < starts[i + 1]) AS end",
+    )
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Cut from every text each byte within a string of ``window`` bytes that also starts earlier.
 
@@ -217,20 +287,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     if not 1 <= window <= 1000:
         raise ValueError("the window must have 1 to 1,000 bytes")
-    anchors = sorted({-(-window * percent // 100) for percent in (55, 83, 100)})
     texts = id_and_text(identified(docs)).selectExpr("doc_id", "binary(text) AS content")
-    stretches = checkpointed(_suspect_stretches(texts, window, anchors[0])).rows
-    repeated = _remainder(stretches.drop("content"), _fresh_runs(stretches, window, anchors))
-    ranges = repeated.groupBy("doc_id").agg(
-        F.expr("sort_array(collect_list(int(origin + first))) AS starts"),
-        F.expr(f"sort_array(collect_list(int(origin + stop) + {window - 1})) AS ends"),
-    )
-    maximal = ranges.selectExpr(
-        "doc_id",
-        "filter(starts, (at, i) -> i = 0 OR at > ends[i - 1]) AS start",
-        "filter(ends, (at, i) -> i + 1 = size(ends) OR at < starts[i + 1]) AS end",
-    )
-    cut = texts.join(checkpointed(maximal).rows, "doc_id", "left")
+    cut = texts.join(_outcome(partial(_maximal_spans, texts, window)).rows, "doc_id", "left")
     between = """zip_with(concat(array(0), end), concat(start, array(length(content))),
                           (first, stop) -> string(substring(content, first + 1, stop - first)))"""
     return cut.selectExpr(

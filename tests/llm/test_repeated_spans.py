@@ -3,6 +3,7 @@
 import re
 from hashlib import sha256
 from os.path import commonprefix
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from starloom.llm import jobs, repeated_spans
 from starloom.llm.arrays import bounds_of
 from starloom.llm.burrows_wheeler import Shards, transform
+from starloom.llm.corpus import checkpointed
 from starloom.llm.repeated_spans import remove_repeats
 from tests.llm.corpora import by_id, documents, edited, prose, texts_in
 
@@ -67,6 +69,35 @@ def test_crowded_anchors_and_many_pieces_change_nothing(spread, monkeypatch, win
     assert removal(documents(spread, texts.items()), window) == plain_removal(texts, window)
 
 
+def test_a_corpus_of_repeats_is_taken_in_passes_smaller_than_itself(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "PASS_BYTES", 1)
+    monkeypatch.setattr(repeated_spans, "MAX_PASSES", 3)
+    monkeypatch.setattr(repeated_spans, "ANCHOR_BYTES", 600)
+    random, sizes = Random(5), []
+
+    def measured(rows, **metrics):
+        table = checkpointed(rows, **metrics)
+        if "anchor" in rows.columns:
+            sizes.append(sum(len(row.content or b"") for row in table.rows.collect()))
+        return table
+
+    monkeypatch.setattr(repeated_spans, "checkpointed", measured)
+    line = prose(random, 16)
+    texts = dict(enumerate([f"{prose(random, 300)} {line} {prose(random, 300)}" for _ in range(20)] * 2))
+    assert removal(documents(spark, texts.items())) == plain_removal(texts, 100)
+    assert 0 < max(sizes) < sum(map(len, texts.values()))
+
+
+def test_no_text_is_left_in_the_checkpoint_folder(spark):
+    random, folder = Random(6), Path(spark.conf.get("spark.checkpoint.dir"))
+    texts = dict(enumerate([prose(random, 1000) for _ in range(20)] * 2))
+    earlier = set(folder.iterdir())
+    result = remove_repeats(documents(spark, texts.items()))
+    left = sum(file.stat().st_size for table in set(folder.iterdir()) - earlier for file in table.rglob("*.parquet"))
+    assert 0 < left < sum(map(len, texts.values())) / 20
+    assert {key: row.text for key, row in by_id(result).items()} == texts | dict.fromkeys(range(20, 40), "")
+
+
 def test_odd_rows(spark):
     random = Random(4)
     long, exact = prose(random, 40_000), "0123456789" * 9 + "abcdefghij"
